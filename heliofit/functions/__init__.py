@@ -1,5 +1,6 @@
-"""Row-level expressions.
+"""Row-level expressions and error measures.
 
-They are built as Spark SQL text: a matrix has dozens of columns, and one parsed expression per
-column plans about thirty times faster than the same tree put together call by call from Python.
+The rules for sensor values are Spark SQL expressions rather than ``Column`` objects. They apply to
+dozens of columns at once, and one parsed expression per column plans several times faster than the
+same tree put together call by call from Python.
 """

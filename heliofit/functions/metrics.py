@@ -1,13 +1,45 @@
-"""Error measures, as aggregates over the columns ``actual`` and ``residual``."""
-
-MSE = "avg(residual * residual)"
-RMSE = f"sqrt({MSE})"
-MAE = "avg(abs(residual))"
-BIAS = "avg(residual)"
-
-# Undefined for a single row. Constant labels have no variance to explain: all or nothing.
-R2 = (
-    "CASE WHEN count(residual) < 2 THEN NULL "
-    f"WHEN min(actual) = max(actual) THEN IF({MSE} = 0, 1D, 0D) "
-    f"ELSE 1 - try_divide({MSE}, var_pop(actual)) END"
-)
+"""Error measures, as named aggregates over the columns ``actual`` and ``residual``."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def n_rows() -> Column:
+    """The number of rows that the other measures rest on."""
+    return F.count("*").alias("n_rows")
+
+
+def mse() -> Column:
+    """The mean squared error."""
+    return F.avg(F.col("residual") * F.col("residual")).alias("mse")
+
+
+def rmse() -> Column:
+    """The root of the mean squared error."""
+    return F.sqrt(mse()).alias("rmse")
+
+
+def mae() -> Column:
+    """The mean absolute error."""
+    return F.avg(F.abs("residual")).alias("mae")
+
+
+def bias() -> Column:
+    """The mean residual: positive where a model predicts too little."""
+    return F.avg("residual").alias("bias")
+
+
+def r2() -> Column:
+    """The explained share of the labels' variance.
+
+    It is null for a single row. Constant labels leave nothing to explain: a perfect fit then
+    scores 1 and any other 0.
+    """
+    return (
+        F.when(F.count("residual") < 2, None)
+        .when(F.min("actual") == F.max("actual"), (mse() == 0).cast("double"))
+        .otherwise(1 - F.try_divide(mse(), F.var_pop("actual")))
+        .alias("r2")
+    )

@@ -12,6 +12,8 @@ from heliofit.functions.sql import number, text
 
 INFINITY = number(math.inf)
 
+# Nearly all sensor text is plain: too short to overflow, and quick to match.
+_PLAIN = text(r"\A-?\d{1,99}+\.?\d{0,99}+\z")
 _DECIMAL = text(r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z")
 _INFINITE = text(r"(?i)\A\s*+[+-]?inf(?:inity)?\s*+\z")
 
@@ -42,17 +44,16 @@ def parse_number(value: str) -> str:
     A bare cast would also accept Java's forms such as ``1d`` and would overflow to infinity.
     """
     return (
-        f"CASE WHEN {value} RLIKE {_DECIMAL} THEN {finite_or_null(f'double({value})')} + 0D "
+        f"CASE WHEN {value} RLIKE {_PLAIN} THEN double({value}) "
+        f"WHEN {value} RLIKE {_DECIMAL} THEN {finite_or_null(f'double({value})')} "
         f"WHEN {value} RLIKE {_INFINITE} THEN IF(contains({value}, '-'), -{INFINITY}, {INFINITY}) "
-        "END"
+        "END + 0D"
     )
 
 
 def clip(value: str, low: str, high: str) -> str:
     """The value moved inside the bounds. Null stays null, and a null bound is open."""
-    return (
-        f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
-    )
+    return f"IF({value} < {low}, {low}, IF({value} > {high}, {high}, {value}))"
 
 
 def nonzero(value: str, stand_in: float) -> str:
@@ -72,15 +73,3 @@ def interpolate(low: str, high: str, weight: str) -> str:
     """The point at ``weight`` between two values; exactly their value if they are equal."""
     between = nan_to_null(f"({low}) * (1 - ({weight})) + ({high}) * ({weight})")
     return f"IF({low} = {high}, {low}, {between})"
-
-
-def equal_part(position: str, size: str, parts: int) -> str:
-    """The part, from 0, of a position when ``size`` rows are cut into contiguous equal parts.
-
-    The first parts take one spare row each, as with ``ntile``.
-    """
-    length, spare = f"({size} div {parts})", f"pmod({size}, {parts})"
-    return (
-        f"int(IF({position} < {spare} * ({length} + 1), {position} div ({length} + 1), "
-        f"({position} - {spare}) div {length}))"
-    )

@@ -1,4 +1,4 @@
-"""Safe names and literals for SQL text, and shorthands that apply such text to a DataFrame."""
+"""Safe names and literals for SQL expressions, and applying many of them in one projection."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def quoted(column: str) -> str:
@@ -36,13 +35,6 @@ def array_of(items: Iterable[str], item_type: str) -> str:
     return f"CAST(array({', '.join(items)}) AS ARRAY<{item_type}>)"
 
 
-def over(keys: Sequence[str], order: Sequence[str] = ()) -> str:
-    """The OVER clause of a window."""
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    ordering = f"ORDER BY {', '.join(order)}" if order else ""
-    return f"OVER ({partition} {ordering})"
-
-
 def project(rows: DataFrame, keep: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:
     """The columns ``keep`` followed by the named expressions."""
     named = (f"{expression} AS {quoted(name)}" for name, expression in expressions.items())
@@ -54,9 +46,3 @@ def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     replaced = {name.lower(): name for name in expressions}
     unchanged = {replaced.get(name.lower(), name): quoted(name) for name in rows.columns}
     return project(rows, (), {**unchanged, **expressions})
-
-
-def aggregate(rows: DataFrame, keys: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:
-    """One row per value of ``keys`` with the named aggregates."""
-    named = (F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items())
-    return rows.groupBy(*map(quoted, keys)).agg(*named)

@@ -10,8 +10,9 @@ _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_CONTENT}"|[^",]*+)'
 _WELL_FORMED_LINE = text(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 _FIELD_CONTENT = text(rf'"?+((?<="){_QUOTED_CONTENT}|[^",]*+)"?+,')
-_LINE_PADDING = text(r"\A\x{FEFF}|\r\z")
-_VISIBLE_CHARACTER = text(r"[^ \t]")
+_BLANK_LINE = text(r"\A\x{FEFF}?[ \t]*+\r?\z")
+_BYTE_ORDER_MARK = text("\ufeff")
+_CARRIAGE_RETURN = text("\r")
 
 
 def spells_missing(value: str) -> str:
@@ -26,12 +27,15 @@ def parse_level(value: str) -> str:
 
 def strip_line(line: str) -> str:
     """A line without one leading byte order mark and one trailing carriage return."""
-    return f"regexp_replace({line}, {_LINE_PADDING}, '')"
+    leading = f"int(startswith({line}, {_BYTE_ORDER_MARK}))"
+    trailing = f"int(endswith({line}, {_CARRIAGE_RETURN}))"
+    stripped = f"substr({line}, 1 + {leading}, length({line}) - {leading} - {trailing})"
+    return f"IF({leading} + {trailing} = 0, {line}, {stripped})"
 
 
 def has_content(line: str) -> str:
-    """True for a line that holds more than spaces and tabs."""
-    return f"{line} RLIKE {_VISIBLE_CHARACTER}"
+    """True for a line of which :func:`strip_line` leaves more than spaces and tabs."""
+    return f"NOT ({line} RLIKE {_BLANK_LINE})"
 
 
 def csv_fields(line: str) -> str:

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _SECONDS_PER_HOUR = 3600
 _SECONDS_PER_DAY = 86400
 
 
-def utc_date(instant: str) -> str:
-    """The UTC date of a timestamp."""
-    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {_SECONDS_PER_DAY})))"
+def utc_date(instant: str) -> Column:
+    """The UTC date of a timestamp column."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
-def utc_hour(instant: str) -> str:
-    """The UTC hour of a timestamp, 0 to 23."""
-    return f"int(pmod(unix_seconds({instant}), {_SECONDS_PER_DAY}) div {_SECONDS_PER_HOUR})"
+def utc_hour(instant: str) -> Column:
+    """The UTC hour of a timestamp column, 0 to 23."""
+    return (F.pmod(F.unix_seconds(instant), _SECONDS_PER_DAY) / _SECONDS_PER_HOUR).cast("int")
 
 
-def season(date: str) -> str:
+def season(date: Column) -> Column:
     """The meteorological season of a date in the northern hemisphere."""
+    month = F.month(date)
     return (
-        f"CASE WHEN month({date}) IN (12, 1, 2) THEN 'winter' "
-        f"WHEN month({date}) IN (3, 4, 5) THEN 'spring' "
-        f"WHEN month({date}) IN (6, 7, 8) THEN 'summer' "
-        f"WHEN month({date}) IN (9, 10, 11) THEN 'autumn' END"
+        F.when(month.isin(12, 1, 2), "winter")
+        .when(month.isin(3, 4, 5), "spring")
+        .when(month.isin(6, 7, 8), "summer")
+        .when(month.isin(9, 10, 11), "autumn")
     )

@@ -1,16 +1,14 @@
 """Walking regression trees over an Arrow batch, inside Spark's tasks.
 
 Full-size models have some 50,000 nodes, far more than Spark can compile as CASE expressions. Here
-each split is one vectorised comparison over the whole batch.
-
-A tree is a pair of its root and the array of its end values. A node is either an index into that
-array or a tuple of input position, threshold, left child and right child.
+all rows of a batch go down a tree together, one vectorised step per level.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
@@ -19,36 +17,41 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def to_numpy(columns: Sequence) -> list[np.ndarray]:
-    """Arrow columns as numpy arrays, with NaN for null."""
-    return [column.to_numpy(zero_copy_only=False) for column in columns]
+class FlatTree(NamedTuple):
+    """A tree as arrays with a slot per node, the root first.
 
+    From a slot, a row moves to ``left``, or to the slot after that if its ``input`` is above the
+    ``threshold``. Where a walk ends, a slot leads to itself and ``end`` indexes ``values``.
+    """
 
-def end_indices(tree: tuple, inputs: Sequence[np.ndarray], n_rows: int) -> np.ndarray:
-    """For each row, the index of the end that it reaches. A missing value goes left."""
-    root, values = tree
-    index_type = np.min_scalar_type(-len(values)).type
+    input: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    end: np.ndarray
+    values: np.ndarray
+    depth: int
 
-    def walk(node):
-        if isinstance(node, int):
-            return index_type(node)
-        position, threshold, left, right = node
-        left_end = walk(left)
-        return left_end + (inputs[position] > threshold) * (walk(right) - left_end)
 
-    return np.broadcast_to(walk(root), n_rows).astype(np.intp)
+def to_numpy(columns: Sequence) -> np.ndarray:
+    """Arrow columns as the rows of one array of doubles, with NaN for null."""
+    return np.array([column.to_numpy(zero_copy_only=False) for column in columns], np.float64)
 
 
-def tree_values(tree: tuple, inputs: Sequence[np.ndarray], n_rows: int) -> np.ndarray:
-    """What one tree adds to each row's prediction."""
-    return tree[1][end_indices(tree, inputs, n_rows)]
+def end_indices(tree: FlatTree, inputs: np.ndarray) -> np.ndarray:
+    """For each row of the batch, the index of the end that it reaches. NaN goes left."""
+    n_rows = inputs.shape[1]
+    if tree.depth == 0:
+        return np.zeros(n_rows, np.intp)
+    cells, starts, rows = inputs.ravel(), tree.input * n_rows, np.arange(n_rows)
+    slots = tree.left[0] + (inputs[tree.input[0]] > tree.threshold[0])
+    for _ in range(tree.depth - 1):
+        slots = tree.left[slots] + (cells[starts[slots] + rows] > tree.threshold[slots])
+    return tree.end[slots]
 
 
-def sum_trees(
-    base_score: float, trees: Sequence[tuple], inputs: Sequence[np.ndarray], n_rows: int
-) -> np.ndarray:
-    """Each row's prediction by an ensemble."""
-    total = np.full(n_rows, base_score, dtype=np.float64)
+def sum_trees(trees: Sequence[FlatTree], inputs: np.ndarray) -> np.ndarray:
+    """What the trees together add to each row's prediction."""
+    total = np.zeros(inputs.shape[1])
     for tree in trees:
-        total += tree_values(tree, inputs, n_rows)
+        total += tree.values[end_indices(tree, inputs)]
     return total

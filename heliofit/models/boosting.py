@@ -11,12 +11,8 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from heliofit.functions.sql import number, quoted
 from heliofit.models.leaves import Refit, Totals, refit_leaves
 from heliofit.models.model import ROOT, Model, Node, Tree
 from heliofit.models.settings import Settings
@@ -26,10 +22,6 @@ from heliofit.session import run_together
 
 MAX_BINS = 64
 
-# Spark ML takes only finite values. Nulls stand below all others, and so go left at every split,
-# as they do when the model predicts.
-_FAR_OUT = 1e300
-
 _NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
@@ -49,7 +41,7 @@ class Fit:
 
 def fit_models(training: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
     """Fit several models side by side, and return them in order."""
-    vectors = feature_vectors(training)
+    vectors = training.vectors
 
     def grow(fit: Fit) -> Refit:
         grown = regressor(fit.settings).fit(vectors.where(fit.condition))
@@ -64,16 +56,6 @@ def fit_models(training: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
     return [refit.result for refit in refits]
 
 
-def feature_vectors(training: TrainingSet) -> DataFrame:
-    """The training rows with their model columns as the finite vector ``features``."""
-    values = (
-        f"least(greatest({quoted(column)}, {number(-_FAR_OUT)}), {number(_FAR_OUT)})"
-        for column in training.columns.values()
-    )
-    vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
-    return training.rows.select("row_id", "fold", LABEL, vector.alias("features"))
-
-
 def regressor(settings: Settings) -> GBTRegressor:
     """The Spark ML estimator for these settings."""
     return GBTRegressor(

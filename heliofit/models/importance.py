@@ -4,17 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from heliofit.functions.sql import aggregate, array_of, over, text, with_columns
 from heliofit.models.model import Model
 from heliofit.operators.ordering import with_place
 from heliofit.sources.artifacts import models_as_tables
 
 TOP_FEATURES = 20
 
-_MODEL = ["model_name"]
-
 
 def rank_features(models: DataFrame, nodes: DataFrame, features: Iterable[str]) -> DataFrame:
     """Rank ``features`` for each model, given as rows of ``saved_models`` and ``model_nodes``.
@@ -22,24 +20,29 @@ def rank_features(models: DataFrame, nodes: DataFrame, features: Iterable[str])
     ``importance`` is the number of splits on the feature in a tree model, and its absolute weight
     in a linear one. A model with neither nodes nor weights is left out.
     """
-    splits = aggregate(nodes, ["model_name", "feature"], {"importance": "double(count(*))"})
+    splits = nodes.groupBy("model_name", "feature").agg(
+        F.count("*").cast("double").alias("importance")
+    )
     weights = (
-        models.join(splits, _MODEL, "left_anti")
-        .selectExpr("model_name", "inline(weights)")
-        .selectExpr("model_name", "feature", "abs(weight) AS importance")
+        models.join(splits, "model_name", "left_anti")
+        .select("model_name", F.inline("weights"))
+        .select("model_name", "feature", F.abs("weight").alias("importance"))
     )
     used = splits.unionByName(weights)
-    candidates = with_columns(
-        models.select(_MODEL).join(used, _MODEL, "left_semi"),
-        {"feature": f"explode({array_of(map(text, features), 'STRING')})"},
+    scored = (
+        models.join(used, "model_name", "left_semi")
+        .select("model_name", F.explode(F.lit(list(features))).alias("feature"))
+        .join(used, ["model_name", "feature"], "left")
+        .fillna({"importance": 0.0})
     )
-    scored = candidates.join(used, ["model_name", "feature"], "left").fillna({"importance": 0.0})
-    ranked = with_place(scored, ["importance DESC", "feature"], _MODEL)
+    ranked = with_place(scored, [F.desc("importance"), "feature"], ["model_name"])
     return ranked.select("model_name", "place", "feature", "importance")
 
 
-def importance_of(spark: SparkSession, models: Sequence[Model], features: Iterable[str]) -> DataFrame:
+def importance_of(
+    spark: SparkSession, models: Sequence[Model], features: Iterable[str]
+) -> DataFrame:
     """:func:`rank_features` for loaded models, with each feature's ``share`` of the total."""
     ranked = rank_features(*models_as_tables(spark, models), features)
-    share = f"coalesce(try_divide(importance, sum(importance) {over(_MODEL)}), 0D)"
-    return with_columns(ranked, {"share": share})
+    total = F.sum("importance").over(Window.partitionBy("model_name"))
+    return ranked.withColumn("share", F.coalesce(F.try_divide("importance", total), F.lit(0.0)))

@@ -16,17 +16,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from heliofit.functions.sql import aggregate
-from heliofit.functions.trees import end_indices, sum_trees, to_numpy
+from heliofit.functions.sql import number, project
+from heliofit.functions.trees import FlatTree, end_indices, sum_trees, to_numpy
 from heliofit.models.model import ROOT, Model, Tree
-from heliofit.models.predict import TreePacker
+from heliofit.models.predict import TreePacker, prediction
 from heliofit.models.settings import Settings
 from heliofit.schema import LABEL
+from heliofit.session import checkpoint
 
 # The counts of a block grow with the square of its leaves, and its work with that of its trees.
 BLOCK_LEAVES = 512
-BLOCK_TREES = 50
+BLOCK_TREES = 34
+# A scan first walks the trees that are already refitted. After this many, residuals are stored.
+TREES_PER_CHECKPOINT = 200
 
 
 class Totals(NamedTuple):
@@ -41,13 +45,17 @@ class Totals(NamedTuple):
         return math.copysign(excess, self.residual) / (self.n_rows + settings.l2) if excess else 0.0
 
 
-# Gives a tree its new values from the totals of its ends. It may turn splits into leaves.
+# Gives a numbered tree its new values from the totals of its ends. It may turn splits into leaves.
 LeafRule = Callable[[int, Tree, dict[int, Totals]], Tree]
 
 
 @dataclass
 class Refit:
-    """One model's refit on the rows that meet a SQL ``condition``, and its progress."""
+    """One model's refit on the rows that meet a SQL ``condition``.
+
+    As it proceeds, it gathers the new ``trees``, the ``totals`` of their ends and the
+    ``rmse_after`` each of them, all by tree number.
+    """
 
     model: Model
     rule: LeafRule
@@ -64,22 +72,10 @@ class Refit:
 
 class _Packed(NamedTuple):
     tree_no: int
-    tree: tuple
+    tree: FlatTree
     ends: list[int]
 
 
-def refit_leaves(rows: DataFrame, columns: Mapping[str, str], refits: Sequence[Refit]) -> None:
-    """Carry out refits on stored, labelled rows. All of them share the same scans."""
-    while True:
-        packer = TreePacker(columns)
-        blocks = [(refit, block) for refit in refits if (block := _next_block(refit, packer))]
-        if not blocks:
-            return
-        sums = _sum_blocks(rows, blocks, packer)
-        for refit, block in blocks:
-            sums = _settle_block(refit, block, sums)
-
-
 def refresh_leaves(rows: DataFrame, columns: Mapping[str, str], model: Model, name: str) -> Refit:
     """Adapt a model to stored, labelled rows: the same splits, with new values and a new name."""
     settings = model.settings
@@ -91,7 +87,7 @@ def refresh_leaves(rows: DataFrame, columns: Mapping[str, str], model: Model, na
         values = {node_no: rate * ends.best_value(settings) for node_no, ends in totals.items()}
         return {no: node._replace(value=values.get(no, 0.0)) for no, node in tree.items()}
 
-    mean_label = rows.selectExpr(f"avg({LABEL})").first()[0]
+    mean_label = rows.agg(F.avg(LABEL)).first()[0]
     if mean_label is None:
         return Refit(replace(model, name=name), revalue, trees=model.trees)
     refit = Refit(replace(model, name=name, base_score=mean_label, weights={}), revalue)
@@ -99,6 +95,33 @@ def refresh_leaves(rows: DataFrame, columns: Mapping[str, str], model: Model, na
     return refit
 
 
+def refit_leaves(rows: DataFrame, columns: Mapping[str, str], refits: Sequence[Refit]) -> None:
+    """Carry out refits on stored, labelled rows. All of them share the same scans.
+
+    Each has a column of residuals, which is null in the rows that it doesn't use.
+    """
+    by_column = {f"_residual_{index}": refit for index, refit in enumerate(refits)}
+    residuals = {
+        column: f"IF({refit.condition}, {LABEL} - {number(refit.model.base_score)}, NULL)"
+        for column, refit in by_column.items()
+    }
+    rows = project(rows, list(columns.values()), residuals)
+    # The refitted trees that each column doesn't reflect yet.
+    recent: dict[str, dict[int, Tree]] = {column: {} for column in by_column}
+
+    while True:
+        packer = TreePacker(columns)
+        blocks = {column: _next_block(refit, packer) for column, refit in by_column.items()}
+        blocks = {column: block for column, block in blocks.items() if block}
+        if not blocks:
+            return
+        if any(len(recent[column]) >= TREES_PER_CHECKPOINT for column in blocks):
+            rows = _subtract(rows, columns, {column: recent[column] for column in blocks})
+            recent = {column: {} for column in blocks}
+        for column, sums in _sum_blocks(rows, blocks, recent, packer).items():
+            recent[column] |= _settle_block(by_column[column], blocks[column], sums)
+
+
 def _next_block(refit: Refit, packer: TreePacker) -> list[_Packed]:
     block: list[_Packed] = []
     n_leaves = 0
@@ -111,33 +134,47 @@ def _next_block(refit: Refit, packer: TreePacker) -> list[_Packed]:
     return block
 
 
-def _sum_blocks(
-    rows: DataFrame, blocks: Sequence[tuple[Refit, list[_Packed]]], packer: TreePacker
-) -> np.ndarray:
-    """Scan once for the sums that :func:`_settle_block` reads, block after block in one vector.
+def _subtract(
+    rows: DataFrame, columns: Mapping[str, str], recent: Mapping[str, dict[int, Tree]]
+) -> DataFrame:
+    residuals = {
+        column: F.col(column) - prediction(Model(column, 0.0, trees=trees), columns)
+        for column, trees in recent.items()
+    }
+    return checkpoint(rows.withColumns(residuals))
 
-    A block's part starts with the squared error before it. Then each tree has a table with a
-    column per end and these rows: row count, residual sum, and rows shared with each earlier end.
+
+def _sum_blocks(
+    rows: DataFrame,
+    blocks: Mapping[str, list[_Packed]],
+    recent: Mapping[str, dict[int, Tree]],
+    packer: TreePacker,
+) -> dict[str, np.ndarray]:
+    """Scan once for each block's vector of sums, whose length doesn't depend on the rows.
+
+    It starts with the squared error before the block. Then each tree has a table with a column
+    per end and these rows: row count, residual sum, and rows shared with each earlier end.
     """
     work = [
-        (refit.model.base_score, packer.pack_all(refit.trees.values()), [item.tree for item in block])
-        for refit, block in blocks
+        (packer.pack_all(recent[column].values()), [packed.tree for packed in block])
+        for column, block in blocks.items()
     ]
 
     def batch_sums(batch: pa.RecordBatch):
-        label, *arrays = to_numpy(batch.columns)
-        inputs = arrays[len(work) :]
-        for used, (base_score, settled, block) in zip(arrays, work):
-            residual = (label - sum_trees(base_score, settled, inputs, len(batch)))[used]
+        residuals, all_inputs = np.split(to_numpy(batch.columns), [len(work)])
+        for residual, (refitted, block) in zip(residuals, work):
+            used = np.flatnonzero(~np.isnan(residual))
+            inputs = all_inputs.take(used, axis=1)
+            residual = residual[used] - sum_trees(refitted, inputs)
             yield [residual @ residual]
-            earlier, n_earlier = np.empty((len(block), len(residual)), np.intp), 0
-            for place, tree in enumerate(block):
-                ends, n_ends = end_indices(tree, inputs, len(batch))[used], len(tree[1])
+            earlier = []
+            for tree in block:
+                ends, n_ends = end_indices(tree, inputs), len(tree.values)
                 yield np.bincount(ends, minlength=n_ends)
                 yield np.bincount(ends, residual, minlength=n_ends)
-                shared = (earlier[:place] * n_ends + ends).ravel()
-                yield np.bincount(shared, minlength=n_earlier * n_ends)
-                earlier[place], n_earlier = ends + n_earlier, n_earlier + n_ends
+                for other_ends, n_other in earlier:
+                    yield np.bincount(other_ends * n_ends + ends, minlength=n_other * n_ends)
+                earlier.append((ends, n_ends))
 
     def partition_sums(batches):
         total = sum(np.concatenate(list(batch_sums(batch))) for batch in batches)
@@ -145,23 +182,26 @@ def _sum_blocks(
         if len(cells):
             yield pa.record_batch([cells, total[cells]], names=["cell", "total"])
 
-    conditions = (f"{refit.condition} AS _used_{index}" for index, (refit, _) in enumerate(blocks))
-    parts = rows.selectExpr(LABEL, *conditions, *packer.inputs).mapInArrow(
-        partition_sums, "cell bigint, total double"
+    found = (
+        rows.selectExpr(*blocks, *packer.inputs)
+        .mapInArrow(partition_sums, "cell bigint, total double")
+        .groupBy("cell")
+        .agg(F.sum("total").alias("total"))
+        .toArrow()
     )
-    found = aggregate(parts, ["cell"], {"total": "sum(total)"}).toArrow()
-    sums = np.zeros(sum(_block_length(block) for _, block in blocks))
+    lengths = [_vector_length(block) for block in blocks.values()]
+    sums = np.zeros(sum(lengths))
     sums[found["cell"].to_numpy()] = found["total"].to_numpy()
-    return sums
+    return dict(zip(blocks, np.split(sums, np.cumsum(lengths))))
 
 
-def _block_length(block: Sequence[_Packed]) -> int:
-    n_ends = np.array([len(item.ends) for item in block])
+def _vector_length(block: Sequence[_Packed]) -> int:
+    n_ends = np.array([len(packed.ends) for packed in block])
     return 1 + int((2 + np.cumsum(n_ends) - n_ends) @ n_ends)
 
 
-def _settle_block(refit: Refit, block: Sequence[_Packed], sums: np.ndarray) -> np.ndarray:
-    """Give a block's trees their values in order, and return the sums that belong to others."""
+def _settle_block(refit: Refit, block: Sequence[_Packed], sums: np.ndarray) -> dict[int, Tree]:
+    """Give a block's trees their values in order, from the vector of :func:`_sum_blocks`."""
     squared_error, sums = sums[0], sums[1:]
     earlier_values = np.empty(0)
     for tree_no, _, ends in block:
@@ -176,7 +216,7 @@ def _settle_block(refit: Refit, block: Sequence[_Packed], sums: np.ndarray) -> n
         earlier_values = np.concatenate([earlier_values, values])
         refit.trees[tree_no], refit.totals[tree_no] = tree, totals
         refit.rmse_after[tree_no] = math.sqrt(max(squared_error, 0.0) / counts.sum())
-    return sums
+    return {packed.tree_no: refit.trees[packed.tree_no] for packed in block}
 
 
 def _kept_ancestor(tree: Tree, node_no: int) -> int:

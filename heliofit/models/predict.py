@@ -5,14 +5,15 @@ does. A feature that a model names but the matrix lacks has the value 0.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliofit.functions.sql import aggregate, number, quoted
-from heliofit.functions.trees import sum_trees, to_numpy, tree_values
+from heliofit.functions.sql import number, quoted
+from heliofit.functions.trees import FlatTree, sum_trees, to_numpy
 from heliofit.models.model import ROOT, Model, Tree
 from heliofit.operators.reshape import stack
 from heliofit.schema import LABEL
@@ -30,27 +31,35 @@ class TreePacker:
         """The quoted columns that the trees packed so far read, by input position."""
         return [quoted(self._columns[feature]) for feature in self._positions]
 
-    def pack_all(self, trees: Iterable[Tree]) -> list[tuple]:
+    def pack_all(self, trees: Iterable[Tree]) -> list[FlatTree]:
         """The packed trees, leaving out any without a root."""
         return [self.pack(tree)[0] for tree in trees if ROOT in tree]
 
-    def pack(self, tree: Tree) -> tuple[tuple, list[int]]:
+    def pack(self, tree: Tree) -> tuple[FlatTree, list[int]]:
         """A packed tree, and the node number of each of its ends."""
+        queue, slots = [ROOT], []
         ends: dict[int, int] = {}
-
-        def visit(node_no: int):
-            if node_no not in tree:
-                return ends.setdefault(node_no // 2, len(ends))
+        while len(slots) < len(queue):
+            node_no = self._past_absent_features(tree, queue[len(slots)])
+            node = tree.get(node_no)
+            if node is None or node.feature is None:
+                end = ends.setdefault(node_no // 2 if node is None else node_no, len(ends))
+                slots.append((0, np.inf, len(slots), end))
+            else:
+                position = self._positions.setdefault(node.feature, len(self._positions))
+                slots.append((position, node.threshold, len(queue), 0))
+                queue += [2 * node_no, 2 * node_no + 1]
+        values = np.array([tree[node_no].value for node_no in ends])
+        depth = max(queue).bit_length() - 1
+        return FlatTree(*map(np.array, zip(*slots)), values, depth), list(ends)
+
+    def _past_absent_features(self, tree: Tree, node_no: int) -> int:
+        while node_no in tree:
             feature, threshold, _ = tree[node_no]
-            if feature is None:
-                return ends.setdefault(node_no, len(ends))
-            if feature not in self._columns:
-                return visit(2 * node_no + (0 > threshold))
-            position = self._positions.setdefault(feature, len(self._positions))
-            return position, threshold, visit(2 * node_no), visit(2 * node_no + 1)
-
-        root = visit(ROOT)
-        return (root, np.array([tree[node_no].value for node_no in ends])), list(ends)
+            if feature is None or feature in self._columns:
+                break
+            node_no = 2 * node_no + (threshold < 0)
+        return node_no
 
 
 def prediction(model: Model, columns: Mapping[str, str]) -> Column:
@@ -62,25 +71,28 @@ def prediction(model: Model, columns: Mapping[str, str]) -> Column:
     )
     if not model.trees:
         return F.expr(_sum([number(model.base_score), *linear]))
-    trees = chosen_prediction([model], "0", columns)
+    trees = chosen_prediction([model], F.lit(0), columns)
     return trees + F.expr(_sum(["0D", *linear])) if model.weights else trees
 
 
-def chosen_prediction(models: Sequence[Model], choice: str, columns: Mapping[str, str]) -> Column:
-    """Each row's prediction by the tree model whose index the SQL expression ``choice`` gives."""
+def chosen_prediction(
+    models: Sequence[Model], choice: Column, columns: Mapping[str, str]
+) -> Column:
+    """Each row's prediction by the tree model whose index is ``choice``."""
     packer = TreePacker(columns)
     ensembles = [(model.base_score, packer.pack_all(model.trees.values())) for model in models]
 
     def walk_trees(*batch: pa.Array) -> pa.Array:
-        choices, *inputs = to_numpy(batch)
+        values = to_numpy(batch)
+        choices, inputs = values[0], values[1:]
         predicted = np.empty(len(choices))
         for index, (base_score, trees) in enumerate(ensembles):
             rows = np.flatnonzero(choices == index)
-            own = inputs if len(rows) == len(choices) else [column[rows] for column in inputs]
-            predicted[rows] = sum_trees(base_score, trees, own, len(rows))
+            if len(rows):
+                predicted[rows] = base_score + sum_trees(trees, inputs.take(rows, axis=1))
         return pa.array(predicted)
 
-    return F.arrow_udf(walk_trees, "double")(F.expr(choice), *packer.inputs)
+    return F.arrow_udf(walk_trees, "double")(choice, *packer.inputs)
 
 
 def predict_each(
@@ -92,48 +104,54 @@ def predict_each(
     slots = {f"_predicted_{index}": model for index, model in enumerate(models)}
     wide = matrix.withColumns({slot: prediction(model, columns) for slot, model in slots.items()})
     entries = {model.name: {"predicted": slot} for slot, model in slots.items()}
-    return stack(wide, keep, "model_name", entries).selectExpr("model_name", *keep, "predicted")
+    return stack(wide, keep, "model_name", entries).select("model_name", *keep, "predicted")
 
 
 def error_curve(rows: DataFrame, models: Sequence[Model], columns: Mapping[str, str]) -> DataFrame:
     """``rmse`` and ``mae`` of each tree model on labelled rows after 0, 1, 2, ... ``n_trees``.
 
-    A task adds one tree after the other to its rows and returns a pair of sums per step, so the
+    A task adds one tree after the other to its rows and returns a few sums per step, so the
     whole curve costs one scan and one walk per tree.
     """
     packer = TreePacker(columns)
-    with_trees = [model for model in models if model.trees]
-    curves = []
-    for model in with_trees:
-        steps = [[] for _ in range(max(*model.trees, 1) + 1)]
-        for tree_no, tree in model.trees.items():
-            steps[max(tree_no, 1)] += packer.pack_all([tree])
-        curves.append((model.name, steps))
+    models = [model for model in models if model.trees]
+    curves = {model.name: _trees_by_step(model, packer) for model in models}
 
     def sum_errors(batches):
-        totals = [np.zeros((len(steps), 3)) for _, steps in curves]
+        totals = {name: np.zeros((len(steps), 3)) for name, steps in curves.items()}
         for batch in batches:
-            arrays = to_numpy(batch.columns)
-            inputs = arrays[len(curves) :]
-            for residual, (_, steps), total in zip(arrays, curves, totals):
+            residuals, inputs = np.split(to_numpy(batch.columns), [len(curves)])
+            for (name, steps), residual in zip(curves.items(), residuals):
                 for step, trees in enumerate(steps):
-                    for tree in trees:
-                        residual = residual - tree_values(tree, inputs, len(batch))
-                    total[step] += len(batch), residual @ residual, np.abs(residual).sum()
-        for (name, steps), total in zip(curves, totals):
-            points = [[name] * len(steps), np.arange(len(steps), dtype=np.int32), *total.T]
+                    residual -= sum_trees(trees, inputs)
+                    totals[name][step] += len(batch), residual @ residual, np.abs(residual).sum()
+        for name, total in totals.items():
+            points = [[name] * len(total), np.arange(len(total), dtype=np.int32), *total.T]
             yield pa.record_batch(points, names=["model_name", "n_trees", "n", "squares", "sizes"])
 
-    starts = (
-        (F.col(LABEL) - prediction(Model(model.name, model.base_score, model.weights), columns))
-        for model in with_trees
+    before_trees = (
+        (F.col(LABEL) - prediction(replace(model, trees={}), columns)).alias(f"_residual_{index}")
+        for index, model in enumerate(models)
     )
-    residuals = (start.alias(f"_residual_{index}") for index, start in enumerate(starts))
-    sums = rows.select(*residuals, *packer.inputs, LABEL).mapInArrow(
-        sum_errors, "model_name string, n_trees int, n double, squares double, sizes double"
+    schema = "model_name string, n_trees int, n double, squares double, sizes double"
+    return (
+        rows.select(*before_trees, *packer.inputs, LABEL)
+        .mapInArrow(sum_errors, schema)
+        .where(F.col("n") > 0)
+        .groupBy("model_name", "n_trees")
+        .agg(
+            F.sqrt(F.sum("squares") / F.sum("n")).alias("rmse"),
+            (F.sum("sizes") / F.sum("n")).alias("mae"),
+        )
     )
-    errors = {"rmse": "sqrt(sum(squares) / sum(n))", "mae": "sum(sizes) / sum(n)"}
-    return aggregate(sums.where("n > 0"), ["model_name", "n_trees"], errors)
+
+
+def _trees_by_step(model: Model, packer: TreePacker) -> list[list[FlatTree]]:
+    """The trees that join at each ``n_trees``: none at 0, and none at a gap in their numbers."""
+    steps = [[] for _ in range(max(*model.trees, 1) + 1)]
+    for tree_no, tree in model.trees.items():
+        steps[max(tree_no, 1)] += packer.pack_all([tree])
+    return steps
 
 
 def _sum(terms: Sequence[str]) -> str:

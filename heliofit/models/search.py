@@ -40,6 +40,11 @@ class Trial:
     settings: Settings
     score: Score
 
+    @property
+    def parameters(self) -> dict[str, float]:
+        """The values that the searched settings had."""
+        return {name: float(getattr(self.settings, name)) for name in self.point}
+
 
 @dataclass(frozen=True)
 class Search:
@@ -54,7 +59,7 @@ class Search:
         rows = (
             (
                 trial.number,
-                trial.settings.values(trial.point),
+                trial.parameters,
                 trial.score.fold_rmse,
                 trial.score.mean,
                 trial is self.best,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 
 # Growing a tree takes one pass over the rows per level. Fast mode allows a fit this many passes.
@@ -41,9 +41,9 @@ class Settings:
         given = {name: value for name, value in values.items() if value is not None}
         return cls(**given) if {"n_trees", "learning_rate", "max_depth"} <= set(given) else None
 
-    def values(self, names: Iterable[str] | None = None) -> dict:
-        """All settings by name, or the named ones."""
-        return asdict(self) if names is None else {name: getattr(self, name) for name in names}
+    def values(self) -> dict:
+        """All settings by name."""
+        return asdict(self)
 
     @property
     def depth(self) -> int:

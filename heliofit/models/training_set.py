@@ -6,10 +6,13 @@ import logging
 import math
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
+from functools import cached_property
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from heliofit.functions.sql import aggregate
+from heliofit.functions.sql import array_of, number, quoted
 from heliofit.operators.cleaning import labelled
 from heliofit.operators.ordering import N_FOLDS, assign_folds
 from heliofit.schema import LABEL
@@ -18,9 +21,13 @@ from heliofit.session import checkpoint
 log = logging.getLogger(__name__)
 
 # Training runs hundreds of short jobs, so a task needs enough rows to outweigh its start-up.
-MIN_ROWS_PER_TASK = 75_000
+MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 1_000_000
-MAX_FITS_AT_ONCE = 12
+MAX_FITS_AT_ONCE = 16
+
+# Spark ML takes only finite values. Nulls stand below all others, and so go left at every split,
+# as they do when the model predicts.
+_FAR_OUT = 1e300
 
 
 @dataclass(frozen=True)
@@ -61,9 +68,8 @@ class TrainingSet:
         row samples, and the same model, whatever order the inputs are in.
         """
         folded = assign_folds(labelled(labels).select("row_id", LABEL), n_folds)
-        moments = {"n_rows": "count(*)", "mean": f"avg({LABEL})", "variance": f"var_pop({LABEL})"}
-        summaries = aggregate(folded, ["fold"], moments).collect()
-        fold_labels = {fold: LabelSummary(*values) for fold, *values in sorted(summaries)}
+        summaries = folded.groupBy("fold").agg(F.count("*"), F.avg(LABEL), F.var_pop(LABEL))
+        fold_labels = {fold: LabelSummary(*values) for fold, *values in sorted(summaries.collect())}
         n_rows = sum(summary.n_rows for summary in fold_labels.values())
         if n_rows == 0:
             raise ValueError(f"There are no training rows: none has a finite {LABEL}")
@@ -78,6 +84,16 @@ class TrainingSet:
         log.info("Training set: %d rows of %d columns", n_rows, len(columns))
         return cls(rows, dict(columns), n_folds, fold_labels, n_partitions)
 
+    @cached_property
+    def vectors(self) -> DataFrame:
+        """``fold``, the label and the finite vector ``features``, stored once for all fits."""
+        finite = (
+            f"least(greatest({quoted(column)}, {number(-_FAR_OUT)}), {number(_FAR_OUT)})"
+            for column in self.columns.values()
+        )
+        vector = array_to_vector(F.expr(array_of(finite, "DOUBLE")))
+        return checkpoint(self.rows.select("fold", LABEL, vector.alias("features")))
+
     def labels(self, without_fold: int | None = None) -> LabelSummary:
         """The labels of all rows, or of those outside a fold."""
         parts = [part for fold, part in self.fold_labels.items() if fold != without_fold]
@@ -95,4 +111,4 @@ class TrainingSet:
     def fits_at_once(self) -> int:
         """Enough concurrent fits to keep all cores busy and no more, as each caches the rows."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return min(MAX_FITS_AT_ONCE, math.ceil(3 * cores / self.n_partitions))
+        return min(MAX_FITS_AT_ONCE, math.ceil(4 * cores / self.n_partitions))

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from heliofit.models.boosting import Fit, fit_models
 from heliofit.models.model import Model
@@ -67,19 +68,13 @@ def cross_validate(
     fitted = {
         (fit.name, fit.without_fold): model for fit, model in zip(fits, fit_models(training, fits))
     }
-    slots = {name: f"_predicted_{index}" for index, name in enumerate(candidates)}
-    wide = training.rows.withColumns(
-        {
-            slot: chosen_prediction([fitted[name, fold] for fold in folds], "fold", training.columns)
-            for name, slot in slots.items()
-        }
-    )
-    entries = {
-        name: {"n_trees": str(candidates[name].n_trees), "predicted": slot}
-        for name, slot in slots.items()
-    }
+    wide, entries = training.rows, {}
+    for index, (name, settings) in enumerate(candidates.items()):
+        slot, per_fold = f"_predicted_{index}", [fitted[name, fold] for fold in folds]
+        wide = wide.withColumn(slot, chosen_prediction(per_fold, F.col("fold"), training.columns))
+        entries[name] = {"n_trees": str(settings.n_trees), "predicted": slot}
     predictions = stack(wide, ["row_id", "fold", LABEL], "model_name", entries)
     return Validation(
-        predictions.selectExpr("model_name", "row_id", "fold", "n_trees", LABEL, "predicted"),
+        predictions.select("model_name", "row_id", "fold", "n_trees", LABEL, "predicted"),
         {name: model for (name, fold), model in fitted.items() if fold is None},
     )

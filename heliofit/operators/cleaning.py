@@ -5,16 +5,24 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from heliofit.functions.numbers import clip, is_finite, normalised, parse_number
-from heliofit.functions.sql import aggregate, number, project, text, with_columns
+from heliofit.functions.sql import number, project, quoted, text, with_columns
 from heliofit.functions.strings import parse_level
+from heliofit.operators.encoding import count_levels
 from heliofit.operators.joins import join_lookup
 from heliofit.operators.quantiles import medians
-from heliofit.operators.reshape import stack_categories
 from heliofit.params import ZERO_FILL
-from heliofit.schema import CATEGORIES, LABEL, MEDIAN_REPAIRED_SENSORS, SENSOR_LIMITS, SENSORS
-from heliofit.session import checkpoint
+from heliofit.schema import (
+    CATEGORIES,
+    INPUTS,
+    LABEL,
+    MEDIAN_REPAIRED_SENSORS,
+    SENSOR_LIMITS,
+    SENSORS,
+)
+from heliofit.session import checkpoint, limit_generated_methods, run_together
 
 
 def coerce(readings: DataFrame) -> DataFrame:
@@ -23,9 +31,11 @@ def coerce(readings: DataFrame) -> DataFrame:
     Any sensor may arrive as text or as a number. Absent inputs are added as nulls, and other
     columns pass through.
     """
+    limit_generated_methods(readings.sparkSession)
     types = dict(readings.dtypes)
+    numeric = [*SENSORS, LABEL] if LABEL in types else SENSORS
     typed = {}
-    for name in [*SENSORS, LABEL] if LABEL in types else SENSORS:
+    for name in numeric:
         if name not in types:
             typed[name] = number(None)
         else:
@@ -41,9 +51,12 @@ def drop_copies(readings: DataFrame, identity: str = "row_id") -> DataFrame:
     Each task merges its own copies before the shuffle, so a reading sent millions of times
     costs one row per task.
     """
-    content = [name for name in readings.columns if name != identity]
-    firsts = aggregate(readings, content, {identity: f"min({identity})", "copies": "count(*)"})
-    return project(firsts, [identity, "copies", *content], {})
+    content = [quoted(name) for name in readings.columns if name != identity]
+    return (
+        readings.groupBy(content)
+        .agg(F.min(identity).alias(identity), F.count("*").alias("copies"))
+        .selectExpr(identity, "copies", *content)
+    )
 
 
 def labelled(rows: DataFrame) -> DataFrame:
@@ -64,17 +77,18 @@ def repair(readings: DataFrame, replacements: Mapping[str, str]) -> DataFrame:
 
 def repair_with_values(readings: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
     """Repair with fixed replacements, 0 where none is given; each row then stands alone."""
-    return repair(readings, {name: number(values.get(name, 0.0)) for name in MEDIAN_REPAIRED_SENSORS})
+    replacements = {name: number(values.get(name, 0.0)) for name in MEDIAN_REPAIRED_SENSORS}
+    return repair(readings, replacements)
 
 
 def repair_by_batch(readings: DataFrame, batch: str, counted: DataFrame) -> DataFrame:
     """Repair each batch with the medians of its rows in ``counted``, which must be stored."""
     columns = {sensor: f"_median_{sensor}" for sensor in MEDIAN_REPAIRED_SENSORS}
-    per_batch = aggregate(
-        medians(counted, MEDIAN_REPAIRED_SENSORS, [batch]),
-        [batch],
-        {name: f"max(IF(feature = '{sensor}', median, NULL))" for sensor, name in columns.items()},
+    side_by_side = (
+        F.max(F.when(F.col("feature") == sensor, F.col("median"))).alias(column)
+        for sensor, column in columns.items()
     )
+    per_batch = medians(counted, MEDIAN_REPAIRED_SENSORS, [batch]).groupBy(batch).agg(*side_by_side)
     repaired = repair(join_lookup(readings, per_batch, [batch], "left"), columns)
     return project(repaired, readings.columns, {})
 
@@ -89,6 +103,17 @@ def clean(readings: DataFrame) -> DataFrame:
     return repair_with_values(distinct, {row.feature: row.median for row in found})
 
 
+def clean_batches(readings: DataFrame, repaired: bool = True) -> DataFrame:
+    """:func:`clean` each ``batch_id`` on its own, so that no batch affects another.
+
+    Columns that no job uses tell copies apart, and are then left behind.
+    """
+    distinct = drop_copies(coerce(readings))
+    used = ("row_id", "copies", "batch_id", "panel_id", "measured_at", *INPUTS)
+    stored = checkpoint(distinct.selectExpr(*(name for name in used if name in distinct.columns)))
+    return repair_by_batch(stored, "batch_id", stored) if repaired else stored
+
+
 def valid_medians(cleaned: DataFrame) -> DataFrame:
     """The median of each checked sensor after repair and before any fill, or 0 without values."""
     return medians(cleaned, list(SENSOR_LIMITS)).selectExpr(
@@ -98,13 +123,17 @@ def valid_medians(cleaned: DataFrame) -> DataFrame:
 
 def fit_fill_values(cleaned: DataFrame) -> dict[str, float | str]:
     """Each sensor's median and each category's most frequent level, ties to the first level."""
-    levels = stack_categories(cleaned).where("category_level != ''")
-    counts = aggregate(levels, ["category", "category_level"], {"n_rows": "count(*)"})
-    modes = aggregate(
-        counts, ["category"], {"mode": "min(struct(-n_rows, category_level)).category_level"}
+    modes = (
+        count_levels(cleaned)
+        .where(F.col("category_level") != "")
+        .groupBy("category")
+        .agg(F.min_by("category_level", F.struct(-F.col("n_rows"), "category_level")))
+    )
+    numeric, categorical = run_together(
+        cleaned.sparkSession,
+        [lambda: medians(cleaned, SENSORS).select("feature", "median").collect(), modes.collect],
     )
-    fitted = [*medians(cleaned, SENSORS).select("feature", "median").collect(), *modes.collect()]
-    return {**ZERO_FILL, **{name: value for name, value in fitted if value is not None}}
+    return ZERO_FILL | {name: value for name, value in numeric + categorical if value is not None}
 
 
 def fill(readings: DataFrame, values: Mapping[str, float | str] = ZERO_FILL) -> DataFrame:

@@ -9,8 +9,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from heliofit.functions.sql import aggregate, array_of, project, quoted, text, with_columns
+from heliofit.functions.sql import array_of, quoted, text, with_columns
 from heliofit.operators.ordering import number_rows
 from heliofit.operators.reshape import stack_categories
 from heliofit.params import FittedParams, Indicator, indicators_of
@@ -20,29 +21,26 @@ from heliofit.sources.tables import collect_at_most
 # Each level becomes a column, so a larger vocabulary means that a category holds free text.
 MAX_LEVELS = 10_000
 
+LEVEL = ["category", "category_level"]
+
 
 def count_levels(readings: DataFrame) -> DataFrame:
     """``n_rows`` per ``category`` and ``category_level`` of typed readings."""
-    keys = ["category", "category_level"]
-    return aggregate(stack_categories(readings), keys, {"n_rows": "count(*)"})
+    return stack_categories(readings).groupBy(LEVEL).agg(F.count("*").alias("n_rows"))
 
 
 def describe_levels(
     readings: DataFrame, dropped: Sequence[str] = LOW_IMPORTANCE_COLUMNS
 ) -> DataFrame:
     """The vocabulary as a table of any size: each level's number, count and indicator."""
-    numbered = number_rows(count_levels(readings), ["category_level"], ["category"])
-    feature = "concat(category, '_', category_level)"
-    is_dropped = f"array_contains({array_of(map(text, dropped), 'STRING')}, {feature})"
-    return project(
-        numbered,
-        ["category", "category_level"],
-        {
-            "level_no": "int(position)",
-            "n_rows": "n_rows",
-            "feature": f"IF(position > 0, {feature}, NULL)",
-            "kept": f"position > 0 AND NOT {is_dropped}",
-        },
+    has_indicator = F.col("position") > 0
+    feature = F.concat_ws("_", *LEVEL)
+    return number_rows(count_levels(readings), ["category_level"], ["category"]).select(
+        *LEVEL,
+        F.col("position").cast("int").alias("level_no"),
+        "n_rows",
+        F.when(has_indicator, feature).alias("feature"),
+        (has_indicator & ~feature.isin(list(dropped))).alias("kept"),
     )
 
 
@@ -72,26 +70,29 @@ def one_hot(filled: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame
     return with_columns(filled, {"flags": flags, "n_unseen": " + ".join(unseen)})
 
 
-def list_indicators(matrix: DataFrame, params: FittedParams) -> DataFrame:
-    """Add ``indicators``, the sorted names of a row's indicators that are 1.
+def list_indicators(
+    matrix: DataFrame, params: FittedParams, first: Sequence[str], last: Sequence[str] = ()
+) -> DataFrame:
+    """A matrix in a schema that is the same for every vocabulary.
 
-    Unlike the 0/1 columns, this form has the same schema for every vocabulary.
+    Its columns are ``first``, the numeric features, ``indicators`` and ``last``. In place of the
+    0/1 columns, ``indicators`` holds the sorted names of those that are 1.
     """
     features = sorted(indicator.feature for indicator in params.indicators)
     names = (f"IF({quoted(params.columns[name])} = 1, {text(name)}, NULL)" for name in features)
-    return with_columns(matrix, {"indicators": f"array_compact({array_of(names, 'STRING')})"})
+    listed = f"array_except({array_of(names, 'STRING')}, array(string(NULL))) AS indicators"
+    return matrix.selectExpr(*first, *params.numeric_features, listed, *last)
 
 
 def unseen_levels(scoring: DataFrame, training: DataFrame) -> DataFrame:
     """Levels of typed scoring readings that no typed training reading has, and where they occur."""
-    keys = ["category", "category_level"]
-    used = aggregate(
-        stack_categories(scoring, ["row_id", "batch_id"]),
-        keys,
-        {
-            "n_rows": "count(*)",
-            "n_batches": "count(DISTINCT batch_id)",
-            "first_row_id": "min(row_id)",
-        },
+    used = (
+        stack_categories(scoring, ["row_id", "batch_id"])
+        .groupBy(LEVEL)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("batch_id").alias("n_batches"),
+            F.min("row_id").alias("first_row_id"),
+        )
     )
-    return used.join(stack_categories(training).distinct(), keys, "left_anti")
+    return used.join(stack_categories(training).distinct(), LEVEL, "left_anti")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from heliofit.functions.numbers import divide, nan_to_null, nonzero
 from heliofit.functions.sql import with_columns
@@ -41,5 +42,6 @@ def derive_features(filled: DataFrame) -> DataFrame:
 def derive_time_features(readings: DataFrame, instant: str = "measured_at") -> DataFrame:
     """Add ``hour_of_day``, ``day_of_month`` and ``season``, all in UTC."""
     date = utc_date(instant)
-    parts = {"hour_of_day": utc_hour(instant), "day_of_month": f"day({date})", "season": season(date)}
-    return with_columns(readings, parts)
+    return readings.withColumns(
+        {"hour_of_day": utc_hour(instant), "day_of_month": F.day(date), "season": season(date)}
+    )

@@ -1,23 +1,23 @@
-"""Joining per-key facts back to rows among which one key may be very common."""
+"""Joins that broadcast only what they have measured, and that withstand very common keys."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from heliofit.functions.sql import aggregate, project, quoted, with_columns
-from heliofit.session import checkpoint
+from heliofit.functions.sql import quoted
+from heliofit.session import checkpoint, checkpoint_with_totals
 
-BROADCAST_BYTES = 32 * 1024 * 1024
-ROWS_PER_SALT = 1_000_000
+BROADCAST_BYTES = 64 * 1024 * 1024
+ROWS_PER_SALT = 500_000
 # A key outside the most common ones holds under a 10,000th of the rows and joins well unsalted.
 SALTED_KEYS = 10_000
 
 
-def size_in_bytes(rows: DataFrame) -> str:
+def size_in_bytes(rows: DataFrame) -> Column:
     """An aggregate that measures the memory of scalars, strings and arrays of numbers."""
     widths = [str(8 * (len(rows.columns) + 1))]
     for column in rows.schema:
@@ -25,12 +25,12 @@ def size_in_bytes(rows: DataFrame) -> str:
             widths.append(f"coalesce(octet_length({quoted(column.name)}), 0)")
         elif isinstance(column.dataType, ArrayType):
             widths.append(f"8 * coalesce(array_size({quoted(column.name)}), 0)")
-    return f"coalesce(sum({' + '.join(widths)}), 0)"
+    return F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")
 
 
-def measure(rows: DataFrame) -> int:
-    """The size of ``rows`` in memory, in bytes."""
-    return rows.selectExpr(size_in_bytes(rows)).first()[0]
+def fits_broadcast(n_bytes: int) -> bool:
+    """Whether a table of this :func:`size_in_bytes` may be sent to every executor."""
+    return n_bytes <= BROADCAST_BYTES
 
 
 def join_lookup(
@@ -42,36 +42,54 @@ def join_lookup(
 ) -> DataFrame:
     """Inner or left join with a ``lookup`` that has one row per key, safe against hot keys.
 
-    The lookup is measured. If it is small it is broadcast and the rows stay where they are;
-    otherwise both sides are shuffled, with common keys spread over many tasks.
+    The lookup is stored and measured. If it is small it is broadcast and the rows stay where they
+    are; otherwise both sides are shuffled, with common keys spread over many tasks.
 
     Args:
-        lookup_bytes: the size of a lookup that is already stored and measured.
+        lookup_bytes: a bound on the size of a lookup that is already stored and measured.
     """
     if lookup_bytes is None:
-        lookup = checkpoint(lookup)
-        lookup_bytes = measure(lookup)
-    if lookup_bytes <= BROADCAST_BYTES:
+        lookup, (lookup_bytes,) = checkpoint_with_totals(lookup, size_in_bytes(lookup))
+    if fits_broadcast(lookup_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, list(keys), how)
 
 
+def matching_rows(
+    table: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_bytes: int | None = None
+) -> DataFrame:
+    """The rows of a large Parquet table whose keys are among the distinct ones in ``wanted``.
+
+    Null equals null. The scan skips whatever lies outside the wanted range of the first key, and
+    the table is shuffled only if the wanted keys are too many to broadcast.
+
+    Args:
+        wanted_bytes: a bound on the size of ``wanted``, if it is already stored and measured.
+    """
+    if wanted_bytes is None:
+        wanted, (wanted_bytes,) = checkpoint_with_totals(wanted, size_in_bytes(wanted))
+    first_key = F.col(keys[0])
+    low, high = (wanted.agg(extreme(first_key)).scalar() for extreme in (F.min, F.max))
+    in_range = table.where(first_key.isNull() | first_key.between(low, high))
+
+    wanted = wanted.select(F.struct(*keys).alias("_wanted"))
+    if fits_broadcast(wanted_bytes):
+        wanted = F.broadcast(wanted)
+    return in_range.join(wanted, F.struct(*keys) == F.col("_wanted"), "left_semi")
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Give each common key one salt per task's worth of rows, and repeat its lookup row to match.
 
     A row's salt is a hash of its content, so a task that is run again sends it the same way.
     """
-    salts = aggregate(rows, keys, {"_salts": f"ceil(count(*) / {ROWS_PER_SALT})"})
-    common = salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(SALTED_KEYS)
+    counted = rows.groupBy(keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    common = counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(SALTED_KEYS)
     common = F.broadcast(checkpoint(common))
-    content = f"xxhash64({', '.join(map(quoted, rows.columns))})"
-    salted_rows = with_columns(
-        rows.join(common, keys, "left"), {"_salt": f"pmod({content}, coalesce(_salts, 1))"}
-    )
-    salted_lookup = project(
-        lookup.join(common, keys, "left"),
-        lookup.columns,
-        {"_salt": "explode(sequence(0, coalesce(_salts, 1) - 1))"},
-    )
-    joined = salted_rows.join(salted_lookup.hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt", "_salts")
+
+    n_salts = F.coalesce("_salts", F.lit(1))
+    own_salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), n_salts)
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    rows = rows.join(common, keys, "left").withColumn("_salt", own_salt).drop("_salts")
+    lookup = lookup.join(common, keys, "left").withColumn("_salt", every_salt).drop("_salts")
+    return rows.join(lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from heliofit.functions.numbers import equal_part
-from heliofit.functions.sql import aggregate, over, project, quoted, with_columns
+from heliofit.functions.sql import project
 from heliofit.operators.joins import join_lookup
 from heliofit.session import checkpoint
 
 N_FOLDS = 5
-_SAMPLE_HEATS = 64
+_SAMPLE_HEATS = 256
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -24,44 +24,56 @@ def number_rows(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ())
     """
     columns = [*keys, *order]
     ranged = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
-    runs = with_columns(ranged, {"_run": "spark_partition_id()"})
+    runs = ranged.withColumn("_run", F.spark_partition_id())
     return number_runs(runs, ["_run"], keys).drop("_run")
 
 
 def number_runs(rows: DataFrame, run: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`number_rows` for rows that already lie in order, so nothing is shuffled.
+    """Like :func:`number_rows` for rows that already lie in order, so nothing is sorted.
 
     The rows of a group with equal ``run`` columns are adjacent in one partition, like the lines
     of a file split, and the ``run`` columns put these stretches in order.
     """
-    placed = checkpoint(with_columns(rows, {"_place": "monotonically_increasing_id()"}))
-    runs = aggregate(placed, [*keys, *run], {"_first": "min(_place)", "_rows": "count(*)"})
-    shifts = project(
-        runs,
-        [*keys, *run],
-        {
-            "_shift": f"sum(_rows) {over(keys, run)} - _rows - _first",
-            "group_size": f"sum(_rows) {over(keys)}",
-        },
+    placed = checkpoint(rows.withColumn("_place", F.monotonically_increasing_id()))
+    runs = placed.groupBy(*keys, *run).agg(
+        F.min("_place").alias("_first"), F.count("*").alias("_rows")
+    )
+    group = Window.partitionBy(*keys)
+    rows_before = F.sum("_rows").over(group.orderBy(*run)) - F.col("_rows")
+    shifts = runs.select(
+        *keys,
+        *run,
+        (rows_before - F.col("_first")).alias("_shift"),
+        F.sum("_rows").over(group).alias("group_size"),
     )
     shifted = join_lookup(placed, shifts, [*keys, *run])
     return project(shifted, [*rows.columns, "group_size"], {"position": "_place + _shift"})
 
 
+def equal_part(n_parts: int) -> Column:
+    """A numbered row's part, from 0, when its group is cut into contiguous parts of equal size.
+
+    The first parts take one spare row each, as with ``ntile``.
+    """
+    length, spare = f"(group_size div {n_parts})", f"pmod(group_size, {n_parts})"
+    return F.expr(
+        f"int(IF(position < {spare} * ({length} + 1), position div ({length} + 1), "
+        f"(position - {spare}) div {length}))"
+    )
+
+
 def assign_folds(rows: DataFrame, n_folds: int = N_FOLDS, keys: Sequence[str] = ()) -> DataFrame:
     """Number the rows by ``row_id`` and cut each group into contiguous folds of equal size."""
     if n_folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds, not {n_folds}")
-    numbered = number_rows(rows, ["row_id"], keys)
-    return with_columns(numbered, {"fold": equal_part("position", "group_size", n_folds)})
+    return number_rows(rows, ["row_id"], keys).withColumn("fold", equal_part(n_folds))
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is last by ``order``; tasks reduce their rows before the shuffle."""
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    entry = f"struct({', '.join(map(quoted, [*order, *others]))})"
-    winners = aggregate(rows, keys, {"_latest": f"max({entry})"})
-    return project(winners.select(*keys, "_latest.*"), rows.columns, {})
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
+    return winners.select(*keys, "_latest.*").select(rows.columns)
 
 
 def sample_per_group(
@@ -72,14 +84,16 @@ def sample_per_group(
     The rows with the smallest seeded hash win, so the draw doesn't depend on how rows are
     stored. They first compete in heats, which keeps a large group from meeting in one task.
     """
-    ticket = f"xxhash64({seed}, {', '.join(keys)}, {identity})"
-    drawn = with_columns(rows, {"_ticket": ticket, "_heat": f"pmod({ticket}, {_SAMPLE_HEATS})"})
-    for group in ([*keys, "_heat"], keys):
-        rank = f"row_number() {over(group, ['_ticket', identity])}"
-        drawn = with_columns(drawn, {"_rank": rank}).where(f"_rank <= {size}")
-    return project(drawn, rows.columns, {})
+    drawn = rows.withColumn("_ticket", F.xxhash64(F.lit(seed), *keys, identity))
+    for group in ([*keys, F.pmod("_ticket", _SAMPLE_HEATS)], keys):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("_ticket", identity))
+        drawn = drawn.withColumn("_rank", rank).where(F.col("_rank") <= size)
+    return drawn.drop("_ticket", "_rank")
 
 
-def with_place(summary: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def with_place(
+    summary: DataFrame, order: Sequence[Column | str], keys: Sequence[str] = ()
+) -> DataFrame:
     """Add ``place`` from 1 to a short summary, such as one with a row per model or feature."""
-    return with_columns(summary, {"place": f"row_number() {over(keys, order)}"})
+    ranking = Window.partitionBy(*keys).orderBy(*order)
+    return summary.withColumn("place", F.row_number().over(ranking))

@@ -5,17 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from heliofit.functions.numbers import INFINITY, finite_or_null
-from heliofit.functions.sql import aggregate, number, project, with_columns
+from heliofit.functions.sql import number, project, with_columns
 from heliofit.functions.strings import spells_missing
 from heliofit.functions.times import utc_date
 from heliofit.operators.cleaning import coerce
+from heliofit.operators.encoding import LEVEL
 from heliofit.operators.quantiles import QUARTILES, exact_quantiles, medians
-from heliofit.operators.reshape import aggregate_each, stack, stack_categories
+from heliofit.operators.reshape import aggregate_each, stack_categories
 from heliofit.params import Scaling
 from heliofit.schema import LABEL, MODEL_FEATURES, NUMERIC_FEATURES, SENSOR_LIMITS, SENSORS
 
+_NO_LIMITS = (None, None)
+
 
 def quality_report(raw: DataFrame) -> DataFrame:
     """Per sensor, how many raw values are missing, unreadable, infinite or out of range."""
@@ -27,7 +31,7 @@ def quality_report(raw: DataFrame) -> DataFrame:
             "n_missing": f"count_if(_missing_{name})",
             "n_unparsable": f"count_if({name} IS NULL AND NOT _missing_{name})",
             "n_infinite": f"count_if(abs({name}) = {INFINITY})",
-            **_count_outside(name, *SENSOR_LIMITS.get(name, (None, None))),
+            **_count_outside(name, *SENSOR_LIMITS.get(name, _NO_LIMITS)),
         }
         for name in SENSORS
     }
@@ -36,17 +40,16 @@ def quality_report(raw: DataFrame) -> DataFrame:
 
 def daily_quality(typed: DataFrame) -> DataFrame:
     """Per UTC day and sensor, the null and out-of-range values. Works on a stream as well."""
-    dated = with_columns(
-        typed.where("measured_at IS NOT NULL"), {"measured_on": utc_date("measured_at")}
-    )
     counts = {}
     for name in SENSORS:
-        outside = _count_outside(name, *SENSOR_LIMITS.get(name, (None, None)))
+        outside = _count_outside(name, *SENSOR_LIMITS.get(name, _NO_LIMITS))
         counts[name] = {
             "n_rows": "count(*)",
-            "n_null": f"count_if({name} IS NULL)",
+            "n_null": f"count(*) - count({name})",
             "n_out_of_range": " + ".join(outside.values()),
         }
+    timed = typed.where(F.col("measured_at").isNotNull())
+    dated = timed.withColumn("measured_on", utc_date("measured_at"))
     return aggregate_each(dated, ["measured_on"], "sensor", counts)
 
 
@@ -54,28 +57,27 @@ def profile_features(features: DataFrame) -> DataFrame:
     """The distribution of each feature's finite values, and its correlation with the label."""
     columns = [*NUMERIC_FEATURES, LABEL]
     finite = project(features, ["row_id"], {name: finite_or_null(name) for name in columns})
-    values = stack(finite, [LABEL], "feature", {name: {"value": name} for name in NUMERIC_FEATURES})
     # ``corr`` raises on a constant column, so the coefficient is put together from its parts.
-    spreads = f"sqrt(regr_sxx({LABEL}, value)) * sqrt(regr_syy({LABEL}, value))"
-    moments = aggregate(
-        values,
-        ["feature"],
-        {
-            "mean_value": "avg(value)",
-            "std_value": "stddev_samp(value)",
-            "min_value": "min(value)",
-            "max_value": "max(value)",
-            "correlation": f"try_divide(regr_sxy({LABEL}, value), {spreads})",
-        },
+    spreads = F.sqrt(F.regr_sxx(LABEL, "value")) * F.sqrt(F.regr_syy(LABEL, "value"))
+    moments = (
+        finite.unpivot(LABEL, list(NUMERIC_FEATURES), "feature", "value")
+        .groupBy("feature")
+        .agg(
+            F.avg("value").alias("mean_value"),
+            F.stddev_samp("value").alias("std_value"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.try_divide(F.regr_sxy(LABEL, "value"), spreads).alias("correlation"),
+        )
     )
     profile = medians(finite, NUMERIC_FEATURES).join(moments, "feature", "left")
-    return profile.selectExpr(
+    return profile.select(
         "feature",
         "n_values",
         "mean_value",
         "std_value",
         "min_value",
-        "median AS median_value",
+        F.col("median").alias("median_value"),
         "max_value",
         "correlation",
     )
@@ -83,11 +85,12 @@ def profile_features(features: DataFrame) -> DataFrame:
 
 def profile_label(rows: DataFrame) -> DataFrame:
     """Mean and quartiles of the label per category level, from stored labelled rows."""
-    keys = ["category", "category_level"]
     levels = stack_categories(rows, ["row_id", LABEL])
-    means = aggregate(levels, keys, {"n_rows": "count(*)", "mean_efficiency": f"avg({LABEL})"})
-    quartiles = exact_quantiles(levels, [LABEL], QUARTILES, keys)
-    return means.join(project(quartiles, keys, {"q1": "p25", "q2": "p50", "q3": "p75"}), keys)
+    means = levels.groupBy(LEVEL).agg(
+        F.count("*").alias("n_rows"), F.avg(LABEL).alias("mean_efficiency")
+    )
+    quartiles = exact_quantiles(levels, [LABEL], QUARTILES, LEVEL)
+    return means.join(quartiles.selectExpr(*LEVEL, "p25 AS q1", "p50 AS q2", "p75 AS q3"), LEVEL)
 
 
 def count_outliers(features: DataFrame, scaling: Mapping[str, Scaling], batch: str) -> DataFrame:
@@ -95,7 +98,7 @@ def count_outliers(features: DataFrame, scaling: Mapping[str, Scaling], batch: s
     counts = {
         name: {
             "n_rows": "count(*)",
-            "n_null": f"count_if({name} IS NULL)",
+            "n_null": f"count(*) - count({name})",
             **_count_outside(name, scaling[name].lower_bound, scaling[name].upper_bound),
         }
         for name in MODEL_FEATURES
@@ -105,8 +108,8 @@ def count_outliers(features: DataFrame, scaling: Mapping[str, Scaling], batch: s
 
 def monthly_drift(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     """Median and interquartile range of the scaled features per month: 0 and 1 without drift."""
-    month = f"trunc({utc_date('measured_at')}, 'month')"
-    dated = with_columns(matrix.where("measured_at IS NOT NULL"), {"month_start": month})
+    timed = matrix.where(F.col("measured_at").isNotNull())
+    dated = timed.withColumn("month_start", F.trunc(utc_date("measured_at"), "month"))
     return exact_quantiles(dated, features, QUARTILES, ["month_start"]).selectExpr(
         "month_start", "feature", "n_values", "p50 AS scaled_median", "p75 - p25 AS scaled_iqr"
     )
@@ -121,6 +124,6 @@ def _is_missing(sensor: str, raw_type: str | None) -> str:
 
 def _count_outside(value: str, low: float | None, high: float | None) -> dict[str, str]:
     return {
-        "n_below": f"count_if({value} < {number(low)})",
-        "n_above": f"count_if({value} > {number(high)})",
+        "n_below": "0L" if low is None else f"count_if({value} < {number(low)})",
+        "n_above": "0L" if high is None else f"count_if({value} > {number(high)})",
     }

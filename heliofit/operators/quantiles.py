@@ -1,45 +1,43 @@
 """Exact and estimated quantiles of many columns, overall or per group.
 
 Spark's exact ``percentile`` holds all values of a group in one task, and a full sort shuffles
-every value. The exact method here does neither. It counts values in cells of a fixed
-order-preserving grid, which tasks add up before the shuffle. Running totals tell which few cells
-hold the wanted ranks. Those are subdivided for as long as they are crowded, and only what is left
-in them is ever sorted. Two scans serve tens of millions of rows, and each further scan a table
-4,096 times larger. A value that fills a third of the table is settled by its count alone.
+every value. The exact method here does neither, and scans the table twice whatever its size:
+
+1. Count the values in the cells of a fixed grid that keeps their order. Tasks add up their counts
+   before the shuffle, and running totals then tell which few cells hold the wanted ranks.
+2. Keep only the values in those cells. Subdivide the cells for as long as one is too crowded for a
+   task, and sort what is left.
+
+A value that fills a third of the table is settled by its count alone.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from heliofit.functions.numbers import interpolate
-from heliofit.functions.sql import (
-    aggregate,
-    array_of,
-    number,
-    over,
-    project,
-    quoted,
-    text,
-    with_columns,
-)
+from heliofit.functions.sql import array_of, number, project, quoted, text
 from heliofit.operators.joins import join_lookup, size_in_bytes
-from heliofit.session import checkpoint
+from heliofit.operators.reshape import aggregate_each
+from heliofit.session import checkpoint, checkpoint_with_totals
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 TAILS_AND_QUARTILES = {"p01": 0.01, **QUARTILES, "p99": 0.99}
 DEFAULT_RANK_ERROR = 0.001
 
-SORTABLE_CELL_ROWS = 250_000
+SORTABLE_CELL_ROWS = 500_000
 SUBCELLS = 4096
 
 # Cells about 0.4% wide on a logarithmic scale. The logarithm of a double lies above -750, so the
-# grid keeps the order of all doubles, and has fewer than 750,000 cells however large the table.
-_MAGNITUDE_CELL = "IF(value = 0, 0, floor(signum(value) * (least(ln(abs(value)), 750) + 750) * 256))"
+# grid keeps the order of all doubles, and has at most 768,001 cells however large the table.
+_GRID_CELL = (
+    "int(IF(value = 0, 0, floor(signum(value) * (least(ln(abs(value)), 750) + 750) * 256)))"
+)
 
 
 def exact_quantiles(
@@ -51,7 +49,7 @@ def exact_quantiles(
 ) -> DataFrame:
     """Linearly interpolated quantiles of double columns that are free of NaN.
 
-    ``rows`` is scanned several times, so pass stored rows or a projection of them.
+    ``rows`` is scanned twice, so pass stored rows or a projection of them.
 
     Args:
         probabilities: the result's column name for each probability.
@@ -63,18 +61,22 @@ def exact_quantiles(
         quantile, and as ``<name>_low`` and ``<name>_high`` the two values that it lies between.
     """
     series = [*keys, "_column"]
-    runs = _ranked_runs(_long_form(rows, columns, keys), series, list(probabilities.values()))
+    runs = _ranked_runs(_long_form(rows, columns, keys), series, probabilities.values())
+    if groups is None and not keys:
+        groups = rows.sparkSession.range(1, numPartitions=1)
+    if groups is not None:
+        empty = {"_column": f"explode(sequence(0, {len(columns) - 1}))", "n_values": "0L"}
+        runs = runs.unionByName(project(groups, keys, empty), allowMissingColumns=True)
+
     neighbours = {"n_values": "max(n_values)"}
     for name, probability in probabilities.items():
         for side, whole in (("low", "floor"), ("high", "ceil")):
             reached = f"first_rank <= {whole}({_rank(probability)})"
             neighbours[f"{name}_{side}"] = f"max(IF({reached}, value, NULL))"
-    found = aggregate(_with_empty_series(runs, len(columns), keys, groups), series, neighbours)
-    quantiles = {
-        name: between_neighbours(f"{name}_low", f"{name}_high", probability)
-        for name, probability in probabilities.items()
-    }
-    return project(found, [*keys, *neighbours], {"feature": _column_name(columns), **quantiles})
+    found = runs.groupBy(series).agg(*(F.expr(sql).alias(name) for name, sql in neighbours.items()))
+    quantiles = {name: between_neighbours(name, share) for name, share in probabilities.items()}
+    feature = f"{array_of(map(text, columns), 'STRING')}[_column]"
+    return project(found, [*keys, *neighbours], {"feature": feature, **quantiles})
 
 
 def estimated_quantiles(
@@ -90,24 +92,23 @@ def estimated_quantiles(
     """
     if not 0 < rank_error < 1:
         raise ValueError(f"The rank error must lie between 0 and 1, not {rank_error}")
-    series = [*keys, "_column"]
     wanted = array_of(map(number, probabilities.values()), "DOUBLE")
     # Half the allowed error goes to the sketch; the rest covers ranks that aren't whole numbers.
-    sketch = f"percentile_approx(value, {wanted}, {math.ceil(2 / rank_error)})"
-    sketched = aggregate(
-        _long_form(rows, columns, keys), series, {"n_values": "count(value)", "estimates": sketch}
-    )
-    found = aggregate(
-        _with_empty_series(sketched, len(columns), keys, None),
-        series,
-        {"n_values": "max(n_values)", "estimates": "max(estimates)"},
-    )
+    accuracy = math.ceil(2 / rank_error)
+    sketches = {
+        name: {
+            "n_values": f"count({quoted(name)})",
+            "estimates": f"percentile_approx({quoted(name)}, {wanted}, {accuracy})",
+        }
+        for name in columns
+    }
     estimates = {
         name + side: f"estimates[{index}]"
         for index, name in enumerate(probabilities)
         for side in ("", "_low", "_high")
     }
-    return project(found, [*keys, "n_values"], {"feature": _column_name(columns), **estimates})
+    sketched = aggregate_each(rows, keys, "feature", sketches)
+    return project(sketched, [*keys, "feature", "n_values"], estimates)
 
 
 def medians(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -116,82 +117,77 @@ def medians(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -
     return found.select(*keys, "feature", "n_values", "median")
 
 
-def between_neighbours(low: str, high: str, probability: float) -> str:
-    """A quantile from the two values that it lies between and the column ``n_values``."""
+def between_neighbours(name: str, probability: float) -> str:
+    """A quantile from the columns ``<name>_low``, ``<name>_high`` and ``n_values``."""
     rank = _rank(probability)
-    return interpolate(low, high, f"{rank} - floor({rank})")
+    return interpolate(f"{name}_low", f"{name}_high", f"{rank} - floor({rank})")
 
 
 def _rank(probability: float) -> str:
     return f"(n_values - 1) * {number(probability)}"
 
 
-def _column_name(columns: Sequence[str]) -> str:
-    return f"{array_of(map(text, columns), 'STRING')}[_column]"
-
-
 def _long_form(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """One row per value. ``_origin`` lets a salted join spread equal values, else it is pruned."""
-    return rows.selectExpr(
+    values = rows.selectExpr(
         *keys,
         f"xxhash64({', '.join(map(quoted, rows.columns))}) AS _origin",
         f"posexplode(array({', '.join(map(quoted, columns))})) AS (_column, value)",
     )
+    return values.selectExpr("*", f"{_GRID_CELL} AS cell", "1L AS n_rows")
 
 
-def _with_empty_series(
-    found: DataFrame, n_columns: int, keys: Sequence[str], groups: DataFrame | None
-) -> DataFrame:
-    """Add a count of zero for every column of the groups that must always be reported."""
-    if groups is None:
-        if keys:
-            return found
-        groups = found.sparkSession.range(1, numPartitions=1)
-    zeros = {"_column": f"explode(sequence(0, {n_columns - 1}))", "n_values": "0L"}
-    return found.unionByName(project(groups, keys, zeros), allowMissingColumns=True)
-
-
-def _ranked_runs(values: DataFrame, series: list[str], probabilities: list[float]) -> DataFrame:
-    """The runs of equal values that hold a wanted rank: ``first_rank`` and ``value`` of each."""
-    wanted = " OR ".join(
+def _ranked_runs(values: DataFrame, series: list[str], probabilities: Iterable[float]) -> DataFrame:
+    """The runs of equal values that hold a wanted rank: ``first_rank`` and ``value`` of each.
+
+    A row of ``values`` stands for ``n_rows`` equal values. Once a cell is subdivided, its first
+    rank identifies it as the ``parent`` of its subcells.
+    """
+    holds_wanted_rank = " OR ".join(
         f"(first_rank <= ceil({rank}) AND floor({rank}) < first_rank + n_rows)"
         for rank in map(_rank, probabilities)
     )
     run = [*series, "n_values", "first_rank"]
+    parent = [*series, "n_values", "parent"]
     runs = []
 
-    values = with_columns(values, {"cell": _MAGNITUDE_CELL})
-    parent = series
-    cells = with_columns(
-        _count_cells(values, parent, "0"), {"n_values": f"sum(n_rows) {over(series)}"}
-    )
+    cell = [*series, "cell"]
+    cells = _with_first_rank(_count(values, cell).withColumn("parent", F.lit(0)), series, "cell")
+    cells = cells.withColumn("n_values", F.sum("n_rows").over(Window.partitionBy(series)))
     while True:
-        cells = checkpoint(cells.where(f"n_values = 0 OR {wanted}"))
-        runs.append(project(cells.where("low <=> high"), run, {"value": "low"}))
-        mixed = cells.where("low < high")
-        size, most_rows = mixed.selectExpr(size_in_bytes(mixed), "max(n_rows)").first()
+        cells, (n_bytes, most_rows) = checkpoint_with_totals(
+            cells.where(f"n_values = 0 OR {holds_wanted_rank}"),
+            size_in_bytes(cells),
+            F.expr("max(IF(low < high, n_rows, NULL))"),
+        )
+        runs.append(cells.where("low <=> high").selectExpr(*run, "low AS value"))
         if most_rows is None:
             break
-        values = join_lookup(values, mixed.drop("n_rows"), [*parent, "cell"], lookup_bytes=size)
+
+        mixed = cells.where("low < high").select(*dict.fromkeys([*cell, *run, "low", "high"]))
+        values = join_lookup(values, mixed, cell, lookup_bytes=n_bytes)
+        values = values.withColumn("parent", F.col("first_rank"))
         if most_rows <= SORTABLE_CELL_ROWS:
-            place = f"row_number() {over([*series, 'first_rank'], ['value'])}"
-            ranked = with_columns(values, {"first_rank": f"first_rank + {place} - 1", "n_rows": "1"})
-            runs.append(ranked.where(wanted).select(*run, "value"))
+            ranked = _with_first_rank(values, parent, "value")
+            runs.append(ranked.where(holds_wanted_rank).select(*run, "value"))
             break
-        subcell = f"floor((value - low) / (high - low) * {SUBCELLS})"
-        values = project(
-            values,
-            [*series, "n_values", "_origin", "value"],
-            {"parent_rank": "first_rank", "cell": subcell},
-        )
-        parent = [*series, "n_values", "parent_rank"]
-        cells = _count_cells(values, parent, "parent_rank")
+
+        subcell = F.expr(f"floor((value - low) / (high - low) * {SUBCELLS})").alias("cell")
+        distinct = values.groupBy(*parent, subcell, "value").agg(F.sum("n_rows").alias("n_rows"))
+        values, cell = checkpoint(distinct), [*parent, "cell"]
+        cells = _with_first_rank(_count(values, cell), parent, "cell")
     return reduce(DataFrame.unionByName, runs)
 
 
-def _count_cells(values: DataFrame, parent: list[str], parent_rank: str) -> DataFrame:
-    """Size, value range and first rank of each cell within its parent."""
-    summary = {"n_rows": "count(value)", "low": "min(value)", "high": "max(value)"}
-    cells = aggregate(values, [*parent, "cell"], summary)
-    earlier_rows = f"sum(n_rows) {over(parent, ['cell'])} - n_rows"
-    return with_columns(cells, {"first_rank": f"{parent_rank} + {earlier_rows}"})
+def _count(values: DataFrame, cell: list[str]) -> DataFrame:
+    return values.groupBy(cell).agg(
+        F.sum(F.expr("IF(value IS NULL, 0, n_rows)")).alias("n_rows"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+
+
+def _with_first_rank(parts: DataFrame, within: list[str], order: str) -> DataFrame:
+    so_far = Window.partitionBy(within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    rows_before = F.sum("n_rows").over(so_far) - F.col("n_rows")
+    return parts.withColumn("first_rank", F.col("parent") + rows_before)

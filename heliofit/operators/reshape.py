@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from heliofit.functions.sql import aggregate, quoted, text
+from heliofit.functions.sql import quoted, text
 from heliofit.schema import CATEGORIES
 
 
@@ -39,7 +40,7 @@ def aggregate_each(
     """
     distinct = dict.fromkeys(sql for entry in entries.values() for sql in entry.values())
     slots = {sql: f"_total_{index}" for index, sql in enumerate(distinct)}
-    totals = aggregate(rows, keys, {slot: sql for sql, slot in slots.items()})
+    totals = rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {slot}") for sql, slot in slots.items()))
     stacked = {
         name: {column: slots[sql] for column, sql in entry.items()}
         for name, entry in entries.items()

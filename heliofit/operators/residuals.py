@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from heliofit.functions.metrics import BIAS, MAE, MSE, R2, RMSE
-from heliofit.functions.numbers import equal_part, is_finite
-from heliofit.functions.sql import aggregate, over, project, with_columns
+from heliofit.functions.metrics import bias, mae, mse, n_rows, r2, rmse
+from heliofit.functions.numbers import is_finite
 from heliofit.operators.cleaning import labelled
-from heliofit.operators.joins import join_lookup, measure
+from heliofit.operators.joins import join_lookup, size_in_bytes
 from heliofit.operators.ordering import (
     N_FOLDS,
     assign_folds,
+    equal_part,
     latest,
     number_rows,
     sample_per_group,
@@ -26,18 +27,17 @@ from heliofit.operators.ordering import (
 )
 from heliofit.operators.reshape import stack_categories
 from heliofit.schema import LABEL
-from heliofit.session import checkpoint
+from heliofit.session import checkpoint_with_totals
 
 # A log entry replaces those with the same key that are earlier in this order.
 LOG_KEY = ("row_id", "model_name", "held_out")
 LOG_ORDER = ("scored_at", "log_id")
 
-_MODEL = ["model_name"]
-
 
 def to_pairs(predictions: DataFrame) -> DataFrame:
-    """Add ``actual`` and ``residual`` to rows that have the label and ``predicted``."""
-    return with_columns(predictions, {"actual": LABEL, "residual": f"{LABEL} - predicted"})
+    """Rename the label to ``actual`` and add the ``residual`` to rows that have ``predicted``."""
+    renamed = predictions.withColumnRenamed(LABEL, "actual")
+    return renamed.withColumn("residual", F.col("actual") - F.col("predicted"))
 
 
 def match_log(log: DataFrame, readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -47,13 +47,15 @@ def match_log(log: DataFrame, readings: DataFrame, keep: Sequence[str] = ()) ->
     per model and kind. An unusable current entry is not replaced by an older one.
     """
     current = latest(log, LOG_KEY, LOG_ORDER).where(is_finite("predicted"))
-    pairs = to_pairs(current.join(labelled(readings).select("row_id", LABEL, *keep), "row_id"))
-    return pairs.select("model_name", "held_out", "row_id", "actual", "predicted", "residual", *keep)
+    labels = labelled(readings).select("row_id", LABEL, *keep)
+    return to_pairs(current.join(labels, "row_id")).select(
+        "model_name", "held_out", "row_id", "actual", "predicted", "residual", *keep
+    )
 
 
 def error_measures(pairs: DataFrame) -> DataFrame:
     """``n_rows``, ``rmse``, ``mae`` and ``r2`` per model."""
-    return aggregate(pairs, _MODEL, {"n_rows": "count(*)", "rmse": RMSE, "mae": MAE, "r2": R2})
+    return pairs.groupBy("model_name").agg(n_rows(), rmse(), mae(), r2())
 
 
 def fold_scores(pairs: DataFrame) -> DataFrame:
@@ -62,112 +64,116 @@ def fold_scores(pairs: DataFrame) -> DataFrame:
     ``cv_rmse_pooled``, the root of the folds' mean squared errors averaged, ranks candidates.
     ``cv_rmse_mean``, the mean of the folds' RMSEs, ranks the trials of a search.
     """
-    summary = {"n_rows": "count(*)", "first_row_id": "min(row_id)", "mse": MSE}
-    return project(
-        aggregate(pairs, ["model_name", "fold"], summary),
-        ["model_name", "fold", "n_rows", "first_row_id"],
-        {
-            "rmse": "sqrt(mse)",
-            "cv_rmse_pooled": f"sqrt(avg(mse) {over(_MODEL)})",
-            "cv_rmse_mean": f"avg(sqrt(mse)) {over(_MODEL)}",
-        },
+    folds = pairs.groupBy("model_name", "fold").agg(
+        n_rows(), F.min("row_id").alias("first_row_id"), mse()
     )
+    model = Window.partitionBy("model_name")
+    scores = {
+        "rmse": F.sqrt("mse"),
+        "cv_rmse_pooled": F.sqrt(F.avg("mse").over(model)),
+        "cv_rmse_mean": F.avg(F.sqrt("mse")).over(model),
+    }
+    return folds.withColumns(scores).drop("mse")
 
 
 def logged_fold_scores(pairs: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """:func:`fold_scores` of logged pairs; models with too few to fill the folds are left out."""
     held_out = pairs.where("held_out").select("model_name", "row_id", "residual")
-    return fold_scores(assign_folds(held_out, n_folds, _MODEL).where(f"group_size >= {n_folds}"))
+    folded = assign_folds(held_out, n_folds, ["model_name"])
+    return fold_scores(folded.where(F.col("group_size") >= n_folds))
 
 
 def leaderboard(training_pairs: DataFrame, scores: DataFrame) -> DataFrame:
     """Rank models by their pooled :func:`fold_scores`, beside their errors on the training rows."""
-    training = project(
-        error_measures(training_pairs),
-        _MODEL,
-        {"n_train": "n_rows", "train_rmse": "rmse", "train_mae": "mae", "train_r2": "r2"},
-    )
-    validated = aggregate(scores, _MODEL, {"cv_rmse": "max(cv_rmse_pooled)"})
-    models = training.join(validated, _MODEL, "full").fillna({"n_train": 0})
-    return with_place(models, ["cv_rmse NULLS LAST", "model_name"]).select(
-        "model_name", "place", "n_train", "train_rmse", "train_mae", "train_r2", "cv_rmse"
+    validated = scores.groupBy("model_name").agg(F.max("cv_rmse_pooled").alias("cv_rmse"))
+    models = error_measures(training_pairs).join(validated, "model_name", "full")
+    return with_place(models, [F.asc_nulls_last("cv_rmse"), "model_name"]).selectExpr(
+        "model_name",
+        "place",
+        "coalesce(n_rows, 0) AS n_train",
+        "rmse AS train_rmse",
+        "mae AS train_mae",
+        "r2 AS train_r2",
+        "cv_rmse",
     )
 
 
 def histogram(pairs: DataFrame, n_bins: int = 30) -> DataFrame:
     """Count each model's residuals in equal bins over their range; ``pairs`` should be stored."""
-    margin = "IF(min(residual) = max(residual), 0.5D, 0D)"
-    limits = {"low": f"min(residual) - {margin}", "high": f"max(residual) + {margin}"}
-    ranges = checkpoint(aggregate(pairs, _MODEL, limits))
-    binned = with_columns(
-        join_lookup(pairs, ranges, _MODEL, lookup_bytes=measure(ranges)),
-        {"bin_no": f"int(least(width_bucket(residual, low, high, {n_bins}), {n_bins})) - 1"},
+    smallest, largest = F.min("residual"), F.max("residual")
+    margin = F.when(smallest == largest, 0.5).otherwise(0.0)
+    ranges = pairs.groupBy("model_name").agg(
+        (smallest - margin).alias("low"), (largest + margin).alias("high")
     )
-    counts = aggregate(binned, ["model_name", "bin_no"], {"n_rows": "count(*)"})
-    bins = with_columns(ranges, {"bin_no": f"explode(sequence(0, {n_bins - 1}))"})
-    return project(
-        bins.join(counts, ["model_name", "bin_no"], "left"),
-        ["model_name", "bin_no"],
-        {
-            "bin_low": f"low + bin_no * (high - low) / {n_bins}",
-            "bin_high": f"low + (bin_no + 1) * (high - low) / {n_bins}",
-            "n_rows": "coalesce(n_rows, 0)",
-        },
+    ranges, (n_bytes,) = checkpoint_with_totals(ranges, size_in_bytes(ranges))
+
+    bucket = F.least(F.width_bucket("residual", "low", "high", n_bins), F.lit(n_bins))
+    counts = (
+        join_lookup(pairs, ranges, ["model_name"], lookup_bytes=n_bytes)
+        .groupBy("model_name", (bucket - 1).alias("bin_no"))
+        .agg(n_rows())
+    )
+    bins = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))))
+    return bins.join(counts, ["model_name", "bin_no"], "left").selectExpr(
+        "model_name",
+        "bin_no",
+        f"low + bin_no * (high - low) / {n_bins} AS bin_low",
+        f"low + (bin_no + 1) * (high - low) / {n_bins} AS bin_high",
+        "coalesce(n_rows, 0) AS n_rows",
     )
 
 
 def scatter_sample(pairs: DataFrame, size: int = 100, seed: int = 42) -> DataFrame:
     """A random sample of each model's stored pairs, with the range of the identity line."""
-    totals = aggregate(pairs, _MODEL, {"n_pairs": "count(*)"})
-    return (
-        sample_per_group(pairs, _MODEL, "row_id", size, seed)
-        .join(totals, _MODEL)
-        .selectExpr(
-            "model_name",
-            f"row_number() {over(_MODEL, ['row_id'])} AS sample_no",
-            "row_id",
-            "actual",
-            "predicted",
-            "n_pairs",
-            f"min(least(actual, predicted)) {over(_MODEL)} AS line_min",
-            f"max(greatest(actual, predicted)) {over(_MODEL)} AS line_max",
-        )
+    totals = pairs.groupBy("model_name").agg(F.count("*").alias("n_pairs"))
+    sample = sample_per_group(pairs, ["model_name"], "row_id", size, seed)
+    model = Window.partitionBy("model_name")
+    return sample.join(totals, "model_name").select(
+        "model_name",
+        F.row_number().over(model.orderBy("row_id")).alias("sample_no"),
+        "row_id",
+        "actual",
+        "predicted",
+        "n_pairs",
+        F.min(F.least("actual", "predicted")).over(model).alias("line_min"),
+        F.max(F.greatest("actual", "predicted")).over(model).alias("line_max"),
     )
 
 
 def by_prediction_band(pairs: DataFrame, n_bands: int = 10) -> DataFrame:
     """Summarise residuals over equally full bands of each model's predictions, numbered from 1."""
     narrow = pairs.select("model_name", "row_id", "predicted", "residual")
-    numbered = number_rows(narrow, ["predicted", "row_id"], _MODEL)
-    band = f"{equal_part('position', 'group_size', n_bands)} + 1"
-    summary = {
-        "n_rows": "count(*)",
-        "min_predicted": "min(predicted)",
-        "max_predicted": "max(predicted)",
-        "mean_residual": BIAS,
-        "rmse": RMSE,
-    }
-    return aggregate(with_columns(numbered, {"band": band}), ["model_name", "band"], summary)
+    numbered = number_rows(narrow, ["predicted", "row_id"], ["model_name"])
+    return numbered.groupBy("model_name", (equal_part(n_bands) + 1).alias("band")).agg(
+        n_rows(),
+        F.min("predicted").alias("min_predicted"),
+        F.max("predicted").alias("max_predicted"),
+        F.avg("residual").alias("mean_residual"),
+        rmse(),
+    )
 
 
 def by_category(pairs: DataFrame) -> DataFrame:
     """Each model's error per category level, from pairs that carry their readings' categories."""
-    return aggregate(
-        stack_categories(pairs, ["model_name", "residual"]),
-        ["model_name", "category", "category_level"],
-        {"n_rows": "count(*)", "rmse": RMSE, "mae": MAE, "bias": BIAS},
+    return (
+        stack_categories(pairs, ["model_name", "residual"])
+        .groupBy("model_name", "category", "category_level")
+        .agg(n_rows(), rmse(), mae(), bias())
     )
 
 
 def weakest_panels(pairs: DataFrame, count: int = 100) -> DataFrame:
     """The panels whose measured efficiency lies furthest below one model's predictions."""
-    summary = {
-        "n_rows": "count(*)",
-        "mean_efficiency": "avg(actual)",
-        "mean_predicted": "avg(predicted)",
-        "mean_residual": BIAS,
-    }
-    panels = aggregate(pairs.where("panel_id IS NOT NULL"), ["panel_id"], summary)
+    panels = (
+        pairs.where(F.col("panel_id").isNotNull())
+        .groupBy("panel_id")
+        .agg(
+            n_rows(),
+            F.avg("actual").alias("mean_efficiency"),
+            F.avg("predicted").alias("mean_predicted"),
+            F.avg("residual").alias("mean_residual"),
+        )
+    )
     order = ["mean_residual", "panel_id"]
-    weakest = with_place(panels.orderBy(*order).limit(count), order)
-    return weakest.select("panel_id", "place", *summary)
+    weakest = with_place(panels.orderBy(order).limit(count), order)
+    return weakest.select("panel_id", "place", *panels.columns[1:])

@@ -21,6 +21,7 @@ from heliofit.operators.quantiles import (
 )
 from heliofit.params import DEFAULT_RECIPE, FittedParams, Recipe, Scaling
 from heliofit.schema import MODEL_FEATURES
+from heliofit.session import limit_generated_methods
 
 _BOUNDS = {
     "percentile": ("p01", "p99"),
@@ -46,9 +47,9 @@ def fit_scaling(
 def fit_scaling_without_each_fold(features: DataFrame, n_folds: int) -> DataFrame:
     """:func:`fit_scaling` per ``fold`` on the rows of the other folds, all in the same scans."""
     other_folds = f"explode(array_remove(sequence(0, {n_folds - 1}), fold))"
-    training_sides = project(features, ["row_id", *MODEL_FEATURES], {"fold": other_folds})
+    sides = project(features, ["row_id", *MODEL_FEATURES], {"fold": other_folds})
     folds = features.sparkSession.range(n_folds, numPartitions=1).selectExpr("int(id) AS fold")
-    quantiles = exact_quantiles(training_sides, MODEL_FEATURES, TAILS_AND_QUARTILES, ["fold"], folds)
+    quantiles = exact_quantiles(sides, MODEL_FEATURES, TAILS_AND_QUARTILES, ["fold"], folds)
     return _with_bounds_and_scaler(quantiles, "percentile")
 
 
@@ -64,10 +65,7 @@ def _with_bounds_and_scaler(quantiles: DataFrame, outliers: str) -> DataFrame:
     clipped = with_columns(
         bounded, {name: clip(name, "lower_bound", "upper_bound") for name in neighbours}
     )
-    q1, median, q3 = (
-        between_neighbours(f"{name}_low", f"{name}_high", probability)
-        for name, probability in QUARTILES.items()
-    )
+    q1, median, q3 = (between_neighbours(name, share) for name, share in QUARTILES.items())
     spread = with_columns(clipped, {"center": median, "scale": nan_to_null(f"{q3} - {q1}")})
     return with_columns(spread, {"scale": "IF(scale = 0, 1D, scale)"})
 
@@ -76,6 +74,7 @@ def to_matrix(repaired: DataFrame, params: FittedParams, keep: Sequence[str]) ->
     """Fill, derive, clip, scale and encode: the columns ``keep``, then the model's in order."""
     if params is None:
         raise ValueError("Fit or load the preprocessing parameters before transforming readings")
+    limit_generated_methods(repaired.sparkSession)
     features = derive_features(fill(repaired, params.fill_values))
     matrix = {
         name: _scaled(name, params.scaling[name], params.recipe) for name in params.numeric_features

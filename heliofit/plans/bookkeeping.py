@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heliofit.functions.numbers import nan_to_null
-from heliofit.functions.sql import aggregate, text, with_columns
-from heliofit.operators.joins import join_lookup
+from heliofit.operators.cleaning import clean_batches
+from heliofit.operators.joins import join_lookup, size_in_bytes
 from heliofit.operators.residuals import LOG_KEY, LOG_ORDER
-from heliofit.plans.scoring import PREDICTION_SUMMARY, SUMMARY_SCHEMA, clean_batches
+from heliofit.plans.scoring import SUMMARY_SCHEMA, prediction_summary
 from heliofit.schema import LABEL
 from heliofit.scorer import PREDICTED, Scorer
-from heliofit.session import checkpoint
+from heliofit.session import checkpoint, checkpoint_with_totals
 from heliofit.sources.files import join
 from heliofit.sources.stored_table import StoredTable
 
@@ -33,7 +34,9 @@ def batch_history(spark: SparkSession, folder: str) -> StoredTable:
 
 def panel_efficiency(spark: SparkSession, folder: str) -> StoredTable:
     """The table with each panel's latest scored reading."""
-    schema = f"panel_id bigint, measured_at timestamp, row_id bigint, batch_id bigint, {LABEL} double"
+    schema = (
+        f"panel_id bigint, measured_at timestamp, row_id bigint, batch_id bigint, {LABEL} double"
+    )
     return StoredTable(spark, join(folder, "panel_efficiency"), schema)
 
 
@@ -53,16 +56,18 @@ def current_predictions(spark: SparkSession, folder: str) -> StoredTable:
 
 def record_calls(scorer: Scorer, readings: DataFrame, folder: str, n_loads: int = 1) -> DataFrame:
     """Score each batch as one call, append a summary per call, and return the whole history."""
-    scored = scorer.score_repaired(clean_batches(readings, scorer.params.recipe), ["batch_id"])
-    inputs = aggregate(readings, ["batch_id"], {"input_rows": "count(*)"})
-    call = {
-        "called_at": "current_timestamp()",
-        "model_name": text(scorer.model.name),
-        "input_columns": str(len(readings.columns)),
-    }
-    summaries = aggregate(scored, ["batch_id"], PREDICTION_SUMMARY).join(inputs, "batch_id")
+    cleaned = clean_batches(readings, scorer.params.recipe.repair)
+    scored = scorer.score_repaired(cleaned, ["batch_id", "copies"])
+    entries = checkpoint(
+        scored.groupBy("batch_id").agg(
+            F.current_timestamp().alias("called_at"),
+            F.lit(scorer.model.name).alias("model_name"),
+            F.sum("copies").alias("input_rows"),
+            F.lit(len(readings.columns)).alias("input_columns"),
+            *prediction_summary(),
+        )
+    )
     history = batch_history(scorer.spark, folder)
-    entries = checkpoint(with_columns(summaries, call))
     for load in _loads("batch_id", n_loads):
         history.append(entries.where(load))
     return history.read()
@@ -77,12 +82,14 @@ def merge_panel_efficiency(
     the next time, which changes nothing.
     """
     table, ledger = panel_efficiency(scorer.spark, folder), merged_batches(scorer.spark, folder)
-    batches = readings.select("batch_id").distinct()
-    pending = checkpoint(batches.join(ledger.read(), "batch_id", "left_anti"))
-    if pending.isEmpty():
+    pending = ledger.unseen(readings.select("batch_id").distinct(), ["batch_id"])
+    pending, (n_bytes,) = checkpoint_with_totals(pending, size_in_bytes(pending))
+    if n_bytes == 0:
         return table.read()
-    cleaned = clean_batches(join_lookup(readings, pending, ["batch_id"]), scorer.params.recipe)
-    placed = cleaned.where("panel_id IS NOT NULL AND measured_at IS NOT NULL")
+
+    new_readings = join_lookup(readings, pending, ["batch_id"], lookup_bytes=n_bytes)
+    cleaned = clean_batches(new_readings, scorer.params.recipe.repair)
+    placed = cleaned.dropna(subset=["panel_id", "measured_at"])
     scored = scorer.score_repaired(placed, ["panel_id", "measured_at", "row_id", "batch_id"])
     scored = checkpoint(scored.withColumnRenamed(PREDICTED, LABEL))
     for load in _loads("batch_id", n_loads):
@@ -94,16 +101,16 @@ def merge_panel_efficiency(
 def merge_prediction_log(log: DataFrame, folder: str, n_loads: int = 1) -> DataFrame:
     """Merge log entries into :func:`current_predictions` and return it."""
     table = current_predictions(log.sparkSession, folder)
-    entries = with_columns(log, {"predicted": nan_to_null("predicted")})
+    entries = log.withColumn("predicted", F.expr(nan_to_null("predicted")))
     for load in _loads("log_id", n_loads):
         table.upsert(entries.where(load), LOG_KEY, LOG_ORDER)
     return table.read()
 
 
-def _loads(key: str, n_loads: int) -> Iterator[str]:
+def _loads(key: str, n_loads: int) -> Iterator[Column]:
     """Conditions that put every key into exactly one load: equal slices of a 32-bit hash."""
     if n_loads < 1:
         raise ValueError("At least one load is needed")
     edges = [-(2**31) + 2**32 * index // n_loads for index in range(n_loads + 1)]
     for start, end in zip(edges, edges[1:]):
-        yield f"hash({key}) BETWEEN {start} AND {end - 1}"
+        yield F.hash(key).between(start, end - 1)

@@ -38,7 +38,7 @@ class PruningStep:
 def choose_without_search(
     training: TrainingSet, workspace: Workspace, candidates: Mapping[str, Settings]
 ) -> dict[str, Score]:
-    """Fit and cross-validate candidates as they are, and publish the best. Scores are best first."""
+    """Fit and cross-validate candidates as they are; publish the best, and list its score first."""
     validation = cross_validate(training, candidates, fit_on_all=True)
     scores = validation.scores()
     ranking = sorted(candidates, key=lambda name: scores[name].mean)
@@ -71,7 +71,9 @@ def choose_after_tuning_all(
     return searches
 
 
-def compare_recipes(readings: DataFrame, recipes: Sequence[Recipe], settings: Settings) -> DataFrame:
+def compare_recipes(
+    readings: DataFrame, recipes: Sequence[Recipe], settings: Settings
+) -> DataFrame:
     """Rank recipes by the pooled cross-validated error of one model.
 
     Readings are cleaned and cut into folds once, so all recipes meet the same rows and samples.
@@ -92,7 +94,9 @@ def compare_recipes(readings: DataFrame, recipes: Sequence[Recipe], settings: Se
     spark = readings.sparkSession
     at_once = math.ceil(folded.fits_at_once / folded.n_folds)
     results = run_together(spark, [partial(assess, recipe) for recipe in recipes], at_once)
-    schema = "outlier_method string, fill_rule string, n_rows bigint, label_std double, cv_rmse double"
+    schema = (
+        "outlier_method string, fill_rule string, n_rows bigint, label_std double, cv_rmse double"
+    )
     return with_place(table_of(spark, results, schema), ["cv_rmse", "outlier_method", "fill_rule"])
 
 

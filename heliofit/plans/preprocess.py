@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heliofit.functions.sql import with_columns
 from heliofit.operators.cleaning import clean, coerce, fill, fit_fill_values
@@ -43,7 +45,7 @@ def prepare_rows(readings: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> DataFr
     """The stored rows that parameters are fitted on: cleaned, or only typed without repairs."""
     if recipe.repair:
         return clean(readings)
-    return with_columns(checkpoint(coerce(readings)), {"copies": "1L"})
+    return checkpoint(coerce(readings)).withColumn("copies", F.lit(1))
 
 
 def fit_params(rows: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> FittedParams:
@@ -87,23 +89,21 @@ def preprocess(
         split_labels: write features and labels as two tables matched by ``row_id``, as the
             later steps expect, rather than as one.
     """
-    lacking = [name for name in ("row_id", LABEL) if name not in readings.columns]
-    if lacking:
+    if lacking := [name for name in ("row_id", LABEL) if name not in readings.columns]:
         raise ValueError(f"The training readings lack the columns {lacking}")
     spark = readings.sparkSession
     rows = prepare_rows(readings, recipe)
     params = fit_params(rows, recipe)
     matrix = to_matrix(rows, params, ["row_id", LABEL])
 
-    outputs = {workspace.matrix: matrix}
     if split_labels:
-        outputs = {
-            workspace.features: matrix.drop(LABEL),
-            workspace.labels: matrix.select("row_id", LABEL),
-        }
-    count = rows.selectExpr("coalesce(sum(copies), 0)", "count(*)").first
-    writes = [lambda item=item: write_parquet(item[1], item[0]) for item in outputs.items()]
-    (n_input, n_output), *_ = run_together(spark, [count, *writes])
+        labels = matrix.select("row_id", LABEL)
+        outputs = {workspace.features: matrix.drop(LABEL), workspace.labels: labels}
+    else:
+        outputs = {workspace.matrix: matrix}
+    writes = [partial(write_parquet, table, location) for location, table in outputs.items()]
+    counts = rows.agg(F.coalesce(F.sum("copies"), F.lit(0)), F.count("*"))
+    (n_input, n_output), *_ = run_together(spark, [counts.first, *writes])
     save_params(spark, params, workspace.params)
 
     result = Preprocessed(

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from heliofit.functions.sql import text, with_columns
 from heliofit.models.boosting import Fit, fit_models
 from heliofit.models.importance import importance_of
 from heliofit.models.model import Model
@@ -163,11 +163,11 @@ def evaluate(
         scores = cross_validate(training, refittable).fold_scores()
     else:
         scores = table_of(spark, [], "model_name string, cv_rmse_pooled double")
-    fingerprints = ", ".join(f"{text(model.name)}, '{model.fingerprint()}'" for model in models)
-    ranking = with_columns(
-        residuals.leaderboard(training_pairs(training, models), scores),
-        {"fingerprint": f"map({fingerprints})[model_name]"},
+    fingerprints = F.map_from_arrays(
+        F.lit([model.name for model in models]), F.lit([model.fingerprint() for model in models])
     )
+    ranking = residuals.leaderboard(training_pairs(training, models), scores)
+    ranking = ranking.withColumn("fingerprint", fingerprints[F.col("model_name")])
     write_csv(ranking.orderBy("place"), workspace.leaderboard)
     leaderboard = read_leaderboard(spark, workspace)
     if reports:
@@ -214,7 +214,7 @@ def read_leaderboard(spark: SparkSession, workspace: Workspace) -> DataFrame:
 def training_pairs(training: TrainingSet, models: Sequence[Model]) -> DataFrame:
     """Actual, predicted and residual values per model and training row."""
     predictions = predict_each(training.rows, models, training.columns, ["row_id", LABEL])
-    return residuals.to_pairs(predictions).drop(LABEL)
+    return residuals.to_pairs(predictions)
 
 
 def write_reports(training: TrainingSet, model: Model, workspace: Workspace) -> None:

@@ -40,8 +40,8 @@ def cv_fold_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The logged models ranked by cross-validated RMSE, also written as CSV, best first."""
     pairs = checkpoint(_pairs(spark, sf_dir))
-    ranking = residuals.leaderboard(pairs.where("NOT held_out"), residuals.logged_fold_scores(pairs))
-    ranking = checkpoint(ranking)
+    scores = residuals.logged_fold_scores(pairs)
+    ranking = checkpoint(residuals.leaderboard(pairs.where("NOT held_out"), scores))
     write_csv(ranking.orderBy("place"), join(output or new_run_folder(spark), "leaderboard"))
     return ranking
 

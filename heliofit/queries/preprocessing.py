@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +49,9 @@ def fit_scaling_per_fold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bounds and scaler per fold from its training side alone, so validation rows can't leak."""
     folded = assign_folds(labelled(clean_readings(spark, sf_dir)).drop("panel_id", "measured_at"))
     fitted = fit_scaling_without_each_fold(derive_features(fill(folded)), N_FOLDS)
-    return fitted.select("fold", "feature", "n_values", "lower_bound", "upper_bound", "center", "scale")
+    return fitted.select(
+        "fold", "feature", "n_values", "lower_bound", "upper_bound", "center", "scale"
+    )
 
 
 def approx_feature_quantiles(
@@ -122,17 +123,10 @@ def fit_and_reload_params(spark: SparkSession, sf_dir: str, output: str | None)
     return load_params(spark, location)
 
 
-def with_listed_indicators(
-    matrix: DataFrame, params: FittedParams, first: Sequence[str], last: Sequence[str] = ()
-) -> DataFrame:
-    """A matrix in a fixed schema: ``first``, the numeric features, ``indicators``, ``last``."""
-    listed = list_indicators(matrix, params)
-    return listed.selectExpr(*first, *params.numeric_features, "indicators", *last)
-
-
 def _preprocess(
     spark: SparkSession, sf_dir: str, output: str | None, recipe: Recipe, split_labels: bool = True
 ) -> DataFrame:
     workspace = Workspace(output or new_run_folder(spark))
-    result = preprocess(read_table(spark, sf_dir, "panel_readings"), workspace, recipe, split_labels)
-    return with_listed_indicators(result.matrix, result.params, ["row_id"], [LABEL])
+    readings = read_table(spark, sf_dir, "panel_readings")
+    result = preprocess(readings, workspace, recipe, split_labels)
+    return list_indicators(result.matrix, result.params, ["row_id"], [LABEL])

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from heliofit.functions.sql import with_columns
 from heliofit.operators import cleaning, encoding, profiling
 from heliofit.operators.features import derive_features, derive_time_features
 from heliofit.operators.ordering import N_FOLDS, assign_folds
@@ -40,8 +40,8 @@ def impute_with_training_medians(
     """New readings with their gaps filled by training medians and modes, which are saved too."""
     values = cleaning.fit_fill_values(clean_readings(spark, sf_dir))
     write_json(spark, join(output or new_run_folder(spark), "fill_values.json"), values)
-    gaps = " + ".join(f"int({name} IS NULL)" for name in INPUTS)
-    counted = with_columns(_typed_scoring_readings(spark, sf_dir), {"n_filled": gaps})
+    gaps = sum(F.isnull(name).cast("int") for name in INPUTS)
+    counted = _typed_scoring_readings(spark, sf_dir).withColumn("n_filled", gaps)
     return cleaning.fill(counted, values).selectExpr("row_id", *INPUTS, "n_filled")
 
 

@@ -75,7 +75,8 @@ def underperforming_panels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hundred panels that fall furthest short of what the best model expects of them."""
     scorer = Scorer.load(spark, sf_dir)
     scored = scorer.score_matrix(_labelled_matrix(spark, sf_dir, scorer.params))
-    return residuals.weakest_panels(residuals.to_pairs(scored.withColumnRenamed(PREDICTED, "predicted")))
+    pairs = residuals.to_pairs(scored.withColumnRenamed(PREDICTED, "predicted"))
+    return residuals.weakest_panels(pairs)
 
 
 def _labelled_matrix(spark: SparkSession, sf_dir: str, params: FittedParams) -> DataFrame:

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from heliofit.models.predict import predict_each
-from heliofit.operators.cleaning import fill
+from heliofit.operators.cleaning import clean_batches, fill
+from heliofit.operators.encoding import list_indicators
 from heliofit.operators.features import derive_features
 from heliofit.operators.profiling import count_outliers, monthly_drift
 from heliofit.operators.scaling import to_matrix
 from heliofit.params import FittedParams
 from heliofit.plans import bookkeeping, scoring
-from heliofit.queries.preprocessing import fit_and_reload_params, with_listed_indicators
+from heliofit.queries.preprocessing import fit_and_reload_params
 from heliofit.schema import INPUTS
 from heliofit.scorer import Scorer
 from heliofit.session import checkpoint, new_run_folder
@@ -34,7 +35,7 @@ def transform_scoring_batches(
     params = params_from_tables(spark, sf_dir)
     matrix = _batch_matrix(spark, sf_dir, params, ["row_id", "batch_id"])
     written = write_parquet(matrix, join(output or new_run_folder(spark), "matrix"))
-    return with_listed_indicators(written, params, ["row_id", "batch_id"])
+    return list_indicators(written, params, ["row_id", "batch_id"])
 
 
 def fit_then_transform_batches(
@@ -43,7 +44,7 @@ def fit_then_transform_batches(
     """Batches of new readings as a model matrix, by parameters fitted on the training readings."""
     params = fit_and_reload_params(spark, sf_dir, output)
     matrix = _batch_matrix(spark, sf_dir, params, ["row_id", "batch_id"])
-    return with_listed_indicators(matrix, params, ["row_id", "batch_id"])
+    return list_indicators(matrix, params, ["row_id", "batch_id"])
 
 
 def predict_with_saved_models(
@@ -58,12 +59,13 @@ def predict_with_saved_models(
 def score_batch_files(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Score each batch with the best model, and write an ``id,efficiency`` CSV per batch."""
     readings = read_table(spark, sf_dir, "scoring_readings")
-    return scoring.score_batches(Scorer.load(spark, sf_dir), readings, output or new_run_folder(spark))
+    scorer = Scorer.load(spark, sf_dir)
+    return scoring.score_batches(scorer, readings, output or new_run_folder(spark))
 
 
 def batch_outlier_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per batch and feature, the values that the saved bounds clip; many point to a faulty file."""
-    cleaned = scoring.clean_batches(read_table(spark, sf_dir, "scoring_readings"))
+    cleaned = clean_batches(read_table(spark, sf_dir, "scoring_readings"))
     bounds = params_from_tables(spark, sf_dir).scaling
     return count_outliers(derive_features(fill(cleaned)), bounds, "batch_id")
 
@@ -81,7 +83,7 @@ def prediction_history(spark: SparkSession, sf_dir: str, output: str | None = No
     history = bookkeeping.record_calls(
         Scorer.load(spark, sf_dir), readings, output or new_run_folder(spark), BACKLOG_LOADS
     )
-    return history.select("batch_id", "input_rows", *scoring.PREDICTION_SUMMARY)
+    return history.drop("called_at", "model_name", "input_columns")
 
 
 def upsert_panel_efficiency(
@@ -110,9 +112,16 @@ def validate_csv_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
 def score_csv_uploads(
     spark: SparkSession, sf_dir: str, output: str | None = None, id_column: str = "id"
 ) -> DataFrame:
-    """Predictions with the sender's ids for all readable uploads; CSV too, given an ``output``."""
+    """Predictions with the sender's ids for all readable uploads; refused files are listed.
+
+    Given an ``output`` folder, the predictions are also written there, as CSV per file.
+    """
     lines = read_table(spark, sf_dir, "upload_lines")
-    return scoring.score_uploads(Scorer.load(spark, sf_dir), lines, output, id_column).predictions
+    scored = scoring.score_uploads(Scorer.load(spark, sf_dir), lines, id_column)
+    if output:
+        scored.write_predictions(output)
+    scored.write_refused(output or new_run_folder(spark))
+    return scored.predictions
 
 
 def parse_request_records(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -133,5 +142,5 @@ def score_api_requests(spark: SparkSession, sf_dir: str, output: str | None = No
 def _batch_matrix(
     spark: SparkSession, sf_dir: str, params: FittedParams, keep: Sequence[str]
 ) -> DataFrame:
-    cleaned = scoring.clean_batches(read_table(spark, sf_dir, "scoring_readings"), params.recipe)
+    cleaned = clean_batches(read_table(spark, sf_dir, "scoring_readings"), params.recipe.repair)
     return to_matrix(cleaned, params, keep)

@@ -40,7 +40,7 @@ def stream_drop_duplicates(
     """The typed training table built from streamed readings, with each reading once."""
     output = output or new_run_folder(spark)
     ingest.ingest_readings(_stream(spark, sf_dir, "panel_readings"), output).awaitTermination()
-    return ingest.ingested_readings(spark, output).drop("row_id")
+    return ingest.ingested_readings(spark, output).read().drop("row_id")
 
 
 def stream_prediction_summary(

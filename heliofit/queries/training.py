@@ -6,13 +6,16 @@ They start from the raw readings and default to fast mode, with fewer trees and
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import astuple
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from heliofit.functions.sql import number, project, text, with_columns
+from heliofit.functions.metrics import n_rows, rmse
 from heliofit.models.importance import TOP_FEATURES, importance_of
-from heliofit.models.predict import predict_each
+from heliofit.models.predict import predict_each, prediction
 from heliofit.models.settings import CANDIDATES, DEFAULT_MODELS, in_mode
 from heliofit.models.training_set import TrainingSet
 from heliofit.models.validation import cross_validate
@@ -20,7 +23,14 @@ from heliofit.params import DEFAULT_RECIPE, FILL_RULES, OUTLIER_METHODS, Recipe
 from heliofit.plans import experiments
 from heliofit.plans.preprocess import preprocess
 from heliofit.plans.scoring import score_batches
-from heliofit.plans.training import evaluate, load_training_set, run_steps, select, train
+from heliofit.plans.training import (
+    evaluate,
+    load_training_set,
+    run_steps,
+    select,
+    train,
+    training_pairs,
+)
 from heliofit.schema import LABEL
 from heliofit.scorer import Scorer
 from heliofit.session import checkpoint, new_run_folder
@@ -36,10 +46,9 @@ def train_candidate_models(
     training, workspace = _prepare(spark, sf_dir, output)
     train(training, workspace, in_mode(CANDIDATES, fast))
     models = load_models(spark, workspace.candidates, list(CANDIDATES))
-    sizes = ", ".join(f"{text(model.name)}, {len(model.trees)}" for model in models)
-    return predict_each(training.rows, models, training.columns, ["row_id", LABEL]).selectExpr(
-        "model_name", "row_id", f"map({sizes})[model_name] AS n_trees", LABEL, "predicted"
-    )
+    n_trees = _literal_map({model.name: len(model.trees) for model in models})[F.col("model_name")]
+    predictions = predict_each(training.rows, models, training.columns, ["row_id", LABEL])
+    return predictions.select("model_name", "row_id", n_trees.alias("n_trees"), LABEL, "predicted")
 
 
 def evaluate_candidate_models(
@@ -48,11 +57,11 @@ def evaluate_candidate_models(
     """The candidates ranked by five-fold cross-validation; the winner's reports are written."""
     training, workspace = _prepare(spark, sf_dir, output)
     train(training, workspace, in_mode(CANDIDATES, fast))
-    return evaluate(training, workspace).selectExpr(
+    return evaluate(training, workspace).select(
         "model_name",
         "place",
-        "n_train AS n_rows",
-        f"{number(training.labels().std)} AS label_std",
+        F.col("n_train").alias("n_rows"),
+        F.lit(training.labels().std).alias("label_std"),
         "train_rmse",
         "train_mae",
         "train_r2",
@@ -67,21 +76,17 @@ def select_and_tune_best_model(
     training, workspace = _prepare(spark, sf_dir, output)
     train(training, workspace, in_mode(CANDIDATES, fast))
     selection = select(training, workspace, fast=fast)
-    best, labels = selection.search.best, training.labels()
-    scorer = Scorer.load(spark, workspace.root)
-    tried = best.settings.values(best.point)
-    parameters = ", ".join(f"{text(name)}, {number(value)}" for name, value in tried.items())
-    summary = {
-        "model_name": text(scorer.info["model_name"]),
-        "n_rows": "count(*)",
-        "label_std": number(labels.std),
-        "untuned_cv_rmse": number(selection.untuned_cv_rmse),
-        "n_trials": str(len(selection.search.trials)),
-        "cv_rmse": number(scorer.info["cv_rmse"]),
-        "train_rmse": f"sqrt(avg(pow({LABEL} - predicted_efficiency, 2)))",
-        "parameters": f"map({parameters})",
-    }
-    return project(scorer.score_matrix(training.rows), [], summary)
+    best, published = selection.search.best, Scorer.load(spark, workspace.root)
+    return training_pairs(training, [published.model]).agg(
+        F.lit(published.info["model_name"]).alias("model_name"),
+        n_rows(),
+        F.lit(training.labels().std).alias("label_std"),
+        F.lit(selection.untuned_cv_rmse).alias("untuned_cv_rmse"),
+        F.lit(len(selection.search.trials)).alias("n_trials"),
+        F.lit(published.info["cv_rmse"]).alias("cv_rmse"),
+        rmse().alias("train_rmse"),
+        _literal_map(best.parameters).alias("parameters"),
+    )
 
 
 def run_training_steps(
@@ -114,8 +119,8 @@ def train_and_score_new_readings(
     run_steps(spark, workspace, readings=read_table(spark, sf_dir, "panel_readings"), fast=fast)
     scorer = Scorer.load(spark, workspace.root)
     readings = read_table(spark, sf_dir, "scoring_readings")
-    return score_batches(scorer, readings, join(workspace.root, "scored")).selectExpr(
-        "batch_id", "id", "row_id", f"{text(scorer.info['model_name'])} AS model_name", LABEL
+    return score_batches(scorer, readings, join(workspace.root, "scored")).select(
+        "batch_id", "id", "row_id", F.lit(scorer.info["model_name"]).alias("model_name"), LABEL
     )
 
 
@@ -127,8 +132,16 @@ def compare_default_models(
     candidates, labels = in_mode(DEFAULT_MODELS, fast), training.labels()
     scores = experiments.choose_without_search(training, workspace, candidates)
     rows = (
-        (name, candidates[name].n_trees, labels.n_rows, labels.std, score.fold_rmse, score.mean, place == 0)
-        for place, (name, score) in enumerate(scores.items())
+        (
+            name,
+            candidates[name].n_trees,
+            labels.n_rows,
+            labels.std,
+            score.fold_rmse,
+            score.mean,
+            place == 1,
+        )
+        for place, (name, score) in enumerate(scores.items(), 1)
     )
     schema = (
         "model_name string, n_trees int, n_rows bigint, label_std double, "
@@ -149,7 +162,7 @@ def out_of_fold_predictions(
 def tune_deep_model(
     spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = True
 ) -> DataFrame:
-    """The trials of a search over the deep model's nine settings; the best is refitted and saved."""
+    """The trials of a search over the deep model's nine settings; the best is saved."""
     training, workspace = _prepare(spark, sf_dir, output)
     return experiments.tune_and_save(training, workspace, "deep", fast=fast).as_table(spark)
 
@@ -175,7 +188,7 @@ def compare_tuned_models(
             len(search.trials),
             training.labels().std,
             search.best.score.mean,
-            search.best.settings.values(search.best.point),
+            search.best.parameters,
         )
         for place, search in enumerate(searches, 1)
     )
@@ -193,14 +206,15 @@ def retrain_with_saved_params(
     settings = settings_from_tables(spark, sf_dir, BEST_MODEL)
     training, workspace = _prepare(spark, sf_dir, output)
     train(training, workspace, {"retrained": settings})
-    models = load_models(spark, workspace.candidates, ["retrained"])
-    predictions = predict_each(training.rows, models, training.columns, ["row_id", LABEL])
-    used = {
-        "n_trees": str(len(models[0].trees)),
-        "learning_rate": number(models[0].settings.learning_rate),
-        "max_depth": str(models[0].settings.max_depth),
-    }
-    return project(predictions, ["row_id", LABEL, "predicted"], used)
+    (model,) = load_models(spark, workspace.candidates, ["retrained"])
+    return training.rows.select(
+        "row_id",
+        LABEL,
+        prediction(model, training.columns).alias("predicted"),
+        F.lit(len(model.trees)).alias("n_trees"),
+        F.lit(model.settings.learning_rate).alias("learning_rate"),
+        F.lit(model.settings.max_depth).alias("max_depth"),
+    )
 
 
 def trained_feature_importance(
@@ -212,7 +226,7 @@ def trained_feature_importance(
     ranked = importance_of(spark, models, training.columns).selectExpr(
         "model_name", "feature", "share AS importance", "place"
     )
-    ranked = checkpoint(with_columns(ranked, {"top_20": f"place <= {TOP_FEATURES}"}))
+    ranked = checkpoint(ranked.withColumn("top_20", F.col("place") <= TOP_FEATURES))
     in_order = ranked.sortWithinPartitions("model_name", "place")
     write_csv(in_order, workspace.report("importance"), ["model_name"])
     return ranked
@@ -220,7 +234,7 @@ def trained_feature_importance(
 
 def compare_preprocessing_choices(spark: SparkSession, sf_dir: str, fast: bool = True) -> DataFrame:
     """Every outlier method with every fill rule, ranked by the shallow model's validated error."""
-    recipes = [Recipe(outliers=method, fill=rule) for method in OUTLIER_METHODS for rule in FILL_RULES]
+    recipes = [Recipe(method, rule) for method, rule in product(OUTLIER_METHODS, FILL_RULES)]
     readings = read_table(spark, sf_dir, "panel_readings")
     return experiments.compare_recipes(readings, recipes, in_mode(CANDIDATES, fast)["shallow"])
 
@@ -254,3 +268,7 @@ def _prepare(
     workspace = Workspace(output or new_run_folder(spark))
     preprocess(read_table(spark, sf_dir, "panel_readings"), workspace, recipe)
     return load_training_set(spark, workspace), workspace
+
+
+def _literal_map(values: Mapping) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))

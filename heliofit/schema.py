@@ -90,6 +90,15 @@ _RAW_INPUTS = (
     "string_id string, error_code string, installation_type string"
 )
 
+TYPED_READINGS_SCHEMA = ", ".join(
+    [
+        "row_id bigint, panel_id bigint, measured_at timestamp",
+        *(f"{name} double" for name in SENSORS),
+        *(f"{name} string" for name in CATEGORIES),
+        f"{LABEL} double",
+    ]
+)
+
 TABLE_SCHEMAS = {
     "panel_readings": (
         f"row_id bigint, panel_id bigint, measured_at timestamp, {_RAW_INPUTS}, efficiency double"

@@ -6,16 +6,18 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from heliofit.functions.sql import with_columns
 from heliofit.models.importance import importance_of
 from heliofit.models.model import Model
 from heliofit.models.predict import prediction
 from heliofit.operators.cleaning import coerce, repair_with_values
 from heliofit.operators.scaling import to_matrix
 from heliofit.params import FittedParams
+from heliofit.session import run_together
 from heliofit.sources.artifacts import (
     BEST_MODEL,
     Workspace,
@@ -49,24 +51,25 @@ class Scorer:
             model: the location of a model document to use instead of the best model.
         """
         workspace = Workspace(artifacts)
-        as_tables = not exists(spark, workspace.params) and exists(
-            spark, table_location(artifacts, "saved_scaling")
-        )
-        if as_tables:
-            params = params_from_tables(spark, artifacts)
-        else:
+        has_tables = exists(spark, table_location(artifacts, "saved_scaling"))
+        if not has_tables or exists(spark, workspace.params):
             params = load_params(spark, workspace.params)
+            return cls._with_document(spark, params, model or workspace.best_model)
+        if model:
+            return cls._with_document(spark, params_from_tables(spark, artifacts), model)
 
-        if as_tables and model is None:
-            found = models_from_tables(spark, artifacts, [BEST_MODEL])
-            if not found:
-                raise FileNotFoundError(f"Missing input: the model {BEST_MODEL} in {artifacts}")
-            return cls(spark, params, found[0], _plain_info(found[0]))
-        location = model or workspace.best_model
-        loaded, info = load_model(spark, location), info_location(location)
-        return cls(
-            spark, params, loaded, read_json(spark, info) if exists(spark, info) else _plain_info(loaded)
-        )
+        read_params = partial(params_from_tables, spark, artifacts)
+        read_models = partial(models_from_tables, spark, artifacts, [BEST_MODEL])
+        params, models = run_together(spark, [read_params, read_models])
+        if not models:
+            raise FileNotFoundError(f"Missing input: the model {BEST_MODEL} in {artifacts}")
+        return cls(spark, params, models[0], _plain_info(models[0]))
+
+    @classmethod
+    def _with_document(cls, spark: SparkSession, params: FittedParams, location: str) -> Scorer:
+        model, record = load_model(spark, location), info_location(location)
+        info = read_json(spark, record) if exists(spark, record) else _plain_info(model)
+        return cls(spark, params, model, info)
 
     def score_matrix(self, matrix: DataFrame) -> DataFrame:
         """Add ``predicted_efficiency`` to an already prepared matrix."""
@@ -98,7 +101,7 @@ class Scorer:
         records = repaired_records(parsed) if self.params.recipe.repair else explode_records(parsed)
         keep = [name for name in requests.columns if name != "payload"]
         scored = self.score_repaired(records, [*keep, "record_no"])
-        return with_columns(scored, {PREDICTED: f"IF(record_no IS NULL, NULL, {PREDICTED})"})
+        return scored.withColumn(PREDICTED, F.when(F.isnotnull("record_no"), F.col(PREDICTED)))
 
     def predict_records(self, records: Sequence[Mapping]) -> list[float]:
         """The predictions for a Python list of readings, in order."""

@@ -12,11 +12,15 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+METHOD_SIZE_SETTING = "spark.sql.codegen.hugeMethodLimit"
+
+# The JVM never compiles a method with more bytes of bytecode than this.
+JIT_METHOD_BYTES = 8000
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,6 +40,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("heliofit").config(map=options).getOrCreate()
 
 
+def limit_generated_methods(spark: SparkSession) -> None:
+    """Have Spark split generated methods that are too long for the JVM to compile.
+
+    Parsing or scaling dozens of columns in one stage makes such a method, and runs about eight
+    times slower than when it is split. A limit that the session already has is left alone.
+    """
+    if spark.conf.get(METHOD_SIZE_SETTING, None) is None:
+        spark.conf.set(METHOD_SIZE_SETTING, JIT_METHOD_BYTES)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -67,6 +81,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with_totals(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """:func:`checkpoint`, and the values of some aggregates over the rows, from the same pass."""
+    observation = Observation()
+    named = (aggregate.alias(str(index)) for index, aggregate in enumerate(aggregates))
+    stored = checkpoint(rows.observe(observation, *named))
+    totals = observation.get
+    return stored, [totals[str(index)] for index in range(len(aggregates))]
+
+
 def run_together(
     spark: SparkSession, tasks: Sequence[Callable[[], T]], at_once: int | None = None
 ) -> list[T]:

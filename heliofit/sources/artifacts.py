@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +93,9 @@ def save_models(spark: SparkSession, models: Sequence[Model], folder: str) -> No
         save_model(spark, model, model_location(folder, model.name))
 
 
-def load_models(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> list[Model]:
+def load_models(
+    spark: SparkSession, folder: str, names: Sequence[str] | None = None
+) -> list[Model]:
     """All models of a model folder, or the named ones; a missing one draws a warning."""
     stored = [name[: -len(".json")] for name in list_names(spark, folder) if name.endswith(".json")]
     return [load_model(spark, model_location(folder, name)) for name in _present(stored, names)]
@@ -180,7 +183,7 @@ def _collect_tables(
             rows = rows.where(F.col("model_name").isin(list(models)))
         return collect_at_most(rows, limits[name], f"rows in {name}")
 
-    return run_together(spark, [lambda name=name: collect(name) for name in limits])
+    return run_together(spark, [partial(collect, name) for name in limits])
 
 
 def _stored_settings(model: Row) -> Settings | None:

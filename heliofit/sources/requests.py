@@ -28,7 +28,7 @@ _IS_ONE_VALUE = (
 
 
 def without_retries(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``, of a table or a stream."""
+    """One row per ``request_id``; a retry repeats its request unchanged."""
     return requests.dropDuplicates(["request_id"])
 
 
@@ -62,14 +62,18 @@ def repaired_records(parsed: DataFrame) -> DataFrame:
     """:func:`explode_records`, with each request repaired as a batch of its own.
 
     A request arrives as a single value, so the medians of its distinct records are taken right
-    there and nothing is shuffled.
+    there and nothing is shuffled. They are skipped for requests that have nothing to replace.
     """
-    ordered = with_columns(parsed, {"_sorted": "sort_array(records)"})
+    faulty = " OR ".join(f"array_min(records.{sensor}) < 0" for sensor in MEDIAN_REPAIRED_SENSORS)
+    ordered = with_columns(parsed, {"_sorted": f"IF({faulty}, sort_array(records), NULL)"})
     firsts = "filter(_sorted, (record, place) -> NOT (record <=> get(_sorted, place - 1)))"
     distinct = with_columns(ordered, {"_distinct": firsts})
 
     columns = {sensor: f"_median_{sensor}" for sensor in MEDIAN_REPAIRED_SENSORS}
-    values = {name: f"sort_array(array_compact(_distinct.{sensor}))" for sensor, name in columns.items()}
+    values = {
+        column: f"sort_array(array_compact(_distinct.{sensor}))"
+        for sensor, column in columns.items()
+    }
     with_values = project(distinct, parsed.columns, values)
     with_medians = with_columns(with_values, {name: _middle(name) for name in values})
     return repair(explode_records(with_medians), columns).drop(*values)

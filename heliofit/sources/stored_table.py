@@ -4,15 +4,23 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from heliofit.functions.sql import aggregate, with_columns
+from heliofit.operators.joins import matching_rows, size_in_bytes
 from heliofit.operators.ordering import latest
-from heliofit.session import checkpoint
+from heliofit.session import checkpoint_with_totals
 from heliofit.sources.files import exists, join, publish_json, read_json
-from heliofit.sources.tables import table_of
+from heliofit.sources.tables import parquet_writer, table_of
+
+
+class _Version(NamedTuple):
+    number: int = 0
+    load_id: str | None = None
+    files: Sequence[str] = ()
 
 
 class StoredTable:
@@ -22,8 +30,8 @@ class StoredTable:
     a load that fails leaves the table as it was. Files are never changed or removed. One job at a
     time may write.
 
-    Loads take an optional ``increment``, the number of a stream's micro-batch. A stream repeats
-    its last micro-batch after a stop, and the table then skips it.
+    A stream repeats its last increment after a stop. Loads that would then count twice take a
+    ``load_id``, and are skipped if the table's last load had the same.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str):
@@ -33,13 +41,26 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of the last complete load."""
-        return self._read(self._current()["files"])
+        return self._read(self._newest().files)
+
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Of rows with distinct keys, those whose key the table lacks; null equals null.
 
-    def append(self, rows: DataFrame, increment: int | None = None) -> None:
+        The first key should grow with time, so that old parts of the table need not be read.
+        """
+        files = self._newest().files
+        if not files:
+            return rows
+        rows, (n_bytes,) = checkpoint_with_totals(rows, size_in_bytes(rows.select(*keys)))
+        stored = matching_rows(self._read(files), rows, keys, n_bytes)
+        key = F.struct(*keys)
+        return rows.join(stored.select(key.alias("_stored")), key == F.col("_stored"), "left_anti")
+
+    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows and leave the earlier ones untouched."""
-        current = self._current()
-        if not self._has_seen(current, increment):
-            self._publish(current, [*current["files"], *self._write(rows)], increment)
+        newest = self._newest()
+        if load_id is None or load_id != newest.load_id:
+            self._publish(_Version(newest.number + 1, load_id, [*newest.files, *self._write(rows)]))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         """Insert new keys and keep, for known ones, the row that is last by ``order``.
@@ -48,36 +69,34 @@ class StoredTable:
         """
         self._merge(rows, keys, lambda candidates: latest(candidates, keys, order), None)
 
-    def accumulate(self, rows: DataFrame, keys: Sequence[str], increment: int | None) -> None:
+    def accumulate(self, rows: DataFrame, keys: Sequence[str], load_id: str) -> None:
         """Insert new keys and add, for known ones, the other columns to the stored totals."""
-        sums = {name: f"sum({name})" for name in rows.columns if name not in keys}
-        self._merge(rows, keys, lambda parts: aggregate(parts, keys, sums), increment)
+        sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+        if load_id != self._newest().load_id:
+            self._merge(rows, keys, lambda parts: parts.groupBy(*keys).agg(*sums), load_id)
 
     def _merge(
         self,
         rows: DataFrame,
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
-        increment: int | None,
+        load_id: str | None,
     ) -> None:
-        """Rewrite only the files that hold one of the load's keys, which must not be null."""
-        current = self._current()
-        if self._has_seen(current, increment):
-            return
-        changes = checkpoint(combine(rows))
-        touched = self._files_with_keys(current["files"], changes.select(*keys))
+        """Rewrite only the files that hold one of the load's keys."""
+        newest = self._newest()
+        key_bytes = size_in_bytes(rows.select(*keys))
+        changes, (n_bytes,) = checkpoint_with_totals(combine(rows), key_bytes)
+        names = set()
+        if newest.files:
+            stored = self._read(newest.files).select(*keys, "_metadata.file_name")
+            matches = matching_rows(stored, changes, keys, n_bytes)
+            names = {row.file_name for row in matches.select("file_name").distinct().collect()}
+        touched = [file for file in newest.files if _base_name(file) in names]
+        untouched = [file for file in newest.files if _base_name(file) not in names]
         # Files that cover narrow key ranges keep later loads from touching many of them.
-        candidates = self._read(sorted(touched)).unionByName(changes).repartitionByRange(*keys)
-        untouched = [file for file in current["files"] if file not in touched]
-        self._publish(current, [*untouched, *self._write(combine(candidates))], increment)
-
-    def _files_with_keys(self, files: Sequence[str], keys: DataFrame) -> set[str]:
-        if not files:
-            return set()
-        stored = with_columns(self._read(files), {"_file": "_metadata.file_name"})
-        matches = stored.join(keys, keys.columns, "left_semi").select("_file").distinct()
-        names = {row["_file"] for row in matches.collect()}
-        return {file for file in files if _base_name(file) in names}
+        candidates = self._read(touched).unionByName(changes).repartitionByRange(*keys)
+        rewritten = self._write(combine(candidates))
+        self._publish(_Version(newest.number + 1, load_id, [*untouched, *rewritten]))
 
     def _read(self, files: Sequence[str]) -> DataFrame:
         if not files:
@@ -86,35 +105,28 @@ class StoredTable:
         return self._spark.read.schema(self._schema).parquet(*locations)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = join("data", uuid.uuid4().hex)
         columns = StructType.fromDDL(self._schema).names
-        rows.selectExpr(*columns).write.parquet(join(self._location, folder))
+        parquet_writer(rows.selectExpr(*columns)).save(join(self._location, folder))
         return sorted(join(folder, _base_name(file)) for file in self._read([folder]).inputFiles())
 
-    def _publish(self, current: dict, files: list[str], increment: int | None) -> None:
-        version = current["version"] + 1
-        last_increment = current["increment"] if increment is None else increment
-        content = {"version": version, "increment": last_increment, "files": files}
-        publish_json(self._spark, self._version_file(version), content)
+    def _publish(self, version: _Version) -> None:
+        publish_json(self._spark, self._version_file(version.number), version._asdict())
 
-    def _current(self) -> dict:
-        """The newest list. Versions have no gaps, so a few probes find it without a listing."""
-        version, step = 0, 1
+    def _newest(self) -> _Version:
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+        number, step = 0, 1
         while step:
-            if exists(self._spark, self._version_file(version + step)):
-                version, step = version + step, step * 2
+            if exists(self._spark, self._version_file(number + step)):
+                number, step = number + step, step * 2
             else:
                 step //= 2
-        if version == 0:
-            return {"version": 0, "increment": None, "files": []}
-        return read_json(self._spark, self._version_file(version))
-
-    def _version_file(self, version: int) -> str:
-        return join(self._location, "versions", f"{version:010d}.json")
+        if number == 0:
+            return _Version()
+        return _Version(**read_json(self._spark, self._version_file(number)))
 
-    @staticmethod
-    def _has_seen(current: dict, increment: int | None) -> bool:
-        return increment is not None and increment == current["increment"]
+    def _version_file(self, number: int) -> str:
+        return join(self._location, "versions", f"{number:010d}.json")
 
 
 def _base_name(location: str) -> str:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from heliofit.schema import TABLE_SCHEMAS
 from heliofit.sources.files import join
@@ -31,9 +31,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_location(folder, name))
 
 
-def write_parquet(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that builds no dictionaries for doubles, which hardly ever repeat."""
+    doubles = (column.name for column in rows.schema if column.dataType == DoubleType())
+    options = {f"parquet.enable.dictionary#{name}": False for name in doubles}
+    return rows.write.format("parquet").options(**options)
+
+
+def write_parquet(rows: DataFrame, location: str) -> DataFrame:
     """Write one of a job's named outputs in place of its earlier version, and read it back."""
-    rows.write.parquet(location, mode="overwrite", partitionBy=list(partition_by))
+    parquet_writer(rows).save(location, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
@@ -41,7 +48,8 @@ def write_csv(
     rows: DataFrame, location: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
 ) -> None:
     """Write one of a job's named outputs as CSV files with a header."""
-    rows.write.partitionBy(list(partition_by)).csv(location, mode=mode, **CSV_OPTIONS)
+    writer = rows.write.partitionBy(list(partition_by)).option("partitionOverwriteMode", "static")
+    writer.csv(location, mode=mode, **CSV_OPTIONS)
 
 
 def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -2,4 +2,8 @@
 
 Each job keeps its progress beside its results in one output folder, and carries on from there
 without losing or repeating rows. No job sets a watermark: a row counts however late it arrives.
+
+Spark's state store therefore holds only totals per hour or day. Copies are not remembered there:
+that state would grow with every row, and all copies of a row would meet in one task. Instead, each
+increment drops its own copies and is then checked against the table that it is loaded into.
 """

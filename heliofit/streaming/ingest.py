@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from heliofit.operators.cleaning import coerce
-from heliofit.schema import TABLE_SCHEMAS
+from heliofit.operators.cleaning import coerce, drop_copies
+from heliofit.schema import INPUTS, LABEL, TYPED_READINGS_SCHEMA
 from heliofit.sources.files import join
-from heliofit.sources.tables import table_of
-from heliofit.streaming.runtime import start
+from heliofit.sources.stored_table import StoredTable
+from heliofit.streaming.runtime import each_increment, start
+
+# Copies share their time, so with it first only the increment's stretch of the table is read.
+_CONTENT = ("measured_at", "panel_id", *INPUTS, LABEL)
 
 
 def ingest_readings(readings: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -17,13 +20,15 @@ def ingest_readings(readings: DataFrame, output: str, every: str | None = None)
 
     A reading keeps the ``row_id`` of whichever copy arrives first.
     """
-    typed = coerce(readings)
-    distinct = typed.dropDuplicates([name for name in typed.columns if name != "row_id"])
-    writer = distinct.writeStream.format("parquet").option("path", join(output, "readings"))
-    return start(readings.sparkSession, writer, output, every, growing_state=True)
+    table = ingested_readings(readings.sparkSession, output)
+
+    def load(typed: DataFrame, load_id: str) -> None:
+        new = table.unseen(drop_copies(typed), _CONTENT)
+        table.append(new.sortWithinPartitions("measured_at"), load_id)
+
+    return start(each_increment(coerce(readings).select("row_id", *_CONTENT), load), output, every)
 
 
-def ingested_readings(spark: SparkSession, output: str) -> DataFrame:
-    """The training table that :func:`ingest_readings` has built so far."""
-    schema = coerce(table_of(spark, [], TABLE_SCHEMAS["panel_readings"])).schema
-    return spark.read.schema(schema).parquet(join(output, "readings"))
+def ingested_readings(spark: SparkSession, output: str) -> StoredTable:
+    """The typed training table that :func:`ingest_readings` builds."""
+    return StoredTable(spark, join(output, "readings"), TYPED_READINGS_SCHEMA)

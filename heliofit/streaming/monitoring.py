@@ -5,33 +5,36 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heliofit.functions.numbers import is_finite
-from heliofit.functions.sql import aggregate, project, with_columns
 from heliofit.functions.times import utc_date
 from heliofit.operators.cleaning import coerce, labelled
-from heliofit.operators.joins import join_lookup, measure
+from heliofit.operators.joins import join_lookup, matching_rows
 from heliofit.operators.profiling import daily_quality
 from heliofit.operators.residuals import to_pairs
-from heliofit.plans.scoring import PREDICTION_SUMMARY, SUMMARY_SCHEMA
+from heliofit.plans.scoring import SUMMARY_SCHEMA, prediction_summary
 from heliofit.schema import LABEL
 from heliofit.scorer import Scorer
 from heliofit.session import checkpoint
 from heliofit.sources.files import join
 from heliofit.sources.stored_table import StoredTable
-from heliofit.streaming.runtime import start
+from heliofit.streaming.runtime import each_increment, start
 
-_MODEL_DAY = ["model_name", "scored_on"]
+_MODEL_DAY = ["scored_on", "model_name"]
 
 
 def summarise_predictions(
     scorer: Scorer, readings: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep :func:`hourly_predictions` current while raw readings stream in."""
-    scored = scorer.score_rows(readings.where("measured_at IS NOT NULL"), ["measured_at"])
-    hourly = with_columns(scored, {"hour_start": "window(measured_at, '1 hour').start"})
-    totals = aggregate(hourly, ["hour_start"], PREDICTION_SUMMARY)
+    totals = (
+        scorer.score_rows(readings.where(F.col("measured_at").isNotNull()), ["measured_at"])
+        .withColumn("hour_start", F.window("measured_at", "1 hour").start)
+        .groupBy("hour_start")
+        .agg(*prediction_summary())
+    )
     table = hourly_predictions(scorer.spark, output)
     return _keep_current(totals, table, ["hour_start"], "prediction_count", output, every)
 
@@ -60,38 +63,43 @@ def track_model_error(
 ) -> StreamingQuery:
     """Match a stream of held-out log entries to a table's labels, for :func:`daily_model_error`.
 
-    The join runs per increment rather than in the stream, where a reading that is scored very
-    often could not be spread over tasks.
+    An entry counts once however often it is delivered. Entries are marked as counted only after
+    the totals hold them, so a stop in between loses none.
     """
     spark = log.sparkSession
     totals = _error_totals(spark, output)
+    counted = StoredTable(spark, join(output, "counted_entries"), "log_id bigint")
     labels = labelled(coerce(readings)).select("row_id", LABEL)
-    label_bytes = measure(labels)
 
-    def add_increment(entries: DataFrame, increment: int) -> None:
-        matched = join_lookup(checkpoint(entries), labels, ["row_id"], lookup_bytes=label_bytes)
-        terms = {
-            "scored_on": utc_date("scored_at"),
-            "n_rows": "1L",
-            "squared_error": "residual * residual",
-            "absolute_error": "abs(residual)",
-            "error": "residual",
-        }
-        totals.accumulate(project(to_pairs(matched), ["model_name"], terms), _MODEL_DAY, increment)
+    def load(delivered: DataFrame, load_id: str) -> None:
+        entries = checkpoint(counted.unseen(delivered.distinct(), ["log_id"]))
+        needed = matching_rows(labels, entries.select("row_id").distinct(), ["row_id"])
+        terms = to_pairs(join_lookup(entries, needed, ["row_id"])).select(
+            "model_name",
+            utc_date("scored_at").alias("scored_on"),
+            F.lit(1).alias("n_rows"),
+            (F.col("residual") * F.col("residual")).alias("squared_error"),
+            F.abs("residual").alias("absolute_error"),
+            F.col("residual").alias("error"),
+        )
+        totals.accumulate(terms, _MODEL_DAY, load_id)
+        counted.append(entries, load_id)
 
-    usable = log.where(f"held_out AND {is_finite('predicted')}").dropDuplicates(["log_id"])
-    writer = usable.writeStream.foreachBatch(add_increment)
-    return start(spark, writer, output, every, growing_state=True)
+    usable = log.where("held_out").where(is_finite("predicted"))
+    return start(each_increment(usable, load), output, every)
 
 
 def daily_model_error(spark: SparkSession, output: str) -> DataFrame:
     """``n_rows``, ``rmse``, ``mae`` and ``bias`` so far, per model and UTC day of scoring."""
-    measures = {
-        "rmse": "sqrt(squared_error / n_rows)",
-        "mae": "absolute_error / n_rows",
-        "bias": "error / n_rows",
-    }
-    return project(_error_totals(spark, output).read(), [*_MODEL_DAY, "n_rows"], measures)
+    totals = _error_totals(spark, output).read()
+    return totals.selectExpr(
+        "model_name",
+        "scored_on",
+        "n_rows",
+        "sqrt(squared_error / n_rows) AS rmse",
+        "absolute_error / n_rows AS mae",
+        "error / n_rows AS bias",
+    )
 
 
 def _error_totals(spark: SparkSession, output: str) -> StoredTable:
@@ -115,7 +123,5 @@ def _keep_current(
     A group's ``count`` only grows, so the row with the larger one is the newer, and an increment
     that is repeated after a stop does no harm.
     """
-    writer = totals.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: table.upsert(changed, keys, [count])
-    )
-    return start(totals.sparkSession, writer, output, every)
+    writer = each_increment(totals, lambda changed, _: table.upsert(changed, keys, [count]))
+    return start(writer.outputMode("update"), output, every)
