@@ -69,6 +69,14 @@ def assign_folds(rows: DataFrame, n_folds: int = N_FOLDS, keys: Sequence[str] =
     return number_rows(rows, ["row_id"], keys).withColumn("fold", equal_part(n_folds))
 
 
+def with_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
+    """Add the ``fold`` of :func:`assign_folds` to stored rows; only their ids are sorted for it."""
+    folds = assign_folds(rows.select("row_id"), n_folds).where(F.col("fold") > 0)
+    starts = folds.groupBy("fold").agg(F.min("row_id").alias("row_id")).collect()
+    passed = ((F.col("row_id") >= start.row_id).cast("int") for start in starts)
+    return rows.withColumn("fold", sum(passed, F.lit(0)))
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is last by ``order``; tasks reduce their rows before the shuffle."""
     others = [name for name in rows.columns if name not in (*keys, *order)]

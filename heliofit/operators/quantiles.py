@@ -14,10 +14,11 @@ A value that fills a third of the table is settled by its count alone.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliofit.functions.numbers import interpolate
@@ -30,7 +31,7 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 TAILS_AND_QUARTILES = {"p01": 0.01, **QUARTILES, "p99": 0.99}
 DEFAULT_RANK_ERROR = 0.001
 
-SORTABLE_CELL_ROWS = 500_000
+SORTABLE_CELL_ROWS = 100_000
 SUBCELLS = 4096
 
 # Cells about 0.4% wide on a logarithmic scale. The logarithm of a double lies above -750, so the
@@ -45,7 +46,6 @@ def exact_quantiles(
     columns: Sequence[str],
     probabilities: Mapping[str, float],
     keys: Sequence[str] = (),
-    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles of double columns that are free of NaN.
 
@@ -54,29 +54,47 @@ def exact_quantiles(
     Args:
         probabilities: the result's column name for each probability.
         keys: grouping columns, never null.
-        groups: keys to report even if they have no rows.
 
     Returns:
         One row per group and ``feature`` with ``n_values``, the number of non-null values, each
         quantile, and as ``<name>_low`` and ``<name>_high`` the two values that it lies between.
     """
     series = [*keys, "_column"]
-    runs = _ranked_runs(_long_form(rows, columns, keys), series, probabilities.values())
-    if groups is None and not keys:
-        groups = rows.sparkSession.range(1, numPartitions=1)
-    if groups is not None:
-        empty = {"_column": f"explode(sequence(0, {len(columns) - 1}))", "n_values": "0L"}
-        runs = runs.unionByName(project(groups, keys, empty), allowMissingColumns=True)
+    values = _long_form(rows, columns, keys)
+    cells = _count(values, [*series, "cell"])
+    if not keys:
+        whole_table = rows.sparkSession.range(1, numPartitions=1).select()
+        cells = _with_empty_cells(cells, whole_table, len(columns))
+    near = _narrow_down(values, _first_wanted(cells, series, probabilities), series, probabilities)
+    return _pick(near, columns, probabilities, keys)
 
-    neighbours = {"n_values": "max(n_values)"}
-    for name, probability in probabilities.items():
-        for side, whole in (("low", "floor"), ("high", "ceil")):
-            reached = f"first_rank <= {whole}({_rank(probability)})"
-            neighbours[f"{name}_{side}"] = f"max(IF({reached}, value, NULL))"
-    found = runs.groupBy(series).agg(*(F.expr(sql).alias(name) for name, sql in neighbours.items()))
-    quantiles = {name: between_neighbours(name, share) for name, share in probabilities.items()}
-    feature = f"{array_of(map(text, columns), 'STRING')}[_column]"
-    return project(found, [*keys, *neighbours], {"feature": feature, **quantiles})
+
+def quantiles_without_each_fold(
+    rows: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float], n_folds: int
+) -> DataFrame:
+    """:func:`exact_quantiles` per ``fold``, over the rows of all the other folds.
+
+    Each row counts for several folds. It is repeated for them only as part of a cell's count, or
+    if it lies in a wanted cell, so all folds together cost little more than one.
+    """
+    series = ["fold", "_column"]
+    other_folds = F.explode(F.array_remove(F.lit(list(range(n_folds))), F.col("fold")))
+    values = _long_form(rows, columns, ["fold"])
+    cells = (
+        _count(values, [*series, "cell"])
+        .withColumn("fold", other_folds)
+        .groupBy(*series, "cell")
+        .agg(
+            F.sum("n_rows").alias("n_rows"), F.min("low").alias("low"), F.max("high").alias("high")
+        )
+    )
+    folds = rows.sparkSession.range(n_folds, numPartitions=1).selectExpr("int(id) AS fold")
+    wanted = _first_wanted(_with_empty_cells(cells, folds, len(columns)), series, probabilities)
+
+    of_any_fold = wanted.mixed.select("_column", "cell").distinct()
+    values = join_lookup(values, of_any_fold, ["_column", "cell"], lookup_bytes=wanted.n_bytes)
+    near = _narrow_down(values.withColumn("fold", other_folds), wanted, series, probabilities)
+    return _pick(near, columns, probabilities, ["fold"])
 
 
 def estimated_quantiles(
@@ -127,6 +145,43 @@ def _rank(probability: float) -> str:
     return f"(n_values - 1) * {number(probability)}"
 
 
+def _is_wanted(probabilities: Mapping[str, float]) -> str:
+    """True for ranks that include a quantile's neighbour, and for a series without values."""
+    holds = (
+        f"(first_rank <= ceil({rank}) AND floor({rank}) < first_rank + n_rows)"
+        for rank in map(_rank, probabilities.values())
+    )
+    return " OR ".join(["n_values = 0", *holds])
+
+
+class _WantedCells(NamedTuple):
+    """The stored cells that hold a wanted rank: those of one repeated value, and the others."""
+
+    constant: DataFrame
+    mixed: DataFrame
+    n_bytes: int
+    most_mixed_rows: int
+
+
+def _wanted(cells: DataFrame, probabilities: Mapping[str, float]) -> _WantedCells:
+    cells, totals = checkpoint_with_totals(
+        cells.where(_is_wanted(probabilities)),
+        size_in_bytes(cells),
+        F.expr("coalesce(max(IF(low < high, n_rows, 0)), 0)"),
+    )
+    return _WantedCells(cells.where("low <=> high"), cells.where("low < high"), *totals)
+
+
+def _first_wanted(
+    cells: DataFrame, series: list[str], probabilities: Mapping[str, float]
+) -> _WantedCells:
+    ranks = {
+        "first_rank": _rows_before(series, "cell"),
+        "n_values": F.sum("n_rows").over(Window.partitionBy(series)),
+    }
+    return _wanted(cells.withColumns(ranks), probabilities)
+
+
 def _long_form(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """One row per value. ``_origin`` lets a salted join spread equal values, else it is pruned."""
     values = rows.selectExpr(
@@ -137,57 +192,68 @@ def _long_form(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) ->
     return values.selectExpr("*", f"{_GRID_CELL} AS cell", "1L AS n_rows")
 
 
-def _ranked_runs(values: DataFrame, series: list[str], probabilities: Iterable[float]) -> DataFrame:
-    """The runs of equal values that hold a wanted rank: ``first_rank`` and ``value`` of each.
-
-    A row of ``values`` stands for ``n_rows`` equal values. Once a cell is subdivided, its first
-    rank identifies it as the ``parent`` of its subcells.
-    """
-    holds_wanted_rank = " OR ".join(
-        f"(first_rank <= ceil({rank}) AND floor({rank}) < first_rank + n_rows)"
-        for rank in map(_rank, probabilities)
+def _count(values: DataFrame, cell: list[str]) -> DataFrame:
+    return values.groupBy(cell).agg(
+        F.sum(F.expr("IF(value IS NULL, 0, n_rows)")).alias("n_rows"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
     )
-    run = [*series, "n_values", "first_rank"]
-    parent = [*series, "n_values", "parent"]
-    runs = []
 
-    cell = [*series, "cell"]
-    cells = _with_first_rank(_count(values, cell).withColumn("parent", F.lit(0)), series, "cell")
-    cells = cells.withColumn("n_values", F.sum("n_rows").over(Window.partitionBy(series)))
-    while True:
-        cells, (n_bytes, most_rows) = checkpoint_with_totals(
-            cells.where(f"n_values = 0 OR {holds_wanted_rank}"),
-            size_in_bytes(cells),
-            F.expr("max(IF(low < high, n_rows, NULL))"),
-        )
-        runs.append(cells.where("low <=> high").selectExpr(*run, "low AS value"))
-        if most_rows is None:
-            break
 
-        mixed = cells.where("low < high").select(*dict.fromkeys([*cell, *run, "low", "high"]))
-        values = join_lookup(values, mixed, cell, lookup_bytes=n_bytes)
-        values = values.withColumn("parent", F.col("first_rank"))
-        if most_rows <= SORTABLE_CELL_ROWS:
-            ranked = _with_first_rank(values, parent, "value")
-            runs.append(ranked.where(holds_wanted_rank).select(*run, "value"))
-            break
+def _with_empty_cells(cells: DataFrame, groups: DataFrame, n_columns: int) -> DataFrame:
+    """Make sure that every column of these groups is reported, even if they have no rows."""
+    empty = {"_column": f"explode(sequence(0, {n_columns - 1}))", "n_rows": "0L"}
+    return cells.unionByName(project(groups, groups.columns, empty), allowMissingColumns=True)
 
-        subcell = F.expr(f"floor((value - low) / (high - low) * {SUBCELLS})").alias("cell")
-        distinct = values.groupBy(*parent, subcell, "value").agg(F.sum("n_rows").alias("n_rows"))
-        values, cell = checkpoint(distinct), [*parent, "cell"]
-        cells = _with_first_rank(_count(values, cell), parent, "cell")
-    return reduce(DataFrame.unionByName, runs)
 
+def _narrow_down(
+    values: DataFrame, wanted: _WantedCells, series: list[str], probabilities: Mapping[str, float]
+) -> DataFrame:
+    """The values in the wanted cells, once none has more than ``SORTABLE_CELL_ROWS`` of them.
 
-def _count(values: DataFrame, cell: list[str]) -> DataFrame:
-    return values.groupBy(cell).agg(
-        F.sum(F.expr("IF(value IS NULL, 0, n_rows)")).alias("n_rows"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
+    A row stands for ``n_rows`` equal values, and its ``offset`` is the first rank of its cell.
+    """
+    cell, parent = [*series, "cell"], [*series, "n_values", "offset"]
+    placed = [*series, "n_values", "first_rank AS offset", "n_rows"]
+    found = []
+    while True:
+        found.append(wanted.constant.selectExpr(*placed, "low AS value"))
+        facts = wanted.mixed.drop("n_rows")
+        values = join_lookup(values, facts, cell, lookup_bytes=wanted.n_bytes)
+        if wanted.most_mixed_rows <= SORTABLE_CELL_ROWS:
+            return reduce(DataFrame.union, [*found, values.selectExpr(*placed, "value")])
+
+        subcell = f"floor((value - low) / (high - low) * {SUBCELLS}) AS cell"
+        cell = [*parent, "cell"]
+        equal_values = values.selectExpr(*placed, "value", subcell).groupBy(*cell, "value")
+        values = checkpoint(equal_values.agg(F.sum("n_rows").alias("n_rows")))
+        first_rank = F.col("offset") + _rows_before(parent, "cell")
+        wanted = _wanted(_count(values, cell).withColumn("first_rank", first_rank), probabilities)
+
+
+def _pick(
+    near: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float], keys: Sequence[str]
+) -> DataFrame:
+    """Sort the result of :func:`_narrow_down`, and interpolate between the wanted values."""
+    series = [*keys, "_column"]
+    first_rank = F.col("offset") + _rows_before([*series, "offset"], "value")
+    neighbours = {"n_values": "max(n_values)"}
+    for name, probability in probabilities.items():
+        for side, whole in (("low", "floor"), ("high", "ceil")):
+            reached = f"first_rank <= {whole}({_rank(probability)})"
+            neighbours[f"{name}_{side}"] = f"max(IF({reached}, value, NULL))"
+    found = (
+        near.repartition(*series)
+        .withColumn("first_rank", first_rank)
+        .where(_is_wanted(probabilities))
+        .groupBy(series)
+        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in neighbours.items()))
     )
+    quantiles = {name: between_neighbours(name, share) for name, share in probabilities.items()}
+    feature = f"{array_of(map(text, columns), 'STRING')}[_column]"
+    return project(found, [*keys, *neighbours], {"feature": feature, **quantiles})
 
 
-def _with_first_rank(parts: DataFrame, within: list[str], order: str) -> DataFrame:
+def _rows_before(within: list[str], order: str) -> Column:
     so_far = Window.partitionBy(within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    rows_before = F.sum("n_rows").over(so_far) - F.col("n_rows")
-    return parts.withColumn("first_rank", F.col("parent") + rows_before)
+    return F.sum("n_rows").over(so_far) - F.col("n_rows")

@@ -18,6 +18,7 @@ from heliofit.operators.quantiles import (
     between_neighbours,
     estimated_quantiles,
     exact_quantiles,
+    quantiles_without_each_fold,
 )
 from heliofit.params import DEFAULT_RECIPE, FittedParams, Recipe, Scaling
 from heliofit.schema import MODEL_FEATURES
@@ -46,10 +47,7 @@ def fit_scaling(
 
 def fit_scaling_without_each_fold(features: DataFrame, n_folds: int) -> DataFrame:
     """:func:`fit_scaling` per ``fold`` on the rows of the other folds, all in the same scans."""
-    other_folds = f"explode(array_remove(sequence(0, {n_folds - 1}), fold))"
-    sides = project(features, ["row_id", *MODEL_FEATURES], {"fold": other_folds})
-    folds = features.sparkSession.range(n_folds, numPartitions=1).selectExpr("int(id) AS fold")
-    quantiles = exact_quantiles(sides, MODEL_FEATURES, TAILS_AND_QUARTILES, ["fold"], folds)
+    quantiles = quantiles_without_each_fold(features, MODEL_FEATURES, TAILS_AND_QUARTILES, n_folds)
     return _with_bounds_and_scaler(quantiles, "percentile")
 
 

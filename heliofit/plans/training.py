@@ -73,15 +73,17 @@ def run_steps(
     steps: Collection[str] = (),
     readings: DataFrame | None = None,
     *,
+    recipe: Recipe = DEFAULT_RECIPE,
     fast: bool = False,
+    n_trials: int | None = None,
     reports: bool = True,
-    recipe: Recipe = DEFAULT_RECIPE,
 ) -> list[StepReport]:
     """Run the chosen steps in their fixed order; choosing none runs them all.
 
     Args:
         readings: the raw labelled readings, which only the preprocess step needs.
         fast: use fewer trees and trials.
+        n_trials: the number of trials in the select step, if not the usual one.
         reports: have the evaluate step write its reports on the winner.
     """
     if unknown := sorted(set(steps) - set(STEPS)):
@@ -104,7 +106,7 @@ def run_steps(
             best = ranking[0]
             done.append(StepReport("evaluate", n_rows, len(ranking), best.model_name, best.cv_rmse))
         if "select" in chosen:
-            search = select(training, workspace, fast=fast).search
+            search = select(training, workspace, n_trials, fast=fast).search
             done.append(StepReport("select", n_rows, 1, search.model.name, search.best.score.mean))
     log.info("Completed %d steps: %s", len(done), ", ".join(report.step for report in done))
     return done

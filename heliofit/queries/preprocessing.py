@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heliofit.operators.cleaning import fill, labelled
 from heliofit.operators.encoding import list_indicators
 from heliofit.operators.features import derive_features
-from heliofit.operators.ordering import N_FOLDS, assign_folds
+from heliofit.operators.ordering import N_FOLDS, with_folds
 from heliofit.operators.quantiles import (
     DEFAULT_RANK_ERROR,
     TAILS_AND_QUARTILES,
@@ -47,7 +47,7 @@ def fit_robust_scaler(spark: SparkSession, sf_dir: str, output: str | None = Non
 
 def fit_scaling_per_fold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bounds and scaler per fold from its training side alone, so validation rows can't leak."""
-    folded = assign_folds(labelled(clean_readings(spark, sf_dir)).drop("panel_id", "measured_at"))
+    folded = with_folds(labelled(clean_readings(spark, sf_dir)))
     fitted = fit_scaling_without_each_fold(derive_features(fill(folded)), N_FOLDS)
     return fitted.select(
         "fold", "feature", "n_values", "lower_bound", "upper_bound", "center", "scale"

@@ -136,7 +136,7 @@ def score_api_requests(spark: SparkSession, sf_dir: str, output: str | None = No
     """A prediction per record of each JSON request, with a history and a list of rejections."""
     requests = read_table(spark, sf_dir, "scoring_requests")
     scorer = Scorer.load(spark, sf_dir)
-    return scoring.score_requests(scorer, requests, output or new_run_folder(spark)).predictions
+    return scoring.score_requests(scorer, requests, output or new_run_folder(spark))
 
 
 def _batch_matrix(
