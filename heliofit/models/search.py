@@ -27,8 +27,10 @@ from heliofit.sources.tables import table_of
 log = logging.getLogger(__name__)
 
 TRIALS_PER_WAVE = 4
-# How far a late trial strays from the best one, as a standard deviation in shares of each range.
-REFINING_SPREAD = 0.12
+# The share of the trials that is spread over the whole ranges.
+EXPLORING_SHARE = 1 / 3
+# How far the others stray from the best trial, as a standard deviation in shares of each range.
+FIRST_SPREAD, LAST_SPREAD = 0.25, 0.03
 
 
 @dataclass(frozen=True)
@@ -78,9 +80,9 @@ def tune(
 ) -> Search:
     """Search a candidate's ranges for the lowest mean of fold RMSEs, and refit the best trial.
 
-    The first trial is the candidate's own settings. The rest of the first half are spread at
-    random over the ranges, and the second half close in on the best trial so far. Trials run in
-    waves that share their scans. The candidate's seed makes the search repeatable.
+    The first trial is the candidate's own settings, and the next are spread at random over the
+    ranges. The rest are drawn ever closer around the best trial so far. Trials run in waves of
+    concurrent fits. The candidate's seed makes the search repeatable.
     """
     if name not in SEARCH_RANGES:
         raise ValueError(f"There are no search ranges for the model {name!r}")
@@ -94,12 +96,10 @@ def tune(
     trials: list[Trial] = []
     while len(trials) < n_trials:
         numbers = range(len(trials) + 1, min(len(trials) + TRIALS_PER_WAVE, n_trials) + 1)
-        points = {}
-        for number in numbers:
-            refining = trials and number > math.ceil(n_trials / 2)
-            near = _best(trials).point if refining else None
-            points[number] = _locate(start, ranges) if number == 1 else _draw(ranges, chance, near)
-        wave = {str(number): _settings_at(start, ranges, points[number], fast) for number in numbers}
+        points = {no: _draw(ranges, chance, trials, no / n_trials) for no in numbers}
+        if not trials:
+            points[1] = _locate(start, ranges)
+        wave = {str(no): _settings_at(start, ranges, points[no], fast) for no in numbers}
         scores = cross_validate(training, wave).scores()
         trials += [Trial(no, points[no], wave[str(no)], scores[str(no)]) for no in numbers]
         log.info("%s: RMSE %.6f after %d trials", name, _best(trials).score.mean, len(trials))
@@ -117,11 +117,14 @@ def _locate(settings: Settings, ranges: Mapping[str, Range]) -> dict[str, float]
 
 
 def _draw(
-    ranges: Mapping[str, Range], chance: random.Random, near: Mapping[str, float] | None
+    ranges: Mapping[str, Range], chance: random.Random, trials: list[Trial], progress: float
 ) -> dict[str, float]:
-    if near is None:
+    if not trials or progress <= EXPLORING_SHARE:
         return {name: chance.random() for name in ranges}
-    return {name: min(max(chance.gauss(near[name], REFINING_SPREAD), 0), 1) for name in ranges}
+    refined = (progress - EXPLORING_SHARE) / (1 - EXPLORING_SHARE)
+    spread = FIRST_SPREAD + (LAST_SPREAD - FIRST_SPREAD) * refined
+    near = _best(trials).point
+    return {name: min(max(chance.gauss(near[name], spread), 0), 1) for name in ranges}
 
 
 def _settings_at(

@@ -32,7 +32,8 @@ def without_nan(value: str) -> str:
 
 def as_number(value: str) -> str:
     """An expression for a raw sensor value, number or text, as a double."""
-    trimmed = f"trim(CAST({value} AS VARCHAR), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+    white_space = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+    trimmed = f"trim(CAST({value} AS VARCHAR), {white_space})"
     return rf"""CASE
         WHEN regexp_full_match({trimmed}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
              AND isfinite(TRY_CAST({trimmed} AS DOUBLE))
@@ -68,24 +69,26 @@ def repaired_by(rows: str, batch: str, counted: str = "true") -> str:
 
 def featured(rows: str) -> str:
     """Repaired readings, filled with zeros, with the derived features."""
-    filled = each('coalesce("@", 0) AS "@"', SENSORS) + ", " + each("coalesce(@, '') AS @", CATEGORIES)
+    sensors = each('coalesce("@", 0) AS "@"', SENSORS)
+    categories = each("coalesce(@, '') AS @", CATEGORIES)
+    irradiance = "coalesce(nullif(irradiance, 0), 0.001)"
     formulas = {
         "power": 'voltage * "current"',
         "temp_differential": "module_temperature - temperature",
-        "power_irradiance_ratio": "power / coalesce(nullif(irradiance, 0), 0.001)",
+        "power_irradiance_ratio": f"power / {irradiance}",
         "soiling_impact": "soiling_ratio * irradiance",
         "maintenance_frequency": "maintenance_count / coalesce(nullif(panel_age, 0), 0.0001)",
         "age_efficiency_factor": "panel_age * soiling_ratio",
         "humidity_temperature_interaction": "humidity * temperature",
         "wind_cooling_effect": "wind_speed * temp_differential",
-        "performance_efficiency": "power / (coalesce(nullif(irradiance, 0), 0.001) * (1 + panel_age))",
+        "performance_efficiency": f"power / ({irradiance} * (1 + panel_age))",
         "soiling_degradation": "soiling_ratio * panel_age",
         "environmental_stress": "humidity * temperature * cloud_coverage",
         "wind_chill_effect": "wind_speed / (module_temperature + 1)",
         "pressure_normalized_power": "power / coalesce(nullif(pressure, 0), 1)",
     }
     derived = ", ".join(f"{without_nan(sql)} AS {name}" for name, sql in formulas.items())
-    return f"SELECT *, {derived} FROM (SELECT * REPLACE ({filled}) FROM ({rows}))"
+    return f"SELECT *, {derived} FROM (SELECT * REPLACE ({sensors}, {categories}) FROM ({rows}))"
 
 
 def values_of(rows: str, columns: Iterable[str]) -> str:
@@ -94,6 +97,12 @@ def values_of(rows: str, columns: Iterable[str]) -> str:
     return f"SELECT *, unnest([{names}]) AS feature, unnest([{values}]) AS value FROM ({rows})"
 
 
+def all_values_of(rows: str, columns: Iterable[str]) -> str:
+    """:func:`values_of` plus a null per column, so that each ``feature`` is there without rows."""
+    features = f"""SELECT unnest([{each("'@'", columns)}]) AS feature"""
+    return f"{values_of(rows, columns)} UNION ALL BY NAME {features}"
+
+
 def levels_of(rows: str) -> str:
     """Each row once per ``category``, with its ``category_level``."""
     return f"""
@@ -105,7 +114,8 @@ def scaling_of(values: str, lower: str, upper: str, keys: str = "feature") -> st
     """Bounds by the given aggregates of ``value``, and the scaler of the clipped values."""
     return f"""
     WITH raw AS MATERIALIZED (SELECT {keys}, value FROM ({values})),
-    bounds AS (SELECT {keys}, {lower} AS lower_bound, {upper} AS upper_bound FROM raw GROUP BY {keys}),
+    bounds AS (
+        SELECT {keys}, {lower} AS lower_bound, {upper} AS upper_bound FROM raw GROUP BY {keys}),
     clipped AS (
         SELECT *, {_clipped("value", "lower_bound", "upper_bound")} AS x
         FROM raw JOIN bounds USING ({keys}))
@@ -122,7 +132,8 @@ def matrix_of(features: str, scaling: str, indicators: str, first: str, last: st
     return f"""
     SELECT {first}, {scaled},
            [item.feature FOR item IN items
-            IF item.category_level = CASE item.category {each("WHEN '@' THEN @", CATEGORIES, " ")} END
+            IF item.category_level
+               = CASE item.category {each("WHEN '@' THEN @", CATEGORIES, " ")} END
            ] AS indicators, {last}
     FROM (
         SELECT *,
@@ -153,7 +164,9 @@ def model_parts(matrix: str, models: str = "true") -> str:
         FROM terms JOIN cells USING (feature) GROUP BY ALL),
     starts AS (
         SELECT model_name, item, base_score + coalesce(part, 0) AS part
-        FROM (SELECT *, unnest((SELECT list(item) FROM matrix)) AS item FROM saved_models WHERE {models})
+        FROM (
+            SELECT *, unnest((SELECT list(item) FROM matrix)) AS item
+            FROM saved_models WHERE {models})
         LEFT JOIN linear USING (model_name, item)),
     walk AS (
         SELECT item, model_nodes.* FROM starts JOIN model_nodes USING (model_name) WHERE node_no = 1
@@ -188,7 +201,9 @@ def scored(rows: str, keep: str) -> str:
 
 
 def _clipped(value: str, low: str, high: str) -> str:
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return (
+        f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    )
 
 
 SUMMARY = """

@@ -1,6 +1,13 @@
 """The results of :mod:`heliofit.queries.preprocessing` in DuckDB's SQL."""
 
-from heliofit.queries.common_sql import each, featured, matrix_of, scaling_of, values_of
+from heliofit.queries.common_sql import (
+    all_values_of,
+    each,
+    featured,
+    matrix_of,
+    scaling_of,
+    values_of,
+)
 from heliofit.queries.readings_sql import (
     CATEGORY_LEVELS,
     CATEGORY_ORDER,
@@ -22,15 +29,15 @@ _OPEN = ("NULL::DOUBLE", "NULL::DOUBLE")
 PERCENTILE_BOUNDS = f"""
 SELECT feature, count(value) AS n_values, {_PERCENTILES[0]} AS lower_bound,
        {_PERCENTILES[1]} AS upper_bound
-FROM ({values_of(FEATURES, NUMERIC_FEATURES)}) GROUP BY feature
+FROM ({all_values_of(FEATURES, NUMERIC_FEATURES)}) GROUP BY feature
 """
 
 IQR_BOUNDS = f"""
 SELECT feature, {_Q1} AS q1, {_Q3} AS q3, {_FENCES[0]} AS lower_bound, {_FENCES[1]} AS upper_bound
-FROM ({values_of(FEATURES, NUMERIC_FEATURES)}) GROUP BY feature
+FROM ({all_values_of(FEATURES, NUMERIC_FEATURES)}) GROUP BY feature
 """
 
-FITTED_SCALING = scaling_of(values_of(FEATURES, MODEL_FEATURES), *_PERCENTILES)
+FITTED_SCALING = scaling_of(all_values_of(FEATURES, MODEL_FEATURES), *_PERCENTILES)
 KEPT_INDICATORS = f"FROM ({CATEGORY_LEVELS}) WHERE kept"
 
 ROBUST_SCALER = f"SELECT feature, center, scale FROM ({FITTED_SCALING})"
@@ -39,9 +46,12 @@ _TRAINING_SIDES = f"""
 SELECT * EXCLUDE (fold), unnest([other FOR other IN [0, 1, 2, 3, 4] IF other != fold]) AS fold
 FROM ({FEATURES}) JOIN ({FOLDS}) USING (row_id)
 """
-SCALING_PER_FOLD = scaling_of(
-    values_of(_TRAINING_SIDES, MODEL_FEATURES), *_PERCENTILES, keys="fold, feature"
-)
+_VALUES_PER_FOLD = f"""
+{values_of(_TRAINING_SIDES, MODEL_FEATURES)}
+UNION ALL BY NAME
+SELECT range::INT AS fold, unnest([{each("'@'", MODEL_FEATURES)}]) AS feature FROM range(5)
+"""
+SCALING_PER_FOLD = scaling_of(_VALUES_PER_FOLD, *_PERCENTILES, keys="fold, feature")
 
 
 def _training_matrix(features: str, bounds: tuple[str, str]) -> str:

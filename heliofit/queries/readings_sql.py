@@ -3,6 +3,7 @@
 from heliofit.queries.common_sql import (
     LIMITS,
     MISSING,
+    all_values_of,
     as_number,
     each,
     featured,
@@ -131,7 +132,7 @@ SELECT feature, count(x) AS n_values, avg(x) AS mean_value, stddev_samp(x) AS st
 FROM (
     SELECT feature, CASE WHEN isfinite(value) THEN value END AS x,
            CASE WHEN isfinite(efficiency) THEN efficiency END AS y
-    FROM ({values_of(FEATURES, NUMERIC_FEATURES)}))
+    FROM ({all_values_of(FEATURES, NUMERIC_FEATURES)}))
 GROUP BY feature
 """
 

@@ -232,11 +232,16 @@ def trained_feature_importance(
     return ranked
 
 
-def compare_preprocessing_choices(spark: SparkSession, sf_dir: str, fast: bool = True) -> DataFrame:
+def compare_preprocessing_choices(
+    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = True
+) -> DataFrame:
     """Every outlier method with every fill rule, ranked by the shallow model's validated error."""
     recipes = [Recipe(method, rule) for method, rule in product(OUTLIER_METHODS, FILL_RULES)]
     readings = read_table(spark, sf_dir, "panel_readings")
-    return experiments.compare_recipes(readings, recipes, in_mode(CANDIDATES, fast)["shallow"])
+    ranking = experiments.compare_recipes(readings, recipes, in_mode(CANDIDATES, fast)["shallow"])
+    workspace = Workspace(output or new_run_folder(spark))
+    write_csv(ranking.orderBy("place"), workspace.report("recipes"))
+    return ranking
 
 
 def prune_low_importance_features(

@@ -26,6 +26,15 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def folder_path(spark: SparkSession, location: str) -> str:
+    """The absolute path, with a closing slash, of a folder, or of the one that holds a file."""
+    file_system, path = _resolve(spark, location)
+    path = file_system.makeQualified(path)
+    while path.getParent() and not file_system.isDirectory(path):
+        path = path.getParent()
+    return join(path.toUri().getPath(), "")
+
+
 def require(spark: SparkSession, inputs: Mapping[str, str]) -> None:
     """Fail with the name and location of every one of ``inputs`` that isn't there."""
     missing = [f"{name} ({where})" for name, where in inputs.items() if not exists(spark, where)]

@@ -1,7 +1,10 @@
-"""Comparing a Spark result with the same result stated in DuckDB's SQL."""
+"""Comparing Spark's results with those of DuckDB, and reading what jobs have written."""
 
 from __future__ import annotations
 
+import csv
+import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -42,6 +45,25 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert actual[name].to_pylist() == expected[name].to_pylist(), name
 
 
+def assert_rank_within(
+    estimate: float, values: Iterable[float], share: float, error: float
+) -> None:
+    """An estimated quantile is off by no more than ``error`` of the ranks, give or take one."""
+    ordered = sorted(values)
+    lowest = max(math.floor((share - error) * len(ordered)) - 1, 1)
+    highest = min(math.ceil((share + error) * len(ordered)) + 1, len(ordered))
+    assert ordered[lowest - 1] <= estimate <= ordered[highest - 1]
+
+
+def read_csv_parts(folder: Path | str) -> list[dict[str, str]]:
+    """The rows of the CSV files in a folder, in the order of the files' names."""
+    rows = []
+    for part in sorted(Path(folder).glob("*.csv")):
+        with part.open(encoding="utf-8", newline="") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
 def _kind(column_type: pa.DataType) -> str:
     if pa.types.is_list(column_type):
         return f"list of {column_type.value_type}"
