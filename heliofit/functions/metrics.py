@@ -1,4 +1,4 @@
-"""Error measures, as named aggregates over the columns ``actual`` and ``residual``."""
+"""Named aggregates. The error measures read the columns ``actual`` and ``residual``."""
 
 from __future__ import annotations
 
@@ -43,3 +43,15 @@ def r2() -> Column:
         .otherwise(1 - F.try_divide(mse(), F.var_pop("actual")))
         .alias("r2")
     )
+
+
+def correlation(first: str, second: str) -> Column:
+    """Pearson's coefficient over the rows that have both values; null if either is constant there.
+
+    For a constant column, ``corr`` would raise or else return its rounding errors.
+    """
+    paired = F.isnotnull(first) & F.isnotnull(second)
+    x, y = (F.when(paired, F.col(name)) for name in (first, second))
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    coefficient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(both_vary, coefficient).alias("correlation")

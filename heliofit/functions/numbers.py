@@ -73,3 +73,10 @@ def interpolate(low: str, high: str, weight: str) -> str:
     """The point at ``weight`` between two values; exactly their value if they are equal."""
     between = nan_to_null(f"({low}) * (1 - ({weight})) + ({high}) * ({weight})")
     return f"IF({low} = {high}, {low}, {between})"
+
+
+def middle(sorted_values: str) -> str:
+    """The median of a sorted array without nulls; null if the array is empty."""
+    size = f"array_size({sorted_values})"
+    low, high = (f"get({sorted_values}, int({place} div 2))" for place in (f"({size} - 1)", size))
+    return interpolate(low, high, "0.5D")

@@ -11,8 +11,8 @@ from heliofit.functions.numbers import clip, is_finite, normalised, parse_number
 from heliofit.functions.sql import number, project, quoted, text, with_columns
 from heliofit.functions.strings import parse_level
 from heliofit.operators.encoding import count_levels
-from heliofit.operators.joins import join_lookup
-from heliofit.operators.quantiles import medians
+from heliofit.operators.joins import join_lookup_where
+from heliofit.operators.quantiles import medians, medians_by
 from heliofit.params import ZERO_FILL
 from heliofit.schema import (
     CATEGORIES,
@@ -84,12 +84,9 @@ def repair_with_values(readings: DataFrame, values: Mapping[str, float | None])
 def repair_by_batch(readings: DataFrame, batch: str, counted: DataFrame) -> DataFrame:
     """Repair each batch with the medians of its rows in ``counted``, which must be stored."""
     columns = {sensor: f"_median_{sensor}" for sensor in MEDIAN_REPAIRED_SENSORS}
-    side_by_side = (
-        F.max(F.when(F.col("feature") == sensor, F.col("median"))).alias(column)
-        for sensor, column in columns.items()
-    )
-    per_batch = medians(counted, MEDIAN_REPAIRED_SENSORS, [batch]).groupBy(batch).agg(*side_by_side)
-    repaired = repair(join_lookup(readings, per_batch, [batch], "left"), columns)
+    per_batch = medians_by(counted, MEDIAN_REPAIRED_SENSORS, batch).withColumnsRenamed(columns)
+    faulty = F.least(*MEDIAN_REPAIRED_SENSORS) < 0
+    repaired = repair(join_lookup_where(readings, faulty, per_batch, [batch]), columns)
     return project(repaired, readings.columns, {})
 
 

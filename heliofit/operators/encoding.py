@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliofit.functions.sql import array_of, quoted, text, with_columns
+from heliofit.functions.sql import array_of, quoted, text
 from heliofit.operators.ordering import number_rows
 from heliofit.operators.reshape import stack_categories
-from heliofit.params import FittedParams, Indicator, indicators_of
+from heliofit.params import FittedParams, Indicator
 from heliofit.schema import CATEGORIES, LOW_IMPORTANCE_COLUMNS
 from heliofit.sources.tables import collect_at_most
 
@@ -62,12 +62,20 @@ def indicator_value(indicator: Indicator) -> str:
 
 def one_hot(filled: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add ``flags``, one per non-baseline level, and ``n_unseen``, the levels training lacks."""
-    unseen = (
-        f"int(NOT array_contains({array_of(map(text, levels[category]), 'STRING')}, {category}))"
-        for category in CATEGORIES
-    )
-    flags = array_of(map(indicator_value, indicators_of(levels)), "INT")
-    return with_columns(filled, {"flags": flags, "n_unseen": " + ".join(unseen)})
+    flags, n_unseen = [], F.lit(0)
+    for category in CATEGORIES:
+        known = F.expr(array_of(map(text, levels[category]), "STRING"))
+        level_no = F.array_position(known, F.col(category)).cast("int") - 1
+        flags.append(_flags(level_no, len(levels[category]) - 1))
+        n_unseen += (level_no < 0).cast("int")
+    return filled.withColumns({"flags": F.concat(*flags), "n_unseen": n_unseen})
+
+
+def _flags(level_no: Column, n_flags: int) -> Column:
+    """Zeros with a 1 at the place of a level after the baseline, however many levels there are."""
+    others = F.array_repeat(F.lit(0), n_flags - 1)
+    with_level = F.array_insert(others, level_no, F.lit(1))
+    return F.when(level_no > 0, with_level).otherwise(F.array_repeat(F.lit(0), n_flags))
 
 
 def list_indicators(
@@ -79,8 +87,8 @@ def list_indicators(
     0/1 columns, ``indicators`` holds the sorted names of those that are 1.
     """
     features = sorted(indicator.feature for indicator in params.indicators)
-    names = (f"IF({quoted(params.columns[name])} = 1, {text(name)}, NULL)" for name in features)
-    listed = f"array_except({array_of(names, 'STRING')}, array(string(NULL))) AS indicators"
+    names = (f"IF({quoted(params.columns[name])} = 1, {text(name)}, '')" for name in features)
+    listed = f"array_remove({array_of(names, 'STRING')}, '') AS indicators"
     return matrix.selectExpr(*first, *params.numeric_features, listed, *last)
 
 

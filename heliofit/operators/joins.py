@@ -55,6 +55,20 @@ def join_lookup(
     return _salted_join(rows, lookup, list(keys), how)
 
 
+def join_lookup_where(
+    rows: DataFrame, needed: Column, lookup: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """A left :func:`join_lookup` of stored rows, few of which need the lookup's columns.
+
+    If the lookup is too large to broadcast, the others stay out of the shuffle and get nulls.
+    """
+    lookup, (n_bytes,) = checkpoint_with_totals(lookup, size_in_bytes(lookup))
+    if fits_broadcast(n_bytes):
+        return join_lookup(rows, lookup, keys, "left", n_bytes)
+    joined = join_lookup(rows.where(needed), lookup, keys, "left", n_bytes)
+    return joined.unionByName(rows.where(~needed.eqNullSafe(True)), allowMissingColumns=True)
+
+
 def matching_rows(
     table: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_bytes: int | None = None
 ) -> DataFrame:

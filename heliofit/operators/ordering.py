@@ -15,16 +15,24 @@ N_FOLDS = 5
 _SAMPLE_HEATS = 256
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], keys: Sequence[str] = (), n_partitions: int | None = None
+) -> DataFrame:
     """Add each row's ``position`` from 0 within its group, and the ``group_size``.
 
     A window would sort a whole group in one task. Here a range sort spreads large groups over
     many partitions, and only the partitions' row counts meet in a window. ``order`` must be
     unique within a group, and keys must not be null.
+
+    Args:
+        n_partitions: how many ranges to make; by default Spark decides by the size of the rows.
     """
     columns = [*keys, *order]
-    ranged = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
-    runs = ranged.withColumn("_run", F.spark_partition_id())
+    if n_partitions is None:
+        ranged = rows.repartitionByRange(*columns)
+    else:
+        ranged = rows.repartitionByRange(n_partitions, *columns)
+    runs = ranged.sortWithinPartitions(columns).withColumn("_run", F.spark_partition_id())
     return number_runs(runs, ["_run"], keys).drop("_run")
 
 

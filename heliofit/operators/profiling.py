@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliofit.functions.metrics import correlation
 from heliofit.functions.numbers import INFINITY, finite_or_null
 from heliofit.functions.sql import number, project, with_columns
 from heliofit.functions.strings import spells_missing
@@ -57,8 +58,6 @@ def profile_features(features: DataFrame) -> DataFrame:
     """The distribution of each feature's finite values, and its correlation with the label."""
     columns = [*NUMERIC_FEATURES, LABEL]
     finite = project(features, ["row_id"], {name: finite_or_null(name) for name in columns})
-    # ``corr`` raises on a constant column, so the coefficient is put together from its parts.
-    spreads = F.sqrt(F.regr_sxx(LABEL, "value")) * F.sqrt(F.regr_syy(LABEL, "value"))
     moments = (
         finite.unpivot(LABEL, list(NUMERIC_FEATURES), "feature", "value")
         .groupBy("feature")
@@ -67,7 +66,7 @@ def profile_features(features: DataFrame) -> DataFrame:
             F.stddev_samp("value").alias("std_value"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
-            F.try_divide(F.regr_sxy(LABEL, "value"), spreads).alias("correlation"),
+            correlation("value", LABEL),
         )
     )
     profile = medians(finite, NUMERIC_FEATURES).join(moments, "feature", "left")

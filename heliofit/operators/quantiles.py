@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliofit.functions.numbers import interpolate
+from heliofit.functions.numbers import interpolate, middle
 from heliofit.functions.sql import array_of, number, project, quoted, text
 from heliofit.operators.joins import join_lookup, size_in_bytes
 from heliofit.operators.reshape import aggregate_each
@@ -31,7 +31,8 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 TAILS_AND_QUARTILES = {"p01": 0.01, **QUARTILES, "p99": 0.99}
 DEFAULT_RANK_ERROR = 0.001
 
-SORTABLE_CELL_ROWS = 100_000
+# The most values of one cell or group that a task is given to sort.
+SORTABLE_ROWS = 100_000
 SUBCELLS = 4096
 
 # Cells about 0.4% wide on a logarithmic scale. The logarithm of a double lies above -750, so the
@@ -135,12 +136,37 @@ def medians(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -
     return found.select(*keys, "feature", "n_values", "median")
 
 
+def medians_by(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+    """One row per ``key`` of stored rows, with each of ``columns`` holding its exact median.
+
+    This is for keys whose groups are many and mostly small, where counting cells saves nothing.
+    Groups are measured first. Those of up to ``SORTABLE_ROWS`` are sorted whole, and only the
+    larger ones go through :func:`medians`.
+    """
+    large = rows.groupBy(key).count().where(F.col("count") > SORTABLE_ROWS)
+    large, (n_large, n_bytes) = checkpoint_with_totals(large, F.count("*"), size_in_bytes(large))
+    if n_large == 0:
+        return _medians_of_small_groups(rows, columns, key)
+
+    marked = join_lookup(rows, large, [key], "left", n_bytes)
+    of_small = _medians_of_small_groups(marked.where(F.isnull("count")), columns, key)
+    of_large = medians(marked.where(F.isnotnull("count")), columns, [key])
+    side_by_side = of_large.groupBy(key).pivot("feature", list(columns)).max("median")
+    return of_small.unionByName(side_by_side)
+
+
 def between_neighbours(name: str, probability: float) -> str:
     """A quantile from the columns ``<name>_low``, ``<name>_high`` and ``n_values``."""
     rank = _rank(probability)
     return interpolate(f"{name}_low", f"{name}_high", f"{rank} - floor({rank})")
 
 
+def _medians_of_small_groups(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+    in_order = (F.sort_array(F.collect_list(name)).alias(name) for name in columns)
+    groups = rows.groupBy(key).agg(*in_order)
+    return project(groups, [key], {name: middle(quoted(name)) for name in columns})
+
+
 def _rank(probability: float) -> str:
     return f"(n_values - 1) * {number(probability)}"
 
@@ -209,7 +235,7 @@ def _with_empty_cells(cells: DataFrame, groups: DataFrame, n_columns: int) -> Da
 def _narrow_down(
     values: DataFrame, wanted: _WantedCells, series: list[str], probabilities: Mapping[str, float]
 ) -> DataFrame:
-    """The values in the wanted cells, once none has more than ``SORTABLE_CELL_ROWS`` of them.
+    """The values in the wanted cells, once none has more than ``SORTABLE_ROWS`` of them.
 
     A row stands for ``n_rows`` equal values, and its ``offset`` is the first rank of its cell.
     """
@@ -220,7 +246,7 @@ def _narrow_down(
         found.append(wanted.constant.selectExpr(*placed, "low AS value"))
         facts = wanted.mixed.drop("n_rows")
         values = join_lookup(values, facts, cell, lookup_bytes=wanted.n_bytes)
-        if wanted.most_mixed_rows <= SORTABLE_CELL_ROWS:
+        if wanted.most_mixed_rows <= SORTABLE_ROWS:
             return reduce(DataFrame.union, [*found, values.selectExpr(*placed, "value")])
 
         subcell = f"floor((value - low) / (high - low) * {SUBCELLS}) AS cell"

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from heliofit.functions.sql import with_columns
 from heliofit.operators.cleaning import clean, coerce, fill, fit_fill_values
@@ -43,9 +42,7 @@ def read_training_readings(spark: SparkSession, location: str, csv: bool = False
 
 def prepare_rows(readings: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> DataFrame:
     """The stored rows that parameters are fitted on: cleaned, or only typed without repairs."""
-    if recipe.repair:
-        return clean(readings)
-    return checkpoint(coerce(readings)).withColumn("copies", F.lit(1))
+    return clean(readings) if recipe.repair else checkpoint(coerce(readings))
 
 
 def fit_params(rows: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> FittedParams:
@@ -102,12 +99,10 @@ def preprocess(
     else:
         outputs = {workspace.matrix: matrix}
     writes = [partial(write_parquet, table, location) for location, table in outputs.items()]
-    counts = rows.agg(F.coalesce(F.sum("copies"), F.lit(0)), F.count("*"))
-    (n_input, n_output), *_ = run_together(spark, [counts.first, *writes])
+    written, *_ = run_together(spark, writes)
     save_params(spark, params, workspace.params)
 
-    result = Preprocessed(
-        matrix, params, (n_input, len(readings.columns)), (n_output, len(matrix.columns))
-    )
-    log.info("Preprocessed %s rows and columns into %s", result.input_shape, result.output_shape)
-    return result
+    input_shape = readings.count(), len(readings.columns)
+    output_shape = written.count(), len(matrix.columns)
+    log.info("Preprocessed %s rows and columns into %s", input_shape, output_shape)
+    return Preprocessed(matrix, params, input_shape, output_shape)

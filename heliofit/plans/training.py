@@ -8,7 +8,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from heliofit.operators.ordering import N_FOLDS
 from heliofit.params import DEFAULT_RECIPE, Recipe
 from heliofit.plans.preprocess import preprocess
 from heliofit.schema import LABEL
-from heliofit.session import checkpoint, run_together
+from heliofit.session import run_together
 from heliofit.sources.artifacts import (
     Workspace,
     info_location,
@@ -36,7 +35,7 @@ from heliofit.sources.artifacts import (
     save_models,
 )
 from heliofit.sources.files import exists, join, require, write_json
-from heliofit.sources.tables import CSV_OPTIONS, table_of, write_csv, write_parquet
+from heliofit.sources.tables import CSV_OPTIONS, table_of, write_parquet, write_report
 
 log = logging.getLogger(__name__)
 
@@ -170,7 +169,7 @@ def evaluate(
     )
     ranking = residuals.leaderboard(training_pairs(training, models), scores)
     ranking = ranking.withColumn("fingerprint", fingerprints[F.col("model_name")])
-    write_csv(ranking.orderBy("place"), workspace.leaderboard)
+    write_report(ranking, workspace.leaderboard, "place")
     leaderboard = read_leaderboard(spark, workspace)
     if reports:
         winner = leaderboard.first().model_name
@@ -210,7 +209,8 @@ def publish_best(spark: SparkSession, workspace: Workspace, model: Model, cv_rms
 def read_leaderboard(spark: SparkSession, workspace: Workspace) -> DataFrame:
     """The saved leaderboard, best first. ``fingerprint`` names the very fit that was measured."""
     require(spark, {"leaderboard": workspace.leaderboard})
-    return spark.read.csv(workspace.leaderboard, _LEADERBOARD_SCHEMA, **CSV_OPTIONS).orderBy("place")
+    leaderboard = spark.read.csv(workspace.leaderboard, _LEADERBOARD_SCHEMA, **CSV_OPTIONS)
+    return leaderboard.coalesce(1).orderBy("place")
 
 
 def training_pairs(training: TrainingSet, models: Sequence[Model]) -> DataFrame:
@@ -222,16 +222,16 @@ def training_pairs(training: TrainingSet, models: Sequence[Model]) -> DataFrame:
 def write_reports(training: TrainingSet, model: Model, workspace: Workspace) -> None:
     """Write the tables behind the diagnostic plots of a model."""
     spark = training.rows.sparkSession
-    columns = ("model_name", "row_id", "actual", "predicted", "residual")
-    pairs = checkpoint(training_pairs(training, [model]).select(*columns))
-    summaries = {
-        "sample": lambda: residuals.scatter_sample(pairs).orderBy("sample_no"),
-        "residual_histogram": lambda: residuals.histogram(pairs).orderBy("bin_no"),
-        "importance": lambda: importance_of(spark, [model], training.columns).orderBy("place"),
-    }
+    pairs = write_parquet(training_pairs(training, [model]), workspace.report("residuals"))
+
+    def write_sample() -> None:
+        write_report(residuals.scatter_sample(pairs), workspace.report("sample"), "sample_no")
+
+    def write_histogram() -> None:
+        write_report(residuals.histogram(pairs), workspace.report("residual_histogram"), "bin_no")
 
-    def write_summary(name: str) -> None:
-        write_csv(summaries[name](), workspace.report(name))
+    def write_importance() -> None:
+        ranked = importance_of(spark, [model], training.columns)
+        write_report(ranked, workspace.report("importance"), "place")
 
-    write_pairs = partial(write_parquet, pairs, workspace.report("residuals"))
-    run_together(spark, [write_pairs, *(partial(write_summary, name) for name in summaries)])
+    run_together(spark, [write_sample, write_histogram, write_importance])

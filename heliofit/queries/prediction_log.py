@@ -14,7 +14,7 @@ from heliofit.queries.scoring import BACKLOG_LOADS
 from heliofit.schema import CATEGORIES
 from heliofit.session import checkpoint, new_run_folder
 from heliofit.sources.files import join
-from heliofit.sources.tables import read_table, write_csv
+from heliofit.sources.tables import read_table, write_csv, write_report
 
 
 def upsert_logged_predictions(
@@ -42,7 +42,7 @@ def model_leaderboard(spark: SparkSession, sf_dir: str, output: str | None = Non
     pairs = checkpoint(_pairs(spark, sf_dir))
     scores = residuals.logged_fold_scores(pairs)
     ranking = checkpoint(residuals.leaderboard(pairs.where("NOT held_out"), scores))
-    write_csv(ranking.orderBy("place"), join(output or new_run_folder(spark), "leaderboard"))
+    write_report(ranking, join(output or new_run_folder(spark), "leaderboard"), "place")
     return ranking
 
 

@@ -18,7 +18,7 @@ from heliofit.scorer import PREDICTED, Scorer
 from heliofit.session import checkpoint, new_run_folder
 from heliofit.sources.artifacts import models_from_tables, params_from_tables, save_models
 from heliofit.sources.files import join
-from heliofit.sources.tables import read_table, table_of, write_csv
+from heliofit.sources.tables import read_table, table_of, write_report
 
 
 def evaluate_saved_models(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -29,7 +29,7 @@ def evaluate_saved_models(spark: SparkSession, sf_dir: str, output: str | None =
     measured = residuals.error_measures(residuals.to_pairs(predictions))
     ranked = with_place(measured, ["rmse", "model_name"])
     comparison = checkpoint(ranked.select("model_name", "place", "n_rows", "rmse", "mae", "r2"))
-    write_csv(comparison.orderBy("place"), join(output or new_run_folder(spark), "comparison"))
+    write_report(comparison, join(output or new_run_folder(spark), "comparison"), "place")
     return comparison
 
 
@@ -41,7 +41,7 @@ def saved_feature_importance(
     models, nodes = (read_table(spark, sf_dir, name) for name in ("saved_models", "model_nodes"))
     ranked = checkpoint(rank_features(models, nodes, sorted({*params.scaling, *params.columns})))
     location = join(output or new_run_folder(spark), "importance")
-    write_csv(ranked.sortWithinPartitions("model_name", "place"), location, ["model_name"])
+    write_report(ranked, location, "place", ["model_name"])
     return ranked.where(f"place <= {TOP_FEATURES}")
 
 

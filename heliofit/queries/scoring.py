@@ -53,7 +53,8 @@ def predict_with_saved_models(
     """The prediction of every saved model, or of the named ones, for each new reading."""
     params = params_from_tables(spark, sf_dir)
     matrix = _batch_matrix(spark, sf_dir, params, ["row_id"])
-    return predict_each(matrix, models_from_tables(spark, sf_dir, names), params.columns, ["row_id"])
+    models = models_from_tables(spark, sf_dir, names)
+    return predict_each(matrix, models, params.columns, ["row_id"])
 
 
 def score_batch_files(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:

@@ -20,10 +20,10 @@ from heliofit.schema import CATEGORIES, INPUTS, MODEL_FEATURES, SENSORS
 _INPUTS = each('"@"', INPUTS)
 _INPUT_NAMES = f"""[{each("'@'", INPUTS)}]"""
 
-_CLEAN_BATCHES = repaired_by(
-    f"SELECT min(row_id) AS row_id, * EXCLUDE (row_id) FROM ({TYPED_SCORING_READINGS}) GROUP BY ALL",
-    "batch_id",
-)
+_DISTINCT_IN_BATCH = f"""
+SELECT min(row_id) AS row_id, * EXCLUDE (row_id) FROM ({TYPED_SCORING_READINGS}) GROUP BY ALL
+"""
+_CLEAN_BATCHES = repaired_by(_DISTINCT_IN_BATCH, "batch_id")
 
 BATCH_MATRIX = saved_matrix(_CLEAN_BATCHES, "row_id, batch_id")
 

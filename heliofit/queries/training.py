@@ -36,7 +36,7 @@ from heliofit.scorer import Scorer
 from heliofit.session import checkpoint, new_run_folder
 from heliofit.sources.artifacts import BEST_MODEL, Workspace, load_models, settings_from_tables
 from heliofit.sources.files import join, write_json
-from heliofit.sources.tables import read_table, table_of, write_csv, write_parquet
+from heliofit.sources.tables import read_table, table_of, write_parquet, write_report
 
 
 def train_candidate_models(
@@ -227,8 +227,7 @@ def trained_feature_importance(
         "model_name", "feature", "share AS importance", "place"
     )
     ranked = checkpoint(ranked.withColumn("top_20", F.col("place") <= TOP_FEATURES))
-    in_order = ranked.sortWithinPartitions("model_name", "place")
-    write_csv(in_order, workspace.report("importance"), ["model_name"])
+    write_report(ranked, workspace.report("importance"), "place", ["model_name"])
     return ranked
 
 
@@ -240,7 +239,7 @@ def compare_preprocessing_choices(
     readings = read_table(spark, sf_dir, "panel_readings")
     ranking = experiments.compare_recipes(readings, recipes, in_mode(CANDIDATES, fast)["shallow"])
     workspace = Workspace(output or new_run_folder(spark))
-    write_csv(ranking.orderBy("place"), workspace.report("recipes"))
+    write_report(ranking, workspace.report("recipes"), "place")
     return ranking
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from heliofit.models.importance import importance_of
 from heliofit.models.model import Model
 from heliofit.models.predict import prediction
-from heliofit.operators.cleaning import coerce, repair_with_values
+from heliofit.operators.cleaning import clean, coerce, repair_with_values
 from heliofit.operators.scaling import to_matrix
 from heliofit.params import FittedParams
 from heliofit.session import run_together
@@ -81,6 +81,11 @@ class Scorer:
         """The columns ``keep`` and ``predicted_efficiency`` of typed, repaired readings."""
         return self.score_matrix(to_matrix(repaired, self.params, keep)).select(*keep, PREDICTED)
 
+    def score_table(self, readings: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
+        """Score a table of raw readings as one batch: copies are dropped, and its medians used."""
+        rows = clean(readings) if self.params.recipe.repair else coerce(readings)
+        return self.score_repaired(rows, keep)
+
     def score_rows(self, readings: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Score each raw reading of a table or stream on its own, without any shuffle.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from heliofit.functions.numbers import interpolate, parse_number
+from heliofit.functions.numbers import middle, parse_number
 from heliofit.functions.sql import project, quoted, with_columns
 from heliofit.operators.cleaning import repair
 from heliofit.schema import CATEGORIES, MEDIAN_REPAIRED_SENSORS, SENSORS
@@ -75,11 +75,5 @@ def repaired_records(parsed: DataFrame) -> DataFrame:
         for sensor, column in columns.items()
     }
     with_values = project(distinct, parsed.columns, values)
-    with_medians = with_columns(with_values, {name: _middle(name) for name in values})
+    with_medians = with_columns(with_values, {name: middle(name) for name in values})
     return repair(explode_records(with_medians), columns).drop(*values)
-
-
-def _middle(sorted_values: str) -> str:
-    size = f"array_size({sorted_values})"
-    low, high = (f"get({sorted_values}, int({place} div 2))" for place in (f"({size} - 1)", size))
-    return interpolate(low, high, "0.5D")

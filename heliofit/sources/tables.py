@@ -52,6 +52,14 @@ def write_csv(
     writer.csv(location, mode=mode, **CSV_OPTIONS)
 
 
+def write_report(
+    summary: DataFrame, location: str, order: str, partition_by: Sequence[str] = ()
+) -> None:
+    """Write a short summary, such as a leaderboard, as one sorted CSV file per partition."""
+    in_order = summary.coalesce(1).sortWithinPartitions(*partition_by, order)
+    write_csv(in_order, location, partition_by)
+
+
 def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A short list of Python tuples as a table that runs without Python workers."""
     struct = StructType.fromDDL(schema)

@@ -73,7 +73,7 @@ def as_if_huge(spark, monkeypatch):
     """Make small tables take the paths of huge ones: many tasks, salts and subdivided cells."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
-    monkeypatch.setattr(quantiles, "SORTABLE_CELL_ROWS", 3)
+    monkeypatch.setattr(quantiles, "SORTABLE_ROWS", 3)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -21,7 +21,8 @@ ODD_NUMBERS += [" NA", "", "12 %", "1_000", "\x0112", "\u00a012", "9" * 400, "x"
 
 # Levels that differ only in case or Unicode form, or that would break a column name or SQL text.
 # The last two sort differently by code point and by UTF-16 unit.
-ODD_LEVELS = ["a1", "A1 ", "\u00e9", "e\u0301", "a.b", "a`b", "it's", "${x}", "\\", "\ufffd", "😀"]
+ODD_LEVELS = ["a1", "A1 ", "\u00e9", "e\u0301", "a.b", "a`b", "it's", "${x}", "\\"]
+ODD_LEVELS += ["\ufffd", "😀"]
 
 ODD_INPUTS = [
     dict.fromkeys(INPUTS),

@@ -5,6 +5,9 @@ import itertools
 import math
 from datetime import datetime, timezone
 
+import pytest
+
+from heliofit.functions.metrics import correlation, r2
 from heliofit.functions.numbers import clip, divide, normalised, parse_number
 from heliofit.functions.sql import number, text, with_columns
 from heliofit.functions.strings import csv_fields, parse_level, strip_line, unescape_field
@@ -108,3 +111,19 @@ def test_time_features_are_in_utc(spark):
         (23, 30, "autumn"),
         (None, None, None),
     ]
+
+
+def test_correlation_is_null_where_the_paired_values_are_constant(spark):
+    rows = spark.range(100, numPartitions=7).selectExpr(
+        "IF(id = 0, NULL, double(id)) AS x", "IF(id = 0, 9D, 0.1D) AS flat", "-2D * id AS falling"
+    )
+    found = rows.agg(correlation("x", "flat"), correlation("x", "falling")).first()
+    assert list(found) == [None, pytest.approx(-1)]
+
+
+def test_r2_of_one_row_and_of_constant_labels(spark):
+    pairs = [("lone", 0.1, 0.0), ("perfect", 0.1, 0.0), ("perfect", 0.1, 0.0)]
+    pairs += [("off", 0.1, 0.0), ("off", 0.1, 0.2), ("usual", 0.0, 0.5), ("usual", 2.0, -0.5)]
+    rows = table_of(spark, pairs, "name string, actual double, residual double")
+    found = dict(rows.groupBy("name").agg(r2()).collect())
+    assert found == {"lone": None, "perfect": 1, "off": 0, "usual": 0.75}

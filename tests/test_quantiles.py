@@ -9,6 +9,7 @@ from heliofit.operators.quantiles import (
     estimated_quantiles,
     exact_quantiles,
     medians,
+    medians_by,
 )
 from heliofit.queries import prediction_log, prediction_log_sql, preprocessing, readings_sql
 from heliofit.schema import NUMERIC_FEATURES
@@ -47,6 +48,14 @@ def test_exact_quantiles_per_group_match_numpy(spark, any_size):
             assert row[name] == pytest.approx(np.quantile(values, share), rel=1e-12)
 
 
+def test_medians_of_large_and_small_groups(spark, any_size):
+    rows = [("large", float(number), None if number % 2 else 1.0) for number in range(100)]
+    rows += [("pair", 1.0, None), ("pair", 4.0, None), ("single", -INF, -2.0)]
+    found = medians_by(table_of(spark, rows, "name string, a double, b double"), ["a", "b"], "name")
+    expected = [("large", 49.5, 1), ("pair", 2.5, None), ("single", -INF, -2)]
+    assert sorted(found.collect()) == expected
+
+
 def test_infinities_count_and_nulls_do_not(spark):
     values = [(-INF, None, INF), (1.0, None, INF), (4.0, None, 1.0), (INF, None, None)]
     found = medians(table_of(spark, values, "a double, b double, c double"), ["a", "b", "c"])

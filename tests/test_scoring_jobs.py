@@ -33,6 +33,14 @@ def test_a_record_scores_the_same_alone_and_in_a_list(scorer):
     assert scorer.predict_records([]) == []
 
 
+def test_a_table_scores_like_a_single_batch(scorer, readings, odd_folder):
+    expected = f"""
+    SELECT row_id, efficiency AS predicted_efficiency
+    FROM ({scoring_sql.BATCH_PREDICTIONS}) WHERE batch_id = 2"""
+    scored = scorer.score_table(readings.where("batch_id = 2").drop("batch_id"))
+    assert_same_rows(scored, run_sql(expected, odd_folder))
+
+
 def test_the_scorer_describes_its_model(scorer):
     assert scorer.info["parameters"]["n_trees"] == 12
     shares = [row.share for row in scorer.feature_importance().collect()]
