@@ -78,11 +78,10 @@ class TrainingSet:
         n_partitions = max(
             2, min(cores, n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK)
         )
-        sides = (folded.select("row_id", "fold", LABEL), features.drop(LABEL))
-        left, right = (side.repartition(n_partitions, "row_id") for side in sides)
-        rows = checkpoint(left.join(right.hint("merge"), "row_id").sortWithinPartitions("row_id"))
+        matched = folded.select("row_id", "fold", LABEL).join(features.drop(LABEL), "row_id")
+        laid_out = matched.repartition(n_partitions, "row_id").sortWithinPartitions("row_id")
         log.info("Training set: %d rows of %d columns", n_rows, len(columns))
-        return cls(rows, dict(columns), n_folds, fold_labels, n_partitions)
+        return cls(checkpoint(laid_out), dict(columns), n_folds, fold_labels, n_partitions)
 
     @cached_property
     def vectors(self) -> DataFrame:

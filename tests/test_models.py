@@ -93,6 +93,10 @@ def test_rows_without_a_finite_label_are_left_out(training):
     assert training.labels(without_fold=0).mean == pytest.approx(np.mean(labels[100:]))
 
 
+def test_few_rows_are_not_scattered_over_all_shuffle_partitions(training):
+    assert training.vectors.rdd.getNumPartitions() == training.n_partitions == 2
+
+
 def test_training_needs_labelled_rows(spark):
     with pytest.raises(ValueError, match="no training rows"):
         training_set(spark, matrix_rows(0))
