@@ -47,19 +47,26 @@ def test_a_csv_is_scored_with_the_best_or_a_given_model(workspace, tmp_path, mod
 
     (folder,) = (tmp_path / "a" / "b" / "predictions").glob("batch_id=*")
     written = pd.DataFrame(read_csv_parts(folder)).astype(float)
-    assert folder.name == "batch_id=new.csv"
+    assert (folder.name, len(list(folder.glob("*.csv")))) == ("batch_id=new.csv", 1)
     assert list(written.id) == list(range(50))
     assert written.efficiency.corr(new.efficiency) > 0.9
 
 
 def test_uploads_keep_the_named_id_column(odd_folder, tmp_path):
-    (tmp_path / "upload.csv").write_text("voltage,serial no.\n30,007\n")
-    options = ("--input", tmp_path / "upload.csv", "--output", tmp_path, "--artifacts", odd_folder)
+    (tmp_path / "a b+c.csv").write_text("voltage,serial no.\n30,007\n")
+    options = ("--input", tmp_path / "a b+c.csv", "--output", tmp_path, "--artifacts", odd_folder)
     assert run("score-uploads", "--id-column", "serial no.", *options) == 0
-    (row,) = read_csv_parts(tmp_path / "predictions" / "file_id=upload.csv")
+    (row,) = read_csv_parts(tmp_path / "predictions" / "file_id=a b+c.csv")
     assert row["serial no."] == "007"
 
 
+def test_requests_are_scored_from_a_table(odd_folder, tmp_path):
+    options = ("--input", f"{odd_folder}/scoring_requests.parquet", "--output", tmp_path)
+    assert run("score-requests", "--artifacts", odd_folder, *options) == 0
+    scored = pd.read_parquet(tmp_path / "predictions")
+    assert scored.request_id.nunique() == len(made_up.VALID_PAYLOADS)
+
+
 @pytest.mark.parametrize("absent", ["--input", "--artifacts", "--model"])
 def test_a_missing_input_ends_with_a_failure_status(odd_folder, tmp_path, caplog, absent):
     options = {

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from heliofit import session
+from heliofit.operators.joins import matching_rows
 from heliofit.queries import prediction_log, readings
 from heliofit.sources.tables import collect_at_most, read_table
 
@@ -36,6 +37,12 @@ def test_scans_read_only_the_columns_and_rows_they_need(spark, odd_folder, plan_
     assert re.search(r"PushedFilters: .*EqualTo\(held_out,true\)", plan)
 
 
+def test_a_key_lookup_pushes_its_range_into_the_scan(spark, odd_folder, plan_of):
+    table = read_table(spark, odd_folder, "panel_readings")
+    plan = plan_of(matching_rows(table, spark.range(3).toDF("row_id"), ["row_id"]))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(row_id.*LessThanOrEqual\(row_id", plan)
+
+
 def test_copies_are_merged_before_their_only_shuffle(spark, odd_folder, plan_of):
     plan = plan_of(readings.drop_duplicate_readings(spark, odd_folder))
     assert plan.count("hashpartitioning") == 1
