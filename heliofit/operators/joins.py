@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, StringType
 
 from heliofit.functions.sql import quoted
 from heliofit.session import checkpoint, checkpoint_with_totals
@@ -18,10 +18,10 @@ SALTED_KEYS = 10_000
 
 
 def size_in_bytes(rows: DataFrame) -> Column:
-    """An aggregate that measures the memory of scalars, strings and arrays of numbers."""
+    """An aggregate that measures the memory of scalars, strings, bytes and arrays of numbers."""
     widths = [str(8 * (len(rows.columns) + 1))]
     for column in rows.schema:
-        if isinstance(column.dataType, StringType):
+        if isinstance(column.dataType, StringType | BinaryType):
             widths.append(f"coalesce(octet_length({quoted(column.name)}), 0)")
         elif isinstance(column.dataType, ArrayType):
             widths.append(f"8 * coalesce(array_size({quoted(column.name)}), 0)")
@@ -95,14 +95,16 @@ def matching_rows(
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Give each common key one salt per task's worth of rows, and repeat its lookup row to match.
 
-    A row's salt is a hash of its content, so a task that is run again sends it the same way.
+    A row's salt is a hash of its plain values and its partition. So equal rows spread too, and a
+    task that is run again sends each row the same way.
     """
     counted = rows.groupBy(keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
     common = counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(SALTED_KEYS)
     common = F.broadcast(checkpoint(common))
 
     n_salts = F.coalesce("_salts", F.lit(1))
-    own_salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), n_salts)
+    plain = (quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))
+    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), n_salts)
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     rows = rows.join(common, keys, "left").withColumn("_salt", own_salt).drop("_salts")
     lookup = lookup.join(common, keys, "left").withColumn("_salt", every_salt).drop("_salts")

@@ -50,17 +50,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
-def read_json(spark: SparkSession, location: str):
-    """The content of a JSON document."""
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
     require(spark, {"document": location})
     file_system, path = _resolve(spark, location)
     stream = file_system.open(path)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, location: str):
+    """The content of a JSON document."""
+    return json.loads(read_bytes(spark, location))
+
+
 def write_json(spark: SparkSession, location: str, content, indent: int | None = 2) -> None:
     """Write a JSON document, creating its folder. Every number and name reads back unchanged."""
     encoded = json.dumps(content, indent=indent).encode()
