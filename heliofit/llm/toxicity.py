@@ -54,6 +54,7 @@ class Training:
         alpha, beta: a weight's rate is alpha / (beta + root of its summed squared gradients).
         l1, l2: the penalties for each pass. A feature keeps the weight zero until it explains
             more than ``l1`` documents' worth of error.
+        monotone: allow no negative weights, so that harmless text can't hide a toxic passage.
     """
 
     sample_size: int = 10_000
@@ -62,6 +63,7 @@ class Training:
     beta: float = 1.0
     l1: float = 1.0
     l2: float = 0.0
+    monotone: bool = True
 
 
 class ToxicityModel(NamedTuple):
@@ -201,6 +203,8 @@ def _train_shard(shard: pa.Table, classes: np.ndarray, training: Training) -> pa
         steps.append(_Step(labels[start : start + DOCS_PER_STEP], slots, row, column))
 
     weights, bias = _ftrl(steps, len(features), training)
+    # Half way to equal priors, so that a rare label needs less evidence to reach a half.
+    bias += math.log((len(labels) - labels.sum() + 1) / (labels.sum() + 1)) / 2
     used = np.flatnonzero(weights)
     return pa.table({"feature": np.append(-1, features[used]), "weight": [bias, *weights[used]]})
 
@@ -221,6 +225,8 @@ def _ftrl(steps: list[_Step], n_features: int, training: Training) -> tuple[np.n
     def solve(slots: np.ndarray, passes: float) -> np.ndarray:
         penalised = np.append(np.full(len(slots) - 1, passes), 0)
         pull = z[slots]
+        if training.monotone:
+            pull[:-1] = np.minimum(pull[:-1], 0)
         excess = np.maximum(np.abs(pull) - training.l1 * penalised, 0)
         inverse_rate = (training.beta + root_n[slots]) / training.alpha + training.l2 * penalised
         return -np.sign(pull) * excess / inverse_rate
