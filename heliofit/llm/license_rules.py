@@ -106,7 +106,7 @@ _VERSIONS = [
     ("apache-2", "asl", "asl {v}2 0"),
     ("apache-1.1", "apache", "apache (?:software )?(?:{lic} )?{v}1 1"),
     ("apache-1", "apache", "apache (?:software )?{lic} {v}1 0"),
-    ("gpl-1", "general", "(?<!lesser |library |affero )general public {lic} {v}1"),
+    ("gpl-1", "general", "gnu general public {lic} {v}1"),
     ("gpl-2", "general", "general public {lic} (?:gpl )?{v}2"),
     ("gpl-3", "general", "general public {lic} (?:gpl )?{v}3"),
     ("gpl-2", "gnu", "version 2 of the gnu general public {lic}"),
