@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +18,8 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_SALT = 500_000
 # A key outside the most common ones holds under a 10,000th of the rows and joins well unsalted.
 SALTED_KEYS = 10_000
+# The most ranges of keys that a lookup pushes into a scan.
+SCAN_RANGES = 32
 
 
 def size_in_bytes(rows: DataFrame) -> Column:
@@ -69,22 +74,20 @@ def join_lookup_where(
     return joined.unionByName(rows.where(~needed.eqNullSafe(True)), allowMissingColumns=True)
 
 
-def matching_rows(
-    table: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_bytes: int | None = None
-) -> DataFrame:
+def matching_rows(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large Parquet table whose keys are among the distinct ones in ``wanted``.
 
-    Null equals null. The scan skips whatever lies outside the wanted range of the first key, and
-    the table is shuffled only if the wanted keys are too many to broadcast.
-
-    Args:
-        wanted_bytes: a bound on the size of ``wanted``, if it is already stored and measured.
+    Null equals null. The first key must be an integer. The scan skips the widest gaps between its
+    wanted values, so a few late keys don't make it read all that lies between. The table is
+    shuffled only if the wanted keys are too many to broadcast.
     """
-    if wanted_bytes is None:
-        wanted, (wanted_bytes,) = checkpoint_with_totals(wanted, size_in_bytes(wanted))
     first_key = F.col(keys[0])
-    low, high = (wanted.agg(extreme(first_key)).scalar() for extreme in (F.min, F.max))
-    in_range = table.where(first_key.isNull() | first_key.between(low, high))
+    wanted, (wanted_bytes, low, high) = checkpoint_with_totals(
+        wanted, size_in_bytes(wanted), F.min(first_key), F.max(first_key)
+    )
+    ranges = [] if low is None else _covering_ranges(wanted, first_key, high - low)
+    within = (first_key.between(*ends) for ends in ranges)
+    in_range = table.where(reduce(operator.or_, within, first_key.isNull()))
 
     wanted = wanted.select(F.struct(*keys).alias("_wanted"))
     if fits_broadcast(wanted_bytes):
@@ -92,6 +95,16 @@ def matching_rows(
     return in_range.join(wanted, F.struct(*keys) == F.col("_wanted"), "left_semi")
 
 
+def _covering_ranges(rows: DataFrame, key: Column, span: int) -> list[tuple[int, int]]:
+    """Cut the keys' span into a bounded number of cells, and part these at the widest gaps."""
+    cell = F.call_function("div", key, F.lit(span // (32 * SCAN_RANGES) + 1))
+    cells = sorted(rows.where(key.isNotNull()).groupBy(cell).agg(F.min(key), F.max(key)).collect())
+    gaps = [(before[2], after[1]) for before, after in pairwise(cells)]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: SCAN_RANGES - 1]
+    ends = [cells[0][1], *(end for gap in sorted(widest) for end in gap), cells[-1][2]]
+    return list(zip(ends[::2], ends[1::2]))
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Give each common key one salt per task's worth of rows, and repeat its lookup row to match.
 

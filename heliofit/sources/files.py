@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +51,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
+def list_files(spark: SparkSession, location: str) -> Iterator[tuple[str, int]]:
+    """The absolute path and the size of every file at or below a location or glob pattern."""
+    file_system, path = _resolve(spark, location)
+    is_plain = file_system.exists(path)
+    pending = list(file_system.listStatus(path) if is_plain else file_system.globStatus(path))
+    while pending:
+        entry = pending.pop()
+        if entry.isDirectory():
+            pending += file_system.listStatus(entry.getPath())
+        else:
+            yield entry.getPath().toUri().getPath(), entry.getLen()
+
+
 def read_bytes(spark: SparkSession, location: str) -> bytes:
     """The content of a small file."""
     require(spark, {"document": location})
@@ -77,6 +91,11 @@ def write_json(spark: SparkSession, location: str, content, indent: int | None =
         stream.close()
 
 
+def fingerprint_of(content) -> str:
+    """A short hash of plain JSON values."""
+    return hashlib.sha256(json.dumps(content).encode()).hexdigest()[:16]
+
+
 def publish_json(spark: SparkSession, location: str, content) -> None:
     """Write a new JSON document that readers see either whole or not at all."""
     draft = f"{location}.{uuid.uuid4().hex}.draft"
@@ -86,6 +105,19 @@ def publish_json(spark: SparkSession, location: str, content) -> None:
         raise FileExistsError(f"Another writer has already published {location}")
 
 
+class OwnFolder:
+    """A folder under a new, random name. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.name = uuid.uuid4().hex
+        self.location = join(parent, self.name)
+        self._file_system, self._path = _resolve(spark, self.location)
+
+    def remove(self) -> None:
+        """Delete the folder with what was written into it."""
+        self._file_system.delete(self._path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

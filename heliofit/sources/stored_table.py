@@ -2,117 +2,192 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from heliofit.operators.joins import matching_rows, size_in_bytes
+from heliofit.operators.joins import fits_broadcast, size_in_bytes
 from heliofit.operators.ordering import latest
 from heliofit.session import checkpoint_with_totals
-from heliofit.sources.files import exists, join, publish_json, read_json
+from heliofit.sources.files import OwnFolder, exists, join, list_names, publish_json, read_json
 from heliofit.sources.tables import parquet_writer, table_of
 
+# This many parts of one generation are merged into one of the next.
+PARTS_PER_MERGE = 4
+ROWS_PER_BLOCK = 1_000_000
+MAX_BLOCKS = 256
+
+
+class _Part(NamedTuple):
+    """A folder of rows. With ``bounds`` it has a subfolder for each block of the lookup key."""
+
+    name: str
+    generation: int = 0
+    bounds: Sequence[int] = ()
+
+
+class _Rule(NamedTuple):
+    """Rows with equal ``keys`` become the last by ``order``, or their sum if there is no order."""
+
+    keys: Sequence[str]
+    order: Sequence[str] = ()
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        if self.order:
+            return latest(rows, self.keys, self.order)
+        sums = (F.sum(name).alias(name) for name in rows.columns if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*sums).select(rows.columns)
+
 
 class _Version(NamedTuple):
     number: int = 0
     load_id: str | None = None
-    files: Sequence[str] = ()
+    parts: Sequence[_Part] = ()
+    rule: _Rule | None = None
 
 
 class StoredTable:
-    """Parquet files plus a numbered list, per load, of the files that make up the table.
+    """Folders of Parquet files, plus a numbered list per load of those that make up the table.
 
-    A load writes new files and then publishes the next list. Readers follow the newest list, so
-    a load that fails leaves the table as it was. Files are never changed or removed. One job at a
-    time may write.
+    A load writes only its own rows, as a new part, and then publishes the next list. Readers follow
+    the newest list and combine rows with equal keys, so a load that fails leaves the table as it
+    was. Parts of one generation are merged four at a time. After n loads there are about log n
+    parts, and each row has been written about log n times. One job at a time may write.
 
     A stream repeats its last increment after a stop. Loads that would then count twice take a
     ``load_id``, and are skipped if the table's last load had the same.
+
+    Args:
+        lookup_key: the column by which merged parts are cut into blocks for :meth:`unseen`.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, lookup_key: str | None = None
+    ):
         self._spark = spark
         self._location = location
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
+        self._lookup_key = lookup_key
+        self._own_folders: dict[str, OwnFolder] = {}
 
     def read(self) -> DataFrame:
-        """The rows as of the last complete load."""
-        return self._read(self._newest().files)
+        """The rows as of the last complete load. They stay readable during the next load too."""
+        newest = self._newest()
+        return self._combined(newest.parts, newest.rule)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Of rows with distinct keys, those whose key the table lacks; null equals null.
 
-        The first key should grow with time, so that old parts of the table need not be read.
+        If the first key is the lookup key, only the blocks that could hold these rows are opened.
         """
-        files = self._newest().files
-        if not files:
+        parts = self._newest().parts
+        if not parts:
             return rows
-        rows, (n_bytes,) = checkpoint_with_totals(rows, size_in_bytes(rows.select(*keys)))
-        stored = matching_rows(self._read(files), rows, keys, n_bytes)
-        key = F.struct(*keys)
+        in_blocks = [part for part in parts if part.bounds and keys[0] == self._lookup_key]
+        rows, (n_bytes, *blocks) = checkpoint_with_totals(
+            rows,
+            size_in_bytes(rows.select(keys[0])),
+            *(F.collect_set(self._block(part.bounds)) for part in in_blocks),
+        )
+        folders = [part.name for part in parts if part not in in_blocks]
+        for part, numbers in zip(in_blocks, blocks):
+            folders += [join(part.name, f"_block={number}") for number in numbers]
+
+        key, wanted = F.struct(*keys), rows.select(F.xxhash64(*keys).alias("_wanted"))
+        stored = self._scan(folders)
+        if fits_broadcast(n_bytes):
+            stored = stored.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "semi")
         return rows.join(stored.select(key.alias("_stored")), key == F.col("_stored"), "left_anti")
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add rows and leave the earlier ones untouched."""
-        newest = self._newest()
-        if load_id is None or load_id != newest.load_id:
-            self._publish(_Version(newest.number + 1, load_id, [*newest.files, *self._write(rows)]))
+        """Add rows and leave the earlier ones as they are."""
+        self._load(rows, None, load_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         """Insert new keys and keep, for known ones, the row that is last by ``order``.
 
         The outcome is the same in whatever order, and however often, rows are loaded.
         """
-        self._merge(rows, keys, lambda candidates: latest(candidates, keys, order), None)
+        self._load(rows, _Rule(keys, order), None)
 
     def accumulate(self, rows: DataFrame, keys: Sequence[str], load_id: str) -> None:
         """Insert new keys and add, for known ones, the other columns to the stored totals."""
-        sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
-        if load_id != self._newest().load_id:
-            self._merge(rows, keys, lambda parts: parts.groupBy(*keys).agg(*sums), load_id)
-
-    def _merge(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        load_id: str | None,
-    ) -> None:
-        """Rewrite only the files that hold one of the load's keys."""
+        self._load(rows, _Rule(keys), load_id)
+
+    def leftovers(self) -> list[str]:
+        """The folders that the table no longer uses, for whoever tidies up while no job writes.
+
+        A job removes the parts that it has written and replaced itself, but none of another run.
+        """
+        used = {part.name for part in self._newest().parts}
+        names = list_names(self._spark, self._folder(""))
+        return [self._folder(name) for name in names if name not in used]
+
+    def _load(self, rows: DataFrame, rule: _Rule | None, load_id: str | None) -> None:
         newest = self._newest()
-        key_bytes = size_in_bytes(rows.select(*keys))
-        changes, (n_bytes,) = checkpoint_with_totals(combine(rows), key_bytes)
-        names = set()
-        if newest.files:
-            stored = self._read(newest.files).select(*keys, "_metadata.file_name")
-            matches = matching_rows(stored, changes, keys, n_bytes)
-            names = {row.file_name for row in matches.select("file_name").distinct().collect()}
-        touched = [file for file in newest.files if _base_name(file) in names]
-        untouched = [file for file in newest.files if _base_name(file) not in names]
-        # Files that cover narrow key ranges keep later loads from touching many of them.
-        candidates = self._read(touched).unionByName(changes).repartitionByRange(*keys)
-        rewritten = self._write(combine(candidates))
-        self._publish(_Version(newest.number + 1, load_id, [*untouched, *rewritten]))
-
-    def _read(self, files: Sequence[str]) -> DataFrame:
-        if not files:
-            return table_of(self._spark, [], self._schema)
-        locations = (join(self._location, file) for file in files)
-        return self._spark.read.schema(self._schema).parquet(*locations)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = join("data", uuid.uuid4().hex)
-        columns = StructType.fromDDL(self._schema).names
-        parquet_writer(rows.selectExpr(*columns)).save(join(self._location, folder))
-        return sorted(join(folder, _base_name(file)) for file in self._read([folder]).inputFiles())
-
-    def _publish(self, version: _Version) -> None:
+        if load_id is not None and load_id == newest.load_id:
+            return
+        parts = [*newest.parts, self._write(rule.apply(rows) if rule else rows)]
+        while len(parts) >= PARTS_PER_MERGE:
+            if parts[-PARTS_PER_MERGE].generation != parts[-1].generation:
+                break
+            parts[-PARTS_PER_MERGE:] = [self._merge(parts[-PARTS_PER_MERGE:], rule)]
+        version = _Version(newest.number + 1, load_id, parts, rule)
         publish_json(self._spark, self._version_file(version.number), version._asdict())
 
+        readable = {part.name for part in [*newest.parts, *parts]}
+        for name in self._own_folders.keys() - readable:
+            self._own_folders.pop(name).remove()
+
+    def _merge(self, parts: Sequence[_Part], rule: _Rule | None) -> _Part:
+        rows, bounds = self._combined(parts, rule), []
+        if self._lookup_key:
+            n_blocks = min(math.ceil(rows.count() / ROWS_PER_BLOCK), MAX_BLOCKS)
+            if shares := [no / n_blocks for no in range(1, n_blocks)]:
+                found = rows.agg(F.percentile_approx(self._key_number(), shares)).first()[0]
+                bounds = sorted(set(found or []))
+        if bounds:
+            rows = rows.withColumn("_block", self._block(bounds)).hint("rebalance", "_block")
+        elif not rule:
+            rows = rows.hint("rebalance")
+        return self._write(rows, parts[0].generation + 1, bounds)
+
+    def _write(self, rows: DataFrame, generation: int = 0, bounds: Sequence[int] = ()) -> _Part:
+        folder, blocks = OwnFolder(self._spark, self._folder("")), ["_block"] if bounds else []
+        self._own_folders[folder.name] = folder
+        writer = parquet_writer(rows.selectExpr(*self._schema.names, *blocks))
+        writer.partitionBy(blocks).save(folder.location)
+        return _Part(folder.name, generation, bounds)
+
+    def _combined(self, parts: Sequence[_Part], rule: _Rule | None) -> DataFrame:
+        rows = self._scan([part.name for part in parts])
+        return rule.apply(rows) if rule and len(parts) > 1 else rows
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return table_of(self._spark, [], self._schema.toDDL())
+        reader = self._spark.read.schema(self._schema)
+        return reader.parquet(*map(self._folder, folders), recursiveFileLookup=True)
+
+    def _key_number(self) -> Column:
+        """The lookup key as an integer: an id itself, a time's seconds, or a hash of text."""
+        is_text = self._schema[self._lookup_key].dataType == StringType()
+        return F.xxhash64(self._lookup_key) if is_text else F.col(self._lookup_key).cast("bigint")
+
+    def _block(self, bounds: Sequence[int], first: int = 0) -> Column:
+        """How many of the ascending bounds a row's key reaches, by binary search; 0 for null."""
+        if not bounds:
+            return F.lit(first)
+        half = len(bounds) // 2
+        above = self._block(bounds[half + 1 :], first + half + 1)
+        below = self._block(bounds[:half], first)
+        return F.when(self._key_number() >= bounds[half], above).otherwise(below)
+
     def _newest(self) -> _Version:
         """Versions have no gaps, so a few probes find the last without listing them all."""
         number, step = 0, 1
@@ -123,11 +198,12 @@ class StoredTable:
                 step //= 2
         if number == 0:
             return _Version()
-        return _Version(**read_json(self._spark, self._version_file(number)))
+        found = _Version(**read_json(self._spark, self._version_file(number)))
+        parts = [_Part(*part) for part in found.parts]
+        return found._replace(parts=parts, rule=found.rule and _Rule(*found.rule))
+
+    def _folder(self, name: str) -> str:
+        return join(self._location, "data", name)
 
     def _version_file(self, number: int) -> str:
         return join(self._location, "versions", f"{number:010d}.json")
-
-
-def _base_name(location: str) -> str:
-    return location.rsplit("/", 1)[-1]

@@ -11,7 +11,7 @@ from heliofit.sources.files import join
 from heliofit.sources.stored_table import StoredTable
 from heliofit.streaming.runtime import each_increment, start
 
-# Copies share their time, so with it first only the increment's stretch of the table is read.
+# Copies share their time, so with it first only the table's blocks of those times are read.
 _CONTENT = ("measured_at", "panel_id", *INPUTS, LABEL)
 
 
@@ -31,4 +31,4 @@ def ingest_readings(readings: DataFrame, output: str, every: str | None = None)
 
 def ingested_readings(spark: SparkSession, output: str) -> StoredTable:
     """The typed training table that :func:`ingest_readings` builds."""
-    return StoredTable(spark, join(output, "readings"), TYPED_READINGS_SCHEMA)
+    return StoredTable(spark, join(output, "readings"), TYPED_READINGS_SCHEMA, _CONTENT[0])

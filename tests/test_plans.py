@@ -39,8 +39,8 @@ def test_scans_read_only_the_columns_and_rows_they_need(spark, odd_folder, plan_
 
 def test_a_key_lookup_pushes_its_range_into_the_scan(spark, odd_folder, plan_of):
     table = read_table(spark, odd_folder, "panel_readings")
-    plan = plan_of(matching_rows(table, spark.range(3).toDF("row_id"), ["row_id"]))
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(row_id.*LessThanOrEqual\(row_id", plan)
+    plan = plan_of(matching_rows(table, spark.range(5, 10**7, 10**7 - 6).toDF("row_id"), ["row_id"]))
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(row_id,5\).*OrEqual\(row_id,9999999", plan)
 
 
 def test_copies_are_merged_before_their_only_shuffle(spark, odd_folder, plan_of):

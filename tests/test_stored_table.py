@@ -1,8 +1,11 @@
 """All-or-nothing loads."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 
+from heliofit.sources import stored_table
 from heliofit.sources.files import publish_json, read_json
 from heliofit.sources.stored_table import StoredTable
 from heliofit.sources.tables import table_of
@@ -37,13 +40,38 @@ def test_late_and_repeated_rows_never_replace_newer_ones(table, rows):
     assert content(table) == [(1, 5), (2, 2), (3, 1)]
 
 
-def test_an_upsert_rewrites_only_the_files_with_its_keys(table, rows, as_if_huge):
-    table.upsert(rows(*((key, 1) for key in range(200))), ["key"], ["version"])
-    before = set(table.read().inputFiles())
-    table.upsert(rows((17, 2)), ["key"], ["version"])
-    assert len(before) > 1
-    assert len(before - set(table.read().inputFiles())) == 1
-    assert content(table) == [(key, 2 if key == 17 else 1) for key in range(200)]
+def test_many_upserts_write_little_and_leave_few_files(table, rows, tmp_path):
+    table.upsert(rows(*((key, 0) for key in range(200))), ["key"], ["version"])
+    n_folders, holders_of_the_oldest = [], set()
+    for version in range(1, 20):
+        table.upsert(rows((version, version), (100, version), (199, -1)), ["key"], ["version"])
+        n_folders.append(len(list((tmp_path / "a table" / "data").iterdir())))
+        holders_of_the_oldest.add(table._newest().parts[0].name)
+
+    assert max(n_folders) <= 7 and len(holders_of_the_oldest) == 3
+    assert content(table) == [(key, key if key < 20 else 19 * (key == 100)) for key in range(200)]
+
+
+def test_a_lookup_opens_only_the_blocks_of_its_keys(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "ROWS_PER_BLOCK", 20)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, "key")
+    for start in range(0, 400, 100):
+        table.append(rows(*((key or None, 1) for key in range(start, start + 100))))
+
+    new = table.unseen(rows((None, 1), (3, 1), (4, 2), (399, 1), (400, 1)), ["key", "version"])
+
+    assert sorted(new.collect()) == [(4, 2), (400, 1)]
+    assert (len(new.inputFiles()), len(table.read().inputFiles())) == (2, 20)
+    assert table.read().count() == 400
+
+
+def test_parts_of_another_run_are_listed_but_not_removed(spark, table, rows, tmp_path):
+    StoredTable(spark, str(tmp_path / "a table"), SCHEMA).append(rows((1, 1)))
+    (earlier,) = (tmp_path / "a table" / "data").iterdir()
+    for _ in range(4):
+        table.append(rows((1, 1)))
+    assert list(map(Path, table.leftovers())) == [earlier]
+    assert content(table) == [(1, 1)] * 5
 
 
 def test_totals_count_a_repeated_load_once(table, rows):
