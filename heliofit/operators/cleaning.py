@@ -103,10 +103,14 @@ def clean(readings: DataFrame) -> DataFrame:
 def clean_batches(readings: DataFrame, repaired: bool = True) -> DataFrame:
     """:func:`clean` each ``batch_id`` on its own, so that no batch affects another.
 
-    Columns that no job uses tell copies apart, and are then left behind.
+    Columns that no job uses tell copies apart, and are then left behind. Those with text may be
+    long, so they go through the shuffle as their SHA-256.
     """
-    distinct = drop_copies(coerce(readings))
     used = ("row_id", "copies", "batch_id", "panel_id", "measured_at", *INPUTS)
+    typed = coerce(readings)
+    free_text = (name for name, kind in typed.dtypes if kind == "string" and name not in used)
+    digests = {name: f"unhex(sha2({quoted(name)}, 256))" for name in free_text}
+    distinct = drop_copies(with_columns(typed, digests))
     stored = checkpoint(distinct.selectExpr(*(name for name in used if name in distinct.columns)))
     return repair_by_batch(stored, "batch_id", stored) if repaired else stored
 

@@ -6,16 +6,18 @@ columns exist, so a batch of one row is encoded like any other and unseen levels
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliofit.functions.sql import array_of, quoted, text
+from heliofit.operators.joins import join_lookup, size_in_bytes
 from heliofit.operators.ordering import number_rows
 from heliofit.operators.reshape import stack_categories
 from heliofit.params import FittedParams, Indicator
 from heliofit.schema import CATEGORIES, LOW_IMPORTANCE_COLUMNS
+from heliofit.session import checkpoint_with_totals
 from heliofit.sources.tables import collect_at_most
 
 # Each level becomes a column, so a larger vocabulary means that a category holds free text.
@@ -60,15 +62,23 @@ def indicator_value(indicator: Indicator) -> str:
     return f"int({indicator.category} = {text(indicator.level)})"
 
 
-def one_hot(filled: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Add ``flags``, one per non-baseline level, and ``n_unseen``, the levels training lacks."""
-    flags, n_unseen = [], F.lit(0)
-    for category in CATEGORIES:
-        known = F.expr(array_of(map(text, levels[category]), "STRING"))
-        level_no = F.array_position(known, F.col(category)).cast("int") - 1
-        flags.append(_flags(level_no, len(levels[category]) - 1))
-        n_unseen += (level_no < 0).cast("int")
-    return filled.withColumns({"flags": F.concat(*flags), "n_unseen": n_unseen})
+def one_hot(filled: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add ``flags``, one per non-baseline level, and ``n_unseen``, the levels training lacks.
+
+    The vocabulary is a table from :func:`describe_levels`. It is joined, so it may be of any size.
+    """
+    vocabulary = vocabulary.select(*LEVEL, "level_no")
+    per_category = (F.count_if(F.col("category") == category) for category in CATEGORIES)
+    vocabulary, (n_bytes, *n_levels) = checkpoint_with_totals(
+        vocabulary, size_in_bytes(vocabulary), *per_category
+    )
+    numbers = [f"_{category}_no" for category in CATEGORIES]
+    for category, number in zip(CATEGORIES, numbers):
+        own = vocabulary.where(F.col("category") == category).drop("category")
+        filled = join_lookup(filled, own.toDF(category, number), [category], "left", n_bytes)
+    flags = F.concat(*(_flags(F.col(number), n - 1) for number, n in zip(numbers, n_levels)))
+    n_unseen = sum(F.isnull(number).cast("int") for number in numbers)
+    return filled.withColumns({"flags": flags, "n_unseen": n_unseen}).drop(*numbers)
 
 
 def _flags(level_no: Column, n_flags: int) -> Column:

@@ -71,7 +71,7 @@ def fit_category_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def one_hot_encode_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The categories of new readings as 0/1 flags over the training vocabulary."""
-    levels = encoding.fit_levels(coerce_readings(spark, sf_dir))
+    levels = encoding.describe_levels(coerce_readings(spark, sf_dir))
     encoded = encoding.one_hot(cleaning.fill(_typed_scoring_readings(spark, sf_dir)), levels)
     return encoded.select("row_id", "flags", "n_unseen")
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from heliofit import FittedParams, Recipe, Workspace
+from heliofit.operators import encoding
 from heliofit.operators.cleaning import clean, coerce, fill
 from heliofit.operators.features import derive_features
 from heliofit.operators.scaling import fit_scaling, to_matrix
@@ -152,3 +153,13 @@ def test_the_estimated_matrix_follows_its_saved_estimates(spark, odd_folder, res
             assert_rank_within(estimate, values.dropna(), share, 0.001)
         expected = (values.clip(fit.lower_bound, fit.upper_bound) - fit.center) / fit.scale
         np.testing.assert_allclose(matrix[name], expected)
+
+
+def test_a_vocabulary_of_any_size_encodes(spark):
+    def levels(ids):
+        return fill(coerce(ids.selectExpr("id", "lpad(id, 5, '0') AS string_id")))
+
+    vocabulary = encoding.describe_levels(levels(spark.range(15_000)))
+    rows = encoding.one_hot(levels(spark.range(14_999, 15_001)), vocabulary).orderBy("id").collect()
+    assert [row.flags for row in rows] == [[0] * 14_998 + [1], [0] * 14_999]
+    assert [row.n_unseen for row in rows] == [0, 1]
