@@ -1,26 +1,30 @@
 """Fitting boosted regression trees with Spark ML.
 
-``GBTRegressor`` grows the trees. It has no L1 or L2 penalty and no gain threshold on summed
-error, so these are applied afterwards, by refitting the leaves on all training rows.
+``GBTRegressor`` grows the trees. It has no L1 or L2 penalty, no leaf limit and no gain threshold on
+summed error, and it gives its first tree full weight. So trees are grown in legs, each on what the
+model so far leaves over. After a leg they are pruned, and their leaves are refitted on all training
+rows at the learning rate.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cache, partial
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 
-from heliofit.models.leaves import Refit, Totals, refit_leaves
+from heliofit.models.leaves import LeafFitter, Refit, Totals
 from heliofit.models.model import ROOT, Model, Node, Tree
 from heliofit.models.settings import Settings
 from heliofit.models.training_set import TrainingSet
 from heliofit.schema import LABEL
 from heliofit.session import run_together
 
-MAX_BINS = 64
+# The histograms of one task. A wide level of a deep tree then takes several passes.
+HISTOGRAM_MEGABYTES = 16
 
 _NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
@@ -41,21 +45,42 @@ class Fit:
 
 def fit_models(training: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
     """Fit several models side by side, and return them in order."""
-    vectors = training.vectors
 
-    def grow(fit: Fit) -> Refit:
-        grown = regressor(fit.settings).fit(vectors.where(fit.condition))
-        trees = trees_of(grown, list(training.columns))
+    def without_trees(fit: Fit) -> Refit:
         mean_label = training.labels(fit.without_fold).mean
-        model = Model(fit.name, mean_label, trees=trees, settings=fit.settings)
+        model = Model(fit.name, mean_label, settings=fit.settings, fitted_under=training.params_id)
         return Refit(model, partial(_regularise, fit.settings), fit.condition)
 
-    tasks = [partial(grow, fit) for fit in fits]
-    refits = run_together(vectors.sparkSession, tasks, training.fits_at_once)
-    refit_leaves(training.rows, training.columns, refits)
+    def grow_leg(index: int) -> None:
+        model = refits[index].model
+        settings, n_done = model.settings, len(model.trees)
+        leg = replace(settings, n_trees=_leg_length(settings, n_done), seed=settings.seed + n_done)
+        grown = regressor(leg).fit(training.as_vectors(fitter.left_over(index)))
+        for tree_no, tree in trees_of(grown, list(training.columns)).items():
+            model.trees[n_done + tree_no] = tree
+
+    refits = list(map(without_trees, fits))
+    fitter = LeafFitter(training.rows, training.columns, refits)
+    while legs := [
+        partial(grow_leg, index)
+        for index, refit in enumerate(refits)
+        if len(refit.trees) < refit.model.settings.n_trees
+    ]:
+        run_together(training.rows.sparkSession, legs, training.fits_at_once)
+        fitter.catch_up()
     return [refit.result for refit in refits]
 
 
+def _leg_length(settings: Settings, n_done: int) -> int:
+    """One tree wherever Spark would mislead the next, and otherwise all that are left.
+
+    Within a leg, later trees are grown as if the first counted in full and none were pruned. That
+    matters until the rates add up to one, and always under a leaf limit.
+    """
+    misleads = settings.limits_leaves or n_done * settings.learning_rate < 1
+    return 1 if misleads and not settings.full_first_tree else settings.n_trees - n_done
+
+
 def regressor(settings: Settings) -> GBTRegressor:
     """The Spark ML estimator for these settings."""
     return GBTRegressor(
@@ -63,8 +88,9 @@ def regressor(settings: Settings) -> GBTRegressor:
         maxIter=settings.n_trees,
         # Spark fits trees to the gradient of the squared error, which is twice the residual.
         stepSize=settings.learning_rate / 2,
-        maxDepth=settings.depth,
-        maxBins=MAX_BINS,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        maxMemoryInMB=HISTOGRAM_MEGABYTES,
         minInstancesPerNode=settings.min_leaf_rows,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=repr(float(settings.column_share)),
@@ -89,22 +115,36 @@ def trees_of(grown: GBTRegressionModel, features: Sequence[str]) -> dict[int, Tr
 
 
 def _regularise(settings: Settings, tree_no: int, tree: Tree, ends: dict[int, Totals]) -> Tree:
-    """Undo, from the leaves up, the splits that gain too little, and shrink the leaves' values."""
-    # Spark grows every later tree on what the first leaves over when that counts in full.
-    rate = 1.0 if tree_no == 1 else settings.learning_rate
+    """Keep the splits that pay, the best first up to the leaf limit, and shrink the nodes' values.
 
-    def error_removed(totals: Totals) -> float:
-        return totals.best_value(settings) ** 2 * (totals.n_rows + settings.l2)
+    A split pays if it, or one below it, gains more than ``min_gain``.
+    """
+    rate = 1.0 if tree_no == 1 and settings.full_first_tree else settings.learning_rate
 
-    def prune(node_no: int) -> tuple[Tree, Totals]:
+    @cache
+    def totals(node_no: int) -> Totals:
         if node_no in ends:
-            totals = ends[node_no]
-        else:
-            (left, below), (right, above) = prune(2 * node_no), prune(2 * node_no + 1)
-            totals = Totals(below.n_rows + above.n_rows, below.residual + above.residual)
-            gain = error_removed(below) + error_removed(above) - error_removed(totals)
-            if gain > settings.min_gain or len(left) + len(right) > 2:
-                return {node_no: tree[node_no], **left, **right}, totals
-        return {node_no: Node(None, 0.0, rate * totals.best_value(settings))}, totals
-
-    return prune(ROOT)[0]
+            return ends[node_no]
+        left, right = totals(2 * node_no), totals(2 * node_no + 1)
+        return Totals(left.n_rows + right.n_rows, left.residual + right.residual)
+
+    def error_removed(node_no: int) -> float:
+        return totals(node_no).best_value(settings) ** 2 * (totals(node_no).n_rows + settings.l2)
+
+    @cache
+    def gain(node_no: int) -> float:
+        return error_removed(2 * node_no) + error_removed(2 * node_no + 1) - error_removed(node_no)
+
+    @cache
+    def pays(node_no: int) -> bool:
+        return node_no not in ends and (
+            gain(node_no) > settings.min_gain or pays(2 * node_no) or pays(2 * node_no + 1)
+        )
+
+    leaf = Node(None, 0.0, 0.0)
+    kept, leaves = {ROOT: leaf}, [ROOT]
+    while len(leaves) < (settings.max_leaves or math.inf) and any(map(pays, leaves)):
+        best = max(filter(pays, leaves), key=gain)
+        kept |= {best: tree[best], 2 * best: leaf, 2 * best + 1: leaf}
+        leaves = [*(no for no in leaves if no != best), 2 * best, 2 * best + 1]
+    return {no: kept[no]._replace(value=rate * totals(no).best_value(settings)) for no in kept}

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliofit.functions.sql import number, project
@@ -91,35 +91,50 @@ def refresh_leaves(rows: DataFrame, columns: Mapping[str, str], model: Model, na
     if mean_label is None:
         return Refit(replace(model, name=name), revalue, trees=model.trees)
     refit = Refit(replace(model, name=name, base_score=mean_label, weights={}), revalue)
-    refit_leaves(rows, columns, [refit])
+    LeafFitter(rows, columns, [refit]).catch_up()
     return refit
 
 
-def refit_leaves(rows: DataFrame, columns: Mapping[str, str], refits: Sequence[Refit]) -> None:
-    """Carry out refits on stored, labelled rows. All of them share the same scans.
+class LeafFitter:
+    """Carries out refits on stored, labelled rows. All of them share the same scans.
 
     Each has a column of residuals, which is null in the rows that it doesn't use.
     """
-    by_column = {f"_residual_{index}": refit for index, refit in enumerate(refits)}
-    residuals = {
-        column: f"IF({refit.condition}, {LABEL} - {number(refit.model.base_score)}, NULL)"
-        for column, refit in by_column.items()
-    }
-    rows = project(rows, list(columns.values()), residuals)
-    # The refitted trees that each column doesn't reflect yet.
-    recent: dict[str, dict[int, Tree]] = {column: {} for column in by_column}
-
-    while True:
-        packer = TreePacker(columns)
-        blocks = {column: _next_block(refit, packer) for column, refit in by_column.items()}
-        blocks = {column: block for column, block in blocks.items() if block}
-        if not blocks:
-            return
-        if any(len(recent[column]) >= TREES_PER_CHECKPOINT for column in blocks):
-            rows = _subtract(rows, columns, {column: recent[column] for column in blocks})
-            recent = {column: {} for column in blocks}
-        for column, sums in _sum_blocks(rows, blocks, recent, packer).items():
-            recent[column] |= _settle_block(by_column[column], blocks[column], sums)
+
+    def __init__(self, rows: DataFrame, columns: Mapping[str, str], refits: Sequence[Refit]):
+        self._columns = columns
+        self._refits = {f"_residual_{index}": refit for index, refit in enumerate(refits)}
+        residuals = {
+            column: f"IF({refit.condition}, {LABEL} - {number(refit.model.base_score)}, NULL)"
+            for column, refit in self._refits.items()
+        }
+        self._rows = project(rows, list(columns.values()), residuals)
+        # The refitted trees that each column doesn't reflect yet.
+        self._recent: dict[str, dict[int, Tree]] = {column: {} for column in self._refits}
+
+    def left_over(self, index: int) -> DataFrame:
+        """The rows of a refit, labelled with what its finished trees leave unexplained."""
+        column = f"_residual_{index}"
+        return self._rows.where(F.isnotnull(column)).withColumn(LABEL, self._residual(column))
+
+    def catch_up(self) -> None:
+        """Refit every tree that the models have gained so far."""
+        while True:
+            packer = TreePacker(self._columns)
+            blocks = {column: _next_block(refit, packer) for column, refit in self._refits.items()}
+            blocks = {column: block for column, block in blocks.items() if block}
+            if not blocks:
+                return
+            if any(len(self._recent[column]) >= TREES_PER_CHECKPOINT for column in blocks):
+                current = {column: self._residual(column) for column in blocks}
+                self._rows = checkpoint(self._rows.withColumns(current))
+                self._recent |= {column: {} for column in blocks}
+            for column, sums in _sum_blocks(self._rows, blocks, self._recent, packer).items():
+                self._recent[column] |= _settle_block(self._refits[column], blocks[column], sums)
+
+    def _residual(self, column: str) -> Column:
+        recent = Model(column, 0.0, trees=self._recent[column])
+        return F.col(column) - prediction(recent, self._columns)
 
 
 def _next_block(refit: Refit, packer: TreePacker) -> list[_Packed]:
@@ -134,16 +149,6 @@ def _next_block(refit: Refit, packer: TreePacker) -> list[_Packed]:
     return block
 
 
-def _subtract(
-    rows: DataFrame, columns: Mapping[str, str], recent: Mapping[str, dict[int, Tree]]
-) -> DataFrame:
-    residuals = {
-        column: F.col(column) - prediction(Model(column, 0.0, trees=trees), columns)
-        for column, trees in recent.items()
-    }
-    return checkpoint(rows.withColumns(residuals))
-
-
 def _sum_blocks(
     rows: DataFrame,
     blocks: Mapping[str, list[_Packed]],

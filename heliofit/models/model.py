@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from heliofit.models.settings import Settings
+from heliofit.sources.files import fingerprint_of
 
 ROOT = 1
 
@@ -28,17 +27,30 @@ Tree = dict[int, Node]
 
 @dataclass(frozen=True)
 class Model:
-    """Predicts ``base_score``, plus weight times value per feature, plus one value per tree."""
+    """Predicts ``base_score``, plus weight times value per feature, plus one value per tree.
+
+    Attributes:
+        fitted_under: the fingerprint of the preprocessing parameters behind its features.
+    """
 
     name: str
     base_score: float
     weights: dict[str, float] = field(default_factory=dict)
     trees: dict[int, Tree] = field(default_factory=dict)
     settings: Settings | None = None
+    fitted_under: str | None = None
+
+    def require_params(self, fingerprint: str | None) -> None:
+        """Fail if the model is known to need other parameters, whose units its thresholds have."""
+        if self.fitted_under not in (None, fingerprint):
+            raise ValueError(
+                f"The model {self.name!r} was fitted under other preprocessing parameters; "
+                "train it again"
+            )
 
     def fingerprint(self) -> str:
         """A short hash that tells this fit from another of the same name."""
-        return hashlib.sha256(json.dumps(self.to_document()).encode()).hexdigest()[:16]
+        return fingerprint_of(self.to_document())
 
     def to_document(self) -> dict:
         """The model as plain JSON values."""
@@ -46,6 +58,7 @@ class Model:
             "model_name": self.name,
             "parameters": self.settings.values() if self.settings else None,
             "not_honoured": self.settings.not_honoured() if self.settings else {},
+            "fitted_under": self.fitted_under,
             "base_score": self.base_score,
             "weights": self.weights,
             "trees": self.trees,
@@ -63,4 +76,5 @@ class Model:
                 for tree_no, tree in document["trees"].items()
             },
             settings=Settings.from_values(document["parameters"] or {}),
+            fitted_under=document.get("fitted_under"),
         )

@@ -67,7 +67,7 @@ def prediction(model: Model, columns: Mapping[str, str]) -> Column:
     linear = (
         f"{number(weight)} * coalesce({quoted(columns[feature])}, 0)"
         for feature, weight in model.weights.items()
-        if feature in columns
+        if weight and feature in columns
     )
     if not model.trees:
         return F.expr(_sum([number(model.base_score), *linear]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import random
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
@@ -20,7 +21,7 @@ from heliofit.models.settings import (
     Settings,
 )
 from heliofit.models.training_set import TrainingSet
-from heliofit.models.validation import Score, cross_validate
+from heliofit.models.validation import Score, validated_scores
 from heliofit.sources.tables import table_of
 
 log = logging.getLogger(__name__)
@@ -75,13 +76,21 @@ class Search:
 
 
 def tune(
-    training: TrainingSet, name: str, n_trials: int | None = None, fast: bool = False
+    training: TrainingSet,
+    name: str,
+    n_trials: int | None = None,
+    fast: bool = False,
+    score_folder: str | None = None,
 ) -> Search:
     """Search a candidate's ranges for the lowest mean of fold RMSEs, and refit the best trial.
 
     The first trial is the candidate's own settings, and the next are spread at random over the
     ranges. The rest are drawn ever closer around the best trial so far. Trials run in waves of
     concurrent fits. The candidate's seed makes the search repeatable.
+
+    Args:
+        fast: give every trial only a few trees. All its other settings stay as they were drawn.
+        score_folder: where scores are kept, so that a stopped search goes on where it was.
     """
     if name not in SEARCH_RANGES:
         raise ValueError(f"There are no search ranges for the model {name!r}")
@@ -91,15 +100,20 @@ def tune(
         raise ValueError("A search needs at least one trial")
     start, ranges = CANDIDATES[name], SEARCH_RANGES[name]
     chance = random.Random(start.seed)
+    in_range = {setting: span.nearest(getattr(start, setting)) for setting, span in ranges.items()}
+    first = start.fast() if fast else replace(start, **in_range)
+    n_exploring = min(n_trials, max(2, math.floor(EXPLORING_SHARE * n_trials)))
 
     trials: list[Trial] = []
     while len(trials) < n_trials:
-        numbers = range(len(trials) + 1, min(len(trials) + TRIALS_PER_WAVE, n_trials) + 1)
-        points = {no: _draw(ranges, chance, trials, no / n_trials) for no in numbers}
-        if not trials:
-            points[1] = _locate(start, ranges)
+        last = n_exploring if len(trials) < n_exploring else n_trials
+        numbers = range(len(trials) + 1, min(len(trials) + TRIALS_PER_WAVE, last) + 1)
+        known = trials if len(trials) >= n_exploring else []
+        points = {no: _draw(ranges, chance, known, (no - 1) / n_trials) for no in numbers}
         wave = {str(no): _settings_at(start, ranges, points[no], fast) for no in numbers}
-        scores = cross_validate(training, wave).scores()
+        if not trials:
+            points[1], wave["1"] = _locate(first, ranges), first
+        scores = validated_scores(training, wave, score_folder)
         trials += [Trial(no, points[no], wave[str(no)], scores[str(no)]) for no in numbers]
         log.info("%s: RMSE %.6f after %d trials", name, _best(trials).score.mean, len(trials))
 
@@ -118,7 +132,7 @@ def _locate(settings: Settings, ranges: Mapping[str, Range]) -> dict[str, float]
 def _draw(
     ranges: Mapping[str, Range], chance: random.Random, trials: list[Trial], progress: float
 ) -> dict[str, float]:
-    if not trials or progress <= EXPLORING_SHARE:
+    if not trials:
         return {name: chance.random() for name in ranges}
     refined = (progress - EXPLORING_SHARE) / (1 - EXPLORING_SHARE)
     spread = FIRST_SPREAD + (LAST_SPREAD - FIRST_SPREAD) * refined
@@ -130,4 +144,4 @@ def _settings_at(
     start: Settings, ranges: Mapping[str, Range], point: Mapping[str, float], fast: bool
 ) -> Settings:
     settings = replace(start, **{name: span.at(point[name]) for name, span in ranges.items()})
-    return settings.fast() if fast else settings
+    return settings.with_few_trees() if fast else settings

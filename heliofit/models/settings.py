@@ -8,6 +8,7 @@ from dataclasses import asdict, dataclass, replace
 
 # Growing a tree takes one pass over the rows per level. Fast mode allows a fit this many passes.
 FAST_PASSES = 30
+# A candidate makes up for its lost trees by a higher rate, up to this. A trial keeps its own rate.
 FAST_RATE_LIMIT = 0.3
 
 
@@ -21,6 +22,8 @@ class Settings:
         min_leaf_rows: the fewest rows in a leaf.
         min_gain: the least fall in summed squared error that justifies a split.
         max_leaves: the most leaves in a tree, if limited.
+        max_bins: the most places at which a column is tried for a split.
+        full_first_tree: let the first tree count in full, which suits a model of very few trees.
     """
 
     n_trees: int
@@ -34,6 +37,8 @@ class Settings:
     min_gain: float = 0.0
     max_leaves: int | None = None
     seed: int = 42
+    max_bins: int = 64
+    full_first_tree: bool = False
 
     @classmethod
     def from_values(cls, values: Mapping) -> Settings | None:
@@ -46,21 +51,26 @@ class Settings:
         return asdict(self)
 
     @property
-    def depth(self) -> int:
-        """The depth that trees grow to: as deep as both ``max_depth`` and ``max_leaves`` allow."""
-        if self.max_leaves is None:
-            return self.max_depth
-        return min(self.max_depth, int(math.log2(self.max_leaves)))
+    def limits_leaves(self) -> bool:
+        """Whether a tree of ``max_depth`` could have more than ``max_leaves``."""
+        return self.max_leaves is not None and self.max_leaves < 2**self.max_depth
+
+    def with_few_trees(self) -> Settings:
+        """Only as many trees as fast mode allows, the first of them in full."""
+        n_trees = min(self.n_trees, max(2, FAST_PASSES // max(self.max_depth, 1)))
+        return replace(self, n_trees=n_trees, full_first_tree=True)
 
     def fast(self) -> Settings:
         """Fewer trees at a correspondingly higher rate, for trial runs."""
-        n_trees = min(self.n_trees, max(2, FAST_PASSES // max(self.depth, 1)))
-        raised = min(self.learning_rate * self.n_trees / n_trees, FAST_RATE_LIMIT)
-        return replace(self, n_trees=n_trees, learning_rate=max(self.learning_rate, raised))
+        few = self.with_few_trees()
+        raised = min(self.learning_rate * self.n_trees / few.n_trees, FAST_RATE_LIMIT)
+        return replace(few, learning_rate=max(self.learning_rate, raised))
 
     def not_honoured(self) -> dict[str, str]:
         """The settings that Spark ML's trees follow only in part, and how. Saved with a model."""
-        notes = {"learning_rate": "The first tree counts in full; the rate shrinks all others."}
+        notes = {}
+        if self.full_first_tree:
+            notes["learning_rate"] = "The first tree counts in full; the rate shrinks all others."
         if self.row_share < 1:
             notes["row_share"] = "Applies to choosing splits; leaf values use all rows."
         if self.column_share < 1:
@@ -68,8 +78,6 @@ class Settings:
         for penalty in ("l1", "l2"):
             if getattr(self, penalty):
                 notes[penalty] = "Shrinks leaves and prunes splits, but doesn't choose splits."
-        if self.depth < self.max_depth:
-            notes["max_depth"] = f"Trees grow by level, so max_leaves stops them at {self.depth}."
         return notes
 
 
@@ -81,18 +89,22 @@ class Range:
     high: float
     log: bool = False
 
+    def nearest(self, value: float) -> float:
+        """The value itself, or the nearer end if it lies outside."""
+        return min(max(value, self.low), self.high)
+
     def at(self, share: float) -> float:
         """The value at a share of the way from low to high."""
         if self.log:
             value = self.low * (self.high / self.low) ** share
         else:
             value = self.low + (self.high - self.low) * share
-        value = min(max(value, self.low), self.high)
+        value = self.nearest(value)
         return math.floor(value + 0.5) if isinstance(self.low, int) else value
 
     def share_of(self, value: float) -> float:
         """The inverse of :meth:`at`; a value outside the range counts as the nearer end."""
-        value = min(max(value, self.low), self.high)
+        value = self.nearest(value)
         if self.log:
             return math.log(value / self.low, self.high / self.low)
         return (value - self.low) / (self.high - self.low)

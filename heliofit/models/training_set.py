@@ -6,23 +6,24 @@ import logging
 import math
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliofit.functions.sql import array_of, number, quoted
 from heliofit.operators.cleaning import labelled
-from heliofit.operators.ordering import N_FOLDS, assign_folds
+from heliofit.operators.ordering import N_FOLDS, assign_folds, fold_by_starts
 from heliofit.schema import LABEL
-from heliofit.session import checkpoint
+from heliofit.session import checkpoint_with_totals
 
 log = logging.getLogger(__name__)
 
 # Training runs hundreds of short jobs, so a task needs enough rows to outweigh its start-up.
 MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 1_000_000
+# Tasks grow from the least to the most rows only once there are this many.
+AMPLE_TASKS = 64
 MAX_FITS_AT_ONCE = 16
 
 # Spark ML takes only finite values. Nulls stand below all others, and so go left at every split,
@@ -46,13 +47,20 @@ class LabelSummary:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored ``rows`` with ``row_id``, ``fold``, the label and the model's ``columns``."""
+    """Stored ``rows`` with ``row_id``, ``fold``, the label and the model's ``columns``.
+
+    Attributes:
+        checksum: a hash of all rows, which tells whether a saved score still applies to them.
+        params_id: the fingerprint of the preprocessing parameters, if known.
+    """
 
     rows: DataFrame
     columns: Mapping[str, str]
     n_folds: int
     fold_labels: Mapping[int, LabelSummary]
     n_partitions: int
+    checksum: int
+    params_id: str | None = None
 
     @classmethod
     def of(
@@ -64,34 +72,51 @@ class TrainingSet:
     ) -> TrainingSet:
         """Match features and finite labels by ``row_id``.
 
-        The layout of the stored rows depends on their ids alone, so that a seed gives the same
-        row samples, and the same model, whatever order the inputs are in.
+        Both sides are shuffled once, straight into the layout that is stored. It depends on the ids
+        and their number alone, so a seed gives the same row samples, and the same model, whatever
+        the order of the inputs and the size of the cluster.
         """
-        folded = assign_folds(labelled(labels).select("row_id", LABEL), n_folds)
-        summaries = folded.groupBy("fold").agg(F.count("*"), F.avg(LABEL), F.var_pop(LABEL))
-        fold_labels = {fold: LabelSummary(*values) for fold, *values in sorted(summaries.collect())}
+        usable = labelled(labels).select("row_id", LABEL)
+        folds = sorted(
+            assign_folds(usable, n_folds)
+            .groupBy("fold")
+            .agg(F.min("row_id"), F.count("*"), F.avg(LABEL), F.var_pop(LABEL))
+            .collect()
+        )
+        fold_labels = {fold: LabelSummary(*values) for fold, _, *values in folds}
         n_rows = sum(summary.n_rows for summary in fold_labels.values())
         if n_rows == 0:
             raise ValueError(f"There are no training rows: none has a finite {LABEL}")
 
-        cores = features.sparkSession.sparkContext.defaultParallelism
         n_partitions = max(
-            2, min(cores, n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK)
+            2, min(AMPLE_TASKS, n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK)
         )
-        matched = folded.select("row_id", "fold", LABEL).join(features.drop(LABEL), "row_id")
-        laid_out = matched.repartition(n_partitions, "row_id").sortWithinPartitions("row_id")
-        log.info("Training set: %d rows of %d columns", n_rows, len(columns))
-        return cls(checkpoint(laid_out), dict(columns), n_folds, fold_labels, n_partitions)
-
-    @cached_property
-    def vectors(self) -> DataFrame:
-        """``fold``, the label and the finite vector ``features``, stored once for all fits."""
-        finite = (
-            f"least(greatest({quoted(column)}, {number(-_FAR_OUT)}), {number(_FAR_OUT)})"
-            for column in self.columns.values()
+        # A join would choose its own number of partitions, so the sides meet in a window.
+        both = features.drop(LABEL).unionByName(usable, allowMissingColumns=True)
+        matched = (
+            both.repartition(n_partitions, "row_id")
+            .withColumn("_label", F.max(LABEL).over(Window.partitionBy("row_id")))
+            .where(F.isnull(LABEL) & F.isnotnull("_label"))
+            .drop(LABEL)
+            .withColumnRenamed("_label", LABEL)
+            .sortWithinPartitions("row_id")
         )
-        vector = array_to_vector(F.expr(array_of(finite, "DOUBLE")))
-        return checkpoint(self.rows.select("fold", LABEL, vector.alias("features")))
+        folded = matched.withColumn("fold", fold_by_starts(start for _, start, *_ in folds[1:]))
+        log.info("Training set: %d rows of %d columns", n_rows, len(columns))
+        rows, checksum = _store(folded)
+        return cls(rows, dict(columns), n_folds, fold_labels, n_partitions, checksum)
+
+    def with_matrix(self, matrix: DataFrame, columns: Mapping[str, str]) -> TrainingSet:
+        """The same rows and folds with other features, from a projection of ``rows``."""
+        rows, checksum = _store(matrix)
+        return replace(self, rows=rows, columns=dict(columns), checksum=checksum, params_id=None)
+
+    def as_vectors(self, rows: DataFrame) -> DataFrame:
+        """The label and the finite vector ``features`` of rows that have the model's columns."""
+        values = array_of(map(quoted, self.columns.values()), "DOUBLE")
+        finite = f"value -> least(greatest(value, {number(-_FAR_OUT)}), {number(_FAR_OUT)})"
+        vector = array_to_vector(F.expr(f"transform({values}, {finite})"))
+        return rows.select(LABEL, vector.alias("features"))
 
     def labels(self, without_fold: int | None = None) -> LabelSummary:
         """The labels of all rows, or of those outside a fold."""
@@ -111,3 +136,10 @@ class TrainingSet:
         """Enough concurrent fits to keep all cores busy and no more, as each caches the rows."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         return min(MAX_FITS_AT_ONCE, math.ceil(4 * cores / self.n_partitions))
+
+
+def _store(rows: DataFrame) -> tuple[DataFrame, int]:
+    stored, (checksum,) = checkpoint_with_totals(
+        rows, F.bit_xor(F.xxhash64(*map(quoted, rows.columns)))
+    )
+    return stored, checksum

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from heliofit.models.training_set import TrainingSet
 from heliofit.operators.reshape import stack
 from heliofit.operators.residuals import fold_scores, to_pairs
 from heliofit.schema import LABEL
+from heliofit.sources.files import exists, fingerprint_of, join, publish_json, read_json
 
 
 @dataclass(frozen=True)
@@ -78,3 +79,27 @@ def cross_validate(
         predictions.select("model_name", "row_id", "fold", "n_trees", LABEL, "predicted"),
         {name: model for (name, fold), model in fitted.items() if fold is None},
     )
+
+
+def validated_scores(
+    training: TrainingSet, candidates: Mapping[str, Settings], folder: str | None = None
+) -> dict[str, Score]:
+    """The scores of :func:`cross_validate`, kept in ``folder`` if one is given.
+
+    Settings that have a score there for the same rows, columns and folds aren't fitted again.
+    """
+    if folder is None:
+        return cross_validate(training, candidates).scores()
+    spark = training.rows.sparkSession
+    data = [training.checksum, list(training.columns), training.n_folds]
+    locations = {
+        name: join(folder, f"{fingerprint_of([*data, settings.values()])}.json")
+        for name, settings in candidates.items()
+    }
+    lacking = {place: name for name, place in locations.items() if not exists(spark, place)}
+    if lacking:
+        scores = validated_scores(training, {name: candidates[name] for name in lacking.values()})
+        for place, name in lacking.items():
+            record = {"parameters": candidates[name].values(), "score": asdict(scores[name])}
+            publish_json(spark, place, record)
+    return {name: Score(**read_json(spark, place)["score"]) for name, place in locations.items()}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,8 +73,12 @@ def with_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """Add the ``fold`` of :func:`assign_folds` to stored rows; only their ids are sorted for it."""
     folds = assign_folds(rows.select("row_id"), n_folds).where(F.col("fold") > 0)
     starts = folds.groupBy("fold").agg(F.min("row_id").alias("row_id")).collect()
-    passed = ((F.col("row_id") >= start.row_id).cast("int") for start in starts)
-    return rows.withColumn("fold", sum(passed, F.lit(0)))
+    return rows.withColumn("fold", fold_by_starts(start.row_id for start in starts))
+
+
+def fold_by_starts(starts: Iterable[int]) -> Column:
+    """A row's fold, from the first ``row_id`` of each fold after the first."""
+    return sum(((F.col("row_id") >= start).cast("int") for start in starts), F.lit(0))
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
 from heliofit.schema import CATEGORIES, LABEL, LOW_IMPORTANCE_COLUMNS, NUMERIC_FEATURES, SENSORS
+from heliofit.sources.files import fingerprint_of
 
 OUTLIER_METHODS = ("none", "iqr", "percentile")
 FILL_RULES = ("zero", "median")
@@ -114,6 +115,10 @@ class FittedParams:
             columns[indicator.feature] = column
         return columns
 
+    def fingerprint(self) -> str:
+        """A short hash, which models keep to tell whether these are the parameters they need."""
+        return fingerprint_of(self.to_document())
+
     def to_document(self) -> dict:
         """The parameters as plain JSON values, with the column roles and order spelled out."""
         return {

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,7 +21,7 @@ from heliofit.params import Recipe
 from heliofit.plans.preprocess import fit_params
 from heliofit.plans.training import publish_best
 from heliofit.schema import LABEL
-from heliofit.session import checkpoint, run_together
+from heliofit.session import run_together
 from heliofit.sources.artifacts import Workspace, save_models
 from heliofit.sources.tables import table_of
 
@@ -55,7 +55,7 @@ def tune_and_save(
     fast: bool = False,
 ) -> Search:
     """Tune one candidate and save the refitted model among the workspace's tuned models."""
-    search = tune(training, name, n_trials, fast)
+    search = tune(training, name, n_trials, fast, workspace.scores)
     save_models(training.rows.sparkSession, [search.model], workspace.tuned)
     return search
 
@@ -86,8 +86,8 @@ def compare_recipes(
 
     def assess(recipe: Recipe) -> tuple:
         params = fit_params(cleaned, recipe)
-        matrix = checkpoint(to_matrix(folded.rows, params, ["row_id", "fold", LABEL]))
-        training = replace(folded, rows=matrix, columns=params.columns)
+        matrix = to_matrix(folded.rows, params, ["row_id", "fold", LABEL])
+        training = folded.with_matrix(matrix, params.columns)
         score = cross_validate(training, {"model": settings}).scores()["model"]
         return recipe.outliers, recipe.fill, labels.n_rows, labels.std, score.pooled
 

@@ -6,11 +6,12 @@ Steps share nothing but the workspace, so each can run in a Spark application of
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from heliofit.models.boosting import Fit, fit_models
 from heliofit.models.importance import importance_of
@@ -19,7 +20,7 @@ from heliofit.models.predict import predict_each
 from heliofit.models.search import Search, tune
 from heliofit.models.settings import CANDIDATES, Settings, in_mode
 from heliofit.models.training_set import TrainingSet
-from heliofit.models.validation import cross_validate
+from heliofit.models.validation import validated_scores
 from heliofit.operators import residuals
 from heliofit.operators.ordering import N_FOLDS
 from heliofit.params import DEFAULT_RECIPE, Recipe
@@ -34,7 +35,7 @@ from heliofit.sources.artifacts import (
     save_model,
     save_models,
 )
-from heliofit.sources.files import exists, join, require, write_json
+from heliofit.sources.files import exists, join, read_json, require, write_json
 from heliofit.sources.tables import CSV_OPTIONS, table_of, write_parquet, write_report
 
 log = logging.getLogger(__name__)
@@ -73,16 +74,25 @@ def run_steps(
     readings: DataFrame | None = None,
     *,
     recipe: Recipe = DEFAULT_RECIPE,
+    candidates: Mapping[str, Settings] | None = None,
+    tuned_record: str | None = None,
     fast: bool = False,
     n_trials: int | None = None,
+    n_folds: int = N_FOLDS,
+    validate: bool = True,
     reports: bool = True,
 ) -> list[StepReport]:
     """Run the chosen steps in their fixed order; choosing none runs them all.
 
     Args:
         readings: the raw labelled readings, which only the preprocess step needs.
+        candidates: the exact settings to train by name, instead of the usual two.
+        tuned_record: the info record of a best model. The candidate that it names takes its
+            settings, so that one run's tuning carries over to the next.
         fast: use fewer trees and trials.
         n_trials: the number of trials in the select step, if not the usual one.
+        n_folds: the number of folds in the evaluate and select steps.
+        validate: without it, the evaluate step measures only the training errors.
         reports: have the evaluate step write its reports on the winner.
     """
     if unknown := sorted(set(steps) - set(STEPS)):
@@ -95,13 +105,15 @@ def run_steps(
         result = preprocess(readings, workspace, recipe)
         done.append(StepReport("preprocess", result.input_shape[0], result.output_shape[0]))
     if chosen - {"preprocess"}:
-        training = load_training_set(spark, workspace)
+        training = load_training_set(spark, workspace, n_folds)
         n_rows = training.labels().n_rows
         if "train" in chosen:
-            models = train(training, workspace, in_mode(CANDIDATES, fast))
+            given = in_mode(CANDIDATES, fast) if candidates is None else candidates
+            tuned = read_tuned_settings(spark, tuned_record) if tuned_record else {}
+            models = train(training, workspace, {**given, **tuned})
             done.append(StepReport("train", n_rows, len(models)))
         if "evaluate" in chosen:
-            ranking = evaluate(training, workspace, reports=reports).collect()
+            ranking = evaluate(training, workspace, validate=validate, reports=reports).collect()
             best = ranking[0]
             done.append(StepReport("evaluate", n_rows, len(ranking), best.model_name, best.cv_rmse))
         if "select" in chosen:
@@ -121,12 +133,23 @@ def load_training_set(
         "preprocessing parameters": workspace.params,
     }
     require(spark, inputs)
-    columns = load_params(spark, workspace.params).columns
+    params = load_params(spark, workspace.params)
+    features = spark.read.parquet(workspace.features)
     labels = spark.read.schema(f"row_id bigint, {LABEL} double").parquet(workspace.labels)
-    training = TrainingSet.of(spark.read.parquet(workspace.features), labels, columns, n_folds)
-    if left_out := labels.count() - training.labels().n_rows:
+    match = partial(TrainingSet.of, features, labels, params.columns, n_folds)
+    training, n_rows = run_together(spark, [match, labels.count])
+    if left_out := n_rows - training.labels().n_rows:
         log.warning("%d rows have no usable label and are left out of training", left_out)
-    return training
+    return replace(training, params_id=params.fingerprint())
+
+
+def read_tuned_settings(spark: SparkSession, location: str) -> dict[str, Settings]:
+    """The settings in a record of :func:`publish_best`, under their candidate's name."""
+    record = read_json(spark, location)
+    settings = Settings.from_values(record.get("parameters") or {})
+    if settings is None:
+        raise ValueError(f"{location} records no training settings")
+    return {record["model_name"]: settings}
 
 
 def train(
@@ -159,41 +182,51 @@ def evaluate(
     models = load_models(spark, workspace.candidates, names)
     if not models:
         raise FileNotFoundError(f"Missing input: trained models ({workspace.candidates})")
+    for model in models:
+        model.require_params(training.params_id)
     refittable = {model.name: model.settings for model in models if validate and model.settings}
-    if refittable:
-        scores = cross_validate(training, refittable).fold_scores()
-    else:
-        scores = table_of(spark, [], "model_name string, cv_rmse_pooled double")
-    fingerprints = F.map_from_arrays(
-        F.lit([model.name for model in models]), F.lit([model.fingerprint() for model in models])
+    scores, measured = run_together(
+        spark,
+        [
+            partial(validated_scores, training, refittable, workspace.scores),
+            lambda: residuals.error_measures(training_pairs(training, models)).collect(),
+        ],
     )
-    ranking = residuals.leaderboard(training_pairs(training, models), scores)
-    ranking = ranking.withColumn("fingerprint", fingerprints[F.col("model_name")])
-    write_report(ranking, workspace.leaderboard, "place")
-    leaderboard = read_leaderboard(spark, workspace)
+    errors = {name: values for name, *values in measured}
+    pooled = {name: score.pooled for name, score in scores.items()}
+    models.sort(key=lambda model: (pooled.get(model.name, math.inf), model.name))
+    rows = (
+        (model.name, place, *errors[model.name], pooled.get(model.name), model.fingerprint())
+        for place, model in enumerate(models, 1)
+    )
+    leaderboard = table_of(spark, rows, _LEADERBOARD_SCHEMA)
+    writes = [partial(write_report, leaderboard, workspace.leaderboard, "place")]
     if reports:
-        winner = leaderboard.first().model_name
-        write_reports(training, next(model for model in models if model.name == winner), workspace)
+        writes.append(partial(write_reports, training, models[0], workspace))
+    run_together(spark, writes)
     return leaderboard
 
 
 def select(
     training: TrainingSet, workspace: Workspace, n_trials: int | None = None, *, fast: bool = False
 ) -> Selection:
-    """Tune the leaderboard's winner and publish it; evaluate first if there is no leaderboard."""
-    spark = training.rows.sparkSession
-    if not exists(spark, join(workspace.leaderboard, "*.csv")):
-        evaluate(training, workspace, reports=False)
-    winner = read_leaderboard(spark, workspace).first()
+    """Tune the leaderboard's winner and publish it; evaluate first if none was cross-validated."""
+    spark, winner = training.rows.sparkSession, None
+    if exists(spark, join(workspace.leaderboard, "*.csv")):
+        winner = read_leaderboard(spark, workspace).first()
+    if winner is None or winner.cv_rmse is None:
+        winner = evaluate(training, workspace, reports=False).first()
     current = load_models(spark, workspace.candidates, [winner.model_name])
     if any(model.fingerprint() != winner.fingerprint for model in current):
         log.warning("%s was retrained since the leaderboard was written", winner.model_name)
-    search = tune(training, winner.model_name, n_trials, fast)
+    search = tune(training, winner.model_name, n_trials, fast, workspace.scores)
     publish_best(spark, workspace, search.model, search.best.score.mean)
     return Selection(search, winner.cv_rmse)
 
 
-def publish_best(spark: SparkSession, workspace: Workspace, model: Model, cv_rmse: float) -> None:
+def publish_best(
+    spark: SparkSession, workspace: Workspace, model: Model, cv_rmse: float | None
+) -> None:
     """Save a model as the one that scoring uses, with a record of its name, score and settings."""
     info = {
         "model_name": model.name,
@@ -203,7 +236,7 @@ def publish_best(spark: SparkSession, workspace: Workspace, model: Model, cv_rms
     }
     save_model(spark, model, workspace.best_model)
     write_json(spark, info_location(workspace.best_model), info)
-    log.info("Published %s with a cross-validated RMSE of %.6f", model.name, cv_rmse)
+    log.info("Published %s with a cross-validated RMSE of %s", model.name, cv_rmse)
 
 
 def read_leaderboard(spark: SparkSession, workspace: Workspace) -> DataFrame:

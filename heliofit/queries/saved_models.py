@@ -1,4 +1,8 @@
-"""Queries that measure, explain and refresh the saved models on the labelled readings."""
+"""Queries that measure, explain and refresh the saved models on the labelled readings.
+
+The saved tables are those of the data folder, unless ``artifacts`` names another folder with them,
+such as the export of a training run.
+"""
 
 from __future__ import annotations
 
@@ -21,11 +25,14 @@ from heliofit.sources.files import join
 from heliofit.sources.tables import read_table, table_of, write_report
 
 
-def evaluate_saved_models(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def evaluate_saved_models(
+    spark: SparkSession, sf_dir: str, output: str | None = None, artifacts: str | None = None
+) -> DataFrame:
     """Rank the saved models by their error on the labelled readings, and write the comparison."""
-    params = params_from_tables(spark, sf_dir)
+    params = params_from_tables(spark, artifacts or sf_dir)
+    models = models_from_tables(spark, artifacts or sf_dir)
     matrix = _labelled_matrix(spark, sf_dir, params)
-    predictions = predict_each(matrix, models_from_tables(spark, sf_dir), params.columns, [LABEL])
+    predictions = predict_each(matrix, models, params.columns, [LABEL])
     measured = residuals.error_measures(residuals.to_pairs(predictions))
     ranked = with_place(measured, ["rmse", "model_name"])
     comparison = checkpoint(ranked.select("model_name", "place", "n_rows", "rmse", "mae", "r2"))
@@ -45,18 +52,21 @@ def saved_feature_importance(
     return ranked.where(f"place <= {TOP_FEATURES}")
 
 
-def boosting_error_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+def boosting_error_curve(
+    spark: SparkSession, sf_dir: str, artifacts: str | None = None
+) -> DataFrame:
     """The error of each saved tree model after every tree, to choose the number of trees."""
-    params = params_from_tables(spark, sf_dir)
+    params = params_from_tables(spark, artifacts or sf_dir)
+    models = models_from_tables(spark, artifacts or sf_dir)
     matrix = _labelled_matrix(spark, sf_dir, params)
-    return error_curve(matrix, models_from_tables(spark, sf_dir), params.columns)
+    return error_curve(matrix, models, params.columns)
 
 
 def refresh_saved_model_leaves(
-    spark: SparkSession, sf_dir: str, output: str | None = None
+    spark: SparkSession, sf_dir: str, output: str | None = None, artifacts: str | None = None
 ) -> DataFrame:
     """New leaf values for the best model from the current readings, saved as a new model."""
-    scorer = Scorer.load(spark, sf_dir)
+    scorer = Scorer.load(spark, artifacts or sf_dir)
     matrix = _labelled_matrix(spark, sf_dir, scorer.params)
     name = f"{scorer.model.name}_refreshed"
     refit = refresh_leaves(matrix, scorer.params.columns, scorer.model, name)
@@ -71,9 +81,11 @@ def refresh_saved_model_leaves(
     return table_of(spark, rows, schema)
 
 
-def underperforming_panels(spark: SparkSession, sf_dir: str) -> DataFrame:
+def underperforming_panels(
+    spark: SparkSession, sf_dir: str, artifacts: str | None = None
+) -> DataFrame:
     """The hundred panels that fall furthest short of what the best model expects of them."""
-    scorer = Scorer.load(spark, sf_dir)
+    scorer = Scorer.load(spark, artifacts or sf_dir)
     scored = scorer.score_matrix(_labelled_matrix(spark, sf_dir, scorer.params))
     pairs = residuals.to_pairs(scored.withColumnRenamed(PREDICTED, "predicted"))
     return residuals.weakest_panels(pairs)

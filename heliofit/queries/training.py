@@ -1,7 +1,7 @@
 """Queries that train, validate, tune and choose models on the training readings.
 
-They start from the raw readings and default to fast mode, with fewer trees and trials; pass
-``fast=False`` for the full-size models. Their results depend on fitted trees and have no SQL.
+They start from the raw readings and fit full-size models, which takes hours and, with a search,
+days. ``fast=True`` asks for few trees and trials. Results depend on fitted trees and have no SQL.
 """
 
 from __future__ import annotations
@@ -16,31 +16,41 @@ from pyspark.sql import functions as F
 from heliofit.functions.metrics import n_rows, rmse
 from heliofit.models.importance import TOP_FEATURES, importance_of
 from heliofit.models.predict import predict_each, prediction
-from heliofit.models.settings import CANDIDATES, DEFAULT_MODELS, in_mode
+from heliofit.models.settings import CANDIDATES, DEFAULT_MODELS, SEARCH_RANGES, in_mode
 from heliofit.models.training_set import TrainingSet
-from heliofit.models.validation import cross_validate
+from heliofit.models.validation import cross_validate, validated_scores
+from heliofit.operators.residuals import error_measures
 from heliofit.params import DEFAULT_RECIPE, FILL_RULES, OUTLIER_METHODS, Recipe
-from heliofit.plans import experiments
+from heliofit.plans import experiments, release
 from heliofit.plans.preprocess import preprocess
 from heliofit.plans.scoring import score_batches
 from heliofit.plans.training import (
     evaluate,
     load_training_set,
+    read_leaderboard,
     run_steps,
     select,
     train,
     training_pairs,
 )
+from heliofit.queries.saved_models import evaluate_saved_models, saved_feature_importance
 from heliofit.schema import LABEL
 from heliofit.scorer import Scorer
 from heliofit.session import checkpoint, new_run_folder
-from heliofit.sources.artifacts import BEST_MODEL, Workspace, load_models, settings_from_tables
+from heliofit.sources.artifacts import (
+    BEST_MODEL,
+    Workspace,
+    info_location,
+    load_model,
+    load_models,
+    settings_from_tables,
+)
 from heliofit.sources.files import join, write_json
 from heliofit.sources.tables import read_table, table_of, write_parquet, write_report
 
 
 def train_candidate_models(
-    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = True
+    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = False
 ) -> DataFrame:
     """Fit and save both candidates; returns the reloaded models' predictions for their rows."""
     training, workspace = _prepare(spark, sf_dir, output)
@@ -52,7 +62,7 @@ def train_candidate_models(
 
 
 def evaluate_candidate_models(
-    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = True
+    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = False
 ) -> DataFrame:
     """The candidates ranked by five-fold cross-validation; the winner's reports are written."""
     training, workspace = _prepare(spark, sf_dir, output)
@@ -70,7 +80,7 @@ def evaluate_candidate_models(
 
 
 def select_and_tune_best_model(
-    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = True
+    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = False
 ) -> DataFrame:
     """Tune the better candidate and publish it; returns its scores before and after."""
     training, workspace = _prepare(spark, sf_dir, output)
@@ -90,7 +100,7 @@ def select_and_tune_best_model(
 
 
 def run_training_steps(
-    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = True
+    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = False
 ) -> DataFrame:
     """Run the four steps in two calls, the second from saved outputs only; a row per step."""
     workspace = Workspace(output or new_run_folder(spark))
@@ -112,11 +122,10 @@ def run_training_steps(
 
 
 def train_and_score_new_readings(
-    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = True
+    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = False
 ) -> DataFrame:
     """Run all training steps, then score the new batches from the artifacts just saved."""
-    workspace = Workspace(output or new_run_folder(spark))
-    run_steps(spark, workspace, readings=read_table(spark, sf_dir, "panel_readings"), fast=fast)
+    workspace = _run_all_steps(spark, sf_dir, output, fast)
     scorer = Scorer.load(spark, workspace.root)
     readings = read_table(spark, sf_dir, "scoring_readings")
     return score_batches(scorer, readings, join(workspace.root, "scored")).select(
@@ -125,7 +134,7 @@ def train_and_score_new_readings(
 
 
 def compare_default_models(
-    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = True
+    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = False
 ) -> DataFrame:
     """Cross-validate both kinds of model at fixed settings, and publish the better one."""
     training, workspace = _prepare(spark, sf_dir, output)
@@ -151,7 +160,7 @@ def compare_default_models(
 
 
 def out_of_fold_predictions(
-    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = True
+    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = False
 ) -> DataFrame:
     """Each training row predicted by candidates fitted without its fold; also written out."""
     training, workspace = _prepare(spark, sf_dir, output)
@@ -160,7 +169,7 @@ def out_of_fold_predictions(
 
 
 def tune_deep_model(
-    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = True
+    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = False
 ) -> DataFrame:
     """The trials of a search over the deep model's nine settings; the best is saved."""
     training, workspace = _prepare(spark, sf_dir, output)
@@ -168,7 +177,7 @@ def tune_deep_model(
 
 
 def tune_shallow_model(
-    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = True
+    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = False
 ) -> DataFrame:
     """The trials of a search over the shallow model's eight settings; the best is saved."""
     training, workspace = _prepare(spark, sf_dir, output)
@@ -176,7 +185,7 @@ def tune_shallow_model(
 
 
 def compare_tuned_models(
-    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = True
+    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = False
 ) -> DataFrame:
     """Tune both candidates, rank them by their best trials, and publish the winner."""
     training, workspace = _prepare(spark, sf_dir, output)
@@ -217,8 +226,78 @@ def retrain_with_saved_params(
     )
 
 
+def rerun_training_from_tuned_record(
+    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = False
+) -> DataFrame:
+    """Run all steps, then train again with the tuned settings and rank by three folds."""
+    workspace, n_folds = _run_all_steps(spark, sf_dir, output, fast), 3
+    best = load_model(spark, workspace.best_model)
+    earlier = {model.name: model for model in [*load_models(spark, workspace.candidates), best]}
+    options = {"tuned_record": info_location(workspace.best_model), "n_folds": n_folds}
+    run_steps(spark, workspace, ["train", "evaluate"], fast=fast, **options)
+
+    training = load_training_set(spark, workspace, n_folds)
+    used = {model.name: model.settings for model in load_models(spark, workspace.candidates)}
+    scores = validated_scores(training, used, workspace.scores)
+    pairs = training_pairs(training, list(earlier.values()))
+    earlier_rmse = dict(pairs.groupBy("model_name").agg(rmse()).collect())
+    ranking = read_leaderboard(spark, workspace).select("model_name", "train_rmse", "cv_rmse")
+    rows = (
+        (
+            name,
+            place,
+            name == best.name,
+            {setting: float(getattr(used[name], setting)) for setting in SEARCH_RANGES[name]},
+            training.labels().std,
+            train_rmse,
+            earlier_rmse[name],
+            [labels.n_rows for labels in training.fold_labels.values()],
+            scores[name].fold_rmse,
+            cv_rmse,
+        )
+        for place, (name, train_rmse, cv_rmse) in enumerate(ranking.collect(), 1)
+    )
+    schema = (
+        "model_name string, place int, is_tuned boolean, parameters map<string, double>, "
+        "label_std double, train_rmse double, earlier_train_rmse double, "
+        "fold_rows array<bigint>, fold_rmse array<double>, cv_rmse double"
+    )
+    return table_of(spark, rows, schema)
+
+
+def export_trained_models(
+    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = False
+) -> DataFrame:
+    """Run all steps, export them as saved tables, and report on those; a row per exported node.
+
+    ``train_rmse`` is a model's error before the export, and ``table_rmse`` that from the tables.
+    """
+    workspace = _run_all_steps(spark, sf_dir, output, fast)
+    tables, reports = join(workspace.root, "tables"), workspace.report("exported")
+    models = release.export_tables(spark, workspace, tables)
+    before = error_measures(training_pairs(load_training_set(spark, workspace), models))
+    after = evaluate_saved_models(spark, sf_dir, reports, artifacts=tables)
+    saved_feature_importance(spark, tables, reports)
+    per_model = (
+        read_table(spark, tables, "saved_models")
+        .select("model_name", "base_score")
+        .join(before.selectExpr("model_name", "n_rows", "rmse AS train_rmse"), "model_name")
+        .join(after.selectExpr("model_name", "rmse AS table_rmse"), "model_name")
+    )
+    return read_table(spark, tables, "model_nodes").join(per_model, "model_name")
+
+
+def promote_retrained_model(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Retrain the best model, and publish whichever of the two suits the latest readings better."""
+    readings = read_table(spark, sf_dir, "panel_readings")
+    workspace = Workspace(output or new_run_folder(spark))
+    return release.promote_if_better(Scorer.load(spark, sf_dir), readings, workspace)
+
+
 def trained_feature_importance(
-    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = True
+    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = False
 ) -> DataFrame:
     """Each model column's share of the splits in both new candidates; also written per model."""
     training, workspace = _prepare(spark, sf_dir, output)
@@ -232,7 +311,7 @@ def trained_feature_importance(
 
 
 def compare_preprocessing_choices(
-    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = True
+    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = False
 ) -> DataFrame:
     """Every outlier method with every fill rule, ranked by the shallow model's validated error."""
     recipes = [Recipe(method, rule) for method, rule in product(OUTLIER_METHODS, FILL_RULES)]
@@ -244,7 +323,7 @@ def compare_preprocessing_choices(
 
 
 def prune_low_importance_features(
-    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = True
+    spark: SparkSession, sf_dir: str, output: str | None = None, fast: bool = False
 ) -> DataFrame:
     """Derive the list of columns to drop, starting from all features and indicators.
 
@@ -274,5 +353,11 @@ def _prepare(
     return load_training_set(spark, workspace), workspace
 
 
+def _run_all_steps(spark: SparkSession, sf_dir: str, output: str | None, fast: bool) -> Workspace:
+    workspace = Workspace(output or new_run_folder(spark))
+    run_steps(spark, workspace, readings=read_table(spark, sf_dir, "panel_readings"), fast=fast)
+    return workspace
+
+
 def _literal_map(values: Mapping) -> Column:
     return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))

@@ -8,8 +8,11 @@ hand to each other. A data folder holds the same facts as the tables ``saved_sca
 from __future__ import annotations
 
 import logging
+import math
+import sys
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import astuple
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -17,8 +20,8 @@ from pyspark.sql import functions as F
 
 from heliofit.models.model import Model, Node
 from heliofit.models.settings import Settings
-from heliofit.params import FittedParams, Indicator, Scaling
-from heliofit.schema import TABLE_SCHEMAS
+from heliofit.params import FittedParams, Indicator, Recipe, Scaling
+from heliofit.schema import LOW_IMPORTANCE_COLUMNS, MODEL_FEATURES, TABLE_SCHEMAS
 from heliofit.session import run_together
 from heliofit.sources.files import join, list_names, read_json, require, write_json
 from heliofit.sources.tables import collect_at_most, read_table, table_location, table_of
@@ -47,6 +50,7 @@ class Workspace:
         self.tuned = join(root, "models", "tuned")
         self.best_model = join(root, "models", f"{BEST_MODEL}.json")
         self.leaderboard = self.report("leaderboard")
+        self.scores = self.report("validated_scores")
 
     def report(self, name: str) -> str:
         """The location of a named result table."""
@@ -106,6 +110,7 @@ def params_from_tables(spark: SparkSession, folder: str) -> FittedParams:
     scaling, indicators = _collect_tables(
         spark, folder, {"saved_scaling": MAX_MODEL_COLUMNS, "saved_indicators": MAX_MODEL_COLUMNS}
     )
+    scaled = {row.feature for row in scaling}
     return FittedParams(
         scaling={
             row.feature: Scaling(row.lower_bound, row.upper_bound, row.center, row.scale)
@@ -115,6 +120,7 @@ def params_from_tables(spark: SparkSession, folder: str) -> FittedParams:
             row.feature: row.valid_median for row in scaling if row.valid_median is not None
         },
         indicators=tuple(Indicator(*row) for row in sorted(indicators)),
+        recipe=Recipe(dropped=tuple(name for name in LOW_IMPORTANCE_COLUMNS if name not in scaled)),
     )
 
 
@@ -131,7 +137,7 @@ def models_from_tables(
         row.model_name: Model(
             name=row.model_name,
             base_score=row.base_score,
-            weights={term.feature: term.weight for term in row.weights if term and term.weight},
+            weights={term.feature: term.weight or 0.0 for term in row.weights if term},
             trees=dict(sorted(trees[row.model_name].items())),
             settings=_stored_settings(row),
         )
@@ -172,6 +178,34 @@ def models_as_tables(spark: SparkSession, models: Sequence[Model]) -> tuple[Data
     )
 
 
+def params_as_tables(spark: SparkSession, params: FittedParams) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``saved_scaling`` and of ``saved_indicators``, whose numbers are all finite.
+
+    The tables imply repaired readings, gaps filled with zero and clipping, so other recipes are
+    refused. A feature without a usable scaler, which no model can have used, gets a neutral one.
+    """
+    recipe = params.recipe
+    if recipe.fill != "zero" or recipe.outliers == "none" or not recipe.repair:
+        raise ValueError(f"The saved tables cannot express {recipe}")
+
+    def finite(scaling: Scaling) -> list[float]:
+        stand_ins = (-sys.float_info.max, sys.float_info.max, 0.0, 1.0)
+        return [
+            value if value is not None and math.isfinite(value) else stand_in
+            for value, stand_in in zip(astuple(scaling), stand_ins)
+        ]
+
+    scaling = (
+        (feature, *finite(values), params.valid_medians.get(feature))
+        for feature, values in params.scaling.items()
+        if feature in MODEL_FEATURES or feature in params.columns
+    )
+    return (
+        table_of(spark, scaling, TABLE_SCHEMAS["saved_scaling"]),
+        table_of(spark, map(astuple, params.indicators), TABLE_SCHEMAS["saved_indicators"]),
+    )
+
+
 def _collect_tables(
     spark: SparkSession, folder: str, limits: dict[str, int], models: Sequence[str] | None = None
 ) -> list[list]:

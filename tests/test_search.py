@@ -1,7 +1,6 @@
 """Settings and the search over them, with a made-up score in place of cross-validation."""
 
 from dataclasses import replace
-from types import SimpleNamespace
 
 import pytest
 
@@ -13,20 +12,23 @@ from heliofit.models.validation import Score
 
 @pytest.fixture(autouse=True)
 def made_up_training(monkeypatch):
-    """The error is lowest at l1 = 7 and a row share of 0.65."""
+    """The error is lowest at l1 = 7 and a row share of 0.65. Gives the waves of trials."""
+    waves = []
 
     def score(settings):
         error = abs(settings.l1 - 7) / 10 + abs(settings.row_share - 0.65) / 0.4
         return Score([error] * 5, error, error)
 
-    def cross_validate(_, wave):
-        return SimpleNamespace(scores=lambda: {name: score(wave[name]) for name in wave})
+    def validated_scores(_, wave, folder):
+        waves.append(list(wave))
+        return {name: score(wave[name]) for name in wave}
 
     def fit_models(_, fits):
         return [Model(fit.name, 0.0, settings=fit.settings) for fit in fits]
 
-    monkeypatch.setattr(search, "cross_validate", cross_validate)
+    monkeypatch.setattr(search, "validated_scores", validated_scores)
     monkeypatch.setattr(search, "fit_models", fit_models)
+    return waves
 
 
 @pytest.mark.parametrize(("name", "n_trials"), [("deep", 50), ("shallow", 100)])
@@ -63,11 +65,15 @@ def test_a_log_range_spreads_evenly_over_magnitudes():
 def test_fast_mode_changes_only_trees_and_rate(full):
     fast = full.fast()
     assert fast.n_trees < full.n_trees and fast.learning_rate > full.learning_rate
-    assert replace(fast, n_trees=full.n_trees, learning_rate=full.learning_rate) == full
-
-
-def test_a_leaf_limit_that_cuts_the_depth_is_recorded():
-    settings = replace(CANDIDATES["shallow"], max_depth=15, max_leaves=100)
-    assert settings.depth == 6
-    assert "max_depth" in settings.not_honoured()
-    assert "max_depth" not in CANDIDATES["shallow"].not_honoured()
+    restored = {"n_trees": full.n_trees, "learning_rate": full.learning_rate}
+    assert replace(fast, **restored, full_first_tree=False) == full
+    assert fast.not_honoured().keys() - full.not_honoured().keys() == {"learning_rate"}
+
+
+@pytest.mark.parametrize("name", CANDIDATES)
+def test_fast_trials_keep_their_rates_and_the_last_learns_from_the_others(name, made_up_training):
+    first, *others = (trial.settings for trial in search.tune(None, name, fast=True).trials)
+    assert made_up_training == [["1", "2"], ["3"]]
+    assert first == CANDIDATES[name].fast()
+    assert others[0].learning_rate == search.tune(None, name, 2).trials[1].settings.learning_rate
+    assert others[0].learning_rate != first.learning_rate
