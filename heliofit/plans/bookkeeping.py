@@ -15,7 +15,7 @@ from heliofit.functions.numbers import nan_to_null
 from heliofit.operators.cleaning import clean_batches
 from heliofit.operators.joins import join_lookup, size_in_bytes
 from heliofit.operators.residuals import LOG_KEY, LOG_ORDER
-from heliofit.plans.scoring import SUMMARY_SCHEMA, prediction_summary
+from heliofit.plans.scoring import batch_calls
 from heliofit.schema import LABEL
 from heliofit.scorer import PREDICTED, Scorer
 from heliofit.session import checkpoint, checkpoint_with_totals
@@ -23,15 +23,6 @@ from heliofit.sources.files import join
 from heliofit.sources.stored_table import StoredTable
 
 
-def batch_history(spark: SparkSession, folder: str) -> StoredTable:
-    """The append-only table with one entry per scoring call."""
-    schema = (
-        "batch_id bigint, called_at timestamp, model_name string, input_rows bigint, "
-        f"input_columns int, {SUMMARY_SCHEMA}"
-    )
-    return StoredTable(spark, join(folder, "batch_history"), schema)
-
-
 def panel_efficiency(spark: SparkSession, folder: str) -> StoredTable:
     """The table with each panel's latest scored reading."""
     schema = (
@@ -42,7 +33,7 @@ def panel_efficiency(spark: SparkSession, folder: str) -> StoredTable:
 
 def merged_batches(spark: SparkSession, folder: str) -> StoredTable:
     """The batches that :func:`panel_efficiency` already reflects."""
-    return StoredTable(spark, join(folder, "merged_batches"), "batch_id bigint")
+    return StoredTable(spark, join(folder, "merged_batches"), "batch_id bigint", "batch_id")
 
 
 def current_predictions(spark: SparkSession, folder: str) -> StoredTable:
@@ -55,22 +46,14 @@ def current_predictions(spark: SparkSession, folder: str) -> StoredTable:
 
 
 def record_calls(scorer: Scorer, readings: DataFrame, folder: str, n_loads: int = 1) -> DataFrame:
-    """Score each batch as one call, append a summary per call, and return the whole history."""
+    """Log a backlog of batches in the call history without writing predictions, and return it."""
+    scorer = scorer.logging_to(folder)
     cleaned = clean_batches(readings, scorer.params.recipe.repair)
     scored = scorer.score_repaired(cleaned, ["batch_id", "copies"])
-    entries = checkpoint(
-        scored.groupBy("batch_id").agg(
-            F.current_timestamp().alias("called_at"),
-            F.lit(scorer.model.name).alias("model_name"),
-            F.sum("copies").alias("input_rows"),
-            F.lit(len(readings.columns)).alias("input_columns"),
-            *prediction_summary(),
-        )
-    )
-    history = batch_history(scorer.spark, folder)
-    for load in _loads("batch_id", n_loads):
-        history.append(entries.where(load))
-    return history.read()
+    calls = checkpoint(batch_calls(scored, readings))
+    for load in _loads("call_id", n_loads):
+        scorer.log("batch", calls.where(load))
+    return scorer.history.read()
 
 
 def merge_panel_efficiency(

@@ -35,9 +35,19 @@ class Preprocessed:
 
 
 def read_training_readings(spark: SparkSession, location: str, csv: bool = False) -> DataFrame:
-    """Raw labelled readings from a Parquet table, or from CSV files with a header."""
+    """Raw labelled readings from a Parquet table, or from CSV files with a header.
+
+    Features and labels are matched by ``row_id``, so one that is null or repeated is refused.
+    """
     require(spark, {"readings": location})
-    return read_uniform_csv(spark, location) if csv else spark.read.parquet(location)
+    readings = read_uniform_csv(spark, location) if csv else spark.read.parquet(location)
+    if "row_id" in readings.columns:
+        faulty = readings.groupBy("row_id").count().where("row_id IS NULL OR count > 1").first()
+        if faulty:
+            row_id, n_rows = faulty
+            problem = "no row_id" if row_id is None else f"the same row_id {row_id}"
+            raise ValueError(f"{n_rows} reading(s) in {location} have {problem}")
+    return readings
 
 
 def prepare_rows(readings: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> DataFrame:

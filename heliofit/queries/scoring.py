@@ -1,4 +1,7 @@
-"""Queries that prepare and score new readings: batches, CSV uploads and JSON requests."""
+"""Queries that prepare and score new readings: batches, CSV uploads and JSON requests.
+
+The saved tables are those of the data folder, unless ``artifacts`` names another folder with them.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heliofit.models.explain import explain
 from heliofit.models.predict import predict_each
 from heliofit.operators.cleaning import clean_batches, fill
 from heliofit.operators.encoding import list_indicators
@@ -27,6 +31,8 @@ from heliofit.sources.tables import read_table, write_parquet
 # A whole table of readings is a backlog, and is written to stored tables in more than one load.
 BACKLOG_LOADS = 2
 
+_SUMMARY = ("prediction_count", "prediction_mean", "prediction_min", "prediction_max")
+
 
 def transform_scoring_batches(
     spark: SparkSession, sf_dir: str, output: str | None = None
@@ -48,15 +54,30 @@ def fit_then_transform_batches(
 
 
 def predict_with_saved_models(
-    spark: SparkSession, sf_dir: str, names: Sequence[str] | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    names: Sequence[str] | None = None,
+    artifacts: str | None = None,
 ) -> DataFrame:
     """The prediction of every saved model, or of the named ones, for each new reading."""
-    params = params_from_tables(spark, sf_dir)
+    params = params_from_tables(spark, artifacts or sf_dir)
     matrix = _batch_matrix(spark, sf_dir, params, ["row_id"])
-    models = models_from_tables(spark, sf_dir, names)
+    models = models_from_tables(spark, artifacts or sf_dir, names)
     return predict_each(matrix, models, params.columns, ["row_id"])
 
 
+def explain_predictions(
+    spark: SparkSession, sf_dir: str, artifacts: str | None = None
+) -> DataFrame:
+    """Why each new reading's prediction is high or low: a baseline, and each feature's share."""
+    scorer = Scorer.load(spark, artifacts or sf_dir)
+    matrix = _batch_matrix(spark, sf_dir, scorer.params, ["row_id", "batch_id"])
+    explained = explain(matrix, scorer.model, scorer.params.columns, ["row_id", "batch_id"])
+    return explained.select(
+        "row_id", "feature", "batch_id", "contribution", "baseline", "predicted"
+    )
+
+
 def score_batch_files(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Score each batch with the best model, and write an ``id,efficiency`` CSV per batch."""
     readings = read_table(spark, sf_dir, "scoring_readings")
@@ -64,16 +85,20 @@ def score_batch_files(spark: SparkSession, sf_dir: str, output: str | None = Non
     return scoring.score_batches(scorer, readings, output or new_run_folder(spark))
 
 
-def batch_outlier_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def batch_outlier_counts(
+    spark: SparkSession, sf_dir: str, artifacts: str | None = None
+) -> DataFrame:
     """Per batch and feature, the values that the saved bounds clip; many point to a faulty file."""
     cleaned = clean_batches(read_table(spark, sf_dir, "scoring_readings"))
-    bounds = params_from_tables(spark, sf_dir).scaling
+    bounds = params_from_tables(spark, artifacts or sf_dir).scaling
     return count_outliers(derive_features(fill(cleaned)), bounds, "batch_id")
 
 
-def feature_drift_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+def feature_drift_by_month(
+    spark: SparkSession, sf_dir: str, artifacts: str | None = None
+) -> DataFrame:
     """How far each month's new readings lie from the saved scaler, to tell when a refit is due."""
-    params = params_from_tables(spark, sf_dir)
+    params = params_from_tables(spark, artifacts or sf_dir)
     matrix = checkpoint(_batch_matrix(spark, sf_dir, params, ["row_id", "measured_at"]))
     return monthly_drift(matrix, params.numeric_features)
 
@@ -84,7 +109,26 @@ def prediction_history(spark: SparkSession, sf_dir: str, output: str | None = No
     history = bookkeeping.record_calls(
         Scorer.load(spark, sf_dir), readings, output or new_run_folder(spark), BACKLOG_LOADS
     )
-    return history.drop("called_at", "model_name", "input_columns")
+    batches = history.where("call_kind = 'batch'")
+    return batches.selectExpr("bigint(call_id) AS batch_id", "input_rows", *_SUMMARY)
+
+
+def score_and_log_all_calls(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Score all batches, uploads and requests, and return the history that logs each call once."""
+    output = output or new_run_folder(spark)
+    scorer = Scorer.load(spark, sf_dir).logging_to(output)
+    tables = ("scoring_readings", "upload_lines", "scoring_requests")
+    readings, lines, requests = (read_table(spark, sf_dir, name) for name in tables)
+    scoring.score_batches(scorer, readings, join(output, "batches"))
+    uploads = scoring.score_uploads(scorer, lines)
+    uploads.write_predictions(join(output, "uploads"))
+    uploads.write_refused(join(output, "uploads"))
+    scoring.score_requests(scorer, requests, join(output, "requests"))
+    return scorer.history.read().selectExpr(
+        "call_kind", "bigint(call_id) AS call_id", "input_rows", "input_columns", *_SUMMARY
+    )
 
 
 def upsert_panel_efficiency(

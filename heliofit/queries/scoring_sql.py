@@ -153,3 +153,24 @@ FROM ({REQUEST_RECORDS})
 REQUEST_PREDICTIONS = scored(
     repaired_by(_COUNTED_RECORDS, "request_id", "is_first"), "request_id, record_no"
 )
+
+_REQUEST_SHAPES = f"""
+SELECT request_id, count(*) AS n_rows,
+       len(list_distinct(flatten(list(json_keys(record)))))::INT AS n_columns
+FROM ({_RECORDS}) GROUP BY request_id
+"""
+_BATCH_WIDTH = """
+SELECT count(*)::INT FROM (DESCRIBE scoring_readings)
+WHERE column_name NOT IN ('row_id', 'batch_id')
+"""
+CALL_HISTORY = f"""
+SELECT 'batch' AS call_kind, batch_id AS call_id, input_rows, ({_BATCH_WIDTH}) AS input_columns,
+       * EXCLUDE (batch_id, input_rows)
+FROM ({BATCH_HISTORY})
+UNION ALL
+SELECT 'upload', file_id, n_rows, n_columns, {SUMMARY}
+FROM ({CHECKED_UPLOADS}) JOIN ({UPLOAD_PREDICTIONS}) USING (file_id) GROUP BY ALL
+UNION ALL
+SELECT 'request', request_id, n_rows, n_columns, {SUMMARY}
+FROM ({_REQUEST_SHAPES}) JOIN ({REQUEST_PREDICTIONS}) USING (request_id) GROUP BY ALL
+"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from heliofit.models.predict import prediction
 from heliofit.operators.cleaning import clean, coerce, repair_with_values
 from heliofit.operators.scaling import to_matrix
 from heliofit.params import FittedParams
-from heliofit.session import run_together
+from heliofit.schema import PREDICTED
+from heliofit.session import checkpoint, run_together
 from heliofit.sources.artifacts import (
     BEST_MODEL,
     Workspace,
@@ -28,25 +30,30 @@ from heliofit.sources.artifacts import (
     params_from_tables,
 )
 from heliofit.sources.files import exists, read_json
+from heliofit.sources.history import CallHistory, prediction_summary
 from heliofit.sources.requests import explode_records, parse_payloads, repaired_records
 from heliofit.sources.tables import table_location, table_of
 
-PREDICTED = "predicted_efficiency"
-
 
 @dataclass(frozen=True)
 class Scorer:
-    """Fitted parameters, a model and the model's ``info`` record (name, score and settings)."""
+    """Fitted parameters, a model and the model's ``info`` record (name, score and settings).
+
+    With a ``history``, every table, record, batch, file and request that it scores is logged.
+    """
 
     spark: SparkSession
     params: FittedParams
     model: Model
     info: Mapping
+    history: CallHistory | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, artifacts: str, model: str | None = None) -> Scorer:
         """Load from a training workspace, or from a data folder with the saved tables.
 
+        A model that was fitted under other preprocessing parameters is refused.
+
         Args:
             model: the location of a model document to use instead of the best model.
         """
@@ -68,9 +75,19 @@ class Scorer:
     @classmethod
     def _with_document(cls, spark: SparkSession, params: FittedParams, location: str) -> Scorer:
         model, record = load_model(spark, location), info_location(location)
+        model.require_params(params.fingerprint())
         info = read_json(spark, record) if exists(spark, record) else _plain_info(model)
         return cls(spark, params, model, info)
 
+    def logging_to(self, folder: str, run_id: str = "") -> Scorer:
+        """The same scorer with the :class:`CallHistory` in a folder."""
+        return replace(self, history=CallHistory(self.spark, folder, run_id))
+
+    def log(self, kind: str, calls: DataFrame) -> None:
+        """Add summaries of predictions that were delivered to the history, if there is one."""
+        if self.history:
+            self.history.record(kind, self.model.name, calls)
+
     def score_matrix(self, matrix: DataFrame) -> DataFrame:
         """Add ``predicted_efficiency`` to an already prepared matrix."""
         if lacking := [name for name in self.params.columns.values() if name not in matrix.columns]:
@@ -81,10 +98,21 @@ class Scorer:
         """The columns ``keep`` and ``predicted_efficiency`` of typed, repaired readings."""
         return self.score_matrix(to_matrix(repaired, self.params, keep)).select(*keep, PREDICTED)
 
-    def score_table(self, readings: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
-        """Score a table of raw readings as one batch: copies are dropped, and its medians used."""
+    def score_table(
+        self, readings: DataFrame, keep: Sequence[str] = ("row_id",), call_id: str | None = None
+    ) -> DataFrame:
+        """Score a table of raw readings as one batch: copies are dropped, and its medians used.
+
+        Args:
+            call_id: names the call in the history, so that a retry isn't logged a second time.
+        """
         rows = clean(readings) if self.params.recipe.repair else coerce(readings)
-        return self.score_repaired(rows, keep)
+        scored = self.score_repaired(rows, keep)
+        if self.history:
+            scored = checkpoint(scored)
+            shape = readings.count(), len(readings.drop("row_id").columns)
+            self._log_call("table", call_id, shape, scored)
+        return scored
 
     def score_rows(self, readings: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Score each raw reading of a table or stream on its own, without any shuffle.
@@ -108,23 +136,41 @@ class Scorer:
         scored = self.score_repaired(records, [*keep, "record_no"])
         return scored.withColumn(PREDICTED, F.when(F.isnotnull("record_no"), F.col(PREDICTED)))
 
-    def predict_records(self, records: Sequence[Mapping]) -> list[float]:
+    def predict_records(
+        self, records: Sequence[Mapping], call_id: str | None = None
+    ) -> list[float]:
         """The predictions for a Python list of readings, in order."""
         payload = json.dumps(
             [{name: _strict_json(value) for name, value in record.items()} for record in records],
             default=str,
         )
         scored = self.score_payloads(table_of(self.spark, [(payload,)], "payload string"))
-        return [row[PREDICTED] for row in sorted(scored.dropna().collect())]
-
-    def predict_record(self, record: Mapping) -> float:
+        rows = sorted(scored.dropna().collect())
+        if self.history and rows:
+            shape = len(records), len({name for record in records for name in record})
+            delivered = table_of(self.spark, rows, f"record_no int, {PREDICTED} double")
+            self._log_call("records", call_id, shape, delivered)
+        return [row[PREDICTED] for row in rows]
+
+    def predict_record(self, record: Mapping, call_id: str | None = None) -> float:
         """The prediction for a single reading."""
-        return self.predict_records([record])[0]
+        return self.predict_records([record], call_id)[0]
 
     def feature_importance(self) -> DataFrame:
         """The model's features, most important first."""
         return importance_of(self.spark, [self.model], self.params.columns).orderBy("place")
 
+    def _log_call(
+        self, kind: str, call_id: str | None, shape: tuple[int, int], scored: DataFrame
+    ) -> None:
+        summary = scored.agg(
+            F.lit(call_id or uuid.uuid4().hex).alias("call_id"),
+            F.lit(shape[0]).cast("bigint").alias("input_rows"),
+            F.lit(shape[1]).alias("input_columns"),
+            *prediction_summary(),
+        )
+        self.log(kind, summary)
+
 
 def _plain_info(model: Model) -> dict:
     settings = model.settings.values() if model.settings else None

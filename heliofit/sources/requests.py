@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from heliofit.functions.numbers import middle, parse_number
 from heliofit.functions.sql import project, quoted, with_columns
@@ -26,6 +27,13 @@ _IS_ONE_VALUE = (
     "AND json_array_length(concat('[', payload, ',0]')) = 2"
 )
 
+# The parser gives up on a whole payload at a number of 1,000 characters, but takes it as a string.
+# The first group skips strings and short numbers, and the second is a long number that is a value.
+_LONG_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|[-+.\deE]{1,999}+(?![-+.\deE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?=\s*+[,}\]])"
+)
+
 
 def without_retries(requests: DataFrame) -> DataFrame:
     """One row per ``request_id``; a retry repeats its request unchanged."""
@@ -39,14 +47,21 @@ def parse_payloads(requests: DataFrame) -> DataFrame:
     Keys match exactly, the last of a repeated key counts, and a value of the wrong kind is null.
     """
     fields = [f"{parse_number(f'record.{name}')} AS {name}" for name in SENSORS]
-    fields += [
-        f"IF(schema_of_variant(record.{name}) = 'STRING', string(record.{name}), NULL) AS {name}"
-        for name in CATEGORIES
-    ]
+    fields += [f"{_if_sent_as_string(f'record.{name}')} AS {name}" for name in CATEGORIES]
     only_objects = "array_size(records) > 0 AND forall(records, record -> record IS NOT NULL)"
     typed = f"transform(records, record -> struct({', '.join(fields)}))"
-    parsed = with_columns(requests, {"records": f"IF({_IS_ONE_VALUE}, {_RECORDS}, NULL)"})
-    return with_columns(parsed, {"records": f"IF({only_objects}, {typed}, NULL)"}).drop("payload")
+    readable = requests.withColumns({"_as_sent": F.col("payload"), "payload": _readable_payload()})
+    parsed = with_columns(readable, {"records": f"IF({_IS_ONE_VALUE}, {_RECORDS}, NULL)"})
+    checked = with_columns(parsed, {"records": f"IF({only_objects}, {typed}, NULL)"})
+    return checked.drop("payload", "_as_sent")
+
+
+def count_keys() -> Column:
+    """The number of distinct keys in the records of a valid ``payload``, known or not."""
+    payload = _readable_payload()
+    listed = F.when(payload.rlike(r"^\s*\{"), F.format_string("[%s]", payload)).otherwise(payload)
+    records = F.from_json(listed, "array<map<string, string>>")
+    return F.size(F.array_distinct(F.flatten(F.transform(records, lambda one: F.map_keys(one)))))
 
 
 def explode_records(parsed: DataFrame) -> DataFrame:
@@ -77,3 +92,18 @@ def repaired_records(parsed: DataFrame) -> DataFrame:
     with_values = project(distinct, parsed.columns, values)
     with_medians = with_columns(with_values, {name: middle(name) for name in values})
     return repair(explode_records(with_medians), columns).drop(*values)
+
+
+def _readable_payload() -> Column:
+    in_quotes = F.regexp_replace("payload", _LONG_NUMBER, '$1"$2"')
+    return F.when(F.octet_length("payload") >= 1000, in_quotes).otherwise(F.col("payload"))
+
+
+def _if_sent_as_string(variant: str) -> str:
+    """The text of a string, but null for any other value, even a long number put in quotes here."""
+    value = f"string({variant})"
+    was_number = (
+        f"length({value}) >= 1000 AND {value} RLIKE '^[-+.0-9eE]+$' "
+        f"AND NOT contains(_as_sent, concat('\"', {value}, '\"'))"
+    )
+    return f"IF(schema_of_variant({variant}) = 'STRING' AND NOT ({was_number}), {value}, NULL)"

@@ -14,11 +14,11 @@ from heliofit.operators.cleaning import coerce, labelled
 from heliofit.operators.joins import join_lookup, matching_rows
 from heliofit.operators.profiling import daily_quality
 from heliofit.operators.residuals import to_pairs
-from heliofit.plans.scoring import SUMMARY_SCHEMA, prediction_summary
 from heliofit.schema import LABEL
 from heliofit.scorer import Scorer
 from heliofit.session import checkpoint
 from heliofit.sources.files import join
+from heliofit.sources.history import SUMMARY_SCHEMA, prediction_summary
 from heliofit.sources.stored_table import StoredTable
 from heliofit.streaming.runtime import each_increment, start
 
@@ -68,7 +68,7 @@ def track_model_error(
     """
     spark = log.sparkSession
     totals = _error_totals(spark, output)
-    counted = StoredTable(spark, join(output, "counted_entries"), "log_id bigint")
+    counted = StoredTable(spark, join(output, "counted_entries"), "log_id bigint", "log_id")
     labels = labelled(coerce(readings)).select("row_id", LABEL)
 
     def load(delivered: DataFrame, load_id: str) -> None:

@@ -27,6 +27,17 @@ def predict(model: Model, features: Mapping[str, float | None]) -> float:
     return model.base_score + linear + trees
 
 
+def contributions(model: Model, features: Mapping[str, float | None]) -> dict[str, float]:
+    """What each feature that a row's walks test adds, found from each walk's end upwards."""
+    credits = defaultdict(float)
+    for tree in model.trees.values():
+        node_no = end_node(tree, features)
+        while node_no > 1:
+            credits[tree[node_no // 2].feature] += tree[node_no].value - tree[node_no // 2].value
+            node_no //= 2
+    return credits
+
+
 def refreshed_leaves(
     model: Model, rows: Sequence[Mapping], labels: Sequence[float]
 ) -> Iterator[tuple]:

@@ -52,12 +52,38 @@ def test_a_csv_is_scored_with_the_best_or_a_given_model(workspace, tmp_path, mod
     assert written.efficiency.corr(new.efficiency) > 0.9
 
 
+def test_a_run_is_exported_as_tables(workspace, tmp_path):
+    assert run("export", "--workspace", workspace, "--output", tmp_path) == 0
+    models = pd.read_parquet(tmp_path / "saved_models.parquet")
+    assert sorted(models.model_name) == ["best_model", "deep", "shallow"]
+
+
+# Deliberately corrupted files, made up for the test.
+@pytest.mark.parametrize(
+    ("second_file", "complaint"),
+    [
+        ("3,1,5,0.4", "b.csv: 3,1,5,0.4"),
+        ("x,1,0.4", "b.csv: x,1,0.4"),
+        (",1,0.4", "no row_id"),
+        ("0,2,0.3", "the same row_id 0"),
+    ],
+)
+def test_training_lines_that_would_get_wrong_labels_are_refused(
+    tmp_path, caplog, second_file, complaint
+):
+    for name, line in (("a.csv", "0,30,0.5"), ("b.csv", second_file)):
+        (tmp_path / name).write_text(f"row_id,voltage,efficiency\n{line}\n")
+    assert run("train", "--input", tmp_path, "--csv", "--workspace", tmp_path / "run") == 1
+    assert complaint in caplog.text
+
+
 def test_uploads_keep_the_named_id_column(odd_folder, tmp_path):
     (tmp_path / "a b+c.csv").write_text("voltage,serial no.\n30,007\n")
     options = ("--input", tmp_path / "a b+c.csv", "--output", tmp_path, "--artifacts", odd_folder)
     assert run("score-uploads", "--id-column", "serial no.", *options) == 0
     (row,) = read_csv_parts(tmp_path / "predictions" / "file_id=a b+c.csv")
     assert row["serial no."] == "007"
+    assert list(pd.read_parquet(tmp_path / "call_history" / "data").call_id) == ["a b+c.csv"]
 
 
 def test_requests_are_scored_from_a_table(odd_folder, tmp_path):

@@ -9,22 +9,24 @@ import numpy as np
 import pytest
 
 from heliofit import Settings
-from heliofit.models import leaves
+from heliofit.models import leaves, validation
+from heliofit.models import training_set as layout
 from heliofit.models.boosting import Fit, fit_models, regressor
+from heliofit.models.explain import explain
 from heliofit.models.model import Model, Node
 from heliofit.models.predict import predict_each, prediction
 from heliofit.models.training_set import TrainingSet
-from heliofit.models.validation import cross_validate
-from heliofit.queries import saved_models, saved_models_sql
+from heliofit.models.validation import cross_validate, validated_scores
+from heliofit.queries import saved_models, saved_models_sql, scoring, scoring_sql
 from heliofit.sources.artifacts import load_models, save_models
 from heliofit.sources.tables import table_of
 from tests import brute_force
 from tests.compare import run_sql
-from tests.made_up import INF, NAN
+from tests.made_up import INF, NAN, stop
 
 COLUMNS = {"x": "x", "y": "y", "level a.b": "flag"}
 SCHEMA = "row_id bigint, x double, y double, flag int, efficiency double"
-PLAIN = Settings(n_trees=4, learning_rate=0.5, max_depth=2)
+PLAIN = Settings(n_trees=4, learning_rate=0.5, max_depth=2, full_first_tree=True)
 
 
 def matrix_rows(n_rows=300):
@@ -94,7 +96,18 @@ def test_rows_without_a_finite_label_are_left_out(training):
 
 
 def test_few_rows_are_not_scattered_over_all_shuffle_partitions(training):
-    assert training.vectors.rdd.getNumPartitions() == training.n_partitions == 2
+    assert training.rows.rdd.getNumPartitions() == training.n_partitions == 2
+
+
+def test_the_layout_and_so_the_model_do_not_depend_on_the_cores(spark, monkeypatch):
+    def fitted(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = training_set(spark, matrix_rows())
+        (model,) = fit_models(rows, [Fit("sampled", replace(PLAIN, row_share=0.6))])
+        return rows.n_partitions, [node[:2] for node in model.trees[4].values()]
+
+    monkeypatch.setattr(layout, "MIN_ROWS_PER_TASK", 50)
+    assert fitted(2) == fitted(4)
 
 
 def test_training_needs_labelled_rows(spark):
@@ -114,7 +127,8 @@ def test_a_single_row_can_be_fitted_but_not_validated(spark):
 def test_without_penalties_a_model_predicts_as_spark_ml_does(training):
     (model,) = fit_models(training, [Fit("plain", PLAIN)])
     own = training.rows.select(prediction(model, COLUMNS)).collect()
-    original = regressor(PLAIN).fit(training.vectors).transform(training.vectors)
+    vectors = training.as_vectors(training.rows)
+    original = regressor(PLAIN).fit(vectors).transform(vectors)
     np.testing.assert_allclose(own, original.select("prediction").collect(), atol=1e-9)
 
 
@@ -136,6 +150,62 @@ def test_penalties_shrink_leaves_and_prune_splits(training):
     assert all(tree == {1: Node(None, 0.0, 0.0)} for tree in flat.trees.values())
 
 
+def test_the_rate_shrinks_every_tree_even_the_first(training):
+    slow = Settings(n_trees=1, learning_rate=0.008, max_depth=2)
+    fits = [Fit("slow", slow), Fit("longer", replace(slow, n_trees=6, learning_rate=0.5))]
+    lone, longer = fit_models(training, fits)
+
+    rows = matrix_rows()[:300]
+    features, labels = [dict(zip(COLUMNS, row[1:])) for row in rows], [row[-1] for row in rows]
+    assert all(abs(brute_force.predict(lone, row) - np.mean(labels)) < 0.008 for row in features)
+    for tree_no, node_no, _, value, rmse in brute_force.refreshed_leaves(longer, features, labels):
+        assert longer.trees[tree_no][node_no].value == pytest.approx(value)
+    assert tree_no == 6 and rmse < 0.25 * training.labels().std
+
+
+def test_trees_grow_to_their_depth_and_keep_their_best_leaves(training):
+    limited = Settings(n_trees=3, learning_rate=1.0, max_depth=9, max_leaves=7)
+    free = replace(limited, n_trees=1, max_leaves=None)
+    model, unlimited = fit_models(training, [Fit("limited", limited), Fit("free", free)])
+    for tree in model.trees.values():
+        assert sum(node.feature is None for node in tree.values()) == 7
+    assert 3 < max(max(tree) for tree in model.trees.values()).bit_length() - 1 <= 9
+    assert max(unlimited.trees[1]).bit_length() - 1 == 9
+    assert model.trees[1].keys() < unlimited.trees[1].keys()
+
+
+def test_a_saved_score_is_reused_for_the_same_rows_and_settings_only(
+    spark, training, tmp_path, monkeypatch
+):
+    first = validated_scores(training, {"a": PLAIN}, str(tmp_path))
+    monkeypatch.setattr(validation, "fit_models", stop)
+    assert validated_scores(training, {"b": PLAIN}, str(tmp_path)) == {"b": first["a"]}
+    changes = [(training, replace(PLAIN, l2=1.0)), (training_set(spark, matrix_rows(299)), PLAIN)]
+    for rows, settings in changes:
+        with pytest.raises(InterruptedError):
+            validated_scores(rows, {"a": settings}, str(tmp_path))
+
+
+def test_contributions_match_a_walk_by_hand(spark, odd_folder, scorer):
+    found = scoring.explain_predictions(spark, odd_folder).toPandas().groupby("row_id")
+    rows = run_sql(scoring_sql.BATCH_MATRIX, odd_folder).to_pylist()
+    assert len(found) == len(rows)
+    for row in rows:
+        own, features = found.get_group(row["row_id"]), row | dict.fromkeys(row["indicators"], 1)
+        credits = brute_force.contributions(scorer.model, features)
+        assert dict(zip(own.feature, own.contribution)) == pytest.approx(credits)
+        np.testing.assert_allclose(own.predicted, brute_force.predict(scorer.model, features))
+        np.testing.assert_allclose(own.predicted, own.baseline + own.contribution.sum())
+
+
+def test_a_weight_is_credited_even_for_a_null_or_absent_value(spark):
+    model = Model("linear", 0.5, {"x": 2.0, "y": 3.0, "absent": 1.0})
+    matrix = table_of(spark, [(1, None, 2.0, 0, None)], SCHEMA)
+    assert explain(matrix, model, COLUMNS, []).collect() == [
+        (feature, value, 0.5, 6.5) for feature, value in (("absent", 0), ("x", 0), ("y", 6))
+    ]
+
+
 def test_the_seed_decides_the_model_and_the_row_order_does_not(spark, training):
     def splits(rows, seed):
         settings = replace(PLAIN, row_share=0.6, column_share=0.6, seed=seed)

@@ -51,6 +51,7 @@ SQL = {
     scoring.batch_outlier_counts: scoring_sql.BATCH_OUTLIERS,
     scoring.feature_drift_by_month: scoring_sql.MONTHLY_DRIFT,
     scoring.prediction_history: scoring_sql.BATCH_HISTORY,
+    scoring.score_and_log_all_calls: scoring_sql.CALL_HISTORY,
     scoring.upsert_panel_efficiency: scoring_sql.LATEST_PANEL_EFFICIENCY,
     scoring.read_csv_uploads: scoring_sql.UPLOADED_READINGS,
     scoring.validate_csv_uploads: scoring_sql.CHECKED_UPLOADS,

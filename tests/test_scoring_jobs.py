@@ -11,6 +11,7 @@ from heliofit.plans import bookkeeping, scoring
 from heliofit.queries import scoring as queries
 from heliofit.queries import scoring_sql
 from heliofit.sources.csv_files import read_lines
+from heliofit.sources.history import CallHistory
 from heliofit.sources.requests import explode_records, parse_payloads
 from heliofit.sources.stored_table import StoredTable
 from heliofit.sources.tables import read_table, table_of
@@ -75,6 +76,29 @@ def test_each_batch_gets_a_csv_and_a_rerun_replaces_them(spark, scorer, readings
     assert spark.read.parquet(str(tmp_path / "matrix")).count() == len(written)
 
 
+def test_the_parts_of_a_large_batch_read_back_in_id_order(scorer, readings, tmp_path, monkeypatch):
+    monkeypatch.setattr(scoring, "ROWS_PER_CSV_PART", 5)
+    n_rows = scoring.score_batches(scorer, readings.where("batch_id = 1"), str(tmp_path)).count()
+    folder = tmp_path / "predictions" / "batch_id=1"
+    assert len(list(folder.glob("*.csv"))) > 2
+    assert [int(row["id"]) for row in read_csv_parts(folder)] == list(range(n_rows))
+
+
+def test_every_file_of_a_folder_is_scored_or_refused(spark, scorer, tmp_path):
+    (tmp_path / "inner").mkdir()
+    for name in ("a.csv", "inner/b.csv", "_site7.csv", "inner/.c.csv"):
+        (tmp_path / name).write_text("voltage\n30\n")
+    for name in ("empty.csv", "_SUCCESS"):
+        (tmp_path / name).touch()
+    scored = scoring.score_uploads(scorer, read_lines(spark, str(tmp_path)))
+    assert sorted(row.file_id for row in scored.predictions.collect()) == ["a.csv", "inner/b.csv"]
+    assert dict(scored.refused.collect()) == {
+        "_site7.csv": "name starts with _ or .",
+        "inner/.c.csv": "name starts with _ or .",
+        "empty.csv": "no data lines",
+    }
+
+
 def test_uploads_are_answered_in_order_with_ids_only_if_they_had_any(spark, odd_folder, tmp_path):
     result = queries.score_csv_uploads(spark, odd_folder, str(tmp_path))
 
@@ -113,6 +137,18 @@ def test_an_overflowing_json_number_is_null(spark):
     assert values.collect() == [(None, None, None, 2.0)]
 
 
+def test_a_very_long_number_affects_only_its_own_field(spark):
+    digits = "1" * 1200
+    payload = (
+        f'{{"a \\" 5": -1, "voltage": {digits}, "current": 4, "humidity": 0.{digits}e1 , '
+        f'"string_id": -{digits}, "error_code": "2{digits}"}}'
+    )
+    requests = table_of(spark, [(payload,), (f"{{{digits}: 1}}",)], "payload string")
+    records = explode_records(parse_payloads(requests))
+    values = records.select("record_no", "voltage", "current", "humidity", "string_id", "error_code")
+    assert values.collect() == [(0, None, 4.0, 10 / 9, None, f"2{digits}"), (None,) * 6]
+
+
 def test_requests_enter_the_history_once_and_invalid_ones_are_listed(spark, odd_folder, tmp_path):
     for _ in range(2):
         queries.score_api_requests(spark, odd_folder, str(tmp_path))
@@ -127,12 +163,37 @@ def test_a_call_leaves_earlier_history_entries_unchanged(scorer, readings, tmp_p
         return sorted(bookkeeping.record_calls(scorer, batch, str(tmp_path)).collect())
 
     (first,) = call(4)
-    assert (first.input_rows, first.prediction_count, first.input_columns) == (6, 4, 20)
+    assert (first.input_rows, first.prediction_count, first.input_columns) == (6, 4, 18)
     unchanged, second = call(5)
     assert unchanged == first
     assert second.called_at > first.called_at
 
 
+def test_a_stop_between_loads_repeats_no_history_entry(spark, odd_folder, tmp_path, monkeypatch):
+    def record_only_once(*arguments):
+        monkeypatch.undo()
+        CallHistory.record(*arguments)
+        monkeypatch.setattr(CallHistory, "record", made_up.stop)
+
+    monkeypatch.setattr(CallHistory, "record", record_only_once)
+    with pytest.raises(InterruptedError):
+        queries.prediction_history(spark, odd_folder, str(tmp_path))
+    monkeypatch.undo()
+    history = queries.prediction_history(spark, odd_folder, str(tmp_path))
+    assert_same_rows(history, run_sql(scoring_sql.BATCH_HISTORY, odd_folder))
+
+
+def test_tables_and_records_are_logged_once_per_call(scorer, readings, tmp_path):
+    logging = scorer.logging_to(str(tmp_path))
+    for _ in range(2):
+        predicted = logging.predict_record({"voltage": 30, "unknown": None}, call_id="7")
+    logging.score_table(readings.where("batch_id = 4").drop("batch_id"), call_id="7")
+
+    records, table = sorted(logging.history.read().collect())
+    assert (records.input_rows, records.input_columns, records.prediction_mean) == (1, 2, predicted)
+    assert (table.input_rows, table.input_columns, table.prediction_count) == (6, 18, 4)
+
+
 def test_merging_continues_after_a_stop(scorer, readings, odd_folder, tmp_path, monkeypatch):
     def merge():
         return bookkeeping.merge_panel_efficiency(scorer, readings, str(tmp_path), n_loads=2)

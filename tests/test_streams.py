@@ -90,15 +90,19 @@ def test_the_ledger_keeps_files_from_being_scored_twice(spark, scorer, tmp_path)
     scoring.watch_uploads(scorer, str(inbox), str(output), id_column="serial").awaitTermination()
 
     (inbox / "c.csv").write_text("voltage,serial\r\n30,x\r\n")
+    (inbox / "empty.csv").touch()
+    (inbox / "_hidden.csv").write_text("voltage\n30\n")
     shutil.rmtree(output / "progress")
     scoring.watch_uploads(scorer, str(inbox), str(output), id_column="serial").awaitTermination()
 
     expected = scorer.predict_record({"voltage": 30})
     ledger = scoring.upload_ledger(spark, str(output)).read().orderBy("file_id")
     assert ledger.select("n_rows", "accepted", "prediction_mean").collect() == [
+        (0, False, None),
         (2, True, expected),
         (2, False, None),
         (1, True, expected),
+        (0, False, None),
     ]
     predictions = scoring.upload_predictions(spark, str(output)).read().collect()
     assert sorted(row.id for row in predictions) == ["007", "007", "x"]

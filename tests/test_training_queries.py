@@ -1,6 +1,8 @@
 """The training jobs from raw odd readings on: held-out accuracy, and what they save."""
 
+import inspect
 import json
+import shutil
 from pathlib import Path
 from typing import NamedTuple
 
@@ -8,10 +10,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from heliofit import Workspace, run_steps
+from heliofit import Recipe, Scorer, Settings, Workspace, run_steps
 from heliofit.models import settings
 from heliofit.models.model import Model
-from heliofit.queries import readings_sql, scoring_sql, training
+from heliofit.plans import release
+from heliofit.plans.training import read_leaderboard
+from heliofit.queries import fast_training, readings_sql, scoring_sql, training
+from heliofit.sources.tables import read_table
 from tests import made_up
 from tests.compare import read_csv_parts, run_sql
 
@@ -34,6 +39,7 @@ def runs(spark, odd_folder, tmp_path_factory, run_ahead):
 
     def run_query(query):
         workspace = Workspace(folder / query.__name__)
+        query = getattr(fast_training, query.__name__, query)
         return Run(query(spark, odd_folder, workspace.root).toPandas(), workspace)
 
     with pytest.MonkeyPatch.context() as patch:
@@ -114,6 +120,11 @@ def test_the_best_trial_is_refitted_and_saved(run, error_limit):
     assert trials.parameters.iloc[0] == {
         name: getattr(saved.settings, name) for name in settings.SEARCH_RANGES[saved.name]
     }
+    used = trials.parameters.iloc[0]
+    assert len(saved.trees) == used["n_trees"]
+    for tree in saved.trees.values():
+        assert max(tree).bit_length() - 1 <= used["max_depth"]
+        assert (len(tree) + 1) / 2 <= used.get("max_leaves", np.inf)
 
 
 @of(
@@ -161,6 +172,58 @@ def test_retraining_uses_the_stored_settings_in_full(run, error_limit):
     assert rmse(run.result) < error_limit
 
 
+@of(training.rerun_training_from_tuned_record)
+def test_tuned_settings_carry_over_to_the_next_run(run, labels, error_limit):
+    ranked = run.result.sort_values("cv_rmse")
+    (tuned,) = ranked[ranked.is_tuned].itertuples()
+    saved = document(Path(run.workspace.candidates, f"{tuned.model_name}.json"))
+    assert saved["parameters"] == document(run.workspace.best_model)["parameters"]
+    assert list(ranked.place) == [1, 2] and ranked.cv_rmse.min() < error_limit
+    assert (len(tuned.fold_rows), sum(tuned.fold_rows)) == (3, len(labels))
+    assert tuned.cv_rmse == pytest.approx(np.sqrt(np.mean(np.square(tuned.fold_rmse))))
+    np.testing.assert_allclose(ranked.train_rmse, ranked.earlier_train_rmse, rtol=0.01)
+
+
+@of(training.export_trained_models)
+def test_exported_tables_reproduce_the_leaderboard_and_serve_for_scoring(spark, run):
+    errors = run.result.groupby("model_name").table_rmse.first()
+    assert set(errors.index) == {"deep", "shallow", "best_model"}
+    np.testing.assert_allclose(run.result.table_rmse, run.result.train_rmse)
+    for row in read_csv_parts(run.workspace.leaderboard):
+        assert errors[row["model_name"]] == pytest.approx(float(row["train_rmse"]))
+    fitted, exported = (Scorer.load(spark, run.workspace.root + end) for end in ("", "/tables"))
+    assert exported.predict_record(made_up.inputs(1)) == fitted.predict_record(made_up.inputs(1))
+
+
+@of(training.export_trained_models)
+def test_a_model_is_refused_once_the_scaler_has_changed(spark, run, odd_folder, tmp_path):
+    workspace = Workspace(shutil.copytree(run.workspace.root, tmp_path / "copy"))
+    readings = read_table(spark, odd_folder, "panel_readings")
+    run_steps(spark, workspace, ["preprocess"], readings, recipe=Recipe(outliers="iqr"))
+    for use in (
+        lambda: Scorer.load(spark, workspace.root),
+        lambda: release.export_tables(spark, workspace, str(tmp_path)),
+        lambda: run_steps(spark, workspace, ["evaluate"]),
+    ):
+        with pytest.raises(ValueError, match="other preprocessing parameters"):
+            use()
+
+
+@of(training.promote_retrained_model)
+def test_the_better_model_on_the_latest_fold_is_published(spark, run, labels, odd_folder):
+    result = run.result.set_index("row_id").sort_index()
+    assert list(result.index) == list(labels.index[labels.fold == 4])
+    decision = document(run.workspace.report("promotion.json"))
+    assert decision == result[list(decision)].iloc[0].to_dict()
+    assert decision["new_rmse"] == pytest.approx(rmse(result.eval("predicted = new_predicted")))
+    assert decision["promoted"] and decision["new_rmse"] < decision["saved_rmse"]
+
+    readings = read_table(spark, odd_folder, "panel_readings")
+    held_out = readings.where(readings.row_id.isin(list(result.index)))
+    published = Scorer.load(spark, run.workspace.root).score_table(held_out).collect()
+    np.testing.assert_allclose([value for _, value in sorted(published)], result.new_predicted)
+
+
 @of(training.trained_feature_importance)
 def test_importances_find_the_feature_behind_the_labels(run):
     for name in ("deep", "shallow"):
@@ -189,6 +252,29 @@ def test_pruning_drops_noise_and_keeps_the_signal(run, error_limit):
     assert document(run.workspace.report("low_importance_columns.json")) == chosen.dropped_columns
 
 
+def test_queries_are_full_size_unless_fast_mode_is_asked_for():
+    queries = inspect.getmembers(training, inspect.isfunction)
+    options = (inspect.signature(query).parameters.get("fast") for _, query in queries)
+    defaults = [option.default for option in options if option]
+    assert False in defaults and True not in defaults
+
+
+def test_given_settings_are_trained_in_full_and_validation_can_be_skipped(
+    spark, odd_folder, tmp_path
+):
+    workspace, readings = Workspace(tmp_path), read_table(spark, odd_folder, "panel_readings")
+    candidates = {"stumps": Settings(n_trees=32, learning_rate=0.6, max_depth=1)}
+    options = {"candidates": candidates, "validate": False, "reports": False}
+
+    run_steps(spark, workspace, ["preprocess", "train", "evaluate"], readings, **options)
+
+    assert len(document(Path(workspace.candidates, "stumps.json"))["trees"]) == 32
+    (entry,) = read_leaderboard(spark, workspace).collect()
+    assert entry.cv_rmse is None and entry.train_r2 > 0.8
+    with pytest.raises(ValueError, match="no candidates"):
+        run_steps(spark, workspace, ["train"], candidates={})
+
+
 @pytest.mark.parametrize("step", ["train", "evaluate", "select"])
 def test_a_step_names_its_missing_inputs(spark, tmp_path, step):
     with pytest.raises(FileNotFoundError, match="features.*labels.*preprocessing parameters"):
