@@ -89,7 +89,8 @@ WITH usable AS (
     WHERE len([1 FOR value IN embedding IF isfinite(value)]) = len(embedding)
       AND len([1 FOR value IN embedding IF value != 0]) > 0
 ), pairs AS (
-    SELECT query.vec_id AS query_id, other.vec_id, list_distance(query.vector, other.vector) AS score
+    SELECT query.vec_id AS query_id, other.vec_id,
+           list_distance(query.vector, other.vector) AS score
     FROM usable query JOIN usable other ON query.vec_id != other.vec_id
     WHERE query.vec_id % 100 = 0
 )

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 from heliofit.sources.tables import table_of
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"
-SYLLABLES = {"en": "th he in er an st ou", "de": "sch ei ung ü ß ge keit", "fr": "eau é que oi ç le"}
+SYLLABLES = {
+    "en": "th he in er an st ou",
+    "de": "sch ei ung ü ß ge keit",
+    "fr": "eau é que oi ç le",
+}
 FOOTERS = ["Released under the MIT License.", " RELEASED under the MIT license.\r"]
 INSULTS = ["dolt", "numbskull", "ninny"]
 
@@ -31,7 +35,8 @@ def edited(text, seed, n_edits):
     chance, words = random.Random(seed), text.split()
     for _ in range(n_edits):
         at = chance.randrange(len(words))
-        words[at : at + chance.randint(0, 1)] = [f"edit{chance.randrange(9)}"] * chance.randint(0, 1)
+        added = [f"edit{chance.randrange(9)}"] * chance.randint(0, 1)
+        words[at : at + chance.randint(0, 1)] = added
     return " ".join(words)
 
 

@@ -49,7 +49,9 @@ def families():
 
 
 @pytest.mark.parametrize(
-    "similarity", [Similarity(4, 0.85), Similarity(), Similarity(1, 0.5), Similarity(1, 1.0)], ids=str
+    "similarity",
+    [Similarity(4, 0.85), Similarity(), Similarity(1, 0.5), Similarity(1, 1.0)],
+    ids=str,
 )
 def test_no_similar_pair_is_lost_or_invented(spark, similarity, monkeypatch):
     monkeypatch.setattr(verification, "BLOCK_BYTES", 30_000)

@@ -18,7 +18,7 @@ def model(odd_docs):
 
 
 def verdicts(spark, model, texts):
-    docs = with_clashing_columns(documents(spark, [(no, text, "xx") for no, text in enumerate(texts)]))
+    docs = with_clashing_columns(documents(spark, [(None, text, "xx") for text in texts]))
     found = identify_languages(docs.coalesce(1), model)
     return found.select("nearest_language", "language", "score").collect()
 
@@ -54,6 +54,7 @@ def test_without_usable_examples_nothing_is_determined(spark):
 
 
 def test_ngrams_stop_at_texts_and_treat_all_gaps_alike():
-    counts = language_id._ngram_counts(pa.array(["abab", "", "?!", "(AB-\nab)"]), character_classes())
+    batch = pa.array(["abab", "", "?!", "(AB-\nab)"])
+    counts = language_id._ngram_counts(batch, character_classes())
     texts = [sorted(part) for part in np.split(counts.values, counts.offsets[1:-1])]
     assert texts == [[1] * 7 + [2] * 3, [], [], [2] * 7]

@@ -43,7 +43,8 @@ def assert_meets_targets(rows, weights, total_share, max_epochs):
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    return documents(spark, [(no, "word " * (1 + no % 9), None, "ab"[no % 2]) for no in range(2000)])
+    rows = [(no, "word " * (1 + no % 9), None, "ab"[no % 2]) for no in range(2000)]
+    return documents(spark, rows)
 
 
 def test_documents_are_taken_in_key_order_whatever_the_ranges(docs, monkeypatch):
@@ -78,7 +79,8 @@ def test_the_seed_decides_the_mix_and_the_layout_does_not(docs):
 def test_equal_rows_at_the_cutoff_are_split(spark, any_size):
     rows = [(7, "one two", None, None)] * 100 + [(None, "three", None, "b")] * 100
     mixture = plan_mixture(documents(spark, rows), {None: 3, "b": 2}, 1.1, 2)
-    assert Counter(row.text for row in mixture.documents().collect()) == {"one two": 99, "three": 132}
+    mixed = mixture.documents().collect()
+    assert Counter(row.text for row in mixed) == {"one two": 99, "three": 132}
 
 
 def test_the_mix_repeats_documents_unchanged_and_skips_unnamed_sources(odd_docs):

@@ -26,14 +26,14 @@ def searched(vectors, factor):
     return found, np.array(true_ids), np.array(true_distances)
 
 
-@pytest.mark.parametrize("kind", ["scattered", "grid with ties", "all equal", "far from the origin"])
+@pytest.mark.parametrize("kind", ["scattered", "grid with ties", "all equal", "far from zero"])
 def test_factor_one_is_exact(kind):
     scattered = np.random.default_rng(0).normal(size=(5000, 3))
     vectors = {
         "scattered": scattered,
         "grid with ties": np.round(scattered, 1),
         "all equal": np.ones_like(scattered),
-        "far from the origin": 1e6 + scattered / 1000,
+        "far from zero": 1e6 + scattered / 1000,
     }[kind]
     found, ids, distances = searched(vectors, 1.0)
     assert (found.ids == ids).all() and (found.distances == distances).all()
