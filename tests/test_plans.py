@@ -39,7 +39,8 @@ def test_scans_read_only_the_columns_and_rows_they_need(spark, odd_folder, plan_
 
 def test_a_key_lookup_pushes_its_range_into_the_scan(spark, odd_folder, plan_of):
     table = read_table(spark, odd_folder, "panel_readings")
-    plan = plan_of(matching_rows(table, spark.range(5, 10**7, 10**7 - 6).toDF("row_id"), ["row_id"]))
+    late_and_recent = spark.sql("VALUES 5L, 9999999L").toDF("row_id")
+    plan = plan_of(matching_rows(table, late_and_recent, ["row_id"]))
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(row_id,5\).*OrEqual\(row_id,9999999", plan)
 
 

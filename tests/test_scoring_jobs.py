@@ -145,7 +145,8 @@ def test_a_very_long_number_affects_only_its_own_field(spark):
     )
     requests = table_of(spark, [(payload,), (f"{{{digits}: 1}}",)], "payload string")
     records = explode_records(parse_payloads(requests))
-    values = records.select("record_no", "voltage", "current", "humidity", "string_id", "error_code")
+    fields = ["voltage", "current", "humidity", "string_id", "error_code"]
+    values = records.select("record_no", *fields)
     assert values.collect() == [(0, None, 4.0, 10 / 9, None, f"2{digits}"), (None,) * 6]
 
 
