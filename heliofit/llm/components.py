@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliofit.session import checkpoint
+from heliofit.llm.frames import settle
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "root")
     while True:
-        edges = checkpoint(edges.where("node != root").distinct())
+        edges = settle(edges.where("node != root").distinct())
         if _are_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))
@@ -31,7 +31,8 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _lowest_neighbours(edges: DataFrame, of: str) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root")).toDF(of, "lowest")
+    """Stored, which lets adaptive execution split a hub's edges in the join with them."""
+    return settle(edges.groupBy("node").agg(F.min("root")).toDF(of, "lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

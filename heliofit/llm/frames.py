@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from heliofit.session import checkpoint
+
 WHITESPACE = r"\x20\x09-\x0D"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_setting_lock = threading.Lock()
+
 
 def whole_text() -> Column:
     """A document's text, empty if it is null."""
@@ -38,6 +44,22 @@ def with_fields(docs: DataFrame, found: Column) -> DataFrame:
     return unpack(docs.select(whole_row(), found.alias("found")).select("row", "found.*"))
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows, and have Spark free the shuffles behind them now rather than some time.
+
+    A DataFrame reads the cleanup setting when it is made, so the session gets its own back at once.
+    """
+    settings = rows.sparkSession.conf
+    with _setting_lock:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, True)
+        try:
+            rows = rows.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
+    return checkpoint(rows)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once for ``body``, which may then use it inside array functions.
 

@@ -13,7 +13,9 @@ either side. Each set spends its looks where the index lists are shortest.
    lists but few meetings, so they travel and are compared only a few times.
 4. Candidates are verified on the shingles themselves, not on hashes.
 
-Copies of a text are one node throughout, and no step lists the pairs of a group.
+Copies of a text are one node throughout, and no step lists the pairs of a group. A summary is
+settled before it is joined back to its rows. Both sides are then plain shuffles, in which adaptive
+execution splits the partition of a very common key.
 """
 
 from __future__ import annotations
@@ -26,11 +28,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliofit.llm.batches import chunks, map_texts, owners, places
-from heliofit.llm.frames import text_digest, unpack, whole_row, whole_text
+from heliofit.llm.frames import settle, text_digest, uniform, unpack, whole_row, whole_text
 from heliofit.llm.segments import Placings, Similarity
 from heliofit.llm.verification import all_links, linked_components
 from heliofit.operators.joins import join_lookup
-from heliofit.session import checkpoint
 
 
 def find_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -77,8 +78,9 @@ def _with_groups(docs: DataFrame, similarity: Similarity, *measures: Column) ->
     """Each packed row with its ``root``, ``component_id`` and ``copy_of``; null if it is alone."""
     texts = _contenders(docs, similarity)
     roots = linked_components(_seats(texts, similarity), texts, similarity)
-    nodes = texts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    names = nodes.groupBy("root").agg(F.min("copy_of").alias("component_id"))
+    nodes = texts.join(roots, "node", "left")
+    nodes = settle(nodes.select("digest", "copy_of", F.coalesce("root", "node").alias("root")))
+    names = settle(nodes.groupBy("root").agg(F.min("copy_of").alias("component_id")))
     groups = nodes.join(names, "root").select("digest", "root", "component_id", "copy_of")
     rows = docs.select(whole_row(), "doc_id", text_digest().alias("digest"), *measures)
     return join_lookup(rows, groups, ["digest"], "left")
@@ -133,12 +135,12 @@ def _contenders(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.bit_or(band).alias("bands"))
     )
     texts = (
-        join_lookup(rows, wanted, ["key"])
+        join_lookup(rows, settle(wanted), ["key"])
         .groupBy("text", "bands")
         .agg(F.min("doc_id").alias("copy_of"))
     )
     numbered = texts.withColumns({"digest": text_digest(), "node": F.monotonically_increasing_id()})
-    return checkpoint(numbered)
+    return settle(numbered)
 
 
 def _shared_entries(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -175,23 +177,27 @@ def _shared_entries(texts: DataFrame, similarity: Similarity) -> DataFrame:
         F.count_if(is_indexed & ~is_whole).alias("n_shortened"),
         ((F.count("*") > 1) & F.bool_or(is_whole)).alias("is_shared"),
     )
-    return entries.join(lengths.where("is_shared").drop("is_shared"), "signature")
+    return entries.join(settle(lengths.where("is_shared").drop("is_shared")), "signature")
 
 
-def _seats(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Allocate looks, and give per ``meeting`` and ``node`` the lists that it probes and is in."""
+def _allocate(entries: DataFrame) -> DataFrame:
+    """Each ``list`` that a ``node`` probes or is indexed in, and that node's ``reach``.
+
+    The reach is the summed length of the node's lists, plus a fraction that breaks ties.
+    """
+    is_whole, is_guest = F.col("is_whole"), F.col("is_guest")
     whole_list, shortened_list = F.col("signature"), F.bitwise_not("signature")
-    is_whole = F.col("is_whole")
-    reach = F.sum(F.when(is_whole, F.col("n_whole")).otherwise(0)).over(Window.partitionBy("node"))
-    entries = checkpoint(_shared_entries(texts, similarity).withColumn("reach", reach))
 
-    def lookup(look: int, index_list: Column, cost: Column) -> Column:
-        return F.struct(F.lit(look).alias("look"), index_list.alias("list"), cost.alias("cost"))
+    def use(look: int, index_list: Column, length: Column) -> Column:
+        return F.struct(F.lit(look).alias("look"), index_list.alias("list"), length.alias("cost"))
 
-    n_others = F.col("n_whole") - (~F.col("is_guest")).cast("int")
-    of_whole = [lookup(1, whole_list, n_others), lookup(2, shortened_list, F.col("n_shortened"))]
-    of_shortened = [lookup(2, whole_list, F.col("n_whole"))]
-    lookups = F.inline(F.when(is_whole, F.array(of_whole)).otherwise(F.array(of_shortened)))
+    indexed = use(0, F.when(is_whole, whole_list).otherwise(shortened_list), F.lit(0).cast("long"))
+    equal = use(1, whole_list, F.col("n_whole") - (~is_guest).cast("int"))
+    one_longer = use(2, shortened_list, F.col("n_shortened"))
+    one_shorter = use(2, whole_list, F.col("n_whole"))
+    of_whole, of_shortened = F.array(indexed, equal, one_longer), F.array(indexed, one_shorter)
+    uses = F.inline(F.when(is_whole, of_whole).otherwise(of_shortened))
+    reach = F.sum(F.when(is_whole, F.col("n_whole")).otherwise(0)).over(Window.partitionBy("node"))
 
     # A set can do without n_spare of its possible looks, and leaves out the dearest. A second look
     # is priced together with the first, so it is never taken without it.
@@ -199,24 +205,25 @@ def _seats(texts: DataFrame, similarity: Similarity) -> DataFrame:
     dearest_first = Window.partitionBy("node", "is_guest").orderBy(
         F.desc("price"), F.desc("look"), "segment"
     )
-    probes = (
-        entries.select("node", "is_guest", "segment", "n_spare", "reach", lookups)
-        .repartition("node")
+    return (
+        entries.withColumn("reach", reach + uniform("node"))
+        .select("node", "is_guest", "segment", "n_spare", "reach", uses)
         .withColumn("price", price)
+        .where("IF(look = 0, NOT is_guest, price > 0)")
         .withColumn("place", F.dense_rank().over(dearest_first))
-        .where("place > n_spare AND cost > 0")
-        .select("list", "node", "reach", F.lit(True).alias("is_probe"))
+        .where("look = 0 OR place > n_spare AND cost > 0")
+        .selectExpr("list", "node", "reach", "look > 0 AS is_probe")
     )
-    own_list = F.when(is_whole, whole_list).otherwise(shortened_list)
-    postings = entries.where("NOT is_guest").select(own_list, "node", "reach", F.lit(False))
 
-    members = probes.union(postings)
+
+def _seats(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``meeting`` and ``node``, the lists that it ``probes`` there and is ``listed`` in."""
+    members = settle(_allocate(_shared_entries(texts, similarity)))
     hosts = members.groupBy("list").agg(
-        F.max(F.struct("reach", "node"))["node"].alias("meeting"),
-        F.bool_or("is_probe").alias("is_probed"),
+        F.max_by("node", "reach").alias("meeting"), F.bool_or("is_probe").alias("is_probed")
     )
     seats = (
-        members.join(hosts.where("is_probed"), "list")
+        members.join(settle(hosts.where("is_probed").drop("is_probed")), "list")
         .groupBy("node", "meeting")
         .agg(
             F.collect_list(F.when(F.col("is_probe"), F.col("list"))).alias("probes"),
@@ -224,4 +231,4 @@ def _seats(texts: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
     sizes = texts.select("node", F.octet_length("text").alias("n_bytes"))
-    return checkpoint(seats.join(sizes, "node"))
+    return settle(seats.join(sizes, "node"))

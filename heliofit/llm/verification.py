@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliofit.llm.components import connected_components
+from heliofit.llm.frames import settle
 from heliofit.llm.segments import Similarity
+from heliofit.operators.joins import join_lookup, size_in_bytes
 from heliofit.session import checkpoint_with_totals
 
 BLOCK_BYTES = 2 << 20
@@ -40,21 +42,21 @@ def linked_components(seats: DataFrame, texts: DataFrame, similarity: Similarity
     then have to meet the other blocks.
     """
     sizes = seats.groupBy("meeting").agg(_n_blocks(F.lit(True)).alias("n_blocks"))
-    large, (n_large,) = checkpoint_with_totals(sizes.where("n_blocks > 1"), F.count("*"))
+    large, (n_bytes,) = checkpoint_with_totals(sizes.where("n_blocks > 1"), size_in_bytes(sizes))
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     blocks = F.when(F.col("node") == F.col("meeting"), F.sequence(F.lit(0), n_blocks - 1))
     on_their_own = (
-        seats.join(large, "meeting", "left")
+        join_lookup(seats, large, ["meeting"], "left", n_bytes)
         .withColumn("block", F.explode(blocks.otherwise(F.array(_block_among(n_blocks)))))
         .withColumns({"low": F.col("block"), "high": F.col("block"), "label": F.col("node")})
     )
     roots = connected_components(_verify(on_their_own, texts, similarity).drop("similarity"))
-    if not n_large:
+    if not n_bytes:
         return roots
 
     cores = large.join(roots.toDF("meeting", "core"), "meeting", "left")
-    labelled = (
-        seats.join(cores, "meeting")
+    labelled = settle(
+        join_lookup(seats, cores, ["meeting"])
         .join(roots, "node", "left")
         .withColumn("label", F.coalesce("root", "node"))
         .withColumn("in_core", F.col("label") == F.coalesce("core", "meeting"))
@@ -81,7 +83,7 @@ def _open_tiles(seats: DataFrame) -> DataFrame:
     block = F.when(in_core, n_outer + _block_among(n_core)).otherwise(_block_among(n_outer))
     n_partners = n_outer + F.when(in_core, 0).otherwise(n_core)
     return (
-        seats.join(counts.where(n_outer > 0), "meeting")
+        join_lookup(seats, counts.where(n_outer > 0), ["meeting"])
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
@@ -121,8 +123,8 @@ def _verify(
 
 def _tile_links(
     members: list[dict], similarity: Similarity, spanning: bool
-) -> Iterator[tuple[int, int, float]]:
-    """The similar pairs of a tile; if ``spanning``, only enough of them to connect the same texts.
+) -> Iterator[tuple[int, int, float | None]]:
+    """The similar pairs of a tile; if ``spanning``, each text and the lowest one that it reaches.
 
     Groups of members are the bits of an integer. A set is kept as its difference from the first
     member's, which is short for near copies and gives the same differences between any two.
@@ -140,7 +142,7 @@ def _tile_links(
         for name in member["listed"]:
             lists[name] |= 1 << index
 
-    labels = [member["label"] for member in members]
+    nodes, labels = ([member[name] for member in members] for name in ("node", "label"))
     smaller = 0
     for index in sorted(range(len(members)), key=sizes.__getitem__):
         member, candidates = members[index], 0
@@ -155,10 +157,13 @@ def _tile_links(
             n_apart = len(ours) + len(theirs) - 2 * len(ours & theirs)
             n_shared = (sizes[index] + sizes[other] - n_apart) // 2
             if whole * n_shared >= common * (n_shared + n_apart):
-                nodes = sorted([member["node"], members[other]["node"]])
-                yield *nodes, n_shared / (n_shared + n_apart)
                 if spanning:
                     _unite(groups, labels, labels[index], labels[other])
+                else:
+                    yield *sorted([nodes[index], nodes[other]]), n_shared / (n_shared + n_apart)
+    for group in groups.values():
+        lowest, *others = sorted(nodes[index] for index in _set_bits(group))
+        yield from ((lowest, other, None) for other in others)
 
 
 def _unite(groups: dict[int, int], labels: list[int], *pair: int) -> None:
