@@ -151,7 +151,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
 
     A null or empty text has no tokens. The spelling of a special token is ordinary text, and bytes
     that aren't valid UTF-8 become U+FFFD. Each row is encoded on its own, so ids, repeated rows and
-    other columns play no part. Texts and words of any length are encoded whole.
+    other columns play no part. Texts and words of any length are encoded whole. A column with an
+    output's name is replaced, and an empty table stays empty.
     """
     classes = character_classes()
 

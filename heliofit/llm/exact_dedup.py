@@ -38,7 +38,8 @@ def mark_exact_copies(
 
     Of each group of equal texts exactly one row is ``kept``, even if the whole row is repeated:
     that with the highest merit, then with the smallest id. A null id comes last. Null, empty and
-    blank texts are equal. The digest is that of the normalised text.
+    blank texts are equal. The digest is that of the normalised text. Texts of any length are
+    compared whole. Other columns play no part, and an empty table gives no rows.
 
     Args:
         normalised: the string to compare; by default the whole text without white space.

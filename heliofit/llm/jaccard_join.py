@@ -40,7 +40,9 @@ def find_components(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     ``component_id`` is the smallest id that a chain of similar texts reaches, and ``copy_of`` the
     smallest id with the very same text. A text that is null, empty or without words is similar to
     nothing, not even to its copies, and has its own id in both. Repeated rows are copies. A null id
-    takes part, but names a group only if the group has no other. Texts are compared whole.
+    takes part, but names a group only if the group has no other. Texts are compared whole, and a
+    pair exactly at the threshold is similar. A column with an output's name is replaced, and an
+    empty table stays empty.
     """
 
     def count_shingles(texts: pa.Array) -> pa.Array:

@@ -72,7 +72,7 @@ def fit_languages(docs: DataFrame, n_centroids: int = 4, sample_size: int = 2000
     """Learn the values of ``lang`` from ``text``. Rows without a language or a letter are ignored.
 
     Args:
-        n_centroids: the most centroids per language.
+        n_centroids: the most centroids per language. More than ``MAX_CENTROIDS`` in all is refused.
         sample_size: the most distinct texts to cluster per language.
     """
     examples = docs.where(F.col("lang").isNotNull()).select(
@@ -122,7 +122,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The verdict is ``und`` for a text that is too far even from its nearest centroid, such as one
     in a language that wasn't learned. Both languages are ``und``, with the score 0, if the text is
     null or has no letter, or if the model learned nothing. Ties go to the first language by name.
-    Only the text counts, and all of it.
+    Only the text counts, and all of it, so repeated rows agree. A column with an output's name is
+    replaced, and an empty table stays empty.
     """
     classes = character_classes()
     names = pa.array([*model.languages, UNDETERMINED])

@@ -35,7 +35,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Words are runs of ASCII letters and digits and of any other characters than ASCII, with A to Z
     lower-cased. A null or empty text has none, no detections and the score 0. The whole text is
-    scanned, in time linear in its length and its matches, and each row on its own.
+    scanned, in time linear in its length and its matches, and each row on its own, even if it is
+    repeated or has no id. A column with an output's name is replaced. An empty table stays empty.
     """
     table = [
         {**rule._asdict(), "rule": index, "pattern": f" ({rule.pattern})(?= )"}

@@ -105,6 +105,7 @@ def drop_common_lines(
     others stay as they are, in order. Blank lines always stay. A null or empty text is one blank
     line and comes back empty, as does a text that loses all its lines; no row is removed. A line
     counts once per document, however often it stands there, and a repeated row counts each time.
+    Ids play no part. A column with an output's name is replaced, and an empty table stays empty.
 
     Args:
         index: the counts to go by, which may be another corpus's. By default those of ``docs``.

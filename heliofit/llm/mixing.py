@@ -88,7 +88,8 @@ def plan_mixture(
     Documents are taken whole, and a source misses its target by half a document at most. Null is a
     source of its own. A null or empty text has size 0 and is never taken. Keys depend on seed, id
     and text alone, so reruns agree in any layout. Repeated rows tie, and of those at the cutoff
-    just as many are taken as the budget needs.
+    just as many are taken as the budget needs. Other columns play no part, whatever their names,
+    and an empty table gives an empty mix.
 
     Args:
         weights: by source, with 0 for any that isn't named; or a sequence that is dealt round to

@@ -58,7 +58,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10, factor: float =
 
     Rows with the query's own id are passed over, and ties go to the smaller id. A query with fewer
     than ``k`` candidates gets them all, and one with none gets no row. An id with several vectors
-    is answered for each. Distances are exact, in double precision.
+    is answered for each. Distances are exact, in double precision. An empty side gives no rows.
 
     Args:
         factor: relaxes the pruning. With 1 the search is exact. Above that it visits fewer nodes,

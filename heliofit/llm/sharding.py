@@ -35,7 +35,8 @@ def assign_shards(
     Shards differ by one row at most, the first being the larger; with too few rows the last stay
     empty. Every row gets a slot of its own, whatever its text and even if its id is null or it is
     repeated. The same rows and seed give the same result in any layout, unless one id is so common
-    that its rows have to be told apart by where they are stored.
+    that its rows have to be told apart by where they are stored. A column with an output's name is
+    replaced, and an empty table stays empty. The input is counted first, so it must not change.
 
     Args:
         max_cells: bounds the matrix, which is a part of the plan. Past 200 million rows the default

@@ -121,7 +121,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1 and higher for a text that is likelier toxic.
 
     It depends on the whole text and on nothing else, so equal texts tie. A text that is null,
-    empty or without words gets the score of the bias alone.
+    empty or without words gets the score of the bias alone. A column named ``score`` is replaced,
+    and an empty table stays empty.
     """
     classes = character_classes()
     sieve = np.zeros(_SIEVE_SIZE, bool)
