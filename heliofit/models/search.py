@@ -137,7 +137,8 @@ def _draw(
     refined = (progress - EXPLORING_SHARE) / (1 - EXPLORING_SHARE)
     spread = FIRST_SPREAD + (LAST_SPREAD - FIRST_SPREAD) * refined
     near = _best(trials).point
-    return {name: min(max(chance.gauss(near[name], spread), 0), 1) for name in ranges}
+    # Draws are reflected at the ends of a range, where they would otherwise pile up.
+    return {name: 1 - abs(1 - chance.gauss(near[name], spread) % 2) for name in ranges}
 
 
 def _settings_at(

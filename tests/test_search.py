@@ -76,4 +76,4 @@ def test_fast_trials_keep_their_rates_and_the_last_learns_from_the_others(name,
     assert made_up_training == [["1", "2"], ["3"]]
     assert first == CANDIDATES[name].fast()
     assert others[0].learning_rate == search.tune(None, name, 2).trials[1].settings.learning_rate
-    assert others[0].learning_rate != first.learning_rate
+    assert len({settings.learning_rate for settings in (first, *others)}) == 3
