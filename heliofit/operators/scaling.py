@@ -22,7 +22,6 @@ from heliofit.operators.quantiles import (
 )
 from heliofit.params import DEFAULT_RECIPE, FittedParams, Recipe, Scaling
 from heliofit.schema import MODEL_FEATURES
-from heliofit.session import limit_generated_methods
 
 _BOUNDS = {
     "percentile": ("p01", "p99"),
@@ -72,7 +71,6 @@ def to_matrix(repaired: DataFrame, params: FittedParams, keep: Sequence[str]) ->
     """Fill, derive, clip, scale and encode: the columns ``keep``, then the model's in order."""
     if params is None:
         raise ValueError("Fit or load the preprocessing parameters before transforming readings")
-    limit_generated_methods(repaired.sparkSession)
     features = derive_features(fill(repaired, params.fill_values))
     matrix = {
         name: _scaled(name, params.scaling[name], params.recipe) for name in params.numeric_features

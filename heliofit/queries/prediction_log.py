@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from heliofit.operators import residuals
 from heliofit.operators.quantiles import TAILS_AND_QUARTILES, estimated_quantiles
 from heliofit.plans.bookkeeping import merge_prediction_log
+from heliofit.queries.inputs import read_input
 from heliofit.queries.readings import coerce_readings
 from heliofit.queries.scoring import BACKLOG_LOADS
 from heliofit.schema import CATEGORIES
 from heliofit.session import checkpoint, new_run_folder
 from heliofit.sources.files import join
-from heliofit.sources.tables import read_table, write_csv, write_report
+from heliofit.sources.tables import write_csv, write_report
 
 
 def upsert_logged_predictions(
     spark: SparkSession, sf_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge the log into the table of current predictions per model and reading."""
-    log = read_table(spark, sf_dir, "logged_predictions")
+    log = read_input(spark, sf_dir, "logged_predictions")
     return merge_prediction_log(log, output or new_run_folder(spark), BACKLOG_LOADS)
 
 
@@ -76,5 +77,5 @@ def approx_residual_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, sf_dir: str, keep: Sequence[str] = ()) -> DataFrame:
-    log = read_table(spark, sf_dir, "logged_predictions")
+    log = read_input(spark, sf_dir, "logged_predictions")
     return residuals.match_log(log, coerce_readings(spark, sf_dir), keep)

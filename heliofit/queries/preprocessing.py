@@ -18,12 +18,13 @@ from heliofit.operators.quantiles import (
 from heliofit.operators.scaling import fit_scaling, fit_scaling_without_each_fold
 from heliofit.params import DEFAULT_RECIPE, FittedParams, Recipe
 from heliofit.plans.preprocess import fit_params, prepare_rows, preprocess
+from heliofit.queries.inputs import read_input
 from heliofit.queries.readings import clean_readings, engineer_features
 from heliofit.schema import LABEL, MODEL_FEATURES, NUMERIC_FEATURES
 from heliofit.session import new_run_folder
 from heliofit.sources.artifacts import Workspace, load_params, save_params
 from heliofit.sources.files import join
-from heliofit.sources.tables import read_table, table_of, write_parquet
+from heliofit.sources.tables import table_of, write_parquet
 
 
 def fit_percentile_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ def export_fitted_params(spark: SparkSession, sf_dir: str, output: str | None =
 def fit_and_reload_params(spark: SparkSession, sf_dir: str, output: str | None) -> FittedParams:
     """Fit the parameters on the training readings, save them, and return what was saved."""
     location = Workspace(output or new_run_folder(spark)).params
-    rows = prepare_rows(read_table(spark, sf_dir, "panel_readings"))
+    rows = prepare_rows(read_input(spark, sf_dir, "panel_readings"))
     save_params(spark, fit_params(rows), location)
     return load_params(spark, location)
 
@@ -127,6 +128,6 @@ def _preprocess(
     spark: SparkSession, sf_dir: str, output: str | None, recipe: Recipe, split_labels: bool = True
 ) -> DataFrame:
     workspace = Workspace(output or new_run_folder(spark))
-    readings = read_table(spark, sf_dir, "panel_readings")
+    readings = read_input(spark, sf_dir, "panel_readings")
     result = preprocess(readings, workspace, recipe, split_labels)
     return list_indicators(result.matrix, result.params, ["row_id"], [LABEL])

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from heliofit.operators import cleaning, encoding, profiling
 from heliofit.operators.features import derive_features, derive_time_features
 from heliofit.operators.ordering import N_FOLDS, assign_folds
+from heliofit.queries.inputs import read_input
 from heliofit.schema import CATEGORIES, DERIVED_FEATURES, INPUTS, LABEL
 from heliofit.session import checkpoint, new_run_folder
 from heliofit.sources.files import join, write_json
-from heliofit.sources.tables import read_table
 
 
 def coerce_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training readings with their types: junk and spellings of "missing" become null."""
-    return cleaning.coerce(read_table(spark, sf_dir, "panel_readings"))
+    return cleaning.coerce(read_input(spark, sf_dir, "panel_readings"))
 
 
 def drop_duplicate_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def drop_duplicate_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def clean_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct readings with physically impossible sensor values repaired."""
-    return cleaning.clean(read_table(spark, sf_dir, "panel_readings")).drop("copies")
+    return cleaning.clean(read_input(spark, sf_dir, "panel_readings")).drop("copies")
 
 
 def fit_valid_medians(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def engineer_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def temporal_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hour, day and season of each training reading, in UTC."""
-    features = derive_time_features(read_table(spark, sf_dir, "panel_readings"))
+    features = derive_time_features(read_input(spark, sf_dir, "panel_readings"))
     return features.select("row_id", "hour_of_day", "day_of_month", "season")
 
 
@@ -84,7 +84,7 @@ def unseen_category_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per sensor, the raw training values that are missing, unreadable or out of range."""
-    return profiling.quality_report(read_table(spark, sf_dir, "panel_readings"))
+    return profiling.quality_report(read_input(spark, sf_dir, "panel_readings"))
 
 
 def feature_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -99,4 +99,4 @@ def efficiency_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _typed_scoring_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return cleaning.coerce(read_table(spark, sf_dir, "scoring_readings"))
+    return cleaning.coerce(read_input(spark, sf_dir, "scoring_readings"))

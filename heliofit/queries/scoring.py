@@ -18,6 +18,7 @@ from heliofit.operators.profiling import count_outliers, monthly_drift
 from heliofit.operators.scaling import to_matrix
 from heliofit.params import FittedParams
 from heliofit.plans import bookkeeping, scoring
+from heliofit.queries.inputs import read_input
 from heliofit.queries.preprocessing import fit_and_reload_params
 from heliofit.schema import INPUTS
 from heliofit.scorer import Scorer
@@ -26,7 +27,7 @@ from heliofit.sources.artifacts import models_from_tables, params_from_tables
 from heliofit.sources.csv_files import check_files, parse_lines, read_headers
 from heliofit.sources.files import join
 from heliofit.sources.requests import explode_records, parse_payloads, without_retries
-from heliofit.sources.tables import read_table, write_parquet
+from heliofit.sources.tables import write_parquet
 
 # A whole table of readings is a backlog, and is written to stored tables in more than one load.
 BACKLOG_LOADS = 2
@@ -80,7 +81,7 @@ def explain_predictions(
 
 def score_batch_files(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Score each batch with the best model, and write an ``id,efficiency`` CSV per batch."""
-    readings = read_table(spark, sf_dir, "scoring_readings")
+    readings = read_input(spark, sf_dir, "scoring_readings")
     scorer = Scorer.load(spark, sf_dir)
     return scoring.score_batches(scorer, readings, output or new_run_folder(spark))
 
@@ -89,7 +90,7 @@ def batch_outlier_counts(
     spark: SparkSession, sf_dir: str, artifacts: str | None = None
 ) -> DataFrame:
     """Per batch and feature, the values that the saved bounds clip; many point to a faulty file."""
-    cleaned = clean_batches(read_table(spark, sf_dir, "scoring_readings"))
+    cleaned = clean_batches(read_input(spark, sf_dir, "scoring_readings"))
     bounds = params_from_tables(spark, artifacts or sf_dir).scaling
     return count_outliers(derive_features(fill(cleaned)), bounds, "batch_id")
 
@@ -105,7 +106,7 @@ def feature_drift_by_month(
 
 def prediction_history(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Score each batch as one call, append its summary to the history, and read that back."""
-    readings = read_table(spark, sf_dir, "scoring_readings")
+    readings = read_input(spark, sf_dir, "scoring_readings")
     history = bookkeeping.record_calls(
         Scorer.load(spark, sf_dir), readings, output or new_run_folder(spark), BACKLOG_LOADS
     )
@@ -120,7 +121,7 @@ def score_and_log_all_calls(
     output = output or new_run_folder(spark)
     scorer = Scorer.load(spark, sf_dir).logging_to(output)
     tables = ("scoring_readings", "upload_lines", "scoring_requests")
-    readings, lines, requests = (read_table(spark, sf_dir, name) for name in tables)
+    readings, lines, requests = (read_input(spark, sf_dir, name) for name in tables)
     scoring.score_batches(scorer, readings, join(output, "batches"))
     uploads = scoring.score_uploads(scorer, lines)
     uploads.write_predictions(join(output, "uploads"))
@@ -135,7 +136,7 @@ def upsert_panel_efficiency(
     spark: SparkSession, sf_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge scored batches into the table of each panel's latest predicted efficiency."""
-    readings = read_table(spark, sf_dir, "scoring_readings")
+    readings = read_input(spark, sf_dir, "scoring_readings")
     return bookkeeping.merge_panel_efficiency(
         Scorer.load(spark, sf_dir), readings, output or new_run_folder(spark), BACKLOG_LOADS
     )
@@ -143,13 +144,13 @@ def upsert_panel_efficiency(
 
 def read_csv_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The data lines of uploaded CSV files as typed readings, whatever each header holds."""
-    lines = read_table(spark, sf_dir, "upload_lines")
+    lines = read_input(spark, sf_dir, "upload_lines")
     return parse_lines(lines, read_headers(lines)).drop("other_fields")
 
 
 def validate_csv_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each uploaded file's shape, missing and extra columns and bad lines, before scoring."""
-    lines = read_table(spark, sf_dir, "upload_lines")
+    lines = read_input(spark, sf_dir, "upload_lines")
     headers = checkpoint(read_headers(lines))
     return check_files(headers, parse_lines(lines, headers)).drop("has_id")
 
@@ -161,7 +162,7 @@ def score_csv_uploads(
 
     Given an ``output`` folder, the predictions are also written there, as CSV per file.
     """
-    lines = read_table(spark, sf_dir, "upload_lines")
+    lines = read_input(spark, sf_dir, "upload_lines")
     scored = scoring.score_uploads(Scorer.load(spark, sf_dir), lines, id_column)
     if output:
         scored.write_predictions(output)
@@ -171,7 +172,7 @@ def score_csv_uploads(
 
 def parse_request_records(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The records of JSON requests as typed readings; invalid requests are listed in a CSV."""
-    requests = without_retries(read_table(spark, sf_dir, "scoring_requests"))
+    requests = without_retries(read_input(spark, sf_dir, "scoring_requests"))
     records = checkpoint(explode_records(parse_payloads(requests)))
     scoring.write_rejected(records, output or new_run_folder(spark))
     return records.where("record_no IS NOT NULL").selectExpr("request_id", "record_no", *INPUTS)
@@ -179,7 +180,7 @@ def parse_request_records(spark: SparkSession, sf_dir: str, output: str | None =
 
 def score_api_requests(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """A prediction per record of each JSON request, with a history and a list of rejections."""
-    requests = read_table(spark, sf_dir, "scoring_requests")
+    requests = read_input(spark, sf_dir, "scoring_requests")
     scorer = Scorer.load(spark, sf_dir)
     return scoring.score_requests(scorer, requests, output or new_run_folder(spark))
 
@@ -187,5 +188,5 @@ def score_api_requests(spark: SparkSession, sf_dir: str, output: str | None = No
 def _batch_matrix(
     spark: SparkSession, sf_dir: str, params: FittedParams, keep: Sequence[str]
 ) -> DataFrame:
-    cleaned = clean_batches(read_table(spark, sf_dir, "scoring_readings"), params.recipe.repair)
+    cleaned = clean_batches(read_input(spark, sf_dir, "scoring_readings"), params.recipe.repair)
     return to_matrix(cleaned, params, keep)

@@ -8,18 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from heliofit.plans.scoring import request_history
-from heliofit.schema import TABLE_SCHEMAS
+from heliofit.queries.inputs import read_input, stream_input
 from heliofit.scorer import Scorer
 from heliofit.session import new_run_folder
-from heliofit.sources.tables import read_table, table_location
 from heliofit.streaming import ingest, monitoring, scoring
-from heliofit.streaming.runtime import parquet_stream
 
 
 def stream_score_readings(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """A prediction per streamed reading that depends on nothing but that reading."""
     output = output or new_run_folder(spark)
-    readings = _stream(spark, sf_dir, "scoring_readings")
+    readings = stream_input(spark, sf_dir, "scoring_readings")
     scoring.score_readings(Scorer.load(spark, sf_dir), readings, output).awaitTermination()
     return scoring.reading_predictions(spark, output)
 
@@ -29,7 +27,7 @@ def stream_request_history(
 ) -> DataFrame:
     """One history entry per streamed JSON request, despite retries and broken payloads."""
     output = output or new_run_folder(spark)
-    requests = _stream(spark, sf_dir, "scoring_requests")
+    requests = stream_input(spark, sf_dir, "scoring_requests")
     scoring.score_requests(Scorer.load(spark, sf_dir), requests, output).awaitTermination()
     return request_history(spark, output).read()
 
@@ -39,7 +37,8 @@ def stream_drop_duplicates(
 ) -> DataFrame:
     """The typed training table built from streamed readings, with each reading once."""
     output = output or new_run_folder(spark)
-    ingest.ingest_readings(_stream(spark, sf_dir, "panel_readings"), output).awaitTermination()
+    readings = stream_input(spark, sf_dir, "panel_readings")
+    ingest.ingest_readings(readings, output).awaitTermination()
     return ingest.ingested_readings(spark, output).read().drop("row_id")
 
 
@@ -48,7 +47,7 @@ def stream_prediction_summary(
 ) -> DataFrame:
     """Count, mean and range of the predictions for streamed readings, per UTC hour."""
     output = output or new_run_folder(spark)
-    readings = _stream(spark, sf_dir, "scoring_readings")
+    readings = stream_input(spark, sf_dir, "scoring_readings")
     scorer = Scorer.load(spark, sf_dir)
     monitoring.summarise_predictions(scorer, readings, output).awaitTermination()
     return monitoring.hourly_predictions(spark, output).read()
@@ -57,8 +56,8 @@ def stream_prediction_summary(
 def stream_model_error(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Each model's held-out error per UTC day, from the streamed prediction log."""
     output = output or new_run_folder(spark)
-    log = _stream(spark, sf_dir, "logged_predictions")
-    readings = read_table(spark, sf_dir, "panel_readings")
+    log = stream_input(spark, sf_dir, "logged_predictions")
+    readings = read_input(spark, sf_dir, "panel_readings")
     monitoring.track_model_error(log, readings, output).awaitTermination()
     return monitoring.daily_model_error(spark, output)
 
@@ -66,9 +65,6 @@ def stream_model_error(spark: SparkSession, sf_dir: str, output: str | None = No
 def stream_quality_counts(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Null and out-of-range values of streamed readings, per UTC day and sensor."""
     output = output or new_run_folder(spark)
-    monitoring.count_faults(_stream(spark, sf_dir, "scoring_readings"), output).awaitTermination()
+    readings = stream_input(spark, sf_dir, "scoring_readings")
+    monitoring.count_faults(readings, output).awaitTermination()
     return monitoring.daily_faults(spark, output).read()
-
-
-def _stream(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
-    return parquet_stream(spark, table_location(sf_dir, table), TABLE_SCHEMAS[table])

@@ -33,6 +33,7 @@ from heliofit.plans.training import (
     train,
     training_pairs,
 )
+from heliofit.queries.inputs import read_input
 from heliofit.queries.saved_models import evaluate_saved_models, saved_feature_importance
 from heliofit.schema import LABEL
 from heliofit.scorer import Scorer
@@ -46,7 +47,7 @@ from heliofit.sources.artifacts import (
     settings_from_tables,
 )
 from heliofit.sources.files import join, write_json
-from heliofit.sources.tables import read_table, table_of, write_parquet, write_report
+from heliofit.sources.tables import table_of, write_parquet, write_report
 
 
 def train_candidate_models(
@@ -104,7 +105,7 @@ def run_training_steps(
 ) -> DataFrame:
     """Run the four steps in two calls, the second from saved outputs only; a row per step."""
     workspace = Workspace(output or new_run_folder(spark))
-    readings = read_table(spark, sf_dir, "panel_readings")
+    readings = read_input(spark, sf_dir, "panel_readings")
     calls = [
         run_steps(spark, workspace, ["preprocess", "train"], readings, fast=fast),
         run_steps(spark, workspace, ["evaluate", "select"], fast=fast),
@@ -127,7 +128,7 @@ def train_and_score_new_readings(
     """Run all training steps, then score the new batches from the artifacts just saved."""
     workspace = _run_all_steps(spark, sf_dir, output, fast)
     scorer = Scorer.load(spark, workspace.root)
-    readings = read_table(spark, sf_dir, "scoring_readings")
+    readings = read_input(spark, sf_dir, "scoring_readings")
     return score_batches(scorer, readings, join(workspace.root, "scored")).select(
         "batch_id", "id", "row_id", F.lit(scorer.info["model_name"]).alias("model_name"), LABEL
     )
@@ -279,19 +280,19 @@ def export_trained_models(
     after = evaluate_saved_models(spark, sf_dir, reports, artifacts=tables)
     saved_feature_importance(spark, tables, reports)
     per_model = (
-        read_table(spark, tables, "saved_models")
+        read_input(spark, tables, "saved_models")
         .select("model_name", "base_score")
         .join(before.selectExpr("model_name", "n_rows", "rmse AS train_rmse"), "model_name")
         .join(after.selectExpr("model_name", "rmse AS table_rmse"), "model_name")
     )
-    return read_table(spark, tables, "model_nodes").join(per_model, "model_name")
+    return read_input(spark, tables, "model_nodes").join(per_model, "model_name")
 
 
 def promote_retrained_model(
     spark: SparkSession, sf_dir: str, output: str | None = None
 ) -> DataFrame:
     """Retrain the best model, and publish whichever of the two suits the latest readings better."""
-    readings = read_table(spark, sf_dir, "panel_readings")
+    readings = read_input(spark, sf_dir, "panel_readings")
     workspace = Workspace(output or new_run_folder(spark))
     return release.promote_if_better(Scorer.load(spark, sf_dir), readings, workspace)
 
@@ -315,7 +316,7 @@ def compare_preprocessing_choices(
 ) -> DataFrame:
     """Every outlier method with every fill rule, ranked by the shallow model's validated error."""
     recipes = [Recipe(method, rule) for method, rule in product(OUTLIER_METHODS, FILL_RULES)]
-    readings = read_table(spark, sf_dir, "panel_readings")
+    readings = read_input(spark, sf_dir, "panel_readings")
     ranking = experiments.compare_recipes(readings, recipes, in_mode(CANDIDATES, fast)["shallow"])
     workspace = Workspace(output or new_run_folder(spark))
     write_report(ranking, workspace.report("recipes"), "place")
@@ -349,13 +350,13 @@ def _prepare(
     spark: SparkSession, sf_dir: str, output: str | None, recipe: Recipe = DEFAULT_RECIPE
 ) -> tuple[TrainingSet, Workspace]:
     workspace = Workspace(output or new_run_folder(spark))
-    preprocess(read_table(spark, sf_dir, "panel_readings"), workspace, recipe)
+    preprocess(read_input(spark, sf_dir, "panel_readings"), workspace, recipe)
     return load_training_set(spark, workspace), workspace
 
 
 def _run_all_steps(spark: SparkSession, sf_dir: str, output: str | None, fast: bool) -> Workspace:
     workspace = Workspace(output or new_run_folder(spark))
-    run_steps(spark, workspace, readings=read_table(spark, sf_dir, "panel_readings"), fast=fast)
+    run_steps(spark, workspace, readings=read_input(spark, sf_dir, "panel_readings"), fast=fast)
     return workspace
 
 

@@ -29,6 +29,7 @@ _DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A training run reuses several hundred generated classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    METHOD_SIZE_SETTING: str(JIT_METHOD_BYTES),
 }
 
 _folder_lock = threading.Lock()
