@@ -85,7 +85,7 @@ def fit_toxicity(
     """
     marked = labels.where(F.col("toxic").cast("int").isin(0, 1))
     marked = marked.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
-    marked = checkpoint(marked.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    marked = checkpoint(marked.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
     class_sizes = {str(label): n for label, n in marked.groupBy("label").count().collect()}
     if len(class_sizes) < 2:
         odds = (class_sizes.get("1", 0) + 0.5) / (class_sizes.get("0", 0) + 0.6)
