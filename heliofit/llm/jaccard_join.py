@@ -11,7 +11,8 @@ either side. Each set spends its looks where the index lists are shortest.
 2. The others are indexed, and choose their looks by the measured lengths of the lists.
 3. Each list is settled at the meeting of its best-connected member. Similar texts share many
    lists but few meetings, so they travel and are compared only a few times.
-4. Candidates are verified on the shingles themselves, not on hashes.
+4. Candidates are verified on the shingles themselves. The 64-bit hashes only find them, and a
+   collision can cost a text its links about once in a billion texts, in a corpus of ten billion.
 
 Copies of a text are one node throughout, and no step lists the pairs of a group. A summary is
 settled before it is joined back to its rows. Both sides are then plain shuffles, in which adaptive
