@@ -22,7 +22,8 @@ from heliofit.session import checkpoint
 
 RANGE_BYTES = 32 << 20
 MAX_RANGES = 200_000
-SAMPLES_PER_RANGE = 20
+ROWS_PER_SAMPLE = 200
+MAX_SAMPLE = 2_000_000
 # A splitter holds this many leading bytes of its text, and a hash that stands for the rest.
 SPLITTER_BYTES = 16
 _ROW_BYTES = 64
@@ -97,19 +98,17 @@ def _with_route(rows: DataFrame) -> DataFrame:
 
 def _sample_splitters(docs: DataFrame, content: Column) -> list[str]:
     """Ascending salted routes with about equal bytes between them. Any give the same result."""
-    n_rows, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length(whole_text()))).first()
-    if not n_rows:
-        return []
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_ranges = min(max(2 * cores, (n_bytes + _ROW_BYTES * n_rows) // RANGE_BYTES), MAX_RANGES)
-    drawn = docs.sample(min(SAMPLES_PER_RANGE * n_ranges / n_rows, 1.0), seed=0)
+    n_rows, least_ranges = docs.count(), 2 * docs.sparkSession.sparkContext.defaultParallelism
+    sample_size = min(max(n_rows / ROWS_PER_SAMPLE, 20 * least_ranges), MAX_SAMPLE)
+    share = sample_size / max(n_rows, sample_size)
     sample = sorted(
-        _with_route(drawn.select("doc_id", content))
+        _with_route(docs.sample(share, seed=0).select("doc_id", content))
         .select(F.concat("route", "salt"), F.octet_length("content") + _ROW_BYTES)
         .collect()
     )
-    filled = list(accumulate(size for _, size in sample))
-    ends = {upto * n_ranges // (filled[-1] + 1): route for upto, (route, _) in zip(filled, sample)}
+    filled, n_bytes = accumulate(size for _, size in sample), sum(size for _, size in sample)
+    n_ranges = min(max(least_ranges, round(n_bytes / share / RANGE_BYTES)), MAX_RANGES)
+    ends = {upto * n_ranges // (n_bytes + 1): route for upto, (route, _) in zip(filled, sample)}
     return sorted(set(ends.values()))[:-1]
 
 
