@@ -19,7 +19,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from heliofit.models.leaves import LeafFitter, Refit, Totals
 from heliofit.models.model import ROOT, Model, Node, Tree
 from heliofit.models.settings import Settings
-from heliofit.models.training_set import TrainingSet
+from heliofit.models.training_set import VECTOR, TrainingSet
 from heliofit.schema import LABEL
 from heliofit.session import run_together
 
@@ -55,7 +55,7 @@ def fit_models(training: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
         model = refits[index].model
         settings, n_done = model.settings, len(model.trees)
         leg = replace(settings, n_trees=_leg_length(settings, n_done), seed=settings.seed + n_done)
-        grown = regressor(leg).fit(training.as_vectors(fitter.left_over(index)))
+        grown = regressor(leg).fit(fitter.left_over(index).select(LABEL, VECTOR))
         for tree_no, tree in trees_of(grown, list(training.columns)).items():
             model.trees[n_done + tree_no] = tree
 
@@ -84,6 +84,7 @@ def _leg_length(settings: Settings, n_done: int) -> int:
 def regressor(settings: Settings) -> GBTRegressor:
     """The Spark ML estimator for these settings."""
     return GBTRegressor(
+        featuresCol=VECTOR,
         labelCol=LABEL,
         maxIter=settings.n_trees,
         # Spark fits trees to the gradient of the squared error, which is twice the residual.

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliofit.functions.sql import number, project
+from heliofit.functions.sql import number, with_columns
 from heliofit.functions.trees import FlatTree, end_indices, sum_trees, to_numpy
 from heliofit.models.model import ROOT, Model, Tree
 from heliofit.models.predict import TreePacker, prediction
@@ -108,7 +108,7 @@ class LeafFitter:
             column: f"IF({refit.condition}, {LABEL} - {number(refit.model.base_score)}, NULL)"
             for column, refit in self._refits.items()
         }
-        self._rows = project(rows, list(columns.values()), residuals)
+        self._rows = with_columns(rows, residuals)
         # The refitted trees that each column doesn't reflect yet.
         self._recent: dict[str, dict[int, Tree]] = {column: {} for column in self._refits}
 

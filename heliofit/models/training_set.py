@@ -26,6 +26,8 @@ MAX_ROWS_PER_TASK = 1_000_000
 AMPLE_TASKS = 64
 MAX_FITS_AT_ONCE = 16
 
+VECTOR = "_vector"
+
 # Spark ML takes only finite values. Nulls stand below all others, and so go left at every split,
 # as they do when the model predicts.
 _FAR_OUT = 1e300
@@ -47,7 +49,7 @@ class LabelSummary:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored ``rows`` with ``row_id``, ``fold``, the label and the model's ``columns``.
+    """Stored ``rows``: ``row_id``, ``fold``, the label, the model's ``columns`` and ``VECTOR``.
 
     Attributes:
         checksum: a hash of all rows, which tells whether a saved score still applies to them.
@@ -103,21 +105,14 @@ class TrainingSet:
         )
         folded = matched.withColumn("fold", fold_by_starts(start for _, start, *_ in folds[1:]))
         log.info("Training set: %d rows of %d columns", n_rows, len(columns))
-        rows, checksum = _store(folded)
+        rows, checksum = _store(folded, columns)
         return cls(rows, dict(columns), n_folds, fold_labels, n_partitions, checksum)
 
     def with_matrix(self, matrix: DataFrame, columns: Mapping[str, str]) -> TrainingSet:
         """The same rows and folds with other features, from a projection of ``rows``."""
-        rows, checksum = _store(matrix)
+        rows, checksum = _store(matrix, columns)
         return replace(self, rows=rows, columns=dict(columns), checksum=checksum, params_id=None)
 
-    def as_vectors(self, rows: DataFrame) -> DataFrame:
-        """The label and the finite vector ``features`` of rows that have the model's columns."""
-        values = array_of(map(quoted, self.columns.values()), "DOUBLE")
-        finite = f"value -> least(greatest(value, {number(-_FAR_OUT)}), {number(_FAR_OUT)})"
-        vector = array_to_vector(F.expr(f"transform({values}, {finite})"))
-        return rows.select(LABEL, vector.alias("features"))
-
     def labels(self, without_fold: int | None = None) -> LabelSummary:
         """The labels of all rows, or of those outside a fold."""
         parts = [part for fold, part in self.fold_labels.items() if fold != without_fold]
@@ -129,7 +124,7 @@ class TrainingSet:
     def without(self, features: Collection[str]) -> TrainingSet:
         """The same rows, with some features hidden from the models."""
         kept = {name: column for name, column in self.columns.items() if name not in features}
-        return replace(self, columns=kept)
+        return self.with_matrix(self.rows, kept) if features else self
 
     @property
     def fits_at_once(self) -> int:
@@ -138,8 +133,14 @@ class TrainingSet:
         return min(MAX_FITS_AT_ONCE, math.ceil(4 * cores / self.n_partitions))
 
 
-def _store(rows: DataFrame) -> tuple[DataFrame, int]:
+def _store(rows: DataFrame, columns: Mapping[str, str]) -> tuple[DataFrame, int]:
+    """The rows with their columns as a finite vector, stored once for all fits, and a checksum."""
+    finite = (
+        f"least(greatest({quoted(column)}, {number(-_FAR_OUT)}), {number(_FAR_OUT)})"
+        for column in columns.values()
+    )
     stored, (checksum,) = checkpoint_with_totals(
-        rows, F.bit_xor(F.xxhash64(*map(quoted, rows.columns)))
+        rows.withColumn(VECTOR, array_to_vector(F.expr(array_of(finite, "DOUBLE")))),
+        F.bit_xor(F.xxhash64("row_id", "fold", LABEL, *map(quoted, columns.values()))),
     )
     return stored, checksum

@@ -110,7 +110,8 @@ def run_steps(
         if "train" in chosen:
             given = in_mode(CANDIDATES, fast) if candidates is None else candidates
             tuned = read_tuned_settings(spark, tuned_record) if tuned_record else {}
-            models = train(training, workspace, {**given, **tuned})
+            will_validate = validate and "evaluate" in chosen
+            models = train(training, workspace, {**given, **tuned}, will_validate)
             done.append(StepReport("train", n_rows, len(models)))
         if "evaluate" in chosen:
             ranking = evaluate(training, workspace, validate=validate, reports=reports).collect()
@@ -153,14 +154,27 @@ def read_tuned_settings(spark: SparkSession, location: str) -> dict[str, Setting
 
 
 def train(
-    training: TrainingSet, workspace: Workspace, candidates: Mapping[str, Settings] = CANDIDATES
+    training: TrainingSet,
+    workspace: Workspace,
+    candidates: Mapping[str, Settings] = CANDIDATES,
+    validate_ahead: bool = False,
 ) -> list[Model]:
-    """Fit each candidate on all training rows, and save it with its settings under its name."""
+    """Fit each candidate on all training rows, and save it with its settings under its name.
+
+    Args:
+        validate_ahead: let idle cores compute the scores that :func:`evaluate` is going to need.
+    """
     if not candidates:
         raise ValueError("There are no candidates to train")
-    models = fit_models(training, [Fit(name, settings) for name, settings in candidates.items()])
-    save_models(training.rows.sparkSession, models, workspace.candidates)
-    return models
+    spark = training.rows.sparkSession
+
+    def fit_and_save() -> list[Model]:
+        models = fit_models(training, [Fit(*candidate) for candidate in candidates.items()])
+        save_models(spark, models, workspace.candidates)
+        return models
+
+    validate = partial(validated_scores, training, candidates, workspace.scores)
+    return run_together(spark, [fit_and_save, validate] if validate_ahead else [fit_and_save])[0]
 
 
 def evaluate(

@@ -67,7 +67,7 @@ def evaluate_candidate_models(
 ) -> DataFrame:
     """The candidates ranked by five-fold cross-validation; the winner's reports are written."""
     training, workspace = _prepare(spark, sf_dir, output)
-    train(training, workspace, in_mode(CANDIDATES, fast))
+    train(training, workspace, in_mode(CANDIDATES, fast), validate_ahead=True)
     return evaluate(training, workspace).select(
         "model_name",
         "place",
@@ -85,7 +85,7 @@ def select_and_tune_best_model(
 ) -> DataFrame:
     """Tune the better candidate and publish it; returns its scores before and after."""
     training, workspace = _prepare(spark, sf_dir, output)
-    train(training, workspace, in_mode(CANDIDATES, fast))
+    train(training, workspace, in_mode(CANDIDATES, fast), validate_ahead=True)
     selection = select(training, workspace, fast=fast)
     best, published = selection.search.best, Scorer.load(spark, workspace.root)
     return training_pairs(training, [published.model]).agg(

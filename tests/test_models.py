@@ -127,8 +127,7 @@ def test_a_single_row_can_be_fitted_but_not_validated(spark):
 def test_without_penalties_a_model_predicts_as_spark_ml_does(training):
     (model,) = fit_models(training, [Fit("plain", PLAIN)])
     own = training.rows.select(prediction(model, COLUMNS)).collect()
-    vectors = training.as_vectors(training.rows)
-    original = regressor(PLAIN).fit(vectors).transform(vectors)
+    original = regressor(PLAIN).fit(training.rows).transform(training.rows)
     np.testing.assert_allclose(own, original.select("prediction").collect(), atol=1e-9)
 
 
