@@ -1,8 +1,10 @@
 """Nearest neighbours by Euclidean distance, with a vantage-point tree per shard.
 
 Rows are hashed into shards of bounded size, and each shard becomes a tree that is stored as one
-row. Queries go to the trees in blocks of bounded size, and each query's best matches from all
-shards are merged. Nothing is collected or broadcast.
+row. A stored partition of trees is a *grove*. Trees stay where they are, and the queries come to
+them one block of measured size at a time. A task carries each query's best matches through its
+grove, so later trees are pruned harder and only one list per grove has to be merged. Disk use
+therefore doesn't grow with the number of blocks.
 
 Tables have an integer ``vec_id`` and an ``embedding``. A row takes no part if its id is null, or if
 its vector is null, empty, all zero, or has a null or non-finite component. A repeated row counts
@@ -12,22 +14,28 @@ once, vectors only meet others of their length, and other columns are ignored.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliofit.llm.batches import from_blob, to_blob
+from heliofit.llm.frames import settle
 from heliofit.llm.vantage_tree import VantageTree
-from heliofit.session import checkpoint, checkpoint_with_totals
+from heliofit.operators.joins import join_lookup
 
-# In vector components: 8 MB of doubles for a shard, and for a block of queries.
+# In numbers of at most 8 bytes: a shard's components, and a block's components and matches.
 SHARD_VALUES = 1 << 20
-BLOCK_VALUES = 1 << 20
+BLOCK_VALUES = 1 << 22
 # The queries of a block go through a tree in groups of this size, which bounds a leaf's pairs.
 SWEEP_VALUES = 1 << 15
+# Trees share groves once there are this many. Results thus don't depend on the cluster's size.
+MIN_GROVES = 64
+TREES_PER_GROVE = 32
 
 
 class VectorIndex(NamedTuple):
@@ -44,13 +52,15 @@ def build_index(rows: DataFrame) -> VectorIndex:
         tree = to_blob(VantageTree.build(*_as_matrix(shard)))
         return shard.select(["shard", "length"])[:1].append_column("tree", [[tree]])
 
-    usable, n_shards = _deal(rows, "shard", SHARD_VALUES)
+    usable, n_shards = _deal(_usable(rows), "shard", SHARD_VALUES)
+    n_groves = max(min(n_shards, MIN_GROVES), math.ceil(n_shards / TREES_PER_GROVE))
     trees = (
-        usable.repartitionById(n_shards, "shard")
-        .groupBy("shard", "length")
+        usable.withColumn("grove", F.col("shard") % n_groves)
+        .repartitionById(n_groves, "grove")
+        .groupBy("grove", "shard", "length")
         .applyInArrow(build, "shard int, length int, tree binary")
     )
-    return VectorIndex(checkpoint(trees), n_shards)
+    return VectorIndex(settle(trees), n_shards)
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int = 10, factor: float = 1.0) -> DataFrame:
@@ -67,29 +77,25 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10, factor: float =
     if k < 1 or factor < 1:
         raise ValueError(f"k and factor must be at least 1, not {k} and {factor}")
 
-    def search_block(trees: pa.Table, block: pa.Table) -> pa.Table:
-        names = ["query_id", "identity", "vec_id", "distance"]
-        results = [pa.table([*np.empty((3, 0), np.int64), np.empty(0)], names)]
-        if len(trees) and len(block):
-            tree = VantageTree(*from_blob(trees["tree"][0].as_py()))
-            for part in block.to_batches(math.ceil(SWEEP_VALUES / tree.vectors.shape[1])):
-                ids, vectors = _as_matrix(pa.table(part))
-                found = tree.search(ids, vectors, k, factor)
-                filled = np.nonzero(~np.isnan(found.distances))
-                askers = [ids[filled[0]], part["identity"].take(filled[0])]
-                results += [pa.table([*askers, found.ids[filled], found.distances[filled]], names)]
-        return pa.concat_tables(results)
-
-    usable, n_blocks = _deal(queries, "block", BLOCK_VALUES)
-    pairing = ["shard", "block", "length"]
-    trees = index.trees.withColumn("block", _each_of(n_blocks)).groupBy(pairing)
-    blocks = usable.withColumn("shard", _each_of(index.n_shards)).groupBy(pairing)
-    matches = trees.cogroup(blocks).applyInArrow(
-        search_block, "query_id bigint, identity bigint, vec_id bigint, distance double"
-    )
-    nearest_first = Window.partitionBy("query_id", "identity").orderBy("distance", "vec_id")
-    ranked = matches.withColumn("rank", F.row_number().over(nearest_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "distance")
+    def pack(block: pa.Table) -> pa.Table:
+        block = block.sort_by("identity")
+        packed = to_blob([block["identity"].to_numpy(), *_as_matrix(block)])
+        return pa.table({"length": block["length"][:1], "queries": [packed]})
+
+    def answer(block: DataFrame) -> DataFrame:
+        packed = block.groupBy("length").applyInArrow(pack, "length int, queries binary")
+        matches = join_lookup(index.trees, packed, ["length"]).mapInArrow(
+            partial(_search_grove, k=k, factor=factor),
+            "query_id bigint, identity bigint, vec_id bigint, distance double",
+        )
+        nearest_first = Window.partitionBy("query_id", "identity").orderBy("distance", "vec_id")
+        ranked = matches.withColumn("rank", F.row_number().over(nearest_first))
+        best = ranked.where(F.col("rank") <= k)
+        return settle(best.select("query_id", "rank", "vec_id", "distance"))
+
+    asking, n_blocks = _deal(settle(_usable(queries)), "block", BLOCK_VALUES, row_values=2 * k)
+    answers = (answer(asking.where(F.col("block") == block)) for block in range(n_blocks))
+    return reduce(DataFrame.union, answers)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -100,18 +106,28 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return 1.0 if share is None else share
 
 
-def _deal(rows: DataFrame, part: str, part_values: int) -> tuple[DataFrame, int]:
-    """The distinct usable rows, stored and hashed into parts of bounded size, and how many."""
-    vector = F.col("embedding").cast("array<double>")
+def _usable(rows: DataFrame) -> DataFrame:
+    """The rows that take part. Single precision is kept, which halves what is moved and stored."""
+    is_single = rows.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
-    usable = rows.where(is_usable).select(F.col("vec_id").cast("long"), "embedding").distinct()
-    usable, (n_values,) = checkpoint_with_totals(usable, F.sum(F.size("embedding")))
+    return rows.where(is_usable).select(F.col("vec_id").cast("long"), vector.alias("embedding"))
+
+
+def _deal(
+    usable: DataFrame, part: str, part_values: int, row_values: int = 0
+) -> tuple[DataFrame, int]:
+    """The distinct rows hashed into parts of bounded size, and how many parts there are.
+
+    Args:
+        row_values: what a row weighs besides its components.
+    """
+    n_values = usable.agg(F.sum(F.size("embedding") + row_values)).first()[0]
     n_parts = (n_values or 0) // part_values + 1
     identity = F.xxhash64("vec_id", "embedding")
-    dealt = usable.select(
-        "vec_id",
-        vector.alias("embedding"),
+    dealt = usable.distinct().select(
+        "*",
         identity.alias("identity"),
         F.size("embedding").alias("length"),
         F.pmod(identity, n_parts).cast("int").alias(part),
@@ -119,8 +135,28 @@ def _deal(rows: DataFrame, part: str, part_values: int) -> tuple[DataFrame, int]
     return dealt, n_parts
 
 
-def _each_of(n_parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
+def _search_grove(
+    batches: Iterator[pa.RecordBatch], k: int, factor: float
+) -> Iterator[pa.RecordBatch]:
+    """Each query's best matches in a task's trees, which all come with the same packed queries."""
+    blocks, best = {}, {}
+    for batch in batches:
+        for row, length in enumerate(batch["length"].to_pylist()):
+            if length not in blocks:
+                blocks[length] = tuple(from_blob(batch["queries"][row].as_py()))
+            _, ids, vectors = blocks[length]
+            tree = VantageTree(*from_blob(batch["tree"][row].as_py()))
+            step = math.ceil(SWEEP_VALUES / length)
+            for start in range(0, len(ids), step):
+                sweep, so_far = slice(start, start + step), best.get((length, start))
+                best[length, start] = tree.search(ids[sweep], vectors[sweep], k, factor, so_far)
+
+    for (length, start), found in best.items():
+        identities, ids, _ = blocks[length]
+        filled = np.nonzero(~np.isnan(found.distances))
+        asker = start + filled[0]
+        columns = [ids[asker], identities[asker], found.ids[filled], found.distances[filled]]
+        yield pa.record_batch(columns, ["query_id", "identity", "vec_id", "distance"])
 
 
 def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

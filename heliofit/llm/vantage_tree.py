@@ -24,12 +24,19 @@ class Matches(NamedTuple):
     ids: np.ndarray
     n_examined: np.ndarray
 
+    @classmethod
+    def none(cls, n_queries: int, k: int) -> Matches:
+        """Room for ``k`` matches per query."""
+        shape = n_queries, k
+        return cls(np.full(shape, np.nan), np.zeros(shape, np.int64), np.zeros(n_queries, int))
+
 
 class VantageTree(NamedTuple):
     """A complete binary tree. Node 1 is the root, and node k has the halves 2k and 2k + 1.
 
     Attributes:
         ids, vectors: the rows, in an order that gives each node those from ``start`` to ``end``.
+            Vectors keep the precision that they came in, and are measured in double precision.
         vantage: the vantage point of each inner node.
         near, far: each node's range of distances from its parent's vantage point.
     """
@@ -62,13 +69,23 @@ class VantageTree(NamedTuple):
                 near[child], far[child] = distances[first], distances[last - 1]
         return cls(ids[order], vectors[order], vantage, start, end, near, far)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> Matches:
+    def search(
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        factor: float,
+        found: Matches | None = None,
+    ) -> Matches:
         """Each query's ``k`` nearest rows of another id. Places left over have the distance NaN.
 
         A node is skipped if ``factor`` times its lower bound exceeds the k-th distance so far.
+
+        Args:
+            found: what the queries found in other trees. It prunes this one, and is updated.
         """
-        shape, n_leaves = (len(queries), k), len(self.vantage)
-        found = Matches(np.full(shape, np.nan), np.zeros(shape, np.int64), np.zeros(shape[0], int))
+        queries, n_leaves = queries.astype(np.float64), len(self.vantage)
+        found = found or Matches.none(len(queries), k)
         home = np.zeros(len(queries), np.int64)
 
         def descend(node: int, asking: np.ndarray) -> None:
@@ -102,7 +119,7 @@ class VantageTree(NamedTuple):
     ) -> None:
         """Screen a leaf by one matrix product, and measure exactly the rows that might matter."""
         rows = slice(self.start[leaf], self.end[leaf])
-        row_ids, vectors, points = self.ids[rows], self.vectors[rows], queries[asking]
+        row_ids, vectors, points = self.ids[rows], self.vectors[rows].astype(float), queries[asking]
         found.n_examined[asking] += len(row_ids)
         sizes = np.square(points).sum(axis=1)[:, None] + np.square(vectors).sum(axis=1)
         too_far = (1 - _SLACK) * sizes - 2 * points @ vectors.T > found.distances[asking, -1:] ** 2

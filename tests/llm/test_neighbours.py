@@ -49,6 +49,19 @@ def test_a_higher_factor_examines_fewer_rows_within_its_guarantee():
     assert len(vectors) / 2 > examined[0] > examined[1] > examined[2]
 
 
+def test_matches_from_another_tree_prune_the_next_and_lose_nothing():
+    vectors, ids = np.random.default_rng(0).normal(size=(40_000, 4)), np.arange(40_000)
+    first, second = (VantageTree.build(part, vectors[part]) for part in np.split(ids, [36_000]))
+    asked = ids[::500], vectors[::500], 10, 1.0
+
+    found = first.search(*asked)
+    before = found.n_examined.sum()
+    second.search(*asked, found)
+
+    assert found.ids.tolist() == [brute_force(vectors, no, 10)[0] for no in ids[::500]]
+    assert found.n_examined.sum() - before < 0.75 * second.search(*asked).n_examined.sum()
+
+
 @pytest.mark.parametrize("length", [4, 64])
 def test_the_search_is_exact_across_shards_and_blocks_and_recalls_when_relaxed(
     spark, monkeypatch, length
@@ -70,6 +83,27 @@ def test_the_search_is_exact_across_shards_and_blocks_and_recalls_when_relaxed(
     assert recall(search(index, queries, factor=PRUNING_FACTOR), exact) >= 0.9
 
 
+def test_groves_of_single_precision_trees_give_double_precision_distances(
+    spark, monkeypatch, any_size
+):
+    sizes = {"SHARD_VALUES": 1000, "BLOCK_VALUES": 600, "SWEEP_VALUES": 20, "MIN_GROVES": 2}
+    for name, size in sizes.items():
+        monkeypatch.setattr(neighbours, name, size)
+    vectors = (1000 + np.random.default_rng(2).normal(size=(2000, 3))).astype(np.float32)
+    rows = table_of(spark, enumerate(vectors.tolist()), "vec_id bigint, embedding array<float>")
+    index = build_index(rows)
+
+    found = search(index, rows.where("vec_id % 50 = 0"))
+
+    groves = index.trees.groupBy(F.spark_partition_id()).count().collect()
+    assert sorted(grove["count"] for grove in groves) == [3, 4]
+    assert sorted(found.collect()) == [
+        (query_id, rank, *match)
+        for query_id in range(0, 2000, 50)
+        for rank, match in enumerate(zip(*brute_force(vectors.astype(float), query_id, 10)), 1)
+    ]
+
+
 def test_unusable_repeated_and_unequally_long_vectors(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (4, [5.0])]
     unusable = [[], [0.0, -0.0], [None, 1.0], [np.nan, 1.0], [-np.inf, 1.0], None]
