@@ -37,8 +37,9 @@ SUBCELLS = 4096
 
 # Cells about 0.4% wide on a logarithmic scale. The logarithm of a double lies above -750, so the
 # grid keeps the order of all doubles, and has at most 768,001 cells however large the table.
+# Nulls get a cell below all others. Were it null, a join would compute it twice to check for that.
 _GRID_CELL = (
-    "int(IF(value = 0, 0, floor(signum(value) * (least(ln(abs(value)), 750) + 750) * 256)))"
+    "int(coalesce(floor(signum(value) * (least(ln(abs(value)), 750) + 750) * 256), -1000000))"
 )
 
 
