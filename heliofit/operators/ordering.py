@@ -13,6 +13,10 @@ from heliofit.session import checkpoint
 
 N_FOLDS = 5
 _SAMPLE_HEATS = 256
+# A key with about this many rows is common. Beyond the most common ones, none has 0.1% of the rows.
+COMMON_KEY_ROWS = 20_000
+_COMMON_KEYS = 1000
+_SAMPLED_SHARE = 0.001
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -88,6 +92,21 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return winners.select(*keys, "_latest.*").select(rows.columns)
 
 
+def latest_for_join(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """:func:`latest` for a join on the first key, which reuses its one shuffle and sort.
+
+    Rows without that key are left out. The keys that a sample shows to be common are reduced
+    before the shuffle, so that none fills a task. The sample has no effect on the result.
+    """
+    key = F.col(keys[0])
+    rows = rows.where(key.isNotNull())
+    sampled = rows.select(key).sample(_SAMPLED_SHARE, seed=0).groupBy(key).count()
+    common = sampled.where(F.col("count") >= COMMON_KEY_ROWS * _SAMPLED_SHARE)
+    is_common = key.isin([row[0] for row in common.orderBy(F.desc("count")).take(_COMMON_KEYS)])
+    thinned = rows.where(~is_common).union(latest(rows.where(is_common), keys, order))
+    return latest(thinned.repartition(key), keys, order)
+
+
 def sample_per_group(
     rows: DataFrame, keys: Sequence[str], identity: str, size: int, seed: int
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from heliofit.operators.ordering import (
     N_FOLDS,
     assign_folds,
     equal_part,
-    latest,
+    latest_for_join,
     number_rows,
     sample_per_group,
     with_place,
@@ -46,7 +46,7 @@ def match_log(log: DataFrame, readings: DataFrame, keep: Sequence[str] = ()) ->
     The log is reduced before the join, so a reading that was scored very often joins only once
     per model and kind. An unusable current entry is not replaced by an older one.
     """
-    current = latest(log, LOG_KEY, LOG_ORDER).where(is_finite("predicted"))
+    current = latest_for_join(log, LOG_KEY, LOG_ORDER).where(is_finite("predicted"))
     labels = labelled(readings).select("row_id", LABEL, *keep)
     return to_pairs(current.join(labels, "row_id")).select(
         "model_name", "held_out", "row_id", "actual", "predicted", "residual", *keep
