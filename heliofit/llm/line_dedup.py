@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from heliofit.llm.batches import (
@@ -38,7 +38,7 @@ from heliofit.session import checkpoint, checkpoint_with_totals
 
 MIN_SHARDS = 4
 KEYS_PER_SHARD = 500_000
-HITS_PER_REPLICA = 4_000_000
+PROBES_PER_REPLICA = 4_000_000
 
 _CLEANED = "text string, n_lines bigint, n_dropped bigint"
 
@@ -75,11 +75,13 @@ def index_lines(docs: DataFrame) -> LineIndex:
         table = to_blob(CountTable.build(hashes, fingerprints, counts))
         return pa.table({"shard": lines["shard"][:1], "table": [table], "load": [counts.sum()]})
 
+    singles = Observation()
     counts = (
         docs.select(whole_text().alias("text"))
         .mapInArrow(count_partition, "hash bigint, fingerprint bigint")
         .groupBy("hash", "fingerprint")
         .count()
+        .observe(singles, F.count_if(F.col("count") == 1).alias("n_lines"))
     )
     repeated, (n_keys,) = checkpoint_with_totals(counts.where("count > 1"), F.count("*"))
     n_shards = max(MIN_SHARDS, math.ceil(n_keys / KEYS_PER_SHARD))
@@ -89,10 +91,11 @@ def index_lines(docs: DataFrame) -> LineIndex:
         .groupBy("shard")
         .applyInArrow(build_shard, "shard int, table binary, load bigint")
     )
-    n_bytes, replicas = 0, [1] * n_shards
+    # Lines without a slot probe the shards too, and are usually most of the load.
+    n_bytes, replicas, misses = 0, [1] * n_shards, singles.get["n_lines"] / n_shards
     for shard, size, load in shards.select("shard", F.octet_length("table"), "load").collect():
         n_bytes += size
-        replicas[shard] = math.ceil(load / HITS_PER_REPLICA)
+        replicas[shard] = math.ceil((load + misses) / PROBES_PER_REPLICA)
     return LineIndex(shards.drop("load"), n_shards, n_bytes, replicas)
 
 

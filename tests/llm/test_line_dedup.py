@@ -37,7 +37,7 @@ def test_the_hash_is_minimal_and_perfect_and_strangers_count_zero(n_keys):
 @pytest.mark.parametrize("min_documents", [2, 10])
 def test_both_ways_of_probing_match_a_count(odd_docs, any_size, monkeypatch, min_documents):
     monkeypatch.setattr(line_dedup, "KEYS_PER_SHARD", 3)
-    monkeypatch.setattr(line_dedup, "HITS_PER_REPLICA", 10)
+    monkeypatch.setattr(line_dedup, "PROBES_PER_REPLICA", 10)
     cleaned = drop_common_lines(with_clashing_columns(odd_docs), min_documents)
     found = cleaned.select("doc_id", "text", "n_lines", "n_dropped", "digest").collect()
     expected = ((*row, "given") for row in by_counting(odd_rows(), min_documents))
@@ -58,3 +58,9 @@ def test_an_index_serves_other_documents_and_any_threshold(spark):
     assert texts == ["news", "news\n3", "news\n3\nFooter"]
     with pytest.raises(ValueError, match="at least two"):
         drop_common_lines(new, 1, index)
+
+
+def test_lines_of_single_documents_count_towards_the_tasks_that_answer_probes(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "PROBES_PER_REPLICA", 500)
+    docs = spark.range(10_000).selectExpr("concat('line ', IF(id < 200, id div 2, id)) AS text")
+    assert 20 <= sum(line_dedup.index_lines(docs).replicas) <= 24
