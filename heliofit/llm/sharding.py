@@ -6,12 +6,16 @@ small communication matrix is drawn first. Each partition then permutes its own
 out by its row of the matrix, and each receiver permutes what it got. Since all counts are known
 beforehand, slots need no global sort or numbering pass.
 
-A shard too large for one task is received as several segments, each with its own column.
+A shard too large for one task is received as several segments, each with its own column. If
+there are too many tasks for one matrix, the exchange has stages: the first deals rows to ranges of
+segments, and the next deals each range's rows within it, which is just as uniform.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -22,11 +26,25 @@ from heliofit.llm.frames import constant, count_at_most, unpack, whole_row
 from heliofit.session import checkpoint
 
 ROWS_PER_TASK = 100_000
+# Tasks grow to this many times their usual rows before the exchange takes another stage.
+TASK_GROWTH = 10
 MIN_PARTITIONS = 16
 # numpy's hypergeometric draws need a population below this.
 LARGEST_DIRECT_DRAW = 10**9
 
 
+class Stage(NamedTuple):
+    """One exchange: the rows that each sender deals to each column, and where they then go.
+
+    A sender's column c is received by the task ``first_receivers[sender] + c * stride``.
+    """
+
+    matrix: np.ndarray
+    first_receivers: np.ndarray
+    stride: int
+    n_receivers: int
+
+
 def assign_shards(
     docs: DataFrame, n_shards: int, seed: int = 0, max_cells: int = 1 << 22
 ) -> DataFrame:
@@ -39,19 +57,18 @@ def assign_shards(
     replaced, and an empty table stays empty. The input is counted first, so it must not change.
 
     Args:
-        max_cells: bounds the matrix, which is a part of the plan. Past 200 million rows the default
-            makes tasks grow beyond ``ROWS_PER_TASK``, and their sorts spill.
+        max_cells: about the size of a stage's matrix, which is a part of the plan. By default,
+            one stage serves two billion rows and two serve 26 billion.
     """
     if n_shards < 1:
         raise ValueError(f"There must be at least one shard, not {n_shards}")
-    n_tasks = min(math.ceil(docs.count() / ROWS_PER_TASK), math.isqrt(max_cells))
+    n_tasks, n_stages = _layout(docs.count(), max_cells)
     per_shard = max(1, math.ceil(n_tasks / n_shards))
-    n_segments = n_shards * per_shard
-    rows, sent = _partition(docs, max(MIN_PARTITIONS, min(n_tasks, max_cells // n_segments)))
+    fan_out = math.ceil((n_shards * per_shard) ** (1 / n_stages))
+    rows, sent = _partition(docs, max(MIN_PARTITIONS, min(n_tasks, max_cells // fan_out)))
 
     received = np.array([_even(size, per_shard) for size in _even(sent.sum(), n_shards)])
-    matrix = draw_matrix(sent, received.ravel(), np.random.default_rng(seed))
-    ends = constant(matrix.cumsum(axis=1).tolist(), "array<array<int>>")[F.col("partition")]
+    stages = draw_stages(sent, received.ravel(), fan_out, np.random.default_rng(seed))
     first_slots = constant((received.cumsum(axis=1) - received).ravel().tolist(), "array<bigint>")
 
     # Rows are first put in an order of their content, so that a task that is run again permutes
@@ -59,15 +76,18 @@ def assign_shards(
     def chance(purpose: str) -> list[Column | str]:
         return [F.xxhash64(F.lit(f"{purpose} {seed}"), "partition", "index"), "partition", "index"]
 
-    dealt = (
-        rows.repartitionById(len(sent), "partition")
-        .withColumn("index", _place("partition", ["content"]))
-        .withColumn("place", _place("partition", chance("send")))
-        .withColumn("segment", count_at_most(ends, n_segments, F.col("place")))
-        .repartitionById(n_segments, "segment")
-    )
-    shard = F.floor(F.col("segment") / per_shard).cast("int")
-    slot = first_slots[F.col("segment")] + _place("segment", chance("receive"))
+    task = "partition"
+    dealt = rows.repartitionById(len(sent), task).withColumn("index", _place(task, ["content"]))
+    for stage_no, stage in enumerate(stages):
+        ends = constant(stage.matrix.cumsum(axis=1).tolist(), "array<array<int>>")[F.col(task)]
+        first = constant(stage.first_receivers.tolist(), "array<int>")[F.col(task)]
+        receiver = first + stage.stride * count_at_most(ends, fan_out, F.col("place"))
+        dealt = dealt.withColumn("place", _place(task, chance(f"send {stage_no}")))
+        task = "receiver"
+        dealt = dealt.withColumn(task, receiver).repartitionById(stage.n_receivers, task)
+
+    shard = F.floor(F.col(task) / per_shard).cast("int")
+    slot = first_slots[F.col(task)] + _place(task, chance("receive"))
     return unpack(dealt.select("row", shard.alias("shard"), slot.alias("slot")))
 
 
@@ -77,6 +97,31 @@ def write_shards(docs: DataFrame, location: str, n_shards: int, seed: int = 0) -
     shuffled.write.partitionBy("shard").parquet(location)
 
 
+def draw_stages(
+    sent: np.ndarray, received: np.ndarray, fan_out: int, chance: np.random.Generator
+) -> Iterator[Stage]:
+    """Exchanges after which task i holds ``received[i]`` rows, if each sends to ``fan_out`` others.
+
+    Each stage cuts every range of segments into ``fan_out`` shorter ones. A range's rows are held
+    by as many tasks as it has segments, so tasks keep about the same size throughout.
+    """
+    stride = 1
+    while stride * fan_out < len(received):
+        stride *= fan_out
+    segments, held = np.pad(received, (0, stride * fan_out - len(received))), sent[None]
+    while True:
+        ranges = segments.reshape(len(held), fan_out, stride).sum(axis=2)
+        matrix = np.vstack([draw_matrix(*margins, chance) for margins in zip(held, ranges)])
+        range_no, sender = np.indices(held.shape).reshape(2, -1)
+        first_receivers = range_no * fan_out * stride + sender % stride
+        yield Stage(matrix, first_receivers, stride, len(segments))
+        if stride == 1:
+            return
+        held = np.zeros_like(segments)
+        np.add.at(held, first_receivers[:, None] + stride * np.arange(fan_out), matrix)
+        held, stride = held.reshape(-1, stride), stride // fan_out
+
+
 def draw_matrix(sent: np.ndarray, received: np.ndarray, chance: np.random.Generator) -> np.ndarray:
     """How many rows each sender passes to each receiver under a uniformly random permutation."""
     matrix, room = np.zeros((len(sent), len(received)), np.int64), received.copy()
@@ -99,6 +144,16 @@ def _draw_slots(room: np.ndarray, n_rows: int, chance: np.random.Generator) -> n
     return drawn
 
 
+def _layout(n_rows: int, max_cells: int) -> tuple[int, int]:
+    """The number of tasks, and the fewest stages whose matrices allow enough of them."""
+    wanted = math.ceil(n_rows / ROWS_PER_TASK)
+    for n_stages in range(1, max_cells.bit_length() + 1):
+        allowed = int(max_cells ** (n_stages / (n_stages + 1)))
+        if wanted <= TASK_GROWTH * allowed:
+            break
+    return min(wanted, allowed), n_stages
+
+
 def _partition(docs: DataFrame, n_partitions: int) -> tuple[DataFrame, np.ndarray]:
     """Give rows a ``partition`` and a hash of their ``content``, and count each partition."""
     hashed = []

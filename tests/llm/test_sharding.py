@@ -1,11 +1,14 @@
 """The communication matrix, and the shuffle that follows it."""
 
+from collections import Counter
+from itertools import permutations
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from heliofit.llm import sharding
-from heliofit.llm.sharding import assign_shards, draw_matrix, write_shards
+from heliofit.llm.sharding import assign_shards, draw_matrix, draw_stages, write_shards
 from tests.llm.corpus import documents, in_order, odd_rows, with_clashing_columns
 
 
@@ -27,10 +30,36 @@ def test_the_matrix_has_exact_margins_and_hypergeometric_cells(scale):
     np.testing.assert_allclose(draws.var(axis=0), variance, rtol=0.15)
 
 
-def test_ids_tell_nothing_about_shard_or_slot(spark, monkeypatch):
+def test_several_stages_make_every_outcome_equally_likely():
+    sent, received = np.array([3, 0, 2]), np.array([1, 2, 0, 1, 1])
+    chance = np.random.default_rng(0)
+
+    def shuffle():
+        tasks = np.repeat(np.arange(len(sent)), sent)
+        for matrix, first_receivers, stride, _ in draw_stages(sent, received, 2, chance):
+            senders = tasks.copy()
+            for sender, counts in enumerate(matrix):
+                columns = chance.permutation(np.repeat([0, 1], counts))
+                tasks[senders == sender] = first_receivers[sender] + stride * columns
+        return tuple(tasks)
+
+    outcomes = Counter(shuffle() for _ in range(3000))
+    assert set(outcomes) == set(permutations([0, 1, 1, 3, 4]))
+    assert 30 < sum((count - 50) ** 2 / 50 for count in outcomes.values()) < 100
+
+
+def test_tasks_and_matrices_stay_bounded_for_twenty_billion_rows():
+    n_tasks, n_stages = sharding._layout(20 * 10**9, 1 << 22)
+    assert n_stages == 2 and 20 * 10**9 / n_tasks < 10**6 and n_tasks**1.5 <= 1 << 22
+
+
+@pytest.mark.parametrize(("max_cells", "n_stages"), [(1 << 22, 1), (100, 2), (64, 3)])
+def test_ids_tell_nothing_about_shard_or_slot(spark, monkeypatch, max_cells, n_stages):
     monkeypatch.setattr(sharding, "ROWS_PER_TASK", 1000)
-    rows = assign_shards(spark.range(20_003).toDF("doc_id"), 7).toPandas()
+    monkeypatch.setattr(sharding, "TASK_GROWTH", 1)
+    rows = assign_shards(spark.range(20_003).toDF("doc_id"), 7, max_cells=max_cells).toPandas()
 
+    assert sharding._layout(20_003, max_cells) == (21, n_stages)
     assert sorted(zip(rows.shard, rows.slot)) == all_slots(20_003, 7)
     for place in (rows.shard, rows.slot * 7 // 2858, rows.slot % 7):
         counts = np.bincount(7 * (rows.doc_id * 7 // 20_003) + place)
