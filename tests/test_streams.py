@@ -3,6 +3,7 @@
 import random
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -106,3 +107,24 @@ def test_the_ledger_keeps_files_from_being_scored_twice(spark, scorer, tmp_path)
     ]
     predictions = scoring.upload_predictions(spark, str(output)).read().collect()
     assert sorted(row.id for row in predictions) == ["007", "007", "x"]
+
+
+def test_a_backlog_is_cut_by_size_and_searched_for_hidden_files_once(
+    spark, scorer, tmp_path, monkeypatch
+):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    inbox.mkdir()
+    for name in ("a.csv", "b.csv", "c.csv", "d.csv", "_hidden.csv"):
+        (inbox / name).write_text("voltage\n30\n")
+    searches = Mock(wraps=scoring.lineless_files)
+    monkeypatch.setattr(scoring, "lineless_files", searches)
+    monkeypatch.setattr("heliofit.streaming.runtime.BYTES_PER_INCREMENT", 25)
+
+    job = scoring.watch_uploads(scorer, str(inbox), str(output))
+    job.awaitTermination()
+    assert (len(job.recentProgress), searches.call_count) == (2, 1)
+
+    (inbox / "empty.csv").touch()
+    scoring.watch_uploads(scorer, str(inbox), str(output)).awaitTermination()
+    ledger = scoring.upload_ledger(spark, str(output)).read().orderBy("file_id")
+    assert [row.accepted for row in ledger.collect()] == [False, True, True, True, True, False]
