@@ -10,6 +10,7 @@ from heliofit.models import binned, boosting, splits
 from heliofit.models import training_set as layout
 from heliofit.models.boosting import Fit, fit_models
 from heliofit.models.validation import cross_validate
+from heliofit.plans import experiments
 from tests import brute_force
 from tests.test_models import COLUMNS, PLAIN, matrix_rows, training_set
 
@@ -89,3 +90,13 @@ def test_no_label_of_a_fold_reaches_the_model_that_leaves_it_out(large_set):
     honest, changed = (fit_models(large_set(rows), fits) for rows in (matrix_rows(), tampered))
     np.testing.assert_allclose(predictions(changed[0]), predictions(honest[0]))
     assert not np.allclose(predictions(changed[1]), predictions(honest[1]))
+
+
+def test_pruning_bins_the_columns_that_remain(large_set, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_ROWS_FOR_SPARK_ML", 0)
+    monkeypatch.delattr(boosting, "regressor")
+    training = large_set(matrix_rows())
+    first, second = experiments.prune_features(training, replace(PLAIN, n_trees=2), n_steps=2)
+    assert second.dropped == first.kept[-1:]
+    assert sorted(second.kept) == sorted(first.kept[:-1])
+    assert first.cv_rmse < 0.4 * training.labels().std
