@@ -5,12 +5,13 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from heliofit import Settings
+from heliofit import Recipe, Settings
 from heliofit.models import binned, boosting, splits
 from heliofit.models import training_set as layout
 from heliofit.models.boosting import Fit, fit_models
 from heliofit.models.validation import cross_validate
 from heliofit.plans import experiments
+from heliofit.sources.tables import read_table
 from tests import brute_force
 from tests.test_models import COLUMNS, PLAIN, matrix_rows, training_set
 
@@ -100,3 +101,11 @@ def test_pruning_bins_the_columns_that_remain(large_set, monkeypatch):
     assert second.dropped == first.kept[-1:]
     assert sorted(second.kept) == sorted(first.kept[:-1])
     assert first.cv_rmse < 0.4 * training.labels().std
+
+
+def test_a_recipe_is_validated_on_its_own_binned_matrix(spark, odd_folder, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_ROWS_FOR_SPARK_ML", 0)
+    monkeypatch.delattr(boosting, "regressor")
+    readings = read_table(spark, odd_folder, "panel_readings")
+    (ranked,) = experiments.compare_recipes(readings, [Recipe("none")], PLAIN).collect()
+    assert ranked.cv_rmse < 0.5 * ranked.label_std
