@@ -9,8 +9,11 @@ from heliofit import Recipe, Settings
 from heliofit.models import binned, boosting, splits
 from heliofit.models import training_set as layout
 from heliofit.models.boosting import Fit, fit_models
+from heliofit.models.model import Model, Node
+from heliofit.models.predict import predict_each
 from heliofit.models.validation import cross_validate
 from heliofit.plans import experiments
+from heliofit.schema import LABEL
 from heliofit.sources.tables import read_table
 from tests import brute_force
 from tests.test_models import COLUMNS, PLAIN, matrix_rows, training_set
@@ -109,3 +112,30 @@ def test_a_recipe_is_validated_on_its_own_binned_matrix(spark, odd_folder, monke
     readings = read_table(spark, odd_folder, "panel_readings")
     (ranked,) = experiments.compare_recipes(readings, [Recipe("none")], PLAIN).collect()
     assert ranked.cv_rmse < 0.5 * ranked.label_std
+
+
+def test_dropping_columns_reuses_the_bins_and_gives_the_models_of_a_new_copy(
+    large_set, monkeypatch
+):
+    monkeypatch.setattr(layout, "MAX_ROWS_FOR_SPARK_ML", 0)
+    training, fits = large_set(matrix_rows()), [Fit("model", SAMPLED, 1)]
+    kept = {name: column for name, column in COLUMNS.items() if name != "y"}
+    expected = fit_models(training.with_matrix(training.stored_rows(), kept), fits)
+    training.binner.binned(SAMPLED.max_bins)
+    monkeypatch.delattr(binned, "_thresholds")
+    assert fit_models(training.without(["y"]), fits) == expected
+
+
+def test_predictions_from_bins_are_those_from_values(large_set):
+    odd = [(900, np.inf, -np.inf, 1, 1.0), (901, np.nan, None, None, 0.5)]
+    training = large_set(matrix_rows() + odd)
+    models = fit_models(training, [Fit("a", SAMPLED), Fit("b", replace(SAMPLED, max_depth=4))])
+    off_the_edges = {1: Node("x", 0.123, 0.0), 2: Node(None, 0.0, 1.0), 3: Node(None, 0.0, 2.0)}
+    foreign = [Model("foreign", 0.0, trees={1: off_the_edges}, settings=SAMPLED)]
+
+    def from_values(models):
+        return sorted(predict_each(training.rows, models, COLUMNS, ["row_id", LABEL]).collect())
+
+    assert sorted(training.predict_each(foreign).collect()) == from_values(foreign)
+    only_bins = replace(training, rows=training.rows.limit(0))
+    assert sorted(only_bins.predict_each(models).collect()) == from_values(models)
