@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from heliofit.functions import cells
+from heliofit.operators import quantiles
 from heliofit.operators.quantiles import (
     TAILS_AND_QUARTILES,
     estimated_quantiles,
@@ -48,6 +50,26 @@ def test_exact_quantiles_per_group_match_numpy(spark, any_size):
             assert row[name] == pytest.approx(np.quantile(values, share), rel=1e-12)
 
 
+def test_many_columns_need_no_row_per_value(spark, any_size, monkeypatch):
+    monkeypatch.delattr(quantiles, "_long_form")
+    monkeypatch.setattr(cells, "VALUES_AT_ONCE", 100)
+    columns = {name: values.tolist() for name, values in awkward_columns(400).items()}
+    columns |= {"odd": [None, -INF, -0.0, 0.0, 5e-324, -5e-324, INF, None] * 50}
+    schema = ", ".join(f"{name} double" for name in [*columns, "empty"])
+    rows = table_of(spark, zip(*columns.values(), [None] * 400), schema).repartition(3)
+
+    result = exact_quantiles(rows, rows.columns, TAILS_AND_QUARTILES)
+
+    found = {row.feature: row for row in result.collect()}
+    assert (found["empty"].n_values, found["empty"].p50) == (0, None)
+    for feature, values in columns.items():
+        row, values = found[feature], [value for value in values if value is not None]
+        assert row.n_values == len(values)
+        for name, share in TAILS_AND_QUARTILES.items():
+            assert row[f"{name}_low"] == np.quantile(values, share, method="lower")
+            assert row[f"{name}_high"] == np.quantile(values, share, method="higher")
+
+
 def test_medians_of_large_and_small_groups(spark, any_size):
     rows = [("large", float(number), None if number % 2 else 1.0) for number in range(100)]
     rows += [("pair", 1.0, None), ("pair", 4.0, None), ("single", -INF, -2.0)]
