@@ -1,9 +1,11 @@
 """Work that several recipes or searches have in common is done once, or side by side."""
 
+from threading import Barrier
 from unittest.mock import Mock
 
 from heliofit import Recipe
 from heliofit.operators import scaling
+from heliofit.plans import experiments
 from heliofit.plans.preprocess import fit_params, fit_params_of_each, prepare_rows
 from heliofit.sources.tables import read_table
 
@@ -17,3 +19,16 @@ def test_recipes_that_clip_the_same_values_share_their_quantiles(spark, odd_fold
     assert searches.call_count == 2
     assert [params.recipe for params in fitted] == recipes
     assert fitted[0] == fit_params(rows, recipes[0])
+
+
+def test_the_searches_on_a_large_set_run_side_by_side(spark, monkeypatch):
+    both_running = Barrier(2, timeout=10)
+
+    def tied_search(training, workspace, name, n_trials, fast):
+        both_running.wait()
+        return Mock(**{"model.name": name, "best.score.mean": 0.5})
+
+    monkeypatch.setattr(experiments, "tune_and_save", tied_search)
+    monkeypatch.setattr(experiments, "publish_best", Mock())
+    searches = experiments.choose_after_tuning_all(Mock(rows=spark.range(1)), Mock())
+    assert [search.model.name for search in searches] == ["deep", "shallow"]
