@@ -139,3 +139,12 @@ def test_predictions_from_bins_are_those_from_values(large_set):
     assert sorted(training.predict_each(foreign).collect()) == from_values(foreign)
     only_bins = replace(training, rows=training.rows.limit(0))
     assert sorted(only_bins.predict_each(models).collect()) == from_values(models)
+
+
+def test_loading_a_large_set_stores_no_values_but_notices_any_change(large_set, monkeypatch):
+    monkeypatch.delattr(layout, "checkpoint_with_totals")
+    first, *others = matrix_rows()
+    original = large_set([first, *others]).checksum()
+    assert large_set([*others, first]).checksum() == original
+    for changed in ((first[0], 7.0, *first[2:]), (*first[:-1], 7.0)):
+        assert large_set([changed, *others]).checksum() != original
