@@ -85,6 +85,15 @@ def test_a_method_size_limit_of_the_session_is_respected(spark):
     assert own.conf.get(session.METHOD_SIZE_SETTING) == "30000"
 
 
+def test_arrow_batches_are_limited_unless_the_session_has_its_own_limit(spark):
+    own = spark.newSession()
+    session.limit_arrow_batches(own)
+    assert own.conf.get(session.BATCH_SIZE_SETTING) == str(session.ARROW_BATCH_BYTES)
+    own.conf.set(session.BATCH_SIZE_SETTING, "30000")
+    session.limit_arrow_batches(own)
+    assert own.conf.get(session.BATCH_SIZE_SETTING) == "30000"
+
+
 def test_an_oversized_table_is_refused_rather_than_cut(spark):
     assert len(collect_at_most(spark.range(3), 3, "levels")) == 3
     with pytest.raises(ValueError, match="more than 3 levels"):
