@@ -58,3 +58,12 @@ def test_shared_codes_and_rows_give_each_tally_its_own_sums(n_bins, n_splits, en
                 cells = range(len(sizes)), ends.index(end), bins[:, row]
                 expected[cells] += complex(1, left_over[row])
         np.testing.assert_array_equal(coding.by_column(sums), expected)
+
+
+@pytest.mark.parametrize("n_splits", [0, 1, 31, 255, 256, 1023, 1500])
+def test_trees_of_any_size_and_shape_are_walked_as_over_values(n_splits):
+    chance, sizes = np.random.default_rng(n_splits), [64, 2, 2, 64, 7, 1, 64, 64]
+    bins, _, _, coding, blocks = random_blocks(chance, sizes)
+    tree = random_tree(chance, sizes, n_splits)
+    found = [block.predict(1.0, [tree]) for block in histograms.blocks_of(blocks, coding)]
+    np.testing.assert_array_equal(np.hstack(found), 1 + tree.values[end_indices(tree, bins)])
