@@ -148,3 +148,14 @@ def test_loading_a_large_set_stores_no_values_but_notices_any_change(large_set,
     assert large_set([*others, first]).checksum() == original
     for changed in ((first[0], 7.0, *first[2:]), (*first[:-1], 7.0)):
         assert large_set([changed, *others]).checksum() != original
+
+
+def test_each_fold_is_predicted_from_its_bins_by_the_model_without_it(large_set):
+    training = large_set(matrix_rows())
+    models = fit_models(training, [Fit("model", SAMPLED, fold) for fold in range(3)])
+    by_hand = list(map(predictions, models))
+    only_bins = replace(training, rows=training.rows.limit(0))
+    found = cross_validate(only_bins, {"model": SAMPLED}).predictions.orderBy("row_id").collect()
+    assert [(row.row_id, row.fold) for row in found] == [(no, no // 100) for no in range(300)]
+    expected = [by_hand[row.fold][row.row_id] for row in found]
+    np.testing.assert_allclose([row.predicted for row in found], expected, atol=1e-12)
