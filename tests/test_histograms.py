@@ -1,5 +1,7 @@
 """The sums over blocks of binned rows, against adding up row by row."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -67,3 +69,15 @@ def test_trees_of_any_size_and_shape_are_walked_as_over_values(n_splits):
     tree = random_tree(chance, sizes, n_splits)
     found = [block.predict(1.0, [tree]) for block in histograms.blocks_of(blocks, coding)]
     np.testing.assert_array_equal(np.hstack(found), 1 + tree.values[end_indices(tree, bins)])
+
+
+def test_a_deep_tree_does_not_compare_all_rows_once_per_split(monkeypatch):
+    chance, sizes = np.random.default_rng(2), [64, 64]
+    bins, _, _, coding, blocks = random_blocks(chance, sizes)
+    tree = {no: Node(str(no // 3 % 2), float(no * 37 % 64), 0.0) for no in range(1, 256)}
+    tree |= {no: Node(None, 0.0, no / 8) for no in range(256, 512)}
+    flat, _ = TreePacker({"0": "0", "1": "1"}).pack(tree)
+    monkeypatch.setattr(np, "packbits", Mock(wraps=np.packbits))
+    found = [block.predict(0.0, [flat]) for block in histograms.blocks_of(blocks, coding)]
+    np.testing.assert_array_equal(np.hstack(found), flat.values[end_indices(flat, bins)])
+    assert np.packbits.call_count < 16 * len(blocks)
