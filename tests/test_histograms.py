@@ -81,3 +81,15 @@ def test_a_deep_tree_does_not_compare_all_rows_once_per_split(monkeypatch):
     found = [block.predict(0.0, [flat]) for block in histograms.blocks_of(blocks, coding)]
     np.testing.assert_array_equal(np.hstack(found), flat.values[end_indices(flat, bins)])
     assert np.packbits.call_count < 16 * len(blocks)
+
+
+def test_small_trees_are_subtracted_together():
+    chance, sizes = np.random.default_rng(4), [64, 2, 7, 64]
+    bins, labels, _, coding, blocks = random_blocks(chance, sizes)
+    trees = tuple(random_tree(chance, sizes, n) for n in [2] * 12 + [0, 1500, 1, 40, 0])
+    residuals = [Residual("labels", 0.5, trees[:12]), Residual("labels", 0.5, trees)]
+    found = [block.residuals(residuals) for block in histograms.blocks_of(blocks, coding)]
+    for values, residual in zip(np.hstack(found), residuals, strict=True):
+        predicted = sum(tree.values[end_indices(tree, bins)] for tree in residual.trees)
+        np.testing.assert_array_equal(values, labels - 0.5 - predicted)
+    assert len(histograms.Walks().tables(residuals[0])) == 2
