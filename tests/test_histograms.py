@@ -93,3 +93,14 @@ def test_small_trees_are_subtracted_together():
         predicted = sum(tree.values[end_indices(tree, bins)] for tree in residual.trees)
         np.testing.assert_array_equal(values, labels - 0.5 - predicted)
     assert len(histograms.Walks().tables(residuals[0])) == 2
+
+
+def test_fits_with_other_trees_share_a_blocks_arrays(monkeypatch):
+    chance, sizes = np.random.default_rng(3), [64] * 5
+    *_, coding, blocks = random_blocks(chance, sizes)
+    trees = [random_tree(chance, sizes, n_splits) for n_splits in range(6)]
+    tallies = [Tally(Residual("labels"), None, 2.0**20, tree, [0], True) for tree in trees]
+    alone = [line for tally in tallies for line in histograms.sum_blocks(blocks, [tally], coding)]
+    monkeypatch.setattr(np, "frombuffer", Mock(wraps=np.frombuffer))
+    np.testing.assert_array_equal(list(histograms.sum_blocks(blocks, tallies, coding)), alone)
+    assert np.frombuffer.call_count == 2 * len(blocks)
