@@ -104,3 +104,10 @@ def test_fits_with_other_trees_share_a_blocks_arrays(monkeypatch):
     monkeypatch.setattr(np, "frombuffer", Mock(wraps=np.frombuffer))
     np.testing.assert_array_equal(list(histograms.sum_blocks(blocks, tallies, coding)), alone)
     assert np.frombuffer.call_count == 2 * len(blocks)
+
+
+@pytest.mark.parametrize("share", [0.0, 0.001, 0.6, 0.74123, 1 - 1e-12])
+def test_rows_are_drawn_as_by_random_fractions(share):
+    seed, n_rows = [42, 7, 2**63], 100_001
+    expected = np.random.default_rng(seed).random(n_rows, np.float32) < share
+    np.testing.assert_array_equal(histograms.draw_rows(seed, n_rows, share), expected)
