@@ -111,3 +111,11 @@ def test_rows_are_drawn_as_by_random_fractions(share):
     seed, n_rows = [42, 7, 2**63], 100_001
     expected = np.random.default_rng(seed).random(n_rows, np.float32) < share
     np.testing.assert_array_equal(histograms.draw_rows(seed, n_rows, share), expected)
+
+
+@pytest.mark.parametrize("n_thresholds", [0, 1, 60, 124, 300])
+def test_a_bin_counts_the_thresholds_below_a_value(n_thresholds):
+    thresholds = np.append(np.arange(n_thresholds) - 3.0, [np.inf] * 3)
+    values = np.append(np.arange(-5, 305, 0.5), [np.nan, np.inf, -np.inf, -0.0])
+    expected = [sum(threshold < value for threshold in thresholds) for value in values]
+    assert histograms.bins_of(thresholds, values).tolist() == expected
