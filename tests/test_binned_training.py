@@ -159,3 +159,21 @@ def test_each_fold_is_predicted_from_its_bins_by_the_model_without_it(large_set)
     assert [(row.row_id, row.fold) for row in found] == [(no, no // 100) for no in range(300)]
     expected = [by_hand[row.fold][row.row_id] for row in found]
     np.testing.assert_allclose([row.predicted for row in found], expected, atol=1e-12)
+
+
+def test_saved_bins_serve_other_folds_but_no_other_rows(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(layout, "MAX_ROWS_FOR_SPARK_ML", 0)
+    monkeypatch.setattr(binned, "BLOCK_VALUES", 100)
+
+    def bins(training):
+        copy = training.binner.binned(PLAIN.max_bins)
+        return copy.thresholds.tolist(), sorted(copy.blocks.collect())
+
+    first, *others = matrix_rows()
+    saved = bins(training_set(spark, [first, *others]).with_bins_in(tmp_path))
+    changed = training_set(spark, [(*first[:-1], 7.0), *others])
+    assert bins(changed.with_bins_in(tmp_path)) == bins(changed) != saved
+    expected = bins(training_set(spark, [first, *others], n_folds=4))
+    monkeypatch.delattr(binned, "_thresholds")
+    reloaded = training_set(spark, [*others, first], n_folds=4).with_bins_in(tmp_path)
+    assert bins(reloaded) == expected != saved
