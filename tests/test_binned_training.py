@@ -1,6 +1,7 @@
 """Boosting on the shared binned rows of a large training set, here forced on small matrices."""
 
 from dataclasses import replace
+from unittest.mock import create_autospec
 
 import numpy as np
 import pytest
@@ -11,9 +12,11 @@ from heliofit.models import training_set as layout
 from heliofit.models.boosting import Fit, fit_models
 from heliofit.models.model import Model, Node
 from heliofit.models.predict import predict_each
-from heliofit.models.validation import cross_validate
+from heliofit.models.validation import cross_validate, validated_scores
 from heliofit.plans import experiments
+from heliofit.plans.training import train
 from heliofit.schema import LABEL
+from heliofit.sources.artifacts import Workspace, load_models
 from heliofit.sources.tables import read_table
 from tests import brute_force
 from tests.test_models import COLUMNS, PLAIN, matrix_rows, training_set
@@ -177,3 +180,15 @@ def test_saved_bins_serve_other_folds_but_no_other_rows(spark, monkeypatch, tmp_
     monkeypatch.delattr(binned, "_thresholds")
     reloaded = training_set(spark, [*others, first], n_folds=4).with_bins_in(tmp_path)
     assert bins(reloaded) == expected != saved
+
+
+def test_training_and_validating_ahead_share_their_scans(spark, large_set, monkeypatch, tmp_path):
+    training, workspace = large_set(matrix_rows()), Workspace(tmp_path)
+    expected = fit_models(training, [Fit("a", SAMPLED)])
+    scores = validated_scores(training, {"a": SAMPLED})
+    scans = create_autospec(binned.BinnedRows.sums, side_effect=binned.BinnedRows.sums)
+    monkeypatch.setattr(binned.BinnedRows, "sums", scans)
+    assert train(training, workspace, {"a": SAMPLED}, validate_ahead=True) == expected
+    assert load_models(spark, workspace.candidates) == expected
+    assert validated_scores(training, {"a": SAMPLED}, workspace.scores) == scores
+    assert scans.call_count == SAMPLED.n_trees * SAMPLED.max_depth + 1
