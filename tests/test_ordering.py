@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from heliofit.operators import ordering
 from heliofit.operators.ordering import assign_folds, number_rows, sample_per_group, with_folds
 from heliofit.queries import prediction_log, prediction_log_sql
 from heliofit.sources.tables import table_of
@@ -67,3 +68,23 @@ def test_the_scatter_sample_holds_real_pairs_and_their_range(spark, odd_folder):
         assert list(own.sample_no) == list(range(1, min(n_pairs, 100) + 1))
         assert set(own.n_pairs) == {n_pairs}
         assert set(zip(own.line_min, own.line_max)) == {(values.min(), values.max())}
+
+
+@pytest.mark.parametrize(
+    ("ids", "needs_sort"),
+    [
+        ([no**3 for no in range(-40, 63)], False),
+        ([-(2**63), -(2**63) + 1, -1, 0, 2**53 + 1, 2**63 - 2, 2**63 - 1], False),
+        ([1, 1, 2, 2, 3, 3, 4, 4, 5, 5], False),
+        ([1, 2, 2, 2, 2, 3, 4], True),
+        ([None, 1, 2, 3, 4, 5], True),
+        ([7, 8], True),
+    ],
+)
+def test_counting_finds_the_folds_of_a_sort(spark, ids, needs_sort, monkeypatch):
+    rows = spark.createDataFrame([(row_id,) for row_id in ids[::-1]], "row_id bigint")
+    expected = assign_folds(rows).select("row_id", "fold").orderBy("fold", "row_id").collect()
+    monkeypatch.setattr(ordering, "MAX_ROWS_TO_SORT", 0)
+    if not needs_sort:
+        monkeypatch.delattr(ordering, "number_rows")
+    assert ordering.counted_folds(rows).orderBy("fold", "row_id").collect() == expected
