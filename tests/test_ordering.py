@@ -88,3 +88,12 @@ def test_counting_finds_the_folds_of_a_sort(spark, ids, needs_sort, monkeypatch)
     if not needs_sort:
         monkeypatch.delattr(ordering, "number_rows")
     assert ordering.counted_folds(rows).orderBy("fold", "row_id").collect() == expected
+
+
+def test_a_single_group_gives_the_same_sample_without_a_sort(spark, capsys):
+    rows = spark.range(5000, numPartitions=3).selectExpr("'only' AS name", "id AS row_id")
+    drawn = sample_per_group(rows, ["name"], "row_id", 20, 42, one_group=True)
+    drawn.explain()
+    assert "Sort" not in capsys.readouterr().out
+    expected = sample_per_group(rows, ["name"], "row_id", 20, 42)
+    assert sorted(drawn.collect()) == sorted(expected.collect())
