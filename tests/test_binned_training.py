@@ -82,6 +82,23 @@ def test_the_seed_decides_the_model_and_row_order_cores_and_memory_do_not(
     assert other.trees != first.trees
 
 
+def test_fits_read_the_stored_blocks_once_and_release_their_cache(spark, large_set):
+    training, fits = large_set(matrix_rows()), [Fit("model", SAMPLED)]
+    rows, n_read = training.binner.binned(SAMPLED.max_bins), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    watched = replace(rows, blocks=rows.blocks.mapInArrow(counted, rows.blocks.schema))
+    expected = fit_models(training, fits)
+    for n_calls in (1, 2):
+        found = fit_models(replace(training, binner=binned.Binner(lambda _: watched)), fits)
+        assert found == expected
+        assert n_read.value == n_calls * rows.blocks.count()
+
+
 def test_a_level_too_wide_for_one_scan_gives_the_same_tree(large_set, monkeypatch):
     training = large_set(matrix_rows())
     fits = [Fit("wide", replace(SAMPLED, n_trees=1, max_depth=3), fold) for fold in (0, None)]
