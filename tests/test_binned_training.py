@@ -1,7 +1,9 @@
 """Boosting on the shared binned rows of a large training set, here forced on small matrices."""
 
+import io
+from contextlib import redirect_stdout
 from dataclasses import replace
-from unittest.mock import create_autospec
+from unittest.mock import Mock, create_autospec
 
 import numpy as np
 import pytest
@@ -209,3 +211,27 @@ def test_training_and_validating_ahead_share_their_scans(spark, large_set, monke
     assert load_models(spark, workspace.candidates) == expected
     assert validated_scores(training, {"a": SAMPLED}, workspace.scores) == scores
     assert scans.call_count == SAMPLED.n_trees * SAMPLED.max_depth + 1
+
+
+@pytest.mark.parametrize("id_types", [("bigint", "bigint"), ("int", "int"), ("int", "bigint")])
+def test_parcels_give_the_blocks_of_rows_matched_one_by_one(spark, monkeypatch, id_types):
+    monkeypatch.setattr(layout, "MAX_ROWS_FOR_SPARK_ML", 0)
+    monkeypatch.setattr(layout, "MIN_ROWS_PER_TASK", 30)
+    monkeypatch.setattr(binned, "BLOCK_VALUES", 20)
+    stored = Mock(wraps=binned.checkpoint)
+    monkeypatch.setattr(binned, "checkpoint", stored)
+    values = [(no, no % 17 / 2 if no % 9 else None, no % 2) for no in [*range(-50, 150), 7, 7]]
+    known = [(no, no / 8) for no in range(-40, 170)] + [(3, 9.0), (3, -9.0), (-45, np.nan)]
+    features = spark.createDataFrame(values, f"row_id {id_types[0]}, x double, y int")
+    labels = spark.createDataFrame(known[::-1], f"row_id {id_types[1]}, {LABEL} double")
+    training = layout.TrainingSet.of(features, labels, {"x": "x", "y": "y"})
+
+    found = training.binner.binned(64).blocks.collect()
+
+    plan = stored.call_args.args[0]
+    with redirect_stdout(io.StringIO()) as explained:
+        plan.explain()
+    assert "Window" not in explained.getvalue()
+    one_by_one = training.with_matrix(training.stored_rows(), training.columns)
+    assert found == one_by_one.binner.binned(64).blocks.collect()
+    assert sum(block.n_rows for block in found) == 192

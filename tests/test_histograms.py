@@ -119,3 +119,15 @@ def test_a_bin_counts_the_thresholds_below_a_value(n_thresholds):
     values = np.append(np.arange(-5, 305, 0.5), [np.nan, np.inf, -np.inf, -0.0])
     expected = [sum(threshold < value for threshold in thresholds) for value in values]
     assert histograms.bins_of(thresholds, values).tolist() == expected
+
+
+def test_fits_with_the_same_splits_count_their_rows_once(monkeypatch):
+    chance, sizes = np.random.default_rng(5), [64] * 5
+    *_, coding, blocks = random_blocks(chance, sizes)
+    tree = random_tree(chance, sizes, 3)
+    tallies = [Tally(Residual("labels", no), None, 2.0**20, tree, [0, 2], True) for no in range(5)]
+    alone = [line for tally in tallies for line in histograms.sum_blocks(blocks, [tally], coding)]
+    monkeypatch.setattr(np, "bincount", Mock(wraps=np.bincount))
+    np.testing.assert_array_equal(list(histograms.sum_blocks(blocks, tallies, coding)), alone)
+    counting = [call for call in np.bincount.call_args_list if len(call.args) == 1]
+    assert len(counting) == len(blocks) * coding.n_codes
